@@ -1,0 +1,52 @@
+"""Scratch space in the cluster's shared folder, so that losing an executor loses no data."""
+
+import posixpath
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Where the setting is absent, a session on one machine gets a temporary folder. A cluster has
+    to name one that all of its executors can reach.
+    """
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wayfare-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder."""
+    return posixpath.join(shared_folder(spark), "wayfare", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute a frame once, as Parquet in the shared folder, and continue from the files.
+
+    This cuts the lineage, and later steps get column pruning and the true size for join planning.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors while it feeds several outputs. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
