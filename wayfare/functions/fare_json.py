@@ -7,7 +7,7 @@ offers, whose member ``fp`` is the price.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wayfare.functions.parsing import unsigned_int
+from wayfare.functions.parsing import let, unsigned_int
 
 _ESCAPED_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 
@@ -45,14 +45,9 @@ def _unescape_pairs(json: Column) -> Column:
     return F.when(json.contains("\\uD"), rewritten).otherwise(json)
 
 
-def _compact(json: Column) -> Column:
-    # Passing the text through a one-element array evaluates it once for all of its uses.
-    return F.transform(F.array(json), _unescape_pairs)[0]
-
-
 def itineraries_json(line: Column) -> Column:
     """A line's itineraries as compact JSON, with member order kept and non-ASCII unescaped."""
-    return _compact(F.get_json_object(line, "$.dl"))
+    return let(F.get_json_object(line, "$.dl"), _unescape_pairs)
 
 
 def flight_list_json(line: Column, itineraries: Column) -> Column:
@@ -75,4 +70,5 @@ def flight_list_json(line: Column, itineraries: Column) -> Column:
     in_one_pass = F.when(F.forall(itineraries, only_legs), F.get_json_object(line, "$.dl[*][*]"))
     picked = F.flatten(F.array_compact(F.transform(itineraries, leg_texts)))
     one_by_one = F.concat(F.lit("["), F.array_join(picked, ","), F.lit("]"))
-    return F.concat(F.lit('{"fl": '), _compact(F.coalesce(in_one_pass, one_by_one)), F.lit("}"))
+    legs = let(F.coalesce(in_one_pass, one_by_one), _unescape_pairs)
+    return F.concat(F.lit('{"fl": '), legs, F.lit("}"))

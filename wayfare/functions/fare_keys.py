@@ -59,8 +59,9 @@ def wide_key_length(key: Column) -> Column:
     """
 
     def fits(cut: Column) -> Column:
-        codes = key.substr(F.lit(SALT_LENGTH + 1), cut - SALT_LENGTH - _DAY_LENGTH)
-        salted = key.startswith(route_salt(codes, F.lit("")))
+        codes_length = cut - SALT_LENGTH - _DAY_LENGTH
+        codes = key.substr(F.lit(SALT_LENGTH + 1), codes_length)
+        salted = (codes_length >= 0) & key.startswith(route_salt(codes, F.lit("")))
         return salted & matches(F.substr(key, cut - _DAY_LENGTH + 1), _DAY_AND_LEAD)
 
     usual = F.lit(SALT_LENGTH + 2 * _USUAL_CODE_LENGTH + _DAY_LENGTH)

@@ -5,11 +5,22 @@ each type and give null for anything else, so a dirty value neither stops a job
 clean one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNSIGNED_DECIMAL = r"[0-9]+(\.[0-9]+)?"
-_END_MARK = "end of document"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with a costly value evaluated once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -52,20 +63,24 @@ def boolean(text: Column) -> Column:
 
 
 def json_object(text: Column, members: str) -> Column:
-    """The listed members (``"name type, ..."``) of a well-formed JSON object, else null.
+    """The listed members (``"name: type, ..."``) of a well-formed JSON object, else null.
 
     A member, or an element nested in it, that doesn't fit its type is null by itself and leaves
-    its siblings intact. An object that repeats a member name doesn't count as well-formed.
+    its siblings intact. Only texts with such misfits are parsed in full, which takes twice as long.
     """
-    # The parser stops after the first value and would overlook trailing junk, so the text is
-    # parsed as the head of a list that must go on with a known mark.
-    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def head(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(parsed, "$[0]", f"struct<{members}>"))
-
-    return F.transform(F.array(document), head)[0]
+    # Both parsers stop after the first value and would overlook trailing junk, so the text is put
+    # into an envelope that must be read to its end.
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',null],"sealed":true}'))
+    schema = f"struct<items: array<struct<{members}>>, sealed: boolean, misfit: string>"
+
+    def content(parsed: Column) -> Column:
+        intact = parsed["sealed"] & parsed["misfit"].isNull() & (F.size(parsed["items"]) == 2)
+        return F.when(intact, parsed["items"][0])
+
+    return F.coalesce(
+        let(F.from_json(envelope, schema, _STRICT_JSON), content),
+        let(F.try_variant_get(F.try_parse_json(envelope), "$", schema), content),
+    )
 
 
 def json_string(member: Column) -> Column:

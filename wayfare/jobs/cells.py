@@ -39,13 +39,10 @@ def pending_deletes(inputs: Inputs) -> DataFrame:
     return cell_deletes.scopes_of(inputs.read("cell_deletes"))
 
 
-def live_table(
-    inputs: Inputs, outputs: Outputs, by_region: bool = False, max_versions: int | None = None
-) -> CellTable:
+def live_table(inputs: Inputs, outputs: Outputs) -> CellTable:
     """The table that puts and deletes change. The first call copies the export into it."""
     inputs.check("cell_store")
-    splits = _region_starts(inputs) if by_region else ()
-    table = outputs.cell_table(TRAVELLERS).create(None, splits, max_versions)
+    table = outputs.cell_table(TRAVELLERS).create()
     if table.is_new():
         table.put(inputs.read("cell_store"))
     return table
@@ -106,9 +103,9 @@ def replay(inputs: Inputs, outputs: Outputs) -> CellTable:
 
 def compact(inputs: Inputs, outputs: Outputs) -> CellTable:
     """Apply the pending deletes, drop rewritten and surplus versions, and rewrite by region."""
-    scopes = pending_deletes(inputs)
-    table = live_table(inputs, outputs, by_region=True, max_versions=MAX_VERSIONS)
-    table.compact(lambda cells: cell_deletes.delete_scopes(cells, scopes))
+    scopes, regions = pending_deletes(inputs), _region_starts(inputs)
+    table = live_table(inputs, outputs)
+    table.compact(lambda cells: cell_deletes.delete_scopes(cells, scopes), regions, MAX_VERSIONS)
     return table
 
 

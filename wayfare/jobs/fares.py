@@ -11,9 +11,10 @@ from wayfare.plans import fare_cells, fare_lines
 from wayfare.plans.fare_cells import FARE_FAMILY, HOURLY_VERSIONS
 from wayfare.sources.cell_table import CellTable
 from wayfare.sources.files import Files
-from wayfare.sources.inputs import Inputs, empty_frame, read_fare_file
+from wayfare.sources.inputs import Inputs, read_fare_file
 from wayfare.sources.outputs import Outputs
-from wayfare.sources.scratch import cached, materialize
+from wayfare.sources.scratch import materialize
+from wayfare.sources.table import empty_frame
 
 YEARLY_PREFIX = "fares_of_"
 TALL_FARES = "fares_tall"
@@ -52,27 +53,27 @@ def load_file(outputs: Outputs, path: str, search_day: date, search_hour: int, k
     return load_lines(lines, outputs, f"{search_day} {search_hour} {kind} {path} {modified}")
 
 
-def load_lines(lines: DataFrame, outputs: Outputs, label: str) -> int:
+def load_lines(lines: DataFrame, outputs: Outputs, label: str, load_no: int | None = None) -> int:
     """Put valid lines into their years' tables and quarantine the rest; returns the lines written.
 
-    The JSON is parsed once and nothing is shuffled. A table that already has the load ``label``
-    is left as it is, so repeating a load never hides a newer one.
+    The JSON is parsed once and no cell is shuffled. A table that already has the load ``label``
+    is left as it is, so repeating a load never hides a newer one. Among loads that are given the
+    same ``load_no``, the greatest ``line_id`` wins, whichever load came last.
     """
     valid = fare_lines.is_valid()
     year = F.when(valid, table_year(F.col("da"), F.col("search_day")))
-    parsed = (
+    parsed = materialize(
         fare_lines.parse(lines)
         .select(*_REJECT_COLUMNS, *fare_cells.snapshot_cell(), year.alias("table_year"))
         .withColumn("line", F.when(~valid, F.col("line")))
     )
-    with cached(parsed):
-        counts = parsed.groupBy(F.year("search_day").alias("year"), "table_year").count().collect()
-        filled = {row.table_year for row in counts}
-        for year in sorted({row.year + ahead for row in counts for ahead in (0, 1)}):
-            table = fare_table(outputs, f"{YEARLY_PREFIX}{year}")
-            if year in filled and not table.has_load(label):
-                table.put(parsed.where(F.col("table_year") == year), label)
-        outputs.table(REJECTED_LINES).add(label, parsed.where(~valid).select(*_REJECT_COLUMNS))
+    counts = parsed.groupBy(F.year("search_day").alias("year"), "table_year").count().collect()
+    filled = {row.table_year for row in counts}
+    for year in sorted({row.year + ahead for row in counts for ahead in (0, 1)}):
+        table = fare_table(outputs, f"{YEARLY_PREFIX}{year}")
+        if year in filled and not table.has_load(label):
+            table.put(parsed.where(F.col("table_year") == year), label, load_no)
+    outputs.table(REJECTED_LINES).add(label, parsed.where(~valid).select(*_REJECT_COLUMNS))
     return sum(row["count"] for row in counts if row.table_year is not None)
 
 

@@ -23,6 +23,8 @@ SERVED_ROUTES = "served_routes"
 RESPONSES = "responses"
 EVALUATION = "evaluation"
 
+BACKFILL_DAYS_PER_SCAN = 7
+
 
 def rank_routes(inputs: Inputs, run_day: date, scoring: Scoring = Scoring()) -> DataFrame:
     """Check the search log, and rank each user's routes from it."""
@@ -125,19 +127,21 @@ def backfill(
     scoring: Scoring = Scoring(),
     redo: bool = False,
 ) -> DataFrame:
-    """Publish the top routes of a span of run days, one folder each, from one scan of the log.
+    """Publish the top routes of a span of run days, one folder each.
 
-    Days that the table already has are skipped unless ``redo`` is set. Other days stay as they are.
+    Each week of days shares a scan of the log and is published before the next begins. Days that
+    the table already has are skipped unless ``redo`` is set. Days outside the span stay as they are.
     """
     if last_day < first_day:
         raise ValueError(f"the last day {last_day} is before the first day {first_day}")
+    inputs.check("search_log")
     table = outputs.table(TOP_ROUTES_BY_DAY)
     days = {f"run_day={day}": day for day in days_from(first_day, last_day)}
     finished = () if redo else table.current().parts
     pending = [day for label, day in days.items() if label not in finished]
-    if pending:
-        inputs.check("search_log")
-        scores = preferences.route_scores_by_day(inputs.read("search_log"), pending, scoring)
+    for start in range(0, len(pending), BACKFILL_DAYS_PER_SCAN):
+        week = pending[start : start + BACKFILL_DAYS_PER_SCAN]
+        scores = preferences.route_scores_by_day(inputs.read("search_log"), week, scoring)
         ranked = preferences.top_routes(scores, scoring.stored_routes, per=["run_day"])
-        table.replace_partitions(ranked, "run_day", pending)
+        table.replace_partitions(ranked, "run_day", week)
     return preferences.listing(table.read(days), "run_day")

@@ -15,10 +15,9 @@ def validate_log(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Publish the log's fit rows by day, quarantine the others, and report on both."""
     inputs.check("search_log")
     judged = searches.with_verdict(inputs.read("search_log"))
-    clean = judged.where("verdict = 'ok'").drop("verdict")
-    outputs.table(CLEAN_LOG).replace_partitions(clean, "dt")
-    outputs.table(REJECTED_LOG).replace(judged.where("verdict != 'ok'"))
-    return searches.verdict_report(judged)
+    clean = outputs.table(CLEAN_LOG).replace_partitions(judged.where("verdict = 'ok'"), "dt")
+    rejected = outputs.add(REJECTED_LOG, inputs.path("search_log"), judged.where("verdict != 'ok'"))
+    return searches.verdict_report(clean.unionByName(rejected))
 
 
 def sketch_audiences(inputs: Inputs, outputs: Outputs) -> DataFrame:

@@ -1,25 +1,30 @@
 """Which new routes a user will search next.
 
-A new route mostly leaves from an airport that the user has left from before, or is the way back of
-a searched route. Where people go from each airport is learned from everyone's searches, and the
-popularity of routes overall fills the remaining places. A route scores by the best of these.
+A new route leaves from an airport that the user has left from before, is the way back of a searched
+route, or is simply popular. How often each of these reasons holds, and where people go from each
+airport, is learned from everyone's searches. A route scores by its best reason.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import skew_join
+from wayfare.operators.key_ranges import with_position
 from wayfare.operators.ranking import top_k
 from wayfare.plans.preferences import USER_ROUTE
 from wayfare.plans.searches import members, routed
 from wayfare.sources.scratch import materialize
 
-# Roughly the share of newly searched routes that each reason accounts for.
-SAME_ORIGIN = 0.55
-WAY_BACK = 0.1
-ANYWHERE = 0.35
+
+class _Reasons(NamedTuple):
+    """The shares of users' further routes that each reason accounts for."""
+
+    same_origin: float
+    way_back: float
+    popular: float
 
 
 def recommend_routes(log: DataFrame, cutoff: date, k: int = 5) -> DataFrame:
@@ -30,12 +35,15 @@ def recommend_routes(log: DataFrame, cutoff: date, k: int = 5) -> DataFrame:
         .groupBy(*USER_ROUTE)
         .agg(F.log1p(F.count("*")).alias("interest"))
     )
+    reasons = _learn_reasons(history)
+    routes = materialize(history.groupBy("dep", "arr").agg(F.count("*").alias("users")))
+    by_origin, overall = _charts(routes)
     way_back = history.selectExpr(
-        "userid", "arr AS dep", "dep AS arr", f"{WAY_BACK}D * interest AS score"
+        "userid", "arr AS dep", "dep AS arr", f"{reasons.way_back}D * interest AS score"
     )
-    routes = history.groupBy("dep", "arr").agg(F.count("*").alias("users"))
     candidates = (
-        _from_charts(history, routes, k)
+        _from_chart(history, by_origin, ["dep"], k, reasons.same_origin)
+        .unionByName(_from_chart(history, overall, [], k, reasons.popular))
         .unionByName(skew_join(way_back, routes, ["dep", "arr"], "left_semi"))
         .unionByName(history, allowMissingColumns=True)
         .groupBy(*USER_ROUTE)
@@ -46,31 +54,45 @@ def recommend_routes(log: DataFrame, cutoff: date, k: int = 5) -> DataFrame:
     return best.select("userid", "rk", "dep", "arr", "score")
 
 
-def _in_charts(rows: DataFrame) -> DataFrame:
-    """Each route in the chart of its origin and in the chart of all routes."""
-    charts = f"stack(2, 'from ' || dep, {SAME_ORIGIN}D, 'all', {ANYWHERE}D) AS (chart, weight)"
-    return rows.selectExpr("*", charts)
+def _learn_reasons(history: DataFrame) -> _Reasons:
+    """Count the routes that repeat a user's origin or pair of airports, and the remaining ones."""
+    routes, users, origins, pairs = history.selectExpr(
+        "count(*)",
+        "count(DISTINCT userid)",
+        "count(DISTINCT userid, dep)",
+        "count(DISTINCT userid, least(dep, arr), greatest(dep, arr))",
+    ).first()
+    same_origin, way_back = routes - origins, routes - pairs
+    counts = [same_origin, way_back, max(routes - users - same_origin - way_back, 0)]
+    return _Reasons(*((count + 1) / (sum(counts) + len(counts)) for count in counts))
+
+
+def _charts(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every route's zero-based ``position`` and ``chance``, within its origin and overall."""
+    order, users = [F.desc("users"), "dep", "arr"], F.col("users")
+    origin = Window.partitionBy("dep")
+    by_origin = routes.withColumns(
+        {
+            "position": F.row_number().over(origin.orderBy(*order)) - 1,
+            "chance": users / F.sum(users).over(origin),
+        }
+    )
+    overall, _ = with_position(routes, order)
+    return by_origin, overall.withColumn("chance", users / routes.agg(F.sum(users)).scalar())
 
 
-def _from_charts(history: DataFrame, routes: DataFrame, k: int) -> DataFrame:
-    """The top of each chart that a user's routes belong to.
+def _from_chart(
+    history: DataFrame, chart: DataFrame, per: list[str], k: int, weight: float
+) -> DataFrame:
+    """Candidates from the top of each chart that a user's routes belong to.
 
     A user who knows n routes of a chart finds its k best unknown ones among the first n + k. So no
     better candidate is missed, and yet the candidates grow only in step with the history.
     """
-    chart = Window.partitionBy("chart")
-    charts = _in_charts(routes).select(
-        "chart",
-        F.row_number().over(chart.orderBy(F.desc("users"), "dep", "arr")).alias("place"),
-        "dep",
-        "arr",
-        (F.col("weight") * F.col("users") / F.sum("users").over(chart)).alias("chance"),
-    )
     wanted = (
-        _in_charts(history)
-        .groupBy("userid", "chart")
-        .agg(F.sum("interest").alias("interest"), F.count("*").cast("int").alias("known"))
-        .selectExpr("*", f"explode(sequence(1, known + {k})) AS place")
+        history.groupBy("userid", *per)
+        .agg(F.sum("interest").alias("interest"), F.count("*").alias("known"))
+        .selectExpr("*", f"explode(sequence(0L, known + {k - 1})) AS position")
     )
-    found = skew_join(wanted, charts, ["chart", "place"])
-    return found.selectExpr(*USER_ROUTE, "interest * chance AS score")
+    found = skew_join(wanted, chart, [*per, "position"])
+    return found.selectExpr(*USER_ROUTE, f"round({weight}D * interest * chance, 12) AS score")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wayfare.operators.cell_versions import COLUMN, VERSION
 from wayfare.operators.key_ranges import range_number
+from wayfare.operators.tasks import spread, task_count
 
 MAX_FILES_PER_REGION = 32
 
@@ -41,13 +42,8 @@ class RegionFiles:
 
     def arrange(self, cells: DataFrame, splits: Sequence[str]) -> DataFrame:
         file = F.pmod(F.xxhash64(*VERSION), F.lit(min(self.files, MAX_FILES_PER_REGION)))
-        # A stated number of tasks keeps Spark from giving many small files to a single one.
-        tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return (
-            _with_folders(cells, splits, self.folders)
-            .repartition(tasks, *self.folders, file)
-            .sortWithinPartitions(*self.folders, *store_order())
-        )
+        arranged = spread(_with_folders(cells, splits, self.folders), *self.folders, file)
+        return arranged.sortWithinPartitions(*self.folders, *store_order())
 
 
 @dataclass(frozen=True)
@@ -67,7 +63,11 @@ class EvenFiles:
 
     def arrange(self, cells: DataFrame, splits: Sequence[str]) -> DataFrame:
         boundary = ["rowkey"] if self.whole_rows else store_order()
-        ranges = cells.repartitionByRange(*(["family"] if self.by_family else []), *boundary)
+        if self.by_family:
+            # Left to itself, Spark would give the many small files to a single task.
+            ranges = cells.repartitionByRange(task_count(cells.sparkSession), "family", *boundary)
+        else:
+            ranges = cells.repartitionByRange(*boundary)
         arranged = _with_folders(ranges, splits, self.folders)
         return arranged.sortWithinPartitions(*self.folders, *store_order())
 

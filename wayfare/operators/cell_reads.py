@@ -76,13 +76,15 @@ def scan_owners(rows: DataFrame, owners: DataFrame, marker: str) -> DataFrame:
     """
     (owner,) = owners.columns
     key = F.col("rowkey")
-    possible = F.filter(
-        F.sequence(F.instr(key, marker), F.length(key) - len(marker) + 1),
-        lambda at: key.substr(at, F.lit(len(marker))) == marker,
-    )
-    claimed = rows.where(key.contains(marker)).select(
-        F.explode(F.transform(possible, lambda at: F.left(key, at - 1))).alias(owner), "*"
+    first = F.instr(key, marker)
+    places = F.filter(
+        F.sequence(first, F.length(key)), lambda at: F.substr(key, at).startswith(marker)
     )
+    possible = F.when(
+        F.substr(key, first + 1).contains(marker),
+        F.transform(places, lambda at: F.left(key, at - 1)),
+    ).otherwise(F.array(F.left(key, first - 1)))
+    claimed = rows.where(key.contains(marker)).select(F.explode(possible).alias(owner), "*")
     return skew_join(claimed, owners.distinct(), [owner], "left_semi")
 
 

@@ -6,6 +6,7 @@ write counts, by those columns of ``WRITE_ORDER`` that the frame has: the batch,
 the batch and the entry within the request.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,23 +46,36 @@ def union_cells(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, map(with_write_order, frames))
 
 
+def _last_writes(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    order = [column for column in ("ts", *write_order(cells)) if column not in keys]
+    return latest(cells.select(*CELL, *write_order(cells)), keys, order)
+
+
+def visible_writes(cells: DataFrame, limit: int | None = None) -> DataFrame:
+    """The last write of each version, with its write order.
+
+    A ``limit`` keeps only so many versions of each column, with ``version_no`` 1 for the newest.
+    """
+    if limit is None:
+        return _last_writes(cells, VERSION)
+    if limit == 1:
+        return _last_writes(cells, COLUMN).withColumn("version_no", F.lit(1))
+    return top_k(_last_writes(cells, VERSION), COLUMN, [F.desc("ts")], limit, "version_no")
+
+
 def resolve_rewrites(cells: DataFrame) -> DataFrame:
     """One cell per version: its last write."""
-    order = write_order(cells)
-    return latest(cells.select(*CELL, *order), VERSION, order).select(*CELL)
+    return visible_writes(cells).select(*CELL)
 
 
 def newest(cells: DataFrame) -> DataFrame:
     """One cell per column: the last write of its greatest ``ts``."""
-    order = write_order(cells)
-    return latest(cells.select(*CELL, *order), COLUMN, ["ts", *order]).select(*CELL)
+    return _last_writes(cells, COLUMN).select(*CELL)
 
 
 def keep_versions(cells: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` newest versions of each column, with ``version_no`` 1 for the newest."""
-    if limit == 1:
-        return newest(cells).withColumn("version_no", F.lit(1))
-    return top_k(resolve_rewrites(cells), COLUMN, [F.desc("ts")], limit, "version_no")
+    return visible_writes(cells, limit).select(*CELL, "version_no")
 
 
 def overlay(stored: DataFrame, puts: DataFrame) -> DataFrame:

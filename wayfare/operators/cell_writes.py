@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructType
+from pyspark.sql.types import MapType, StructType
 
 from wayfare.operators.cell_versions import VERSION, write_order
 from wayfare.operators.joins import skew_join
@@ -19,78 +19,63 @@ WRITTEN = "written"
 OVERWRITTEN = "overwritten"
 
 
-def _entry(family: Column, qualifier: Column, value: Column, value_type: DataType) -> Column:
-    stamped = isinstance(value_type, StructType)
-    return F.struct(
+def _cells(entries: DataFrame, family: Column, qualifier: Column) -> DataFrame:
+    """Exploded requests as cells: ``_item`` is a value, and ``_at`` its place in the request."""
+    stamped = isinstance(entries.schema["_item"].dataType, StructType)
+    ts = F.coalesce("_item.ts", "put_ts") if stamped else F.col("put_ts")
+    return entries.select(
+        *(column for column in ("seq", "rowkey") if column in entries.columns),
         family.alias("family"),
         qualifier.alias("qualifier"),
-        (value["ts"] if stamped else F.lit(None)).cast("long").alias("ts"),
-        (value["value"] if stamped else value).cast("string").alias("value"),
+        ts.cast("long").alias("ts"),
+        F.col("_item.value" if stamped else "_item").cast("string").alias("value"),
+        (F.col("_at") + 1).alias("entry_no"),
     )
 
 
-def _family_entries(family: Column, columns: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, MapType):
-        return F.transform(
-            F.map_entries(columns),
-            lambda pair: _entry(family, pair["key"], pair["value"], data_type.valueType),
-        )
-    return F.transform(
-        columns, lambda item: _entry(family, item["qualifier"], item, data_type.elementType)
-    )
-
-
-def _flatten(requests: DataFrame, entries: Column) -> DataFrame:
-    request = [column for column in ("seq", "rowkey") if column in requests.columns]
-    return requests.select(*request, "put_ts", F.posexplode(entries).alias("at", "entry")).select(
-        *request,
-        "entry.family",
-        "entry.qualifier",
-        F.coalesce("entry.ts", "put_ts").alias("ts"),
-        "entry.value",
-        (F.col("at") + 1).alias("entry_no"),
-    )
+def _free_columns(requests: DataFrame, columns: str, family: Column, before: Column) -> DataFrame:
+    """The cells of one family's columns, of which the first has ``before`` entries before it."""
+    if isinstance(requests.schema[columns].dataType, MapType):
+        parts, qualifier = ("_at", "_qualifier", "_item"), F.col("_qualifier")
+    else:
+        parts, qualifier = ("_at", "_item"), F.col("_item.qualifier")
+    entries = requests.select("*", F.posexplode(columns).alias(*parts))
+    return _cells(entries.withColumn("_at", F.col("_at") + before), family, qualifier)
 
 
 def entries_of_columns(requests: DataFrame, columns: str, family: str) -> DataFrame:
     """Free columns for one family: a map by qualifier, or a list of (qualifier, value, ts)."""
-    data_type = requests.schema[columns].dataType
-    return _flatten(requests, _family_entries(F.lit(family), F.col(columns), data_type))
+    return _free_columns(requests, columns, F.lit(family), before=F.lit(0))
 
 
 def entries_of_values(
     requests: DataFrame, values: str, family: str, headers: Sequence[str]
 ) -> DataFrame:
     """A list of values paired by position with ``headers``; the shorter side decides."""
-    value_type = requests.schema[values].dataType.elementType
-    names = F.lit(list(headers)).cast("array<string>")
-    entries = F.transform(
-        F.slice(values, 1, len(headers)),
-        lambda value, at: _entry(F.lit(family), names[at], value, value_type),
-    )
-    return _flatten(requests, entries)
+    paired = F.posexplode(F.slice(values, 1, len(headers))).alias("_at", "_item")
+    header = F.lit(list(headers)).cast("array<string>")[F.col("_at")]
+    return _cells(requests.select("*", paired), F.lit(family), header)
 
 
 def entries_of_table(rows: DataFrame, columns: Sequence[str], family: str) -> DataFrame:
-    """Ordinary columns of a frame, each written under its own name."""
-    schema = rows.schema
-    entries = (
-        _entry(F.lit(family), F.lit(name), F.col(name), schema[name].dataType) for name in columns
-    )
-    return _flatten(rows, F.array(*entries))
+    """Ordinary columns of a frame, each written as text under its own name."""
+    values = F.array(*(F.col(name).cast("string") for name in columns))
+    return entries_of_values(rows.withColumn("_values", values), "_values", family, columns)
 
 
 def entries_of_families(requests: DataFrame, families: str) -> DataFrame:
     """Free columns for several families: a map by family, or a list of (family, cols)."""
-    data_type = requests.schema[families].dataType
-    if isinstance(data_type, MapType):
-        groups, name, cols = F.map_entries(families), "key", "value"
-        cols_type = data_type.valueType
+    if isinstance(requests.schema[families].dataType, MapType):
+        names, lists = F.map_keys(families), F.map_values(families)
     else:
-        groups, name, cols = F.col(families), "family", "cols"
-        cols_type = data_type.elementType[cols].dataType
-    lists = F.transform(groups, lambda group: _family_entries(group[name], group[cols], cols_type))
-    return _flatten(requests, F.flatten(F.array_compact(lists)))
+        names, lists = F.col(families)["family"], F.col(families)["cols"]
+    sizes = F.transform(lists, lambda cols: F.greatest(F.size(cols), F.lit(0)))
+    groups = requests.withColumns({"_names": names, "_sizes": sizes}).select(
+        "*", F.posexplode(lists).alias("_group", "_cols")
+    )
+    earlier = F.aggregate(F.slice("_sizes", 1, F.col("_group")), F.lit(0), lambda a, b: a + b)
+    groups = groups.withColumns({"_family": F.get("_names", "_group"), "_before": earlier})
+    return _free_columns(groups, "_cols", F.col("_family"), F.col("_before"))
 
 
 def _fault(families: Collection[str]) -> Column:

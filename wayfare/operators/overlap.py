@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wayfare.operators.joins import skew_join
 from wayfare.operators.ranking import top_k
+from wayfare.operators.tasks import spread
 from wayfare.sources.scratch import materialize
 
 MAX_ORDINARY_ITEMS = 128
@@ -65,11 +66,10 @@ def _count_together(ordinary: DataFrame, stretch: int) -> DataFrame:
     in stretches of its items.
     """
     baskets = ordinary.groupBy("member").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    tasks = int(ordinary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         baskets.where("size(ids) > 1")
         .selectExpr("member", "ids", f"explode(sequence(1, size(ids), {stretch})) AS start")
-        .repartition(tasks, "member", "start")
+        .transform(spread, "member", "start")
         .selectExpr("ids", "start", f"posexplode(slice(ids, start, {stretch})) AS (at, low)")
         .selectExpr("low", "explode(slice(ids, start + at + 1, size(ids))) AS high")
         .groupBy("low", "high")

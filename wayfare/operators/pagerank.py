@@ -1,75 +1,84 @@
-"""Weighted PageRank (Brin and Page, 1998).
+"""Weighted PageRank (Brin and Page, 1998), by joins between the links and the scores.
 
 A node without links passes its score evenly to all nodes, just as the random jump does. Such flow
 only scales the result, so the iteration leaves it out and the scores are normalized at the end.
+
+Islands in a graph slow the plain iteration down to well over a hundred steps. Reduced rank
+extrapolation (Sidi, 2008) cuts that to a third: every few steps, the iteration goes on from the
+weighted mean of those steps that the next step would move least.
 """
 
+import math
+from itertools import product
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import skew_join
 from wayfare.sources.scratch import materialize
 
-MAX_LINKS_PER_TASK = 1_000_000
-_STEPS_PER_CHECK = 8
+LINKS_PER_TASK = 500_000
+_STEPS = 10
 
 
 def pagerank(
     links: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_links_per_task: int = MAX_LINKS_PER_TASK,
+    tolerance: float = 1e-10,
+    links_per_task: int = LINKS_PER_TASK,
 ) -> DataFrame:
     """Every ``node`` of the links (``origin, destination, weight``) with its ``score``.
 
-    The scores add up to 1; the iteration ends when they move by less than ``tolerance`` in all.
-    Up to ``max_links_per_task`` links are iterated in memory, and more than that by joins.
+    The scores add up to 1. The iteration ends when a step moves a typical score by less than the
+    share ``tolerance`` of the mean score. Fewer than ``links_per_task`` links are broadcast, which
+    spares every step its shuffles.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    if links.count() > max_links_per_task:
-        return _iterate_by_joins(links, damping, tolerance)
-
-    def iterate(rows):
-        numbers, nodes = pd.factorize(pd.concat([rows.origin, rows.destination]))
-        tails, heads = np.split(numbers, 2)
-        weights = rows.weight.to_numpy(float)
-        shares = damping * weights / np.bincount(tails, weights)[tails]
-        previous, scores = np.zeros(len(nodes)), np.ones(len(nodes))
-        while np.abs(scores - previous).sum() > tolerance * scores.sum():
-            inflow = np.bincount(heads, shares * scores[tails], len(nodes))
-            previous, scores = scores, 1 - damping + inflow
-        return pd.DataFrame({"node": nodes, "score": scores / scores.sum()})
-
-    return links.groupBy().applyInPandas(iterate, "node string, score double")
-
-
-def _iterate_by_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    outgoing = links.groupBy("origin").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
-        skew_join(links, outgoing, ["origin"]).select(
-            F.col("origin").alias("node"),
-            "destination",
-            (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        )
+    shares = materialize(_shares(links, damping))
+    tasks = shares.count() // links_per_task + 1
+    scores, moved = shares.where("is_own").selectExpr("node", "1D AS score_0"), math.inf
+    if tasks == 1:
+        shares = F.broadcast(shares)
+    while moved > tolerance:
+        trail = scores.coalesce(tasks)
+        for step in range(_STEPS):
+            trail = _advance(trail, shares, step, damping)
+        scores, moved = _extrapolate(materialize(trail))
+    total = scores.agg(F.sum("score_0")).scalar()
+    return scores.select("node", (F.col("score_0") / total).alias("score"))
+
+
+def _shares(links: DataFrame, damping: float) -> DataFrame:
+    """The share of its node's score that each link passes on.
+
+    Every node also gets an empty link to itself, which carries its earlier scores along.
+    """
+    ends = links.selectExpr("stack(2, origin, weight, destination, NULL) AS (node, weight)")
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    own = nodes.selectExpr("node", "node AS destination", "0D AS share", "true AS is_own")
+    onward = skew_join(links.withColumnRenamed("origin", "node"), nodes, ["node"])
+    return own.union(
+        onward.selectExpr("node", "destination", f"{damping}D * weight / outgoing", "false")
     )
-    ends = F.explode(F.array("origin", "destination")).alias("node")
-    nodes = materialize(links.select(ends).distinct())
-    jumps = nodes.withColumn("score", F.lit(1 - damping))
-
-    def step(scores: DataFrame) -> DataFrame:
-        flows = skew_join(shares, scores, ["node"]).selectExpr("destination", "share * score")
-        return jumps.union(flows).groupBy("node").agg(F.sum("score").alias("score"))
-
-    scores = nodes.withColumn("score", F.lit(1.0))
-    while True:
-        previous = scores.withColumnRenamed("score", "previous")
-        for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores)
-        scores = materialize(scores)
-        figures = scores.join(previous, "node").selectExpr("sum(abs(score - previous))", "sum(score)")
-        moved, total = figures.first()
-        if moved <= tolerance * total:
-            return scores.withColumn("score", F.col("score") / total)
+
+
+def _advance(trail: DataFrame, shares: DataFrame, step: int, damping: float) -> DataFrame:
+    """Add the next step's scores to the columns ``score_0`` to ``score_<step>``."""
+    kept = [f"max(score_{at}) FILTER (WHERE is_own) AS score_{at}" for at in range(step + 1)]
+    inflow = f"1 - {damping}D + sum(share * score_{step}) AS score_{step + 1}"
+    flows = skew_join(shares, trail, ["node"])
+    return flows.groupBy(F.col("destination").alias("node")).agg(*map(F.expr, [*kept, inflow]))
+
+
+def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float]:
+    """The best mean of the steps as ``score_0``, and how far its last step moved it."""
+    moves = [f"(score_{step + 1} - score_{step})" for step in range(_STEPS)]
+    products = (f"zeroifnull(avg({one} * {other}))" for one, other in product(moves, moves))
+    gram = np.reshape(trail.selectExpr(*products).first(), (_STEPS, _STEPS))
+    # Later moves are nearly multiples of earlier ones, so the diagonal is raised a trifle.
+    weights = np.linalg.solve(gram + np.diag(gram.diagonal() * 1e-14 + 1e-100), np.ones(_STEPS))
+    weights /= weights.sum()
+    mean = " + ".join(f"{weight:.17e} * score_{step + 1}" for step, weight in enumerate(weights))
+    return trail.selectExpr("node", f"{mean} AS score_0"), math.sqrt(abs(weights @ gram @ weights))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.functions.fare_json import itineraries_json
 from wayfare.functions.parsing import (
     json_object,
     json_string,
@@ -73,6 +74,14 @@ def direct_lines(lines: DataFrame, leg: str = LEG_PRESENCE) -> DataFrame:
     return valid_lines(lines, leg).where(F.col("kind") == DIRECT)
 
 
+def snapshots(lines: DataFrame) -> DataFrame:
+    """The valid lines as plain rows, with their itineraries ``dl`` as compact JSON text."""
+    dl = itineraries_json(F.col("line")).alias("dl")
+    return valid_lines(lines).select(
+        "line_id", "search_day", "search_hour", "kind", "dc", "ac", "da", dl
+    )
+
+
 def file_report(judged: DataFrame) -> DataFrame:
     """Lines per hourly file and verdict, and the first of them."""
     return judged.groupBy("search_day", "search_hour", "verdict").agg(

@@ -5,12 +5,13 @@ departure day) in one crawl hour, from the line loaded last. A flight thus has a
 hour however often it is crawled, which bounds every window in this module.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.airports import route
+from wayfare.functions.clock import time_slot
 from wayfare.functions.fare_json import cheapest_itinerary, lowest_price
 from wayfare.functions.fare_keys import lead_days
 from wayfare.functions.parsing import json_string, unsigned_int
@@ -214,5 +215,6 @@ def fares_at_booking(details: DataFrame, quotes: DataFrame) -> DataFrame:
         .where("first OR at IS NOT NULL")
         .selectExpr(*flight, "at AS moment", "struct(fare AS price, later_low) AS fares")
     )
-    found = as_of(bookings, materialize(history), flight, "moment", F.to_date("moment"))
+    hour = time_slot(F.col("moment"), timedelta(hours=1))
+    found = as_of(bookings, materialize(history), flight, "moment", hour)
     return found.select("order_id", *flight, "fares.*")

@@ -48,13 +48,17 @@ def age_on(run_day: Column | date) -> Column:
     return F.datediff(F.lit(run_day), F.col("dt").try_cast("date"))
 
 
-def _summarize(searches: DataFrame, keys: Sequence[str], arrival: str, rate: Column) -> DataFrame:
-    counted = searches.groupBy(*keys, "depdate", "cabin").agg(
-        F.count("*").alias("searches"), rate.alias("rate"), F.max(arrival).alias("arrival")
+def _count(searches: DataFrame, arrival: str, weight: Column, *per: str) -> DataFrame:
+    """Equal searches counted and weighed, so that a hot user shrinks before the first shuffle."""
+    return searches.groupBy(*USER_ROUTE, "depdate", "cabin", *per).agg(
+        F.count("*").alias("searches"), F.sum(weight).alias("rate"), F.max(arrival).alias("arrival")
     )
+
+
+def _summarize(counted: DataFrame, *per: str) -> DataFrame:
     return summarize_with_median(
         counted,
-        keys,
+        [*USER_ROUTE, *per],
         "depdate",
         "searches",
         F.max_by("cabin", "arrival").alias("cabin"),
@@ -65,26 +69,31 @@ def _summarize(searches: DataFrame, keys: Sequence[str], arrival: str, rate: Col
 def route_scores(log: DataFrame, run_day: date, scoring: Scoring = Scoring()) -> DataFrame:
     """Scores from the days before the run day, in which older searches weigh less."""
     searches = scorable(log, [run_day], scoring.window_days)
-    return _summarize(searches, USER_ROUTE, "log_id", F.sum(scoring.weight(age_on(run_day))))
+    return _summarize(_count(searches, "log_id", scoring.weight(age_on(run_day))))
 
 
 def route_scores_by_day(
     log: DataFrame, run_days: Sequence[date], scoring: Scoring = Scoring()
 ) -> DataFrame:
-    """:func:`route_scores` for each ``run_day`` of several, from one scan of the log."""
+    """:func:`route_scores` for each ``run_day`` of several, from one scan of the log.
+
+    Daily counts are shuffled first, and only then copied to the run days that they bear on.
+    """
     age = age_on(F.col("run_day"))
-    searches = (
-        scorable(log, run_days, scoring.window_days)
+    counted = (
+        _count(scorable(log, run_days, scoring.window_days), "log_id", F.lit(1), "dt")
+        .repartition(*USER_ROUTE)
         .withColumn("run_day", F.explode(F.lit(list(run_days))))
         .where(age.between(1, scoring.window_days))
         .where(F.col("depdate") >= F.col("run_day").cast("string"))
+        .withColumn("rate", scoring.weight(age, F.col("searches")))
     )
-    return _summarize(searches, ["run_day", *USER_ROUTE], "log_id", F.sum(scoring.weight(age)))
+    return _summarize(counted, "run_day")
 
 
 def todays_scores(live: DataFrame, run_day: date) -> DataFrame:
     """Scores from the run day's own searches, which weigh 1 each."""
-    return _summarize(searches_on(live, run_day), USER_ROUTE, "rowkey", F.count("*"))
+    return _summarize(_count(searches_on(live, run_day), "rowkey", F.lit(1)))
 
 
 def top_routes(scores: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:

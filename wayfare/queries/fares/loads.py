@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.clock import days_from
 from wayfare.jobs import fares as jobs
-from wayfare.plans import fare_cells
+from wayfare.plans import fare_cells, fare_lines
 from wayfare.queries import RUN_DAY
 from wayfare.sources.cell_table import CellTable
 from wayfare.sources.inputs import Inputs
@@ -28,6 +28,11 @@ def _tall_and_wide(spark: SparkSession) -> tuple[CellTable, CellTable]:
     )
 
 
+def read_flight_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loadable fare line as a row of route, departure day and itineraries."""
+    return fare_lines.snapshots(Inputs(spark, data_dir).read_for_parsing("fare_lines"))
+
+
 def fare_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hourly fare file, how many lines are usable and why the others aren't."""
     return jobs.validate_lines(Inputs(spark, data_dir), Outputs.scratch(spark))

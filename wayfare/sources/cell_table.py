@@ -10,14 +10,9 @@ from pyspark.sql.types import StructType
 
 from wayfare.operators.cell_layout import EvenFiles, Layout, store_order
 from wayfare.operators.cell_reads import select_families
-from wayfare.operators.cell_versions import (
-    CELL,
-    keep_versions,
-    newest,
-    resolve_rewrites,
-    with_write_order,
-)
+from wayfare.operators.cell_versions import CELL, newest, visible_writes, with_write_order
 from wayfare.operators.key_ranges import range_number, range_start
+from wayfare.sources.scratch import materialize
 from wayfare.sources.table import Table, Version
 
 STORED_CELL = """
@@ -60,7 +55,7 @@ class CellTable:
         if not self.exists(families or ()):
             properties = {
                 "families": None if families is None else sorted(families),
-                "split_keys": sorted(set(split_keys) - {""}),
+                "split_keys": _inner_keys(split_keys),
                 "max_versions": max_versions,
                 "settled": True,
             }
@@ -88,12 +83,16 @@ class CellTable:
         """The table's content: one cell per version, within the version limit."""
         version = self._current()
         cells = self.storage.read_version(version)
-        return cells.select(*CELL) if version.properties["settled"] else _settle(cells, version)
+        return (cells if version.properties["settled"] else _settle(cells, version)).select(*CELL)
 
     def newest(self) -> DataFrame:
         """The newest cell of every column."""
         return newest(self.writes())
 
+    def export(self) -> DataFrame:
+        """:meth:`versions` in the shape of an export. None is rewritten, so ``seq`` is only an id."""
+        return materialize(self.versions().select(F.monotonically_increasing_id().alias("seq"), "*"))
+
     def versions_by_region(self) -> DataFrame:
         """:meth:`versions`, each with the ``start_key`` of its region."""
         start_key = range_start(F.col("rowkey"), self.split_keys)
@@ -119,11 +118,12 @@ class CellTable:
             F.size(F.collect_set("file")).alias("files"),
         )
 
-    def put(self, cells: DataFrame, label: str | None = None) -> int:
+    def put(self, cells: DataFrame, label: str | None = None, load_no: int | None = None) -> int:
         """Write cells after all earlier ones, without a shuffle; returns their ``load_no``.
 
         A cell of an undeclared family fails the whole put. A put with the ``label`` of an earlier
-        one takes its place.
+        one takes its place. Puts that are given the same ``load_no`` count as one, in which ``seq``
+        decides rather than the order of the puts.
         """
         base = self._current()
         declared = base.properties["families"]
@@ -131,9 +131,10 @@ class CellTable:
             refusal = F.raise_error(F.format_string("undeclared column family %s", "family"))
             family = F.when(F.col("family").isin(declared), F.col("family")).otherwise(refusal)
             cells = cells.withColumn("family", family)
-        cells = _stamp(cells, base).sortWithinPartitions(*store_order())
+        load_no = base.number + 1 if load_no is None else load_no
+        cells = _stamp(cells, load_no).sortWithinPartitions(*store_order())
         self._publish(base, cells, base.parts, settled=False, label=label)
-        return base.number + 1
+        return load_no
 
     def bulk_load(
         self, cells: DataFrame, layout: Layout, settled: bool = False, label: str | None = None
@@ -146,12 +147,12 @@ class CellTable:
         if base.properties["families"] is not None:
             cells = select_families(cells, base.properties["families"])
         kept = {name: folder for name, folder in base.parts.items() if name != label}
-        self._lay_out(base, cells if settled else _settle(cells, base), layout, kept, label)
+        self._lay_out(base, _next_load(cells, base, settled), layout, kept, label)
 
     def replace(self, cells: DataFrame, layout: Layout, settled: bool = False) -> None:
         """Like :meth:`bulk_load`, but the cells take the place of all that the table holds."""
         base = self._current()
-        self._lay_out(base, cells if settled else _settle(cells, base), layout, {})
+        self._lay_out(base, _next_load(cells, base, settled), layout, {})
 
     def delete(self, remove: Callable[[DataFrame], DataFrame]) -> None:
         """Keep only the writes that ``remove``, one of the delete operators, returns."""
@@ -159,11 +160,23 @@ class CellTable:
         remaining = remove(self.storage.read_version(base))
         self._publish(base, remaining, {}, settled=base.properties["settled"])
 
-    def compact(self, remove: Callable[[DataFrame], DataFrame] = lambda cells: cells) -> None:
-        """Apply deletes, drop rewritten and surplus versions, and rewrite the table by region."""
+    def compact(
+        self,
+        remove: Callable[[DataFrame], DataFrame] = lambda cells: cells,
+        split_keys: Collection[str] | None = None,
+        max_versions: int | None = None,
+    ) -> None:
+        """Apply deletes, drop rewritten and surplus versions, and rewrite the table by region.
+
+        ``split_keys`` and ``max_versions``, where given, replace those that the table has.
+        """
         base = self._current()
+        if split_keys is not None:
+            base.properties["split_keys"] = _inner_keys(split_keys)
+        if max_versions is not None:
+            base.properties["max_versions"] = max_versions
         remaining = _settle(remove(self.storage.read_version(base)), base)
-        self._lay_out(base, remaining, EvenFiles(by_family=True), {})
+        self._lay_out(base, with_write_order(remaining), EvenFiles(by_family=True), {})
 
     def truncate(self, keep_regions: bool = True) -> None:
         """Empty the table. Its families, version limit and snapshots stay."""
@@ -188,7 +201,7 @@ class CellTable:
     def _lay_out(
         self, base: Version, cells: DataFrame, layout: Layout, kept: dict, label: str | None = None
     ) -> None:
-        arranged = layout.arrange(_stamp(cells, base), base.properties["split_keys"])
+        arranged = layout.arrange(cells, base.properties["split_keys"])
         self._publish(base, arranged, kept, not kept, label, layout.folders)
 
     def _publish(
@@ -204,10 +217,17 @@ class CellTable:
         self.storage.publish(base, parts=parts, properties=base.properties | {"settled": settled})
 
 
-def _stamp(cells: DataFrame, base: Version) -> DataFrame:
-    return with_write_order(cells.withColumn("load_no", F.lit(base.number + 1)))
+def _inner_keys(start_keys: Collection[str]) -> list[str]:
+    return sorted(set(start_keys) - {""})
+
+
+def _stamp(cells: DataFrame, load_no: int) -> DataFrame:
+    return with_write_order(cells.withColumn("load_no", F.lit(load_no)))
 
 
 def _settle(cells: DataFrame, version: Version) -> DataFrame:
-    limit = version.properties["max_versions"]
-    return keep_versions(cells, limit).select(*CELL) if limit else resolve_rewrites(cells)
+    return visible_writes(cells, version.properties["max_versions"])
+
+
+def _next_load(cells: DataFrame, base: Version, settled: bool) -> DataFrame:
+    return _stamp((cells if settled else _settle(cells, base)).select(*CELL), base.number + 1)

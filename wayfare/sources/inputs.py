@@ -7,33 +7,32 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from wayfare.sources.cell_table import CellTable
 from wayfare.sources.files import Files
-from wayfare.sources.schemas import DAY_FOLDER_COLUMN, SCHEMAS
+from wayfare.sources.schemas import DAY_FOLDER_COLUMN, SCHEMAS, column_types
+from wayfare.sources.table import Table, empty_frame
 
 # Up to this size per core, a Parquet table may have too few row groups to occupy every core.
 _SMALL_BYTES_PER_CORE = 4 << 20
 # monotonically_increasing_id() keeps a row's position within its task in the low 33 bits.
 _POSITION_IN_TASK = (1 << 33) - 1
+# Stored types that Spark reads as a declared type without loss.
+_READABLE_AS = {"int": "bigint", "timestamp": "timestamp_ntz"}
 
 
 class SchemaError(ValueError):
     """An input lacks a declared column, or holds it with another type."""
 
 
-def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """A frame without rows, which the optimizer prunes from the unions and joins it enters."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The input tables of a run.
 
     A table lies at ``<folder>/<name>.parquet`` unless ``locations`` names another place. It may be
-    a Parquet file, a folder of such files, or a folder of ``dt=...`` folders. A stream takes about
-    ``batch_bytes`` of files at a time, and always at least one file.
+    a Parquet file, a folder of such files, a folder of ``dt=...`` folders or, in batch, a table
+    that another job has published. A stream takes about ``batch_bytes`` of files at a time, and
+    always at least one file.
     """
 
     spark: SparkSession
@@ -48,7 +47,12 @@ class Inputs:
         return self._files(name).exists(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        table = Table(self.spark, self.path(name))
+        if not table.exists():
+            return self.spark.read.schema(SCHEMAS[name]).parquet(table.path)
+        if name == "cell_store":
+            return CellTable(self.spark, table.path).export()
+        return table.read()
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Like :meth:`read`, but a missing table has no rows."""
@@ -80,13 +84,15 @@ class Inputs:
         A declared schema reads a missing column as nulls, so jobs call this before they write.
         """
         for name in names:
-            stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
+            table = Table(self.spark, self.path(name))
+            rows = table.read() if table.exists() else self.spark.read.parquet(table.path)
+            stored = dict(rows.dtypes)
             if stored.get(DAY_FOLDER_COLUMN) == "date":
                 stored[DAY_FOLDER_COLUMN] = "string"
             faults = [
                 f"{column} should be {declared} but is {stored.get(column, 'missing')}"
-                for column, declared in self.read(name).dtypes
-                if stored.get(column) != declared
+                for column, declared in column_types(name).items()
+                if declared not in (stored.get(column), _READABLE_AS.get(stored.get(column)))
             ]
             if faults:
                 raise SchemaError(f"{name} at {self.path(name)}: {'; '.join(faults)}")

@@ -36,3 +36,9 @@ class Outputs:
         table = self.table(name)
         table.replace(rows)
         return table.read()
+
+    def add(self, name: str, label: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the part of a table with that label, and continue from that part."""
+        table = self.table(name)
+        table.add(label, rows)
+        return table.read([label])

@@ -1,5 +1,7 @@
 """The declared schema of every input table."""
 
+from pyspark.sql.types import StructType
+
 _ENTRY = "struct<qualifier: string, value: string, ts: bigint>"
 
 SCHEMAS = {
@@ -31,3 +33,8 @@ SCHEMAS = {
 
 # Sources may keep this column in folder names (dt=2024-12-19) instead of in the files.
 DAY_FOLDER_COLUMN = "dt"
+
+
+def column_types(name: str) -> dict[str, str]:
+    """The declared type of each column of a table."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}

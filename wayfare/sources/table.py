@@ -24,11 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wayfare.sources.files import Files
-from wayfare.sources.inputs import empty_frame
 
 SNAPSHOT_TIME_FORMAT = "%Y%m%d%H%M%S"
 
 
+def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A frame without rows, which the optimizer prunes from the unions and joins it enters."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 stands for a table that doesn't exist yet.
@@ -96,8 +100,10 @@ class Table:
         kept = {name: folder for name, folder in base.parts.items() if name not in instead_of}
         self.publish(base, rows.schema, parts={**kept, label: self.stage(rows)})
 
-    def replace_partitions(self, rows: DataFrame, column: str, values: Iterable[Any] = ()) -> None:
-        """Keep one folder per value of ``column``, and replace only the values in ``rows``.
+    def replace_partitions(
+        self, rows: DataFrame, column: str, values: Iterable[Any] = ()
+    ) -> DataFrame:
+        """Keep one folder per value of ``column``, replace only those in ``rows``, and read them.
 
         Further ``values`` are replaced too, by an empty part, if ``rows`` has none of them.
         """
@@ -108,6 +114,7 @@ class Table:
         written = {name: f"{staged}/{name}" for name in names if name.startswith(f"{column}=")}
         parts = {**base.parts, **emptied, **written}
         self.publish(base, rows.schema, parts=parts, partition_column=column)
+        return self.read(written)
 
     def stage(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that no reader sees yet; returns its relative path."""

@@ -11,16 +11,26 @@ from wayfare.streaming.job import StreamJob
 from wayfare.streaming.sinks import BatchLog, KeyedTable, touched_by
 
 
+def _arriving_lines(inputs: Inputs) -> DataFrame:
+    """A batch is often a single file, so its lines are dealt out to all cores for parsing."""
+    cores = inputs.spark.sparkContext.defaultParallelism
+    return inputs.stream("fare_lines").repartition(cores, "line_id")
+
+
 class FareLoad(StreamJob):
-    """Load fare lines into the yearly tables as they land, just as the batch loader does."""
+    """Load fare lines into the yearly tables as they land.
+
+    All batches count as one load, so a late file can't hide a line with a greater ``line_id``. That
+    load precedes all others, which lets a file loaded by hand correct an hour.
+    """
 
     name = "fare_load"
 
     def source(self) -> DataFrame:
-        return self.inputs.stream("fare_lines")
+        return _arriving_lines(self.inputs)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        fares.load_lines(batch, self.outputs, f"{self.name} {batch_id}")
+        fares.load_lines(batch, self.outputs, f"{self.name} {batch_id}", load_no=0)
 
     def result(self) -> DataFrame:
         return fares.read_yearly(self.outputs, newest_only=True).drop("family")
@@ -44,7 +54,7 @@ class FareDropAlerts(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        return priced_lines(self.inputs.stream("fare_lines"))
+        return priced_lines(_arriving_lines(self.inputs))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.quotes.append(quotes(batch), batch_id)

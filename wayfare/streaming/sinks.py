@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from wayfare.operators.joins import skew_join
 from wayfare.operators.ranking import latest
-from wayfare.sources.inputs import empty_frame
-from wayfare.sources.table import Table
+from wayfare.sources.table import Table, empty_frame
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
