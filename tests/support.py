@@ -1,19 +1,26 @@
 """Helpers that several test modules share."""
 
+import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wayfare.queries.catalog import expected_sql
 from wayfare.sources.schemas import SCHEMAS
+from wayfare.sources.table import Table
 
 
 def sample_data(size: str) -> str:
@@ -39,6 +46,68 @@ def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
+    """Write input tables into a folder, and give its path."""
+    for name, rows in tables.items():
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[Callable]:
+    """Start ``run(**parameters)`` for every selected test that uses the requesting fixture.
+
+    On small data a query spends its time planning on one core, so several run side by side. A test
+    gets its own outcome by calling the yielded function with its parameters.
+    """
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    outcomes = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+    try:
+        yield lambda **case: outcomes[frozenset(case.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def stop_before(name: str) -> Iterator[None]:
+    """Stop the enclosed job at the moment when it would publish the table of that name."""
+    publish = Table.publish
+
+    def publish_or_stop(table, *arguments, **changes):
+        if table.path.endswith(f"/{name}"):
+            raise InterruptedError(name)
+        publish(table, *arguments, **changes)
+
+    with patch.object(Table, "publish", publish_or_stop), pytest.raises(InterruptedError):
+        yield
+
+
+def evaluate(spark: SparkSession, function: Callable, values: Sequence, schema: str) -> list:
+    """A column function's result for each value, or for each tuple of arguments."""
+    rows = [value if isinstance(value, tuple) else (value,) for value in values]
+    frame = frame_of(spark, rows, schema)
+    return [result for (result,) in frame.select(function(*map(F.col, frame.columns))).collect()]
+
+
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Tuples as a frame that the JVM holds, so that using it starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution has run it."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a frame as plain tuples, in a fixed order."""
     rows = frame.select(*columns or frame.columns).collect()
