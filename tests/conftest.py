@@ -6,6 +6,9 @@ from tests.support import sample_data, write_tables
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 
+# The tests run thousands of tiny stages, for which quick compiling beats good code.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,8 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        # The tests run thousands of tiny stages, for which quick compiling beats good code.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.buffer.pageSize", "2m")
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "3")

@@ -19,7 +19,7 @@ DEPARTURES = ["2024-12-16", "2024-12-19", "2024-12-20", "2024-12-21", "2024-12-3
 DAY_TEXTS = [*DEPARTURES * 4, "2025-02-30", "2025-1-5", "20250105", "2025-01-05 ", "NULL", "", None]
 CABINS = ["Y", "Y", "C", "F", "c", None]
 RATES = ["0.7", "1", "1.0", "0.4899999999999999", "0.0000005", "2.5", "-1", "1e3", ".5", "x", ""]
-PRICES = ["1000", "900", "901", "810", "500", "0", "007", "1234567890", "12.5", "-1", "--", "", None]
+PRICES = [*"1000 900 901 810 500 0 007 1234567890 12.5 -1 --".split(), "", None]
 KINDS = [*["zhifei"] * 10, *["zhongzhuan"] * 4, " zhifei ", "ZHIFEI", "zhifei\t", "bus"]
 TIMESTAMPS = [day_millis(date(2024, 12, day)) + shift for day in (1, 15, 18) for shift in (-1, 0)]
 CELL_VALUES = {
@@ -84,7 +84,8 @@ class _Maker(Random):
             "log_id": number,
             "dt": str(self.day(days_back)),
             "search_time": self.moment(days_back),
-            **self.pick(userid=USERS, dep=CODES, arr=CODES, searchcabincode=CABINS, pdate=DAY_TEXTS),
+            **self.pick(userid=USERS, dep=CODES, arr=CODES),
+            **self.pick(searchcabincode=CABINS, pdate=DAY_TEXTS),
             **self.pick(searchid=["NULL", "NULL", "null", "s1", None], usecache=[0, 1, 1, 2, None]),
         }
 
@@ -98,7 +99,8 @@ class _Maker(Random):
 
     def pref_store(self, number: int) -> dict:
         def entry() -> str:
-            pools = (AIRPORTS, CODES, DAY_TEXTS, CABINS, RATES[:6] + RATES)
+            route = self.choice([(["PEK"], ["SHA"]), *[(AIRPORTS, CODES)] * 4])
+            pools = (*route, DAY_TEXTS, CABINS, RATES[:6] + RATES)
             fields = ",".join(self.choice(pool) or "null" for pool in pools)
             return self.choice([*[f"({fields})"] * 8, fields, f"({fields},)", fields[:9], ""])
 
@@ -153,7 +155,8 @@ class _Maker(Random):
     def cell(self) -> dict:
         family, qualifier = self.choice(list(CELL_VALUES)[: self.choice([3, None, None])])
         value = self.choice(CELL_VALUES[family, qualifier])
-        return {"family": family, "qualifier": qualifier, "value": value, **self.pick(ts=TIMESTAMPS)}
+        ts = self.choice(TIMESTAMPS)
+        return {"family": family, "qualifier": qualifier, "value": value, "ts": ts}
 
     def entry(self) -> dict:
         cell = {field: self.maybe(value) for field, value in self.cell().items()}
@@ -181,8 +184,8 @@ class _Maker(Random):
         return self.request(number) | {"vals": values, "attrs": self.some(self.entry, 4)}
 
     def cell_deletes(self, number: int) -> dict:
-        whole_row = number % 13 == 5
-        return self.request(number * 4) | {"whole_row": whole_row, "targets": self.some(self.entry, 5)}
+        request = self.request(number * 4)
+        return request | {"whole_row": number % 13 == 5, "targets": self.some(self.entry, 5)}
 
     def cell_regions(self, number: int) -> dict:
         start_key = ["", "G", "anna", "c", "hot", "hou", "é"][number]

@@ -51,9 +51,10 @@ def test_a_map_gives_a_cell_per_entry_and_an_empty_row_none(spark):
 def test_values_may_bring_their_own_timestamp(spark):
     values = [("x", 1), ("y", None)]
     expected = [("meta", "a", 1, "x"), ("meta", "b", 7, "y")]
-    by_name = requests(spark, f"map<string, {STAMPED}>", list(zip("ab", values)))
+    named = list(zip("ab", values))
+    by_name = requests(spark, f"map<string, {STAMPED}>", named)
     by_place = requests(spark, f"array<{STAMPED}>", values)
-    nested = requests(spark, f"map<string, map<string, {STAMPED}>>", [("meta", list(zip("ab", values)))])
+    nested = requests(spark, f"map<string, map<string, {STAMPED}>>", [("meta", named)])
     assert written(cell_writes.entries_of_columns(by_name, "content", "meta")) == expected
     assert written(cell_writes.entries_of_values(by_place, "content", "meta", "ab")) == expected
     assert written(cell_writes.entries_of_families(nested, "content")) == expected
@@ -136,6 +137,14 @@ def test_a_delete_reaches_as_far_as_its_targets(spark, cells, whole_row, targets
     assert remaining(cell_deletes.delete_scopes(cells, cell_deletes.scopes_of(deletes))) == left
 
 
+def test_many_scopes_mark_the_same_cells_as_few(inputs):
+    cells, scopes = inputs.read("cell_store"), cell_deletes.scopes_of(inputs.read("cell_deletes"))
+    per_row = [count for _, count in scopes.groupBy("rowkey").count().collect()]
+    assert min(per_row) <= cell_deletes.MAX_SCOPES_PER_CELL < max(per_row)
+    as_many = cell_deletes.with_last_delete(cells, scopes, few=0)
+    assert tuples(as_many) == tuples(cell_deletes.with_last_delete(cells, scopes))
+
+
 @pytest.mark.parametrize("columns", [{}, {"basic": []}])
 def test_an_empty_column_list_deletes_nothing(cells, ann, columns):
     assert remaining(cell_deletes.delete_columns(cells, ann, columns)) == [1, 2, 3, 4, 5, 6]

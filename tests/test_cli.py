@@ -64,7 +64,8 @@ def test_one_jobs_table_feeds_the_next_with_other_scoring(outputs, odd_data):
 def test_a_fare_file_is_loaded_compacted_and_kept(outputs, tmp_path, capsys):
     file = tmp_path / "fares.json"
     file.write_text(2 * (json.dumps({"dc": "A", "ac": "B", "da": "2024-12-21", "dl": []}) + "\n"))
-    run(f"load-fare-file --path {file} --search-day 2024-12-20 --search-hour 9 --kind zhifei", outputs)
+    crawl = "--search-day 2024-12-20 --search-hour 9 --kind zhifei"
+    run(f"load-fare-file --path {file} {crawl}", outputs)
     run("compact --table fares_of_2024", outputs)
     run("snapshot --table fares_of_2024 --name morning", outputs)
     assert capsys.readouterr().out == "lines written: 2\nsnapshot: morning\n"

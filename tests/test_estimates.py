@@ -48,7 +48,8 @@ def test_price_quantiles_are_within_a_hundredth_of_their_rank(spark, data_dir):
         WHERE line_id IN (SELECT line_id FROM fare_lines WHERE trim(kind, ' ') = 'zhifei')
             AND fp IS NOT NULL AND cw IS NOT NULL
         GROUP BY ALL"""
-    groups = {(g["dc"], g["ac"], g["cw"]): g["prices"] for g in run_sql(offers, data_dir).to_pylist()}
+    listed = run_sql(offers, data_dir).to_pylist()
+    groups = {(group["dc"], group["ac"], group["cw"]): group["prices"] for group in listed}
 
     for row in approx_fare_quantiles(spark, data_dir).collect():
         prices = groups.pop((row.dc, row.ac, row.cw))

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, run_sql, stop_before, tuples, write_tables
+from tests.support import assert_matches_sql, frame_of, run_sql, stop_before, tuples, write_tables
 from wayfare.jobs import cells, fares, preferences, searches
 from wayfare.jobs.daily import STAGES, DailyRun
 from wayfare.operators.cell_versions import CELL
@@ -18,6 +18,7 @@ from wayfare.queries.cells.writes import bulk_load_multi_file
 from wayfare.sources.cell_table import MissingFamilyError
 from wayfare.sources.inputs import Inputs, SchemaError
 from wayfare.sources.outputs import Outputs
+from wayfare.sources.schemas import SCHEMAS
 
 YESTERDAY = RUN_DAY - timedelta(1)
 
@@ -46,7 +47,7 @@ def test_the_nightly_job_reads_day_folders_and_can_be_rerun(inputs, outputs, tmp
     assert_matches_sql(best, "best_route_table", inputs.folder)
 
 
-def test_a_user_without_searches_leaves_the_best_routes_but_is_still_served(spark, outputs, tmp_path):
+def test_an_idle_user_leaves_the_best_routes_but_is_still_served(spark, outputs, tmp_path):
     search = {"log_id": 1, "dt": "2024-12-18", "pdate": "2025-01-01", "usecache": 1}
     for day, users in ((YESTERDAY, ["ann", "bob"]), (RUN_DAY, ["bob"])):
         log = [search | {"userid": user} for user in users]
@@ -58,7 +59,7 @@ def test_a_user_without_searches_leaves_the_best_routes_but_is_still_served(spar
 
 
 @pytest.mark.parametrize("columns", ["* EXCEPT (pdate)", "* EXCEPT (pdate); 1 AS pdate"])
-def test_a_log_with_other_columns_stops_the_jobs_before_any_write(inputs, outputs, tmp_path, columns):
+def test_wrong_columns_stop_the_jobs_before_any_write(inputs, outputs, tmp_path, columns):
     inputs.read("search_log").selectExpr(*columns.split(";")).write.parquet(str(tmp_path / "log"))
     broken = replace(inputs, locations={"search_log": str(tmp_path / "log")})
     with pytest.raises(SchemaError, match="pdate should be string"):
@@ -118,7 +119,7 @@ def test_the_daily_run_resumes_after_its_finished_stages(inputs, outputs):
     assert not replace(run, run_day=YESTERDAY).is_finished("train")
 
 
-@pytest.mark.parametrize("stage, complaint", [("polish", "unknown"), ("blend", "needs stage train")])
+@pytest.mark.parametrize("stage, complaint", [("polish", "unknown"), ("blend", "needs.*train")])
 def test_the_daily_run_checks_its_stages(inputs, outputs, stage, complaint):
     with pytest.raises(ValueError, match=complaint):
         DailyRun(inputs, outputs, RUN_DAY).run([stage])
@@ -142,7 +143,8 @@ def test_every_log_row_ends_up_clean_or_in_quarantine(inputs, outputs):
     searches.validate_log(inputs, outputs)
     searches.validate_log(inputs, outputs)
     log = inputs.read("search_log")
-    clean, rejected = (outputs.table(name).read() for name in (searches.CLEAN_LOG, searches.REJECTED_LOG))
+    clean = outputs.table(searches.CLEAN_LOG).read()
+    rejected = outputs.table(searches.REJECTED_LOG).read()
     assert tuples(clean.unionByName(rejected), *log.columns) == tuples(log)
     assert clean.where("verdict != 'ok'").isEmpty() and rejected.where("verdict = 'ok'").isEmpty()
     assert all("/dt=" in file for file in clean.inputFiles())
@@ -177,6 +179,14 @@ def test_the_last_line_wins_in_a_file_that_many_tasks_read(spark, tmp_path):
     assert outputs.cell_table(f"{fares.YEARLY_PREFIX}2025").exists(["basic"])
 
 
+def test_within_one_load_the_line_id_decides_even_across_a_compaction(spark, outputs):
+    for line_id in (5, 7, 6):
+        line = (line_id, RUN_DAY, 0, "zhifei", fare_line("2024-12-31", str(line_id)))
+        fares.load_lines(frame_of(spark, [line], SCHEMAS["fare_lines"]), outputs, str(line), 0)
+        fares.yearly_tables(outputs)[2024].compact()
+    assert stored_prices(outputs) == [(2024, 0, "7")]
+
+
 @pytest.mark.parametrize("hour, kind", [(7, "ZHIFEI"), (7, "bus"), (24, "zhifei"), (-1, "zhifei")])
 def test_a_fare_file_needs_a_known_kind_and_an_hour(outputs, hour, kind):
     with pytest.raises(ValueError):

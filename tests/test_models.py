@@ -58,7 +58,8 @@ def test_recommendations_are_five_ranked_routes_that_are_new_to_the_user(spark,
 
 def test_recommendations_hit_twice_as_often_as_the_most_popular_routes(spark):
     data_dir = sample_data("sf0.01")
-    training, held_out = searched(data_dir, "", str(LAST_WEEK)), searched(data_dir, str(LAST_WEEK), "9")
+    training = searched(data_dir, "", str(LAST_WEEK))
+    held_out = searched(data_dir, str(LAST_WEEK), str(date.max))
     users = Counter(search[1:] for search in training)
     chart = sorted(users, key=lambda route: (-users[route], route))
     baseline = {
@@ -108,7 +109,8 @@ def test_fare_forecasts_beat_the_mean_of_the_route(spark):
     forecasts = predictions.fare_forecast(spark, data_dir).toPandas()
     both = later.merge(forecasts, on=["line_id", "dc", "ac", "da", "price"])
     assert len(both) == len(later) == len(forecasts) and (both.forecast > 0).all()
-    assert (both.forecast - both.price).abs().mean() <= 0.75 * (both.usual - both.price).abs().mean()
+    errors = both[["forecast", "usual"]].sub(both.price, axis=0).abs().mean()
+    assert errors.forecast <= 0.75 * errors.usual
 
 
 def test_fare_forecasts_ignore_later_prices(inputs):

@@ -26,7 +26,8 @@ def test_the_median_is_the_upper_one_and_skips_nulls(spark):
 
 
 def test_the_latest_row_wins_even_with_a_null(spark):
-    rows = frame_of(spark, [("a", 1, "Y"), ("a", 2, None), (None, 1, "C")], "k string, t int, v string")
+    writes = [("a", 1, "Y"), ("a", 2, None), (None, 1, "C")]
+    rows = frame_of(spark, writes, "k string, t int, v string")
     assert tuples(latest(rows, ["k"], ["t"])) == [(None, 1, "C"), ("a", 2, None)]
 
 
@@ -44,7 +45,7 @@ def test_skew_join_gives_what_a_plain_join_gives(spark, how):
 
 def test_running_sums_carry_across_blocks(spark):
     times = sorted(Random(1).sample(range(200), 60))
-    rows = frame_of(spark, [(key, t, t) for key in "ab" for t in times], "k string, t int, v bigint")
+    rows = frame_of(spark, [(key, t, t) for key in "ab" for t in times], "k string, t int, v int")
     sums = running(rows, ["k"], ["t"], F.expr("t div 10"), F.sum, ["v"])
     assert tuples(sums) == [(key, *pair) for key in "ab" for pair in zip(times, accumulate(times))]
 
@@ -55,7 +56,8 @@ def test_as_of_resolves_each_column_by_itself(spark):
         [("a", 10, "x1", "y1"), ("a", 20, None, "y2"), ("a", 55, "x3", None)],
         "k string, t int, x string, y string",
     )
-    probes = frame_of(spark, [("a", t) for t in (9, 10, 20, 54, 99)] + [("b", 99)], "k string, t int")
+    moments = [("a", t) for t in (9, 10, 20, 54, 99)] + [("b", 99)]
+    probes = frame_of(spark, moments, "k string, t int")
     assert tuples(as_of(probes, history, ["k"], "t", F.expr("t div 10"))) == [
         ("a", 9, None, None),
         ("a", 10, "x1", "y1"),

@@ -62,7 +62,7 @@ def test_limits_per_group_apply_before_the_shuffle_too(inputs):
 def test_a_hot_key_is_split_even_between_two_groupings_by_it(large, how):
     rows = large.range(0, 90_000, 1, 9).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS x")
     counts = large.range(1000).groupBy(F.expr("id % 100 AS key")).count()
-    joined = skew_join(rows, counts, ["key"], how).groupBy("key").agg(F.sum("x"))
+    joined = skew_join(rows, counts, ["key"], how).groupBy("key").sum()
     joined.collect()
     assert "skew=true" in plan_of(joined)
 

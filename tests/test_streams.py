@@ -34,11 +34,17 @@ STREAMS = {
     "stream_trending_routes": (TrendingRoutes, ["search_log"]),
     "stream_search_sessions": (SearchSessions, ["search_log"]),
     "stream_route_scores": (partial(RouteScores, run_day=RUN_DAY), ["search_log"]),
-    "stream_composed_preferences": (partial(ComposedPreferences, run_day=RUN_DAY), ["live_searches"]),
+    "stream_composed_preferences": (
+        partial(ComposedPreferences, run_day=RUN_DAY),
+        ["live_searches"],
+    ),
     "stream_fare_load": (FareLoad, ["fare_lines"]),
     "stream_fare_drop_alerts": (FareDropAlerts, ["fare_lines"]),
     "stream_cell_mutations": (CellMutations, ["cell_puts", "cell_deletes"]),
-    "stream_paid_tickets": (partial(PaidTickets, run_day=RUN_DAY), ["air_orders", "air_order_details"]),
+    "stream_paid_tickets": (
+        partial(PaidTickets, run_day=RUN_DAY),
+        ["air_orders", "air_order_details"],
+    ),
 }
 FILES = 4
 
@@ -97,7 +103,7 @@ def test_a_late_search_joins_two_sessions(spark, outputs, tmp_path):
             {"log_id": at, "userid": "ann", "search_time": noon + timedelta(minutes=at)}
             for at in minutes
         ]
-        write_table(tmp_path / "search_log.parquet" / f"{minutes[0]}.parquet", "search_log", searches)
+        write_table(tmp_path / f"search_log.parquet/{minutes[0]}.parquet", "search_log", searches)
         return tuples(job.catch_up(), "session_start", "searches")
 
     assert sessions_after(0, 60) == [(noon, 1), (noon + timedelta(hours=1), 1)]

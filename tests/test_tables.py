@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tests.support import frame_of, tuples
 from wayfare.operators.cell_layout import EvenFiles, RegionFiles
 from wayfare.operators.cell_versions import resolve_rewrites
+from wayfare.scratch import materialize, shared_folder
 from wayfare.sources.cell_table import CellTable, MissingFamilyError
 from wayfare.sources.schemas import SCHEMAS
-from wayfare.sources.scratch import materialize, shared_folder
 
 SPLITS = ["anna", "hot", "hou"]
 
@@ -128,14 +128,6 @@ def test_later_loads_win_and_compaction_changes_nothing_that_shows(spark, output
     assert tuples(table.writes(), "ts", "value") == [(2, "b"), (3, "a")]
 
 
-def test_within_one_load_seq_decides_even_across_a_compaction(spark, outputs):
-    table = outputs.cell_table("cells").create()
-    for seq in (5, 7, 6):
-        table.put(cells_of(spark, (1, f"put {seq}")).withColumn("seq", F.lit(seq)), load_no=0)
-        table.compact()
-    assert tuples(table.versions(), "value") == [("put 7",)]
-
-
 @pytest.mark.parametrize("keep_regions", [True, False])
 def test_truncating_empties_the_table(spark, outputs, keep_regions):
     table = outputs.cell_table("cells").create(split_keys=SPLITS)
@@ -145,7 +137,7 @@ def test_truncating_empties_the_table(spark, outputs, keep_regions):
 
 
 @pytest.mark.parametrize("files, most", [(1, 1), (2, 2), (1000, 32)])
-def test_region_files_are_sorted_and_hold_one_region_and_family(spark, inputs, outputs, files, most):
+def test_region_files_are_sorted_and_of_one_region_and_family(spark, inputs, outputs, files, most):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "64")
     cells = session.read.parquet(inputs.path("cell_store")).where("family IN ('basic', 'seen')")

@@ -18,6 +18,11 @@ def day_millis(day: date) -> int:
     return (day - date(1970, 1, 1)) // timedelta(milliseconds=1)
 
 
+def day_start(day: Column | date) -> Column:
+    """The timestamp at which a day begins."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
 def interval(span: timedelta) -> Column:
     """A span of whole seconds as a literal that can be added to a timestamp."""
     return F.expr(f"INTERVAL {span // timedelta(seconds=1)} SECONDS")

@@ -49,7 +49,7 @@ def live_table(inputs: Inputs, outputs: Outputs) -> CellTable:
 
 
 def audited_put(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """Put the pending write requests, quarantine their bad entries, and record each entry's fate."""
+    """Put the pending write requests, quarantine bad entries, and record each entry's fate."""
     inputs.check("cell_puts")
     entries = cell_writes.entries_of_families(inputs.read("cell_puts"), "families")
     audit = outputs.replace(PUT_AUDIT, cell_writes.with_status(entries, FAMILIES))

@@ -85,5 +85,6 @@ class DailyRun:
             jobs.load_serving_cells(ranked, self.outputs, day)
             return preferences.best_routes(ranked)
         if name == "blend":
-            return preferences.served_routes(ranked, self.inputs.read("live_searches"), day, scoring)
+            live = self.inputs.read("live_searches")
+            return preferences.served_routes(ranked, live, day, scoring)
         return evaluation.buyer_results(jobs.recent_tickets(self.inputs, day), ranked)

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.fare_keys import SALT_LENGTH, table_year
-from wayfare.operators.cell_layout import EvenFiles
+from wayfare.operators.cell_layout import EvenFiles, store_order
 from wayfare.plans import fare_cells, fare_lines
 from wayfare.plans.fare_cells import FARE_FAMILY, HOURLY_VERSIONS
+from wayfare.scratch import materialize
 from wayfare.sources.cell_table import CellTable
 from wayfare.sources.files import Files
 from wayfare.sources.inputs import Inputs, read_fare_file
 from wayfare.sources.outputs import Outputs
-from wayfare.sources.scratch import materialize
-from wayfare.sources.table import empty_frame
+from wayfare.sources.table import empty_frame, write_apart
 
 YEARLY_PREFIX = "fares_of_"
 TALL_FARES = "fares_tall"
 WIDE_FARES = "fares_wide"
 REJECTED_LINES = "rejected_fare_lines"
+INCOMING = "incoming"
 
 DEFAULT_REGIONS = 8
 _REJECT_COLUMNS = ("line_id", "search_day", "search_hour", "kind", "line", "verdict")
@@ -56,36 +57,61 @@ def load_file(outputs: Outputs, path: str, search_day: date, search_hour: int, k
 def load_lines(lines: DataFrame, outputs: Outputs, label: str, load_no: int | None = None) -> int:
     """Put valid lines into their years' tables and quarantine the rest; returns the lines written.
 
-    The JSON is parsed once and no cell is shuffled. A table that already has the load ``label``
-    is left as it is, so repeating a load never hides a newer one. Among loads that are given the
-    same ``load_no``, the greatest ``line_id`` wins, whichever load came last.
+    Every line is parsed and written once, and none is shuffled. A table that already has the load
+    ``label`` is left as it is, so repeating a load never hides a newer one. Among loads that are
+    given the same ``load_no``, the greatest ``line_id`` wins, whichever load came last.
     """
+    if load_no is None:
+        load_no = 1 + max((table.last_load for table in yearly_tables(outputs).values()), default=0)
+    routed = _route_lines(lines, load_no)
+    written = write_apart(routed, "target", outputs.path(INCOMING))
+    reject_schema = routed.select(*_REJECT_COLUMNS).schema
+    judged = outputs.spark.read.schema(reject_schema).parquet(*written.values())
+    per_year = judged.groupBy(F.year("search_day")).agg(F.count_if(fare_lines.is_valid()))
+    valid_lines = dict(per_year.collect())
+
+    for year in sorted({str(year + ahead) for year in valid_lines for ahead in (0, 1)}):
+        table = fare_table(outputs, f"{YEARLY_PREFIX}{year}")
+        if year in written and not table.has_load(label):
+            table.adopt(label, written[year], load_no)
+    if folder := written.get(REJECTED_LINES):
+        outputs.table(REJECTED_LINES).adopt(label, folder, reject_schema)
+    return sum(valid_lines.values())
+
+
+def _route_lines(lines: DataFrame, load_no: int) -> DataFrame:
+    """Each line as a cell or as a reject, with the year or the quarantine as its ``target``."""
     valid = fare_lines.is_valid()
-    year = F.when(valid, table_year(F.col("da"), F.col("search_day")))
-    parsed = materialize(
+    year = table_year(F.col("da"), F.col("search_day")).cast("string")
+    return (
         fare_lines.parse(lines)
-        .select(*_REJECT_COLUMNS, *fare_cells.snapshot_cell(), year.alias("table_year"))
+        .select(
+            *_REJECT_COLUMNS,
+            *fare_cells.snapshot_cell(),
+            F.lit(load_no).cast("long").alias("load_no"),
+            F.when(valid, year).otherwise(REJECTED_LINES).alias("target"),
+        )
         .withColumn("line", F.when(~valid, F.col("line")))
+        .sortWithinPartitions("target", *store_order())
     )
-    counts = parsed.groupBy(F.year("search_day").alias("year"), "table_year").count().collect()
-    filled = {row.table_year for row in counts}
-    for year in sorted({row.year + ahead for row in counts for ahead in (0, 1)}):
-        table = fare_table(outputs, f"{YEARLY_PREFIX}{year}")
-        if year in filled and not table.has_load(label):
-            table.put(parsed.where(F.col("table_year") == year), label, load_no)
-    outputs.table(REJECTED_LINES).add(label, parsed.where(~valid).select(*_REJECT_COLUMNS))
-    return sum(row["count"] for row in counts if row.table_year is not None)
+
+
+def yearly_tables(outputs: Outputs) -> dict[int, CellTable]:
+    """The yearly fare tables that exist, by year."""
+    tables = {
+        int(name.removeprefix(YEARLY_PREFIX)): outputs.cell_table(name)
+        for name in Files(outputs.spark, outputs.folder).names(outputs.folder)
+        if name.startswith(YEARLY_PREFIX)
+    }
+    return {year: table for year, table in tables.items() if table.exists()}
 
 
 def read_yearly(outputs: Outputs, newest_only: bool = False) -> DataFrame:
     """The cells of all yearly tables with their ``table_year``: every hour, or only the newest."""
     cells = empty_frame(outputs.spark, _YEARLY_CELL)
-    for name in Files(outputs.spark, outputs.folder).names(outputs.folder):
-        table = outputs.cell_table(name)
-        if name.startswith(YEARLY_PREFIX) and table.exists():
-            content = table.newest() if newest_only else table.versions()
-            year = F.lit(int(name.removeprefix(YEARLY_PREFIX)))
-            cells = cells.unionByName(content.withColumn("table_year", year))
+    for year, table in yearly_tables(outputs).items():
+        content = table.newest() if newest_only else table.versions()
+        cells = cells.unionByName(content.withColumn("table_year", F.lit(year)))
     return cells
 
 

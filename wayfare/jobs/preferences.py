@@ -130,7 +130,7 @@ def backfill(
     """Publish the top routes of a span of run days, one folder each.
 
     Each week of days shares a scan of the log and is published before the next begins. Days that
-    the table already has are skipped unless ``redo`` is set. Days outside the span stay as they are.
+    the table already has are skipped unless ``redo`` is set. Other days stay as they are.
     """
     if last_day < first_day:
         raise ValueError(f"the last day {last_day} is before the first day {first_day}")

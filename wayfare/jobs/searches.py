@@ -17,7 +17,7 @@ def validate_log(inputs: Inputs, outputs: Outputs) -> DataFrame:
     judged = searches.with_verdict(inputs.read("search_log"))
     clean = outputs.table(CLEAN_LOG).replace_partitions(judged.where("verdict = 'ok'"), "dt")
     rejected = outputs.add(REJECTED_LOG, inputs.path("search_log"), judged.where("verdict != 'ok'"))
-    return searches.verdict_report(clean.unionByName(rejected))
+    return searches.verdict_report(_with_blank_days(clean).unionByName(rejected))
 
 
 def sketch_audiences(inputs: Inputs, outputs: Outputs) -> DataFrame:
@@ -29,4 +29,9 @@ def sketch_audiences(inputs: Inputs, outputs: Outputs) -> DataFrame:
     table = outputs.table(AUDIENCE_SKETCHES)
     sketches = demand.audience_sketches(inputs.read("search_log"))
     table.replace_partitions(sketches.hint("rebalance", "dt"), "dt")
-    return table.read()
+    return _with_blank_days(table.read())
+
+
+def _with_blank_days(rows: DataFrame) -> DataFrame:
+    """The log's ``dt`` is never null, but an empty one comes back from its folder as null."""
+    return rows.fillna({"dt": ""})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfare.operators.joins import skew_join
 from wayfare.plans.fare_cells import FLIGHT
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 
 _ROUTE = ("dc", "ac")
 _CURVE_TERMS = (
@@ -22,11 +22,19 @@ _CURVE_TERMS = (
     *(f"double(weekday(da) = {weekday})" for weekday in range(1, 7)),
 )
 # Each correction's keys, and the days of evidence it takes to trust half of what they show.
-_CORRECTIONS = ((_ROUTE, 0.0), (("da",), 10.0), (FLIGHT, 1.0))
+_CORRECTIONS = {
+    "route_level": (_ROUTE, 0.0),
+    "day_shift": (("da",), 10.0),
+    "flight_shift": (FLIGHT, 1.0),
+}
 
 
 def forecast_fares(priced: DataFrame, cutoff: date) -> DataFrame:
-    """A ``forecast`` for the priced lines from ``cutoff`` on whose route was priced before it."""
+    """A ``forecast`` for the priced lines from ``cutoff`` on whose route was priced before it.
+
+    The model sees one mean price per flight and crawl day, so a much-crawled route is no larger
+    than any other.
+    """
     priced = materialize(priced)
     days = materialize(
         priced.where(F.col("search_day") < cutoff)
@@ -34,19 +42,24 @@ def forecast_fares(priced: DataFrame, cutoff: date) -> DataFrame:
         .agg(F.avg(F.log(F.greatest("price", F.lit(1)))).alias("log_price"))
     )
     curve = _fit_curve(days)
-    days = days.withColumn("error", F.col("log_price") - curve)
-    later = priced.where(F.col("search_day") >= cutoff).withColumn("log_forecast", curve)
-    for keys, doubt in _CORRECTIONS:
+    flights = materialize(_fit_corrections(days, curve))
+    later = priced.where(F.col("search_day") >= cutoff)
+    for name, (keys, _) in _CORRECTIONS.items():
+        later = skew_join(later, flights.groupBy(*keys).agg(F.max(name).alias(name)), keys, "left")
+    forecast = F.exp(curve + sum(map(F.zeroifnull, _CORRECTIONS))).alias("forecast")
+    return later.where(F.isnotnull("route_level")).select("line_id", *FLIGHT, "price", forecast)
+
+
+def _fit_corrections(days: DataFrame, curve: Column) -> DataFrame:
+    """Every flight with its corrections, each fitted to the error that the earlier ones leave."""
+    flights = days.groupBy(*FLIGHT).agg(
+        F.count("*").alias("days"), F.avg(F.col("log_price") - curve).alias("error")
+    )
+    for name, (keys, doubt) in _CORRECTIONS.items():
         group = Window.partitionBy(*keys)
-        days = days.withColumn("shift", F.sum("error").over(group) / (F.count("*").over(group) + doubt))
-        shifts = days.groupBy(*keys).agg(F.max("shift").alias("shift"))
-        days = days.withColumn("error", F.col("error") - F.col("shift"))
-        later = (
-            skew_join(later, shifts, keys, "inner" if keys == _ROUTE else "left")
-            .withColumn("log_forecast", F.col("log_forecast") + F.zeroifnull("shift"))
-            .drop("shift")
-        )
-    return later.select("line_id", *FLIGHT, "price", F.exp("log_forecast").alias("forecast"))
+        shift = F.sum(F.expr("error * days")).over(group) / (F.sum("days").over(group) + doubt)
+        flights = flights.withColumn(name, shift).withColumn("error", F.expr(f"error - {name}"))
+    return flights
 
 
 def _fit_curve(days: DataFrame, terms: Sequence[str] = _CURVE_TERMS) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wayfare.plans.preferences import USER_ROUTE, age_on
 from wayfare.plans.searches import members, routed
 from wayfare.plans.tickets import purchases
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 
 LOOKBACK_DAYS = 7
 HORIZON_DAYS = 2
@@ -36,7 +36,7 @@ _FEATURES = (
 def purchase_propensity(
     log: DataFrame, orders: DataFrame, details: DataFrame, cutoff: date
 ) -> DataFrame:
-    """The ``probability`` of a purchase from ``cutoff`` on, per member and route searched lately."""
+    """The ``probability`` of a purchase from ``cutoff`` on, per member and recent route."""
     known = F.col("dt") < str(cutoff)
     cutoffs = [cutoff - timedelta(HORIZON_DAYS * back) for back in range(_TRAINING_CUTOFFS + 1)]
     bought = purchases(orders.where(known), details.where(known))

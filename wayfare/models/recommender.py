@@ -16,7 +16,7 @@ from wayfare.operators.key_ranges import with_position
 from wayfare.operators.ranking import top_k
 from wayfare.plans.preferences import USER_ROUTE
 from wayfare.plans.searches import members, routed
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 
 
 class _Reasons(NamedTuple):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.plans.searches import PREMIUM_CABINS, members, once, routed
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 
 _TRAITS = ("ln(searches)", "ln(routes)", "ln(active_days)", "premium_share")
 
@@ -48,16 +48,19 @@ def segment(profiles: DataFrame, k: int = 5, attempts: int = 2) -> DataFrame:
     profiles = materialize(profiles)
     located = profiles.withColumn("point", _standardized(profiles))
     points = materialize(located.groupBy("point").count())
-    centres = []
-    if points.count() > k:
-        weighted = points.withColumn("features", array_to_vector(F.col("point")))
-        fits = (KMeans(k=k, seed=seed, weightCol="count", tol=0.01, maxIter=100) for seed in range(attempts))
-        best = min((fit.fit(weighted) for fit in fits), key=lambda model: model.summary.trainingCost)
-        centres = [centre.tolist() for centre in best.clusterCenters()]
+    centres = _fit_centres(points, k, attempts) if points.count() > k else []
     nearest = _nearest(_occupied_centres(points, centres, k))
     return located.withColumn("segment", nearest["centre"] + 1).drop("point")
 
 
+def _fit_centres(points: DataFrame, k: int, attempts: int) -> list[list[float]]:
+    weighted = points.withColumn("features", array_to_vector(F.col("point")))
+    clustering = KMeans(k=k, weightCol="count", tol=0.01, maxIter=100)
+    models = (clustering.setSeed(seed).fit(weighted) for seed in range(attempts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
+
+
 def _standardized(profiles: DataFrame) -> Column:
     moments = profiles.selectExpr(
         *(f"struct(avg({trait}), stddev_pop({trait}))" for trait in _TRAITS)
@@ -81,7 +84,7 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     return F.array_min(F.transform(F.lit(list(centres)).cast("array<array<double>>"), offer))
 
 
-def _occupied_centres(points: DataFrame, centres: list, k: int) -> list:
+def _occupied_centres(points: DataFrame, centres: list[list[float]], k: int) -> list[list[float]]:
     """Drop centres that no point is nearest to, and add the remotest points until there are k."""
     while True:
         nearest = _nearest(centres)

@@ -1,12 +1,13 @@
 """Deleting cells.
 
 A *scope* is a row of ``rowkey, family, qualifier, ts`` in which trailing nulls mean "all", so it
-names a row, a family, a column or one version. Each of these four levels is removed by an
-equi-join on exactly its own key. That way the many cells of a hot row never meet its many scopes
-pair by pair. Deletes act on the cells at hand and leave nothing behind to hide later writes.
+names a row, a family, a column or one version. Deletes act on the cells at hand and leave nothing
+behind to hide later writes.
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,14 @@ from wayfare.operators.cell_versions import (
     write_order,
 )
 from wayfare.operators.joins import skew_join
+from wayfare.operators.ranking import top_k
 
 LEVELS = (ROW, FAMILY, COLUMN, VERSION)
 
+# About as many scopes as Spark broadcasts by default, and the most that travel with one cell.
+FEW_SCOPES = 200_000
+MAX_SCOPES_PER_CELL = 16
+
 
 def scopes_of(requests: DataFrame) -> DataFrame:
     """The scopes, with ``seq``, of requests that have ``whole_row`` and a list of ``targets``.
@@ -76,13 +82,40 @@ def delete_columns(
 
 def delete_scopes(cells: DataFrame, scopes: DataFrame) -> DataFrame:
     """Remove every cell that a scope of any level covers."""
-    for level in LEVELS:
-        cells = delete_matching(cells, scopes_at(scopes, level), level)
-    return cells
+    return with_last_delete(cells, scopes).where(F.isnull("deleted_at")).drop("deleted_at")
+
+
+def with_last_delete(cells: DataFrame, scopes: DataFrame, few: int = FEW_SCOPES) -> DataFrame:
+    """Add ``deleted_at``: the greatest ``seq`` of the scopes that cover a cell, or null.
+
+    A join per level never pairs the many cells of a hot row with its many scopes, and it is free
+    while the scopes are ``few`` enough to broadcast. Beyond that it would shuffle the table four
+    times. It is then kept for the rows with many scopes, and all others get theirs in one join.
+    """
+    if scopes.count() <= few:
+        return _level_by_level(cells, scopes)
+    lists = (
+        top_k(scopes, ROW, ["seq"], MAX_SCOPES_PER_CELL + 1)
+        .groupBy(*ROW)
+        .agg(F.collect_list(F.struct("seq", "family", "qualifier", "ts")).alias("_scopes"))
+    )
+    is_busy = F.zeroifnull(F.array_size("_scopes")) > MAX_SCOPES_PER_CELL
+    busy_rows = lists.where(is_busy).select(*ROW)
+    busy = (skew_join(rows, busy_rows, ROW, "left_semi") for rows in (cells, scopes))
+    return (
+        skew_join(cells, lists, ROW, "left")
+        .where(~is_busy)
+        .withColumn("deleted_at", F.array_max(F.filter("_scopes", _covers_cell)["seq"]))
+        .drop("_scopes")
+        .unionByName(_level_by_level(*busy))
+    )
+
+
+def _covers_cell(scope: Column) -> Column:
+    return reduce(and_, (scope[key].isNull() | (scope[key] == F.col(key)) for key in VERSION[1:]))
 
 
-def with_last_delete(cells: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Add ``deleted_at``: the greatest ``seq`` of the scopes that cover a cell, or null."""
+def _level_by_level(cells: DataFrame, scopes: DataFrame) -> DataFrame:
     marks = [f"_deleted_{level[-1]}" for level in LEVELS]
     for level, mark in zip(LEVELS, marks):
         last = scopes_at(scopes, level).groupBy(*level).agg(F.max("seq").alias(mark))

@@ -41,6 +41,11 @@ def with_write_order(cells: DataFrame) -> DataFrame:
     )
 
 
+def as_load(cells: DataFrame, load_no: int) -> DataFrame:
+    """:func:`with_write_order`, with all cells in the given load."""
+    return with_write_order(cells.withColumn("load_no", F.lit(load_no)))
+
+
 def union_cells(*frames: DataFrame) -> DataFrame:
     """All writes of several frames, with nothing merged."""
     return reduce(DataFrame.unionByName, map(with_write_order, frames))
@@ -80,7 +85,7 @@ def keep_versions(cells: DataFrame, limit: int) -> DataFrame:
 
 def overlay(stored: DataFrame, puts: DataFrame) -> DataFrame:
     """All writes of both frames, with every put ordered after every stored cell."""
-    return union_cells(stored, puts.withColumn("load_no", F.lit(PENDING_LOAD)))
+    return union_cells(stored, as_load(puts, PENDING_LOAD))
 
 
 def upsert(stored: DataFrame, puts: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def writable(entries: DataFrame, families: Collection[str]) -> DataFrame:
 
 
 def with_status(entries: DataFrame, families: Collection[str]) -> DataFrame:
-    """Every entry with its ``status``: what is wrong with it, or whether a later one replaces it."""
+    """Every entry with its ``status``: its fault, or else whether a later one replaces it."""
     place = F.struct(*write_order(entries))
     winners = writable(entries, families).groupBy(*VERSION).agg(F.max(place).alias("_winner"))
     outcome = F.when(place == F.col("_winner"), WRITTEN).otherwise(OVERWRITTEN)

@@ -20,13 +20,13 @@ def skew_join(
     by them afterwards, silently turns the splitting off. One redundant key gives the join a
     partitioning of its own and so keeps it on. Spark still broadcasts a side it finds small.
     """
+
+    def redundant(key: str) -> Column:
+        return F.hash(F.col(key).cast("string"), F.lit(how))
+
     theirs = {key: f"_right_{key}" for key in keys}
     conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
-    conditions.append(_hash(keys[0]) == _hash(theirs[keys[0]]))
+    conditions.append(redundant(keys[0]) == redundant(theirs[keys[0]]))
     if where is not None:
         conditions.append(where)
     return left.join(right.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
-
-
-def _hash(column: str) -> Column:
-    return F.hash(F.col(column).cast("string"))

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 
 # Split keys travel with the plan. At 10 GB a range, this many describe a petabyte.
 MAX_RANGES = 100_000

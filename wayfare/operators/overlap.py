@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from wayfare.operators.joins import skew_join
 from wayfare.operators.ranking import top_k
 from wayfare.operators.tasks import spread
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 
 MAX_ORDINARY_ITEMS = 128
 _MASK_BITS = 63
+_LANES = 16
 
 
 def most_similar(
@@ -83,16 +84,20 @@ def _linked_by_hubs(items: DataFrame, k: int, min_shared: int) -> DataFrame:
 
     Items with equal masks share the same hubs with any other item, so the smaller audience wins
     among them, and ``k + 1`` stand for them all. Two masks meet on their highest common bit. That
-    is never one of a mask's ``min_shared - 1`` lowest, which keeps the largest hubs out of the join.
+    is never one of a mask's ``min_shared - 1`` lowest, so the largest hubs stay out of the join.
     """
     items = items.where(F.bit_count("hubs") >= min_shared)
     bits = f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(hubs, bit) = 1)"
     meeting_bit = f"explode(slice({bits}, {min_shared}, {_MASK_BITS})) AS bit"
     delegates = top_k(items, ["hubs"], ["size", "item"], k + 1)
-    pairs = skew_join(
-        items.selectExpr("id", "hubs", meeting_bit),
-        delegates.selectExpr("id AS other_id", "hubs AS other_hubs", meeting_bit),
-        ["bit"],
-        where=F.expr("id != other_id AND shiftright(hubs & other_hubs, bit) = 1"),
+    # There are only few bits, so each one's items are dealt out to lanes, with all its delegates.
+    dealt = items.selectExpr("id", "hubs", f"pmod(hash(id), {_LANES}) AS lane", meeting_bit)
+    copied = delegates.selectExpr("id AS other_id", "hubs AS other_hubs", meeting_bit).selectExpr(
+        "*", f"explode(sequence(0, {_LANES - 1})) AS lane"
+    )
+    return (
+        spread(dealt, "bit", "lane")
+        .join(spread(copied, "bit", "lane"), ["bit", "lane"])
+        .where("id != other_id AND shiftright(hubs & other_hubs, bit) = 1")
+        .selectExpr("id", "other_id", "0L AS together")
     )
-    return pairs.selectExpr("id", "other_id", "0L AS together")

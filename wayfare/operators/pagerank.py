@@ -9,14 +9,13 @@ weighted mean of those steps that the next step would move least.
 """
 
 import math
-from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import skew_join
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 
 LINKS_PER_TASK = 500_000
 _STEPS = 10
@@ -38,14 +37,15 @@ def pagerank(
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     shares = materialize(_shares(links, damping))
     tasks = shares.count() // links_per_task + 1
-    scores, moved = shares.where("is_own").selectExpr("node", "1D AS score_0"), math.inf
+    scores = shares.where("is_own").selectExpr("node", "1D AS score_0").coalesce(tasks)
     if tasks == 1:
         shares = F.broadcast(shares)
+    moved = math.inf
     while moved > tolerance:
-        trail = scores.coalesce(tasks)
+        trail = scores
         for step in range(_STEPS):
             trail = _advance(trail, shares, step, damping)
-        scores, moved = _extrapolate(materialize(trail))
+        scores, moved = _extrapolate(materialize(trail).coalesce(tasks))
     total = scores.agg(F.sum("score_0")).scalar()
     return scores.select("node", (F.col("score_0") / total).alias("score"))
 
@@ -75,8 +75,10 @@ def _advance(trail: DataFrame, shares: DataFrame, step: int, damping: float) ->
 def _extrapolate(trail: DataFrame) -> tuple[DataFrame, float]:
     """The best mean of the steps as ``score_0``, and how far its last step moved it."""
     moves = [f"(score_{step + 1} - score_{step})" for step in range(_STEPS)]
-    products = (f"zeroifnull(avg({one} * {other}))" for one, other in product(moves, moves))
-    gram = np.reshape(trail.selectExpr(*products).first(), (_STEPS, _STEPS))
+    rows, columns = np.triu_indices(_STEPS)
+    products = (f"coalesce(avg({moves[a]} * {moves[b]}), 0)" for a, b in zip(rows, columns))
+    gram = np.empty((_STEPS, _STEPS))
+    gram[rows, columns] = gram[columns, rows] = trail.selectExpr(*products).first()
     # Later moves are nearly multiples of earlier ones, so the diagonal is raised a trifle.
     weights = np.linalg.solve(gram + np.diag(gram.diagonal() * 1e-14 + 1e-100), np.ones(_STEPS))
     weights /= weights.sum()

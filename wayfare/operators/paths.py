@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import skew_join
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 
 MAX_LINKS_PER_TASK = 40_000
 _ORIGINS_PER_TASK = 64
@@ -81,7 +81,7 @@ def _search_in_tasks(links: DataFrame, graph: Sequence[str], shares: int) -> Dat
 
 def _search_by_joins(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Extend only the paths that the last step improved, until there are none."""
-    onward = links.selectExpr(*graph, "origin AS destination", "destination AS next", "cost AS fare")
+    onward = links.toDF(*graph, "destination", "next", "next_cost")
     paths = links.selectExpr("*", "CAST(cost AS bigint) AS total", "1 AS hops", "true AS improved")
     while not paths.where("improved").isEmpty():
         longer = (
@@ -91,7 +91,7 @@ def _search_by_joins(links: DataFrame, graph: Sequence[str]) -> DataFrame:
                 *graph,
                 "origin",
                 "next AS destination",
-                "total + fare AS total",
+                "total + next_cost AS total",
                 "hops + 1 AS hops",
                 "improved",
             )

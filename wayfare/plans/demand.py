@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.clock import interval, time_slot
+from wayfare.functions.clock import day_start, interval, time_slot
 from wayfare.operators.overlap import most_similar
 from wayfare.plans.preferences import USER_ROUTE
 from wayfare.plans.searches import GUEST, members, once, routed
@@ -53,7 +53,7 @@ def conversion(log: DataFrame, purchases: DataFrame, since: date, within: timede
     """
     searches = (
         members(routed(log))
-        .where(F.col("search_time") >= F.lit(since).cast("timestamp_ntz"))
+        .where(F.col("search_time") >= day_start(since))
         .select(*USER_ROUTE, "search_time")
     )
     slots = (
@@ -102,7 +102,7 @@ def hot_fare_keys(log: DataFrame, one_in: int) -> DataFrame:
 
 
 def audience_sketches(log: DataFrame) -> DataFrame:
-    """Per route and ``dt``: the number of members' log rows, and a mergeable sketch of who they are."""
+    """Per route and ``dt``: members' log rows counted, and a mergeable sketch of who they are."""
     # A sketch ignores the empty text, which is a user id like any other here.
     sketch = F.hll_sketch_agg(F.xxhash64("userid"), SKETCH_BITS)
     return (
@@ -113,7 +113,7 @@ def audience_sketches(log: DataFrame) -> DataFrame:
 
 
 def audience(sketches: DataFrame, *per: str) -> DataFrame:
-    """Searches and estimated distinct ``users`` per route, over all days that ``sketches`` holds."""
+    """Searches and estimated distinct ``users`` per route, over all days in ``sketches``."""
     users = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return sketches.groupBy("dep", "arr", *per).agg(
         F.sum("searches").alias("searches"), users.alias("users")

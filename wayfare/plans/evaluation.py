@@ -12,11 +12,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.functions.parsing import real_date
 from wayfare.functions.route_text import packed_routes
 from wayfare.operators.joins import skew_join
 from wayfare.plans.preferences import USER_ROUTE, Scoring, age_on, top_routes
 from wayfare.plans.searches import scorable
 from wayfare.plans.serving import route_lists
+from wayfare.plans.tickets import tickets_per_route
 
 
 def _tickets(where: Column | None = None) -> Column:
@@ -39,7 +41,8 @@ def buyer_results(tickets: DataFrame, ranked: DataFrame) -> DataFrame:
     ``predicted`` lists the predicted routes best first, and ``predict`` holds them as packed text.
     """
     bought = F.sort_array(F.collect_list(F.struct("dep", "arr", "tickets")))
-    hit = F.exists("routes", lambda route: (route.dep == F.col("dep")) & (route.arr == F.col("arr")))
+    dep, arr = F.col("dep"), F.col("arr")
+    hit = F.exists("routes", lambda route: (route.dep == dep) & (route.arr == arr))
     buyers = (
         tickets.join(route_lists(ranked), "userid", "left")
         .groupBy("userid")
@@ -88,6 +91,21 @@ def hit_rate_by_rank(tickets: DataFrame, ranked: DataFrame, places: int) -> Data
     return report.withColumn("hit_rate", F.try_divide("hits", "tickets"))
 
 
+def day_and_cabin_accuracy(
+    orders: DataFrame, details: DataFrame, ranked: DataFrame, run_day: date, near_days: int
+) -> DataFrame:
+    """Per place ``rk``: the predicted ``tickets``, and how many also fit its day or its cabin."""
+    flown = [F.to_date("dep_time").alias("flown_on"), F.col("cabin").alias("flown_in")]
+    hits = skew_join(tickets_per_route(orders, details, run_day, flown), ranked, USER_ROUTE)
+    days_off = F.abs(F.datediff("flown_on", real_date(F.col("depdate"))))
+    return hits.groupBy("rk").agg(
+        _tickets().alias("tickets"),
+        _tickets(days_off == 0).alias("same_day"),
+        _tickets(days_off <= near_days).alias("near_day"),
+        _tickets(F.col("flown_in") == F.col("cabin")).alias("same_cabin"),
+    )
+
+
 def parameter_sweep(
     log: DataFrame,
     tickets: DataFrame,
@@ -123,10 +141,7 @@ def parameter_sweep(
     settings = tickets.agg(_tickets().alias("tickets")).select(
         "tickets", F.posexplode(F.lit([list(pair) for pair in grid])).alias("setting", "pair")
     )
-    return (
-        settings.join(results, "setting", "left")
-        .selectExpr(
-            "pair[0] AS decay_percent", "pair[1] AS window_days", "tickets", "hits_top1", "hits_top5"
-        )
-        .fillna(0)
+    report = settings.join(results, "setting", "left").fillna(0)
+    return report.selectExpr(
+        "pair[0] AS decay_percent", "pair[1] AS window_days", "tickets", "hits_top1", "hits_top5"
     )

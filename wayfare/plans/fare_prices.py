@@ -14,7 +14,7 @@ from wayfare.functions.airports import route
 from wayfare.functions.clock import time_slot
 from wayfare.functions.fare_json import cheapest_itinerary, lowest_price
 from wayfare.functions.fare_keys import lead_days
-from wayfare.functions.parsing import json_string, unsigned_int
+from wayfare.functions.parsing import json_string, real_date, unsigned_int
 from wayfare.operators.joins import skew_join
 from wayfare.operators.ranking import summarize_with_median
 from wayfare.operators.running import as_of
@@ -27,12 +27,22 @@ from wayfare.plans.fare_lines import (
     direct_lines,
     valid_lines,
 )
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 
 CRAWL_TIME = ("search_day", "search_hour")
+_WANTED_FLIGHT = ("dep", "arr", "depdate")
 _QUANTILE_ACCURACY = 1000
 
 
+def _as_wanted() -> list[Column]:
+    """A crawled flight under the names and the types that searches and preferences use."""
+    return [F.col(own).cast("string").alias(name) for own, name in zip(FLIGHT, _WANTED_FLIGHT)]
+
+
+def _undercuts(other: str, percent: int) -> Column:
+    return F.expr(f"price < {other} AND price * 100L <= {other} * {100 - percent}L")
+
+
 def priced_lines(lines: DataFrame) -> DataFrame:
     """The direct lines that have a ``price``."""
     # Exploding the price, if there is one, computes it once for both the filter and the result.
@@ -129,11 +139,8 @@ def lead_curve(quotes: DataFrame) -> DataFrame:
 def drops(quotes: DataFrame, percent: int) -> DataFrame:
     """The quotes that undercut their flight's ``previous_price`` by ``percent`` or more."""
     previous = F.lag("price").over(Window.partitionBy(*FLIGHT).orderBy(*CRAWL_TIME))
-    return (
-        quotes.select(*FLIGHT, *CRAWL_TIME, "price", previous.alias("previous_price"))
-        .where("price < previous_price")
-        .where(f"price * 100L <= previous_price * {100 - percent}L")
-    )
+    moves = quotes.select(*FLIGHT, *CRAWL_TIME, "price", previous.alias("previous_price"))
+    return moves.where(_undercuts("previous_price", percent))
 
 
 def direct_vs_connecting(lines: DataFrame) -> DataFrame:
@@ -173,8 +180,7 @@ def price_quantiles(lines: DataFrame) -> DataFrame:
 
 def with_current_fares(scores: DataFrame, prices: DataFrame, first_departure: date) -> DataFrame:
     """Preferences with the current price on the wanted day, and the route's cheapest coming day."""
-    prices = materialize(prices.withColumnsRenamed({"dc": "dep", "ac": "arr"}))
-    by_day = prices.selectExpr("dep", "arr", "CAST(da AS string) AS depdate", "price")
+    prices = materialize(prices.select(*_as_wanted(), "da", "price"))
     cheapest = (
         prices.where(F.col("da") >= first_departure)
         .groupBy("dep", "arr")
@@ -183,11 +189,43 @@ def with_current_fares(scores: DataFrame, prices: DataFrame, first_departure: da
             F.min_by("da", F.struct("price", "da")).alias("best_da"),
         )
     )
-    wanted = scores.select("userid", "dep", "arr", "depdate")
-    priced = skew_join(wanted, by_day, ["dep", "arr", "depdate"], "left")
+    wanted = scores.select("userid", *_WANTED_FLIGHT)
+    priced = skew_join(wanted, prices.drop("da"), _WANTED_FLIGHT, "left")
     return skew_join(priced, cheapest, ["dep", "arr"], "left")
 
 
+def drop_offers(
+    scores: DataFrame, quotes: DataFrame, first_departure: date, percent: int
+) -> DataFrame:
+    """The preferences whose coming flight now costs ``percent`` or more below its dearest quote."""
+    bargains = (
+        quotes.where(F.col("da") >= first_departure)
+        .groupBy(*_as_wanted())
+        .agg(
+            F.max_by("price", F.struct(*CRAWL_TIME)).alias("price"),
+            F.max("price").alias("highest_price"),
+        )
+        .where(_undercuts("highest_price", percent))
+    )
+    return skew_join(scores.select("userid", *_WANTED_FLIGHT), bargains, _WANTED_FLIGHT)
+
+
+def unpriced_demand(searches: DataFrame, priced: DataFrame, day: date) -> DataFrame:
+    """The coming flights in a day's ``searches`` that have had no direct price on that day.
+
+    Gives their ``searches`` and ``users``, and the day when they were ``last_priced``, if ever.
+    """
+    wanted = (
+        searches.where(real_date(F.col("depdate")) >= day)
+        .dropna(subset=["dep", "arr"])
+        .groupBy(*_WANTED_FLIGHT)
+        .agg(F.count("*").alias("searches"), F.count_distinct("userid").alias("users"))
+    )
+    crawled = priced.groupBy(*_as_wanted()).agg(F.max("search_day").alias("last_priced"))
+    is_stale = F.isnull("last_priced") | (F.col("last_priced") < day)
+    return wanted.join(crawled, list(_WANTED_FLIGHT), "left").where(is_stale)
+
+
 def fares_at_booking(details: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per booked flight: the ``price`` last quoted before the order, and the ``later_low``."""
     flight = ["dep", "arr", "da"]

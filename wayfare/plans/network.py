@@ -9,12 +9,12 @@ from wayfare.operators.pagerank import pagerank
 from wayfare.operators.paths import cheapest_paths
 from wayfare.plans.demand import route_searches
 from wayfare.plans.fare_cells import known_routes
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 
 
 def legs_of_searched_routes(log: DataFrame, routes: DataFrame) -> DataFrame:
     """Each searched route with the fewest flights that serve it, or null if none lead there."""
-    flights = known_routes(routes).selectExpr("scode AS origin", "ecode AS destination", "1 AS cost")
+    flights = known_routes(routes).toDF("origin", "destination").withColumn("cost", F.lit(1))
     ways = cheapest_paths(flights).selectExpr("origin AS dep", "destination AS arr", "hops")
     return (
         route_searches(log)
@@ -28,9 +28,8 @@ def cheapest_connections(prices: DataFrame, first_departure: date) -> DataFrame:
     links = prices.where(F.col("da") >= first_departure).selectExpr(
         "da", "dc AS origin", "ac AS destination", "price AS cost"
     )
-    return cheapest_paths(links, ["da"]).selectExpr(
-        "da", "origin", "destination", "total AS total_price", "hops AS legs", "cost AS direct_price"
-    )
+    figures = ("total AS total_price", "hops AS legs", "cost AS direct_price")
+    return cheapest_paths(links, ["da"]).selectExpr("da", "origin", "destination", *figures)
 
 
 def airport_ranks(log: DataFrame) -> DataFrame:

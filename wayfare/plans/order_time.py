@@ -11,12 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.clock import time_slot
+from wayfare.functions.clock import day_start, time_slot
 from wayfare.functions.decay import EXACT_RATE
 from wayfare.operators.joins import skew_join
 from wayfare.plans.preferences import USER_ROUTE, Scoring
 from wayfare.plans.searches import members, once, routed
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 
 _ORDER = ("order_id", *USER_ROUTE)
 _USER_HOUR = ("userid", "hour")
@@ -33,7 +33,9 @@ def places_at_order_time(
     hour = time_slot(F.col("moment"), timedelta(hours=1))
     orders = members(purchases).groupBy(*_ORDER).agg(F.min("moment").alias("moment"))
     orders = materialize(orders.withColumn("hour", hour))
-    of_buyers = skew_join(routed(log), orders.select("userid").distinct(), ["userid"], "left_semi")
+    first_day = F.date_sub(F.to_date(F.min("moment")), scoring.window_days)
+    recent = routed(log).where(F.col("search_time") >= orders.agg(day_start(first_day)).scalar())
+    of_buyers = skew_join(recent, orders.select("userid").distinct(), ["userid"], "left_semi")
     searches = once(of_buyers, *USER_ROUTE, F.col("search_time").alias("moment")).dropna()
     searches = materialize(searches.drop("log_id").withColumn("hour", hour))
 
@@ -135,7 +137,8 @@ def _overtaken(events: DataFrame) -> DataFrame:
         _standing(rate - 1).alias("before"),
         _standing(rate).alias("after"),
     )
-    orders = events.where("kind = 'order'").withColumn("level", F.explode(F.array(level, level + 1)))
+    two_levels = F.explode(F.array(level, level + 1))
+    orders = events.where("kind = 'order'").withColumn("level", two_levels)
     passed = (F.col("after") < _standing(rate)) & (F.col("before") >= _standing(rate))
     in_time = F.col("lifted_at") < F.col("moment")
     overtaken = skew_join(orders, lifts, [*_USER_HOUR, "level"], where=passed & in_time)

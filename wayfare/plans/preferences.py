@@ -177,3 +177,27 @@ def listing(ranked: DataFrame, *leading: str) -> DataFrame:
 def best_routes(ranked: DataFrame) -> DataFrame:
     """Each user's first route, as it is reported."""
     return listing(ranked).where("rk = 1").drop("rk")
+
+
+def churn(stored: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Per ranked user, how many routes the new list has ``kept``, ``entered`` and ``dropped``.
+
+    ``new_best`` says whether its first route is one that the stored scores don't have at all.
+    """
+    routes = (
+        stored.select(*USER_ROUTE, F.lit(True).alias("stored"))
+        .unionByName(ranked.select(*USER_ROUTE, "rk"), allowMissingColumns=True)
+        .groupBy(*USER_ROUTE)
+        .agg((F.count("stored") > 0).alias("stored"), F.min("rk").alias("rk"))
+    )
+    was_stored, is_ranked = F.col("stored"), F.isnotnull("rk")
+    return (
+        routes.groupBy("userid")
+        .agg(
+            F.count_if(is_ranked & was_stored).alias("kept"),
+            F.count_if(is_ranked & ~was_stored).alias("entered"),
+            F.count_if(~is_ranked).alias("dropped"),
+            F.min_by(~was_stored, "rk").alias("new_best"),
+        )
+        .where("kept + entered > 0")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.airports import airport, route
-from wayfare.functions.clock import days_from, month_to_second
+from wayfare.functions.clock import day_start, days_from, month_to_second
 from wayfare.functions.parsing import matches, real_date
 
 # What the search front end logs for any guest, and as the id of a request that follows no other.
@@ -125,9 +125,8 @@ def verdict_report(judged: DataFrame) -> DataFrame:
 
 def disagreements(log: DataFrame, live: DataFrame, days: Sequence[date]) -> DataFrame:
     """The users and days for which the log and the online table count different searches."""
-    logged = once(
-        log.where(has_online_key()), "userid", F.to_date("search_time").alias("search_day")
-    )
+    recent = log.where(has_online_key() & (F.col("search_time") >= day_start(min(days))))
+    logged = once(recent, "userid", F.to_date("search_time").alias("search_day"))
     day_of_marker = F.create_map(*(F.lit(part) for day in days for part in (day_marker(day), day)))
     online = _with_key_parts(live).select(
         "rowkey", "userid", day_of_marker[F.col("marker")].alias("search_day")

@@ -1,11 +1,13 @@
 """Orders and their details: what was bought, by whom and when."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.airports import route
+from wayfare.functions.clock import day_start
 from wayfare.operators.joins import skew_join
 
 # The order states that mean paid.
@@ -38,7 +40,7 @@ def recent_payments(orders: DataFrame, run_day: date) -> DataFrame:
 
 def recent_bookings(details: DataFrame, run_day: date) -> DataFrame:
     """The order details exported since the day before, for flights from the run day on."""
-    upcoming = F.col("dep_time") >= F.lit(run_day).cast("timestamp_ntz")
+    upcoming = F.col("dep_time") >= day_start(run_day)
     return details.where(_exported_since_yesterday(run_day) & upcoming).drop("dt")
 
 
@@ -48,23 +50,29 @@ def paid_tickets(orders: DataFrame, details: DataFrame, run_day: date) -> DataFr
     return skew_join(bookings, payments, ["order_id"]).select(*TICKET_COLUMNS)
 
 
-def tickets_per_route(orders: DataFrame, details: DataFrame, run_day: date) -> DataFrame:
-    """How many :func:`paid_tickets` each user has per route, counted without forming the pairs."""
+def tickets_per_route(
+    orders: DataFrame, details: DataFrame, run_day: date, per: Sequence[Column | str] = ()
+) -> DataFrame:
+    """How many :func:`paid_tickets` each user has per route, and ``per`` further details.
+
+    They are counted without forming the pairs.
+    """
     payments = recent_payments(orders, run_day).groupBy("order_id").count()
     bookings = recent_bookings(details, run_day).where(F.isnotnull("user_id"))
     return (
         skew_join(bookings, payments, ["order_id"])
-        .groupBy(F.col("user_id").alias("userid"), *route("dep_code", "arr_code"))
+        .groupBy(F.col("user_id").alias("userid"), *route("dep_code", "arr_code"), *per)
         .agg(F.sum("count").alias("tickets"))
     )
 
 
 def purchases(orders: DataFrame, details: DataFrame) -> DataFrame:
-    """The complete details (``order_id, userid, dep, arr, moment``) of orders that were ever paid."""
+    """The complete details (``order_id, userid, dep, arr, moment``) of orders ever paid."""
     complete = details.select(
         "order_id",
         F.col("user_id").alias("userid"),
         *route("dep_code", "arr_code"),
         F.col("create_time").alias("moment"),
     ).dropna()
-    return skew_join(complete, _paid(orders).select("order_id").distinct(), ["order_id"], "left_semi")
+    paid = _paid(orders).select("order_id").distinct()
+    return skew_join(complete, paid, ["order_id"], "left_semi")

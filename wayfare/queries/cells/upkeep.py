@@ -31,7 +31,7 @@ def preference_table_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the table has the families basic, meta and audit, and those that pending puts name."""
+    """Whether the table has the families basic, meta and audit, and those of pending puts."""
     return jobs.check_families(Inputs(spark, data_dir), ["basic", "meta", "audit"])
 
 

@@ -79,8 +79,8 @@ def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version after the pending puts, and whether it was stored, inserted or replaced."""
     inputs = Inputs(spark, data_dir)
     puts, table = jobs.pending_puts(inputs), jobs.live_table(inputs, Outputs.scratch(spark))
-    load_no = table.put(puts)
-    return with_origin(table.writes(), is_put=F.col("load_no") == load_no)
+    table.put(puts)
+    return with_origin(table.writes(), is_put=F.col("load_no") == table.last_load)
 
 
 def write_typed_cells(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:

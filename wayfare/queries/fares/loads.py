@@ -76,7 +76,7 @@ def route_salt_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_crawl_coverage(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """For every known route and each of the next 30 days, how often and how lately it was crawled."""
+    """How often and how lately each known route was crawled, for each of the next 30 days."""
     inputs = Inputs(spark, data_dir)
     departures = days_from(day + timedelta(1), day + timedelta(30))
     lines = inputs.read_for_parsing("fare_lines")

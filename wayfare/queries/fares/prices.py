@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.plans import fare_lines, fare_prices, network
 from wayfare.plans.preferences import stored_scores
+from wayfare.plans.searches import searches_on
 from wayfare.queries import RUN_DAY
 from wayfare.sources.inputs import Inputs
 
@@ -14,12 +15,16 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).read_for_parsing("fare_lines")
 
 
+def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fare_prices.priced_lines(_lines(spark, data_dir))
+
+
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fare_prices.quotes(fare_prices.priced_lines(_lines(spark, data_dir)))
+    return fare_prices.quotes(_priced(spark, data_dir))
 
 
 def _current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fare_prices.current_prices(fare_prices.priced_lines(_lines(spark, data_dir)))
+    return fare_prices.current_prices(_priced(spark, data_dir))
 
 
 def parse_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +63,18 @@ def preferences_with_fares(spark: SparkSession, data_dir: str, day: date = RUN_D
     return fare_prices.with_current_fares(stored, _current_prices(spark, data_dir), day)
 
 
+def fare_drop_offers(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
+    """The users to tell that a flight they want is now a tenth or more below its highest price."""
+    stored = stored_scores(Inputs(spark, data_dir).read("pref_store"))
+    return fare_prices.drop_offers(stored, _quotes(spark, data_dir), day, percent=10)
+
+
+def unpriced_demand(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
+    """The flights searched today that lack a direct price from today: the crawler's to-do list."""
+    searches = searches_on(Inputs(spark, data_dir).read("live_searches"), day)
+    return fare_prices.unpriced_demand(searches, _priced(spark, data_dir), day)
+
+
 def ticket_fare_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every booked flight, the direct fare last seen before the order and the lowest after."""
     details = Inputs(spark, data_dir).read("air_order_details")

@@ -35,6 +35,14 @@ def hit_rate_by_rank(spark: SparkSession, data_dir: str, day: date = RUN_DAY) ->
     return evaluation.hit_rate_by_rank(tickets, served, Scoring().served_routes)
 
 
+def day_and_cabin_accuracy(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
+    """How often a ticket on a predicted route also fits the predicted day and cabin."""
+    inputs = Inputs(spark, data_dir)
+    orders, details = inputs.read("air_orders"), inputs.read("air_order_details")
+    served = jobs.served_routes(inputs, day)
+    return evaluation.day_and_cabin_accuracy(orders, details, served, day, near_days=3)
+
+
 def point_in_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every bought route, judged only by the searches made before its order."""
     inputs = Inputs(spark, data_dir)
@@ -44,7 +52,7 @@ def point_in_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decay_parameter_sweep(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Ticket hits for five decay factors and three windows, trained before the tickets' first day."""
+    """Ticket hits for five decay factors and three windows, learned before the tickets' days."""
     inputs = Inputs(spark, data_dir)
     return evaluation.parameter_sweep(
         inputs.read("search_log"),

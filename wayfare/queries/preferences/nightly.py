@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.jobs import preferences as jobs
 from wayfare.operators.cell_stats import write_counts
-from wayfare.plans.preferences import Scoring
+from wayfare.plans.preferences import Scoring, churn, stored_scores
 from wayfare.queries import RUN_DAY
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 
 
 def offline_preferences_job(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Each user's six best routes over 15 days with time decay, as the nightly job publishes them."""
+    """Each user's six best routes over 15 days with time decay, as published every night."""
     return jobs.nightly(Inputs(spark, data_dir), Outputs.scratch(spark), day)
 
 
@@ -42,6 +42,12 @@ def preference_store_refresh(spark: SparkSession, data_dir: str, day: date = RUN
     return jobs.refresh_store(Inputs(spark, data_dir), Outputs.scratch(spark), day)
 
 
+def preference_churn(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
+    """How much tonight's lists would change the stored ones, to catch a bad log in time."""
+    inputs = Inputs(spark, data_dir)
+    return churn(stored_scores(inputs.read("pref_store")), jobs.rank_routes(inputs, day))
+
+
 def preferences_backfill(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
     """The nightly top six for each of the seven run days up to ``day``."""
     return jobs.backfill(Inputs(spark, data_dir), Outputs.scratch(spark), day - timedelta(6), day)

@@ -18,7 +18,7 @@ def search_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_log_reconciliation(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The users whose searches of the last three days differ between the log and the online table."""
+    """The users whose last three days differ between the log and the online table."""
     inputs = Inputs(spark, data_dir)
     days = days_from(day - timedelta(2), day)
     return disagreements(inputs.read("search_log"), inputs.read("live_searches"), days)

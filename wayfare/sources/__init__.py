@@ -1 +1 @@
-"""Where data comes from and goes to: declared inputs, published tables and scratch space."""
+"""Where data comes from and goes to: declared inputs and published tables."""

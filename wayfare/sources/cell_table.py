@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from wayfare.operators.cell_layout import EvenFiles, Layout, store_order
 from wayfare.operators.cell_reads import select_families
-from wayfare.operators.cell_versions import CELL, newest, visible_writes, with_write_order
+from wayfare.operators.cell_versions import CELL, as_load, newest, visible_writes, with_write_order
 from wayfare.operators.key_ranges import range_number, range_start
-from wayfare.sources.scratch import materialize
+from wayfare.scratch import materialize
 from wayfare.sources.table import Table, Version
 
 STORED_CELL = """
@@ -57,6 +57,7 @@ class CellTable:
                 "families": None if families is None else sorted(families),
                 "split_keys": _inner_keys(split_keys),
                 "max_versions": max_versions,
+                "last_load": 0,
                 "settled": True,
             }
             self.storage.publish(Version(), StructType.fromDDL(STORED_CELL), properties=properties)
@@ -67,6 +68,11 @@ class CellTable:
         """The start keys of all regions but the first."""
         return self._current().properties["split_keys"]
 
+    @property
+    def last_load(self) -> int:
+        """The greatest ``load_no`` so far."""
+        return self._current().properties["last_load"]
+
     def is_new(self) -> bool:
         """Whether nothing has been written since the table was created."""
         return self._current().number == 1
@@ -90,8 +96,8 @@ class CellTable:
         return newest(self.writes())
 
     def export(self) -> DataFrame:
-        """:meth:`versions` in the shape of an export. None is rewritten, so ``seq`` is only an id."""
-        return materialize(self.versions().select(F.monotonically_increasing_id().alias("seq"), "*"))
+        """:meth:`versions` in the shape of an export, where ``seq`` is no more than an id."""
+        return materialize(self.versions().withColumn("seq", F.monotonically_increasing_id()))
 
     def versions_by_region(self) -> DataFrame:
         """:meth:`versions`, each with the ``start_key`` of its region."""
@@ -118,23 +124,28 @@ class CellTable:
             F.size(F.collect_set("file")).alias("files"),
         )
 
-    def put(self, cells: DataFrame, label: str | None = None, load_no: int | None = None) -> int:
-        """Write cells after all earlier ones, without a shuffle; returns their ``load_no``.
+    def put(self, cells: DataFrame, label: str | None = None) -> None:
+        """Write cells as the next load, without a shuffle.
 
         A cell of an undeclared family fails the whole put. A put with the ``label`` of an earlier
-        one takes its place. Puts that are given the same ``load_no`` count as one, in which ``seq``
-        decides rather than the order of the puts.
+        one takes its place.
         """
-        base = self._current()
+        base = self._begin_load()
         declared = base.properties["families"]
         if declared is not None:
             refusal = F.raise_error(F.format_string("undeclared column family %s", "family"))
             family = F.when(F.col("family").isin(declared), F.col("family")).otherwise(refusal)
             cells = cells.withColumn("family", family)
-        load_no = base.number + 1 if load_no is None else load_no
-        cells = _stamp(cells, load_no).sortWithinPartitions(*store_order())
+        cells = as_load(cells, base.properties["last_load"]).sortWithinPartitions(*store_order())
         self._publish(base, cells, base.parts, settled=False, label=label)
-        return load_no
+
+    def adopt(self, label: str, written: str, load_no: int) -> None:
+        """Like :meth:`put`, for cells that were written along with those of other tables.
+
+        Loads with the same number count as one, in which ``seq`` decides.
+        """
+        last_load, schema = max(self.last_load, load_no), StructType.fromDDL(STORED_CELL)
+        self.storage.adopt(label, written, schema, last_load=last_load, settled=False)
 
     def bulk_load(
         self, cells: DataFrame, layout: Layout, settled: bool = False, label: str | None = None
@@ -143,7 +154,7 @@ class CellTable:
 
         ``settled`` promises that the cells hold no rewrites and no surplus versions.
         """
-        base = self._current()
+        base = self._begin_load()
         if base.properties["families"] is not None:
             cells = select_families(cells, base.properties["families"])
         kept = {name: folder for name, folder in base.parts.items() if name != label}
@@ -151,7 +162,7 @@ class CellTable:
 
     def replace(self, cells: DataFrame, layout: Layout, settled: bool = False) -> None:
         """Like :meth:`bulk_load`, but the cells take the place of all that the table holds."""
-        base = self._current()
+        base = self._begin_load()
         self._lay_out(base, _next_load(cells, base, settled), layout, {})
 
     def delete(self, remove: Callable[[DataFrame], DataFrame]) -> None:
@@ -198,6 +209,11 @@ class CellTable:
             raise FileNotFoundError(f"no cell table at {self.storage.path}")
         return version
 
+    def _begin_load(self) -> Version:
+        base = self._current()
+        base.properties["last_load"] += 1
+        return base
+
     def _lay_out(
         self, base: Version, cells: DataFrame, layout: Layout, kept: dict, label: str | None = None
     ) -> None:
@@ -221,13 +237,10 @@ def _inner_keys(start_keys: Collection[str]) -> list[str]:
     return sorted(set(start_keys) - {""})
 
 
-def _stamp(cells: DataFrame, load_no: int) -> DataFrame:
-    return with_write_order(cells.withColumn("load_no", F.lit(load_no)))
-
-
 def _settle(cells: DataFrame, version: Version) -> DataFrame:
     return visible_writes(cells, version.properties["max_versions"])
 
 
 def _next_load(cells: DataFrame, base: Version, settled: bool) -> DataFrame:
-    return _stamp((cells if settled else _settle(cells, base)).select(*CELL), base.number + 1)
+    versions = (cells if settled else _settle(cells, base)).select(*CELL)
+    return as_load(versions, base.properties["last_load"])

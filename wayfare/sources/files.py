@@ -34,6 +34,11 @@ class Files:
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def move(self, source: str, target: str) -> None:
+        self._fs.mkdirs(self._path(posixpath.dirname(target)))
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

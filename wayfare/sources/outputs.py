@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.scratch import scratch_folder
 from wayfare.sources.cell_table import CellTable
-from wayfare.sources.scratch import scratch_folder
 from wayfare.sources.table import Table
 
 

@@ -37,4 +37,5 @@ DAY_FOLDER_COLUMN = "dt"
 
 def column_types(name: str) -> dict[str, str]:
     """The declared type of each column of a table."""
-    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    fields = StructType.fromDDL(SCHEMAS[name])
+    return {field.name: field.dataType.simpleString() for field in fields}

@@ -14,7 +14,6 @@ import json
 import posixpath
 import re
 import uuid
-from bisect import bisect_left
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -33,6 +32,14 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def write_apart(rows: DataFrame, column: str, parent: str) -> dict[str, str]:
+    """Write rows in one pass for several tables: a new folder for each value of ``column``."""
+    folder, prefix = f"{parent}/{uuid.uuid4().hex}", f"{column}="
+    rows.write.partitionBy(column).parquet(folder)
+    names = Files(rows.sparkSession, folder).names(folder)
+    return {name[len(prefix) :]: f"{folder}/{name}" for name in names if name.startswith(prefix)}
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 stands for a table that doesn't exist yet.
@@ -57,13 +64,13 @@ class Table:
 
     def current(self) -> Version:
         """The latest version. Numbers have no gaps, so a few probes find it without a listing."""
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        missing = bisect_left(
-            range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._has_version(number)
-        )
-        return self._load(_version_file(missing - 1)) if missing > 1 else Version()
+        latest, stride = 0, 1
+        while stride:
+            if self._has_version(latest + stride):
+                latest, stride = latest + stride, stride * 2
+            else:
+                stride //= 2
+        return self._load(_version_file(latest)) if latest else Version()
 
     def exists(self) -> bool:
         return self._has_version(1)
@@ -118,10 +125,17 @@ class Table:
 
     def stage(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder that no reader sees yet; returns its relative path."""
-        folder = f"data/write=w{uuid.uuid4().hex}"
+        folder = _new_folder()
         rows.write.partitionBy(*folders_by).parquet(f"{self.path}/{folder}")
         return folder
 
+    def adopt(self, label: str, written: str, schema: StructType, **properties: Any) -> None:
+        """Like :meth:`add`, for a folder from :func:`write_apart`, which moves into the table."""
+        base, folder = self.current(), _new_folder()
+        self._files.move(written, f"{self.path}/{folder}")
+        parts = {**base.parts, label: folder}
+        self.publish(base, schema, parts=parts, properties=base.properties | properties)
+
     def publish(self, base: Version, schema: StructType | None = None, **changes: Any) -> None:
         """Publish ``base`` with changed fields. Fails if another writer has moved the table on."""
         if schema is not None:
@@ -173,5 +187,9 @@ class Table:
         self._files.create_text(f"{self.path}/{file}", json.dumps(asdict(version)))
 
 
+def _new_folder() -> str:
+    return f"data/write=w{uuid.uuid4().hex}"
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"

@@ -82,8 +82,8 @@ class TrendingRoutes(StreamJob):
 
     def result(self) -> DataFrame:
         start = slot_start(F.col("slot"), self.slide).cast("string")
-        minute = F.substring(start, 1, len("yyyy-MM-dd HH:mm"))
-        return self.lists.read().select(minute.alias("window_start"), "rk", "dep", "arr", "searches")
+        minute = F.substring(start, 1, len("yyyy-MM-dd HH:mm")).alias("window_start")
+        return self.lists.read().select(minute, "rk", "dep", "arr", "searches")
 
     @staticmethod
     def _by_window(counts: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ class BatchLog:
         return self._table.read([str(batch_id)])
 
     def _labels(self, first: int, stop: int | None) -> list[str]:
-        batches = map(int, self._table.current().parts)
-        return [str(batch) for batch in batches if first <= batch and (stop is None or batch < stop)]
+        labels = (label for label in self._table.current().parts if int(label) >= first)
+        return [label for label in labels if stop is None or int(label) < stop]
 
     def _rows(self, labels: Sequence[str], narrow: Narrowing) -> DataFrame:
         return narrow(self._table.read(labels)) if labels else self._empty
@@ -91,7 +91,8 @@ class KeyedTable(BatchLog):
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Set the rows of some keys."""
-        self.append(rows.withColumns({"batch_id": F.lit(batch_id), "present": F.lit(True)}), batch_id)
+        changes = rows.withColumns({"batch_id": F.lit(batch_id), "present": F.lit(True)})
+        self.append(changes, batch_id)
 
     def exchange(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Put ``new`` rows in the place of ``old`` ones, writing only what differs."""
