@@ -8,6 +8,14 @@ from wayfare.sources.outputs import Outputs
 
 # The tests run thousands of tiny stages, for which quick compiling beats good code.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+# The event log tells the tests what each task has read. These events would only bloat it.
+UNUSED_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +32,12 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result that depends on the time zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", str(tmp_path_factory.mktemp("events")))
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.excludedPatterns", ",".join(UNUSED_EVENTS))
+        .config("spark.eventLog.includeTaskMetricsAccumulators", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
@@ -32,6 +46,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def large(spark, monkeypatch) -> SparkSession:
+    """A session that treats the tests' few rows as if they were many."""
+    monkeypatch.setattr("wayfare.sources.inputs.SMALL_BYTES_PER_CORE", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.minPartitionNum", "16")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    return session
+
+
 @pytest.fixture(scope="session")
 def odd_data(spark, tmp_path_factory) -> str:
     """A folder with all input tables, small and full of odd rows."""

@@ -16,17 +16,6 @@ from wayfare.queries.catalog import all_queries
 QUERIES = all_queries()
 
 
-@pytest.fixture
-def large(spark):
-    """A session that treats the test's rows as if they were large."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "40")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    return session
-
-
 def entry(plan: str, name: str) -> str:
     return re.search(rf"^{name}: (.*)", plan, re.MULTILINE)[1]
 

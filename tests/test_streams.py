@@ -19,7 +19,7 @@ from tests.support import (
 from wayfare.jobs.fares import REJECTED_LINES, read_yearly
 from wayfare.queries import RUN_DAY
 from wayfare.queries.catalog import expected_sql
-from wayfare.sources.inputs import Inputs
+from wayfare.sources.inputs import Inputs, SchemaError
 from wayfare.sources.outputs import Outputs
 from wayfare.streaming.cells import CellMutations
 from wayfare.streaming.fares import FareDropAlerts, FareLoad
@@ -94,6 +94,16 @@ def test_shuffled_batches_with_a_stop_between_them(result_of, odd_data, name):
     assert assert_matches_sql(result_of(name=name), name, odd_data) > 0
 
 
+def test_a_stream_starts_on_an_empty_folder_but_not_on_wrong_columns(spark, outputs, tmp_path):
+    landing = tmp_path / "search_log.parquet"
+    landing.mkdir()
+    job = SearchIngest(Inputs(spark, str(tmp_path)), outputs)
+    assert job.catch_up().isEmpty()
+    write_table(landing / "orders.parquet", "air_orders", [])
+    with pytest.raises(SchemaError, match="log_id should be bigint but is missing"):
+        job.catch_up()
+
+
 def test_a_late_search_joins_two_sessions(spark, outputs, tmp_path):
     noon = datetime(2024, 12, 20, 12)
     job = SearchSessions(Inputs(spark, str(tmp_path)), outputs)

@@ -1,5 +1,6 @@
 """Published tables, cell tables and the files that they consist of."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from itertools import pairwise
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame_of, tuples
 from wayfare.operators.cell_layout import EvenFiles, RegionFiles
+from wayfare.operators.cell_reads import scan_keys
 from wayfare.operators.cell_versions import resolve_rewrites
 from wayfare.scratch import materialize, shared_folder
 from wayfare.sources.cell_table import CellTable, MissingFamilyError
@@ -154,6 +156,18 @@ def test_region_files_are_sorted_and_of_one_region_and_family(spark, inputs, out
     assert tuples(table.versions()) == tuples(resolve_rewrites(cells))
 
 
+@pytest.mark.parametrize(
+    "start, stop, regions", [("", "", "0123"), ("anna", "hot", "1"), ("b", "hott", "12")]
+)
+def test_a_scan_opens_only_its_regions(spark, inputs, outputs, start, stop, regions):
+    table = outputs.cell_table("cells").create(split_keys=SPLITS)
+    table.bulk_load(inputs.read("cell_store"), EvenFiles())
+    table.put(cells_of(spark, (1, "PEK")).withColumn("rowkey", F.lit("bob")))
+    scanned = table.scan(start, stop)
+    assert set(re.findall(r"region=(\d)", " ".join(scanned.inputFiles()))) == set(regions)
+    assert tuples(scanned) == tuples(scan_keys(table.writes(), start, stop))
+
+
 def test_fewer_than_one_file_per_region_is_refused():
     with pytest.raises(ValueError, match="at least 1"):
         RegionFiles(0)

@@ -4,6 +4,7 @@ The cluster, its shared folder and all other Spark settings come from ``spark-su
 """
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -181,6 +182,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     given = vars(_parser().parse_args(arguments))
     job, parameters = _COMMANDS[given["command"]]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wayfare").setLevel(logging.INFO)
     spark = SparkSession.builder.getOrCreate() if parameters else None
     if "inputs" in given:
         given["inputs"] = Inputs(spark, given["inputs"], dict(given.get("location") or ()))

@@ -12,8 +12,10 @@ from wayfare.operators.tasks import spread, task_count
 
 MAX_FILES_PER_REGION = 32
 
-_BY_REGION = ("region",)
-_BY_REGION_AND_FAMILY = ("region", "of_family")
+# Files lie in folders named after the region's zero-based number and, optionally, the family.
+REGION = "region"
+_BY_REGION = (REGION,)
+_BY_REGION_AND_FAMILY = (REGION, "of_family")
 
 
 def store_order() -> list[Column | str]:
@@ -22,7 +24,7 @@ def store_order() -> list[Column | str]:
 
 
 def _with_folders(cells: DataFrame, splits: Sequence[str], folders: Sequence[str]) -> DataFrame:
-    columns = {"region": range_number(F.col("rowkey"), splits), "of_family": F.col("family")}
+    columns = {REGION: range_number(F.col("rowkey"), splits), "of_family": F.col("family")}
     return cells.withColumns({name: columns[name] for name in folders})
 
 

@@ -13,21 +13,25 @@ def running(
     block: Column,
     combine: Callable[[str], Column],
     columns: Sequence[str],
+    wanted: str = "true",
 ) -> DataFrame:
     """Replace ``columns`` by their running ``combine`` (sum, min or max) within ``keys``.
 
     ``block`` cuts a key's rows into stretches and must not fall along ``order``. The blocks are
     summarized first. Each is then scanned by itself, from one extra row that carries the result of
-    all blocks before it.
+    all blocks before it. Only the rows that meet the condition ``wanted`` are returned.
     """
     rows = rows.withColumn("_block", block)
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys, "_block")
-        .agg(*(combine(column).alias(column) for column in columns))
+        .agg(
+            F.bool_or(F.expr(wanted)).alias("_carried"),
+            *(combine(column).alias(column) for column in columns),
+        )
         .withColumns({column: combine(column).over(before) for column in columns})
         .dropna(how="all", subset=list(columns))
-        .withColumn("_carried", F.lit(True))
+        .where("_carried")
     )
     so_far = (
         Window.partitionBy(*keys, "_block")
@@ -37,7 +41,7 @@ def running(
     return (
         rows.unionByName(carried, allowMissingColumns=True)
         .withColumns({column: combine(column).over(so_far) for column in columns})
-        .where(F.isnull("_carried"))
+        .where(F.isnull("_carried") & F.expr(wanted))
         .drop("_block", "_carried")
     )
 
@@ -56,7 +60,5 @@ def as_of(
         {value: F.when(F.isnotnull(value), F.struct(time, value)) for value in values}
     )
     events = probes.withColumn("_probe", F.lit(True)).unionByName(stamped, allowMissingColumns=True)
-    resolved = running(events, keys, [time, "_probe"], block, F.max, values)
-    return resolved.where("_probe").select(
-        *probes.columns, *(F.col(value)[value].alias(value) for value in values)
-    )
+    resolved = running(events, keys, [time, "_probe"], block, F.max, values, wanted="_probe")
+    return resolved.select(*probes.columns, *(F.col(name)[name].alias(name) for name in values))

@@ -1,6 +1,7 @@
 """A published table of versioned cells."""
 
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayfare.operators.cell_layout import EvenFiles, Layout, store_order
-from wayfare.operators.cell_reads import select_families
+from wayfare.operators.cell_layout import REGION, EvenFiles, Layout, store_order
+from wayfare.operators.cell_reads import scan_keys, select_families
 from wayfare.operators.cell_versions import CELL, as_load, newest, visible_writes, with_write_order
 from wayfare.operators.key_ranges import range_number, range_start
 from wayfare.scratch import materialize
@@ -85,6 +86,14 @@ class CellTable:
         """Every stored write with its write order; any cell operator takes this frame."""
         return self.storage.read()
 
+    def scan(self, start: str = "", stop: str = "") -> DataFrame:
+        """The :meth:`writes` from key ``start`` up to ``stop``; no other region is opened."""
+        version = self._current()
+        splits = version.properties["split_keys"]
+        last = bisect_left(splits, stop) if stop else len(splits)
+        regions = range(bisect_right(splits, start), last + 1)
+        return scan_keys(self.storage.read_folders(version, REGION, regions), start, stop)
+
     def versions(self) -> DataFrame:
         """The table's content: one cell per version, within the version limit."""
         version = self._current()

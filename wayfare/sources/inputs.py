@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from wayfare.sources.schemas import DAY_FOLDER_COLUMN, SCHEMAS, column_types
 from wayfare.sources.table import Table, empty_frame
 
 # Up to this size per core, a Parquet table may have too few row groups to occupy every core.
-_SMALL_BYTES_PER_CORE = 4 << 20
+SMALL_BYTES_PER_CORE = 4 << 20
 # monotonically_increasing_id() keeps a row's position within its task in the low 33 bits.
 _POSITION_IN_TASK = (1 << 33) - 1
 # Stored types that Spark reads as a declared type without loss.
@@ -65,11 +66,16 @@ class Inputs:
         """
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        small = self._files(name).size(self.path(name)) < cores * _SMALL_BYTES_PER_CORE
+        small = self._files(name).size(self.path(name)) < cores * SMALL_BYTES_PER_CORE
         return rows.repartition(cores, rows.columns[0]) if small else rows
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream that picks up files as they land."""
+        """The table as a stream that picks up files as they land, checked if some are there."""
+        try:
+            self.check(name)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         path = self.path(name)
         if self._files(name).is_file(path):
             # The file source takes a folder or a pattern, so one file is given as a pattern.

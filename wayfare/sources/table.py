@@ -7,10 +7,12 @@ each change to a new folder, and then names the folders that make up the table i
     <table>/versions/<number>.json    the highest number is what readers see
     <table>/snapshots/<name>.json     a version kept under a name
 
-A job that stops midway has published nothing. A table has one writer at a time.
+A job that stops midway has published nothing. A table has one writer at a time, and all of its
+version files must stay.
 """
 
 import json
+import logging
 import posixpath
 import re
 import uuid
@@ -26,6 +28,8 @@ from wayfare.sources.files import Files
 
 SNAPSHOT_TIME_FORMAT = "%Y%m%d%H%M%S"
 
+_log = logging.getLogger(__name__)
+
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A frame without rows, which the optimizer prunes from the unions and joins it enters."""
@@ -95,6 +99,18 @@ class Table:
             return reader.parquet(*folders, recursiveFileLookup=True)
         return reader.option("basePath", f"{self.path}/data").parquet(*folders).select(schema.names)
 
+    def read_folders(self, version: Version, column: str, values: Iterable[Any]) -> DataFrame:
+        """Like :meth:`read_version`, but of parts staged by ``column`` only some ``values``."""
+        wanted = {f"{column}={value}" for value in values}
+        folders = []
+        for part in filter(None, version.parts.values()):
+            names = self._files.names(f"{self.path}/{part}")
+            if any(name.startswith(f"{column}=") for name in names):
+                folders += [f"{part}/{name}" for name in names if name in wanted]
+            else:
+                folders.append(part)
+        return self.read_version(replace(version, parts={folder: folder for folder in folders}))
+
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Make ``rows`` the whole table, whether or not it exists."""
         base = self.current()
@@ -142,6 +158,7 @@ class Table:
             changes["schema"] = schema.jsonValue()
         version = replace(base, number=base.number + 1, **changes)
         self._store(_version_file(version.number), version)
+        _log.info("published version %d of %s", version.number, self.path)
 
     def snapshot(self, name: str | None = None, at: datetime | None = None) -> str:
         """Keep the current state under a name, by default ``<table>_<yyyyMMddHHmmss>``.

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wayfare.operators.tasks import SHUFFLE_TASKS_SETTING, task_count
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 
@@ -55,7 +56,8 @@ class StreamJob(ABC):
             .foreachBatch(self.update)
             .trigger(**trigger)
         )
-        with _defaults(self.inputs.spark, _STATE_SETTINGS):
+        spark = self.inputs.spark
+        with _defaults(spark, _STATE_SETTINGS | {SHUFFLE_TASKS_SETTING: str(task_count(spark))}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
