@@ -91,3 +91,21 @@ def test_a_ready_made_query_is_published_under_its_name(outputs, odd_data):
 def test_bad_arguments_are_refused(outputs, command):
     with pytest.raises(SystemExit):
         run(command, outputs)
+
+
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        (f"nightly {DAY} --location search_log=nowhere", "no table search_log at nowhere"),
+        (f"nightly {DAY} --decay 7", "decay must be"),
+        ("bulk-load --files-per-region 0", "at least 1"),
+    ],
+)
+def test_a_refused_job_says_why(outputs, odd_data, command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run(command, outputs, odd_data)
+
+
+def test_missing_families_fail_the_check(spark, odd_data):
+    with pytest.raises(SystemExit, match="lacks the families"):
+        main(["check-families", "--inputs", odd_data, "--families", "basic", "extra"])

@@ -178,12 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
-    given = vars(_parser().parse_args(arguments))
+def _run(given: dict[str, Any]) -> None:
     job, parameters = _COMMANDS[given["command"]]
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("wayfare").setLevel(logging.INFO)
     spark = SparkSession.builder.getOrCreate() if parameters else None
     if "inputs" in given:
         given["inputs"] = Inputs(spark, given["inputs"], dict(given.get("location") or ()))
@@ -192,3 +188,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "decay" in given:
         given["scoring"] = Scoring(Decimal(str(given["decay"])), given["window_days"])
     job(**{parameter: given[parameter] for parameter in parameters.split()})
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names. A refused argument or input ends it in one line."""
+    given = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wayfare").setLevel(logging.INFO)
+    try:
+        _run(given)
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        raise SystemExit(f"wayfare {given['command']}: {refusal}") from refusal

@@ -23,6 +23,8 @@ REJECTED_LINES = "rejected_fare_lines"
 INCOMING = "incoming"
 
 DEFAULT_REGIONS = 8
+# A fare row holds at most a day of hours per lead time, so it always fits into one file.
+_LAYOUT = EvenFiles(whole_rows=True)
 _REJECT_COLUMNS = ("line_id", "search_day", "search_hour", "kind", "line", "verdict")
 _YEARLY_CELL = """
     table_year int, rowkey string, family string, qualifier string, ts bigint, value string"""
@@ -49,9 +51,12 @@ def load_file(outputs: Outputs, path: str, search_day: date, search_hour: int, k
         raise ValueError(f"kind must be one of {fare_lines.KINDS}, got {kind!r}")
     if not 0 <= search_hour < HOURLY_VERSIONS:
         raise ValueError(f"the hour must be from 0 to 23, got {search_hour}")
-    modified = Files(outputs.spark, path).modified(path)
+    files = Files(outputs.spark, path)
+    if not files.is_file(path):
+        raise FileNotFoundError(f"no fare file at {path}")
     lines = read_fare_file(outputs.spark, path, search_day, search_hour, kind)
-    return load_lines(lines, outputs, f"{search_day} {search_hour} {kind} {path} {modified}")
+    label = f"{search_day} {search_hour} {kind} {path} {files.modified(path)}"
+    return load_lines(lines, outputs, label)
 
 
 def load_lines(lines: DataFrame, outputs: Outputs, label: str, load_no: int | None = None) -> int:
@@ -119,7 +124,7 @@ def validate_lines(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Quarantine the invalid fare lines, and report on every hourly file."""
     inputs.check("fare_lines")
     valid = fare_lines.is_valid()
-    parsed = fare_lines.parse(inputs.read_for_parsing("fare_lines")).select(*_REJECT_COLUMNS)
+    parsed = fare_lines.parse(inputs.read("fare_lines")).select(*_REJECT_COLUMNS)
     judged = materialize(parsed.withColumn("line", F.when(~valid, F.col("line"))))
     outputs.table(REJECTED_LINES).add(inputs.path("fare_lines"), judged.where(~valid))
     return fare_lines.file_report(judged)
@@ -128,21 +133,25 @@ def validate_lines(inputs: Inputs, outputs: Outputs) -> DataFrame:
 def load_layouts(
     inputs: Inputs, outputs: Outputs, regions: int = DEFAULT_REGIONS
 ) -> tuple[CellTable, CellTable]:
-    """Bulk-load the direct fares, as flight lists, into a tall and a wide table."""
+    """Bulk-load the direct fares, as flight lists, into a tall and a wide table.
+
+    The lines are parsed once: the tall cells come from what the wide table has just gained.
+    """
     inputs.check("fare_lines")
-    cells = fare_cells.wide_cells(inputs.read_for_parsing("fare_lines"), as_flight_list=True)
-    wide = fare_table(outputs, WIDE_FARES, regions)
-    wide.bulk_load(cells, EvenFiles(whole_rows=True))
-    return convert_to_tall(wide, fare_table(outputs, TALL_FARES, regions)), wide
+    tall, wide = fare_table(outputs, TALL_FARES, regions), fare_table(outputs, WIDE_FARES, regions)
+    wide.bulk_load(fare_cells.wide_cells(inputs.read("fare_lines"), as_flight_list=True), _LAYOUT)
+    gained = wide.writes().where(F.col("load_no") == wide.last_load)
+    tall.bulk_load(fare_cells.wide_to_tall(gained), _LAYOUT, settled=True)
+    return tall, wide
 
 
 def convert_to_tall(wide: CellTable, tall: CellTable) -> CellTable:
     """Make ``tall`` hold exactly the versions of ``wide``."""
-    tall.replace(fare_cells.wide_to_tall(wide.versions()), EvenFiles(whole_rows=True), settled=True)
+    tall.replace(fare_cells.wide_to_tall(wide.versions()), _LAYOUT, settled=True)
     return tall
 
 
 def convert_to_wide(tall: CellTable, wide: CellTable) -> CellTable:
     """Make ``wide`` hold exactly the versions of ``tall``."""
-    wide.replace(fare_cells.tall_to_wide(tall.versions()), EvenFiles(whole_rows=True), settled=True)
+    wide.replace(fare_cells.tall_to_wide(tall.versions()), _LAYOUT, settled=True)
     return wide

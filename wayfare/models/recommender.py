@@ -36,15 +36,14 @@ def recommend_routes(log: DataFrame, cutoff: date, k: int = 5) -> DataFrame:
         .agg(F.log1p(F.count("*")).alias("interest"))
     )
     reasons = _learn_reasons(history)
-    routes = materialize(history.groupBy("dep", "arr").agg(F.count("*").alias("users")))
-    by_origin, overall = _charts(routes)
+    by_origin, overall = _charts(history)
     way_back = history.selectExpr(
         "userid", "arr AS dep", "dep AS arr", f"{reasons.way_back}D * interest AS score"
     )
     candidates = (
         _from_chart(history, by_origin, ["dep"], k, reasons.same_origin)
         .unionByName(_from_chart(history, overall, [], k, reasons.popular))
-        .unionByName(skew_join(way_back, routes, ["dep", "arr"], "left_semi"))
+        .unionByName(skew_join(way_back, overall, ["dep", "arr"], "left_semi"))
         .unionByName(history, allowMissingColumns=True)
         .groupBy(*USER_ROUTE)
         .agg(F.max("score").alias("score"), F.count("interest").alias("searched"))
@@ -67,9 +66,11 @@ def _learn_reasons(history: DataFrame) -> _Reasons:
     return _Reasons(*((count + 1) / (sum(counts) + len(counts)) for count in counts))
 
 
-def _charts(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _charts(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every route's zero-based ``position`` and ``chance``, within its origin and overall."""
     order, users = [F.desc("users"), "dep", "arr"], F.col("users")
+    audiences = history.groupBy("dep", "arr").agg(F.count("*").alias("users"))
+    routes, _ = with_position(audiences, order)
     origin = Window.partitionBy("dep")
     by_origin = routes.withColumns(
         {
@@ -77,8 +78,7 @@ def _charts(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
             "chance": users / F.sum(users).over(origin),
         }
     )
-    overall, _ = with_position(routes, order)
-    return by_origin, overall.withColumn("chance", users / routes.agg(F.sum(users)).scalar())
+    return by_origin, routes.withColumn("chance", users / routes.agg(F.sum(users)).scalar())
 
 
 def _from_chart(

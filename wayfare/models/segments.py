@@ -40,25 +40,23 @@ def search_profiles(log: DataFrame) -> DataFrame:
     )
 
 
-def segment(profiles: DataFrame, k: int = 5, attempts: int = 2) -> DataFrame:
-    """Add a ``segment`` from 1 to ``k``, from the tightest clustering of several ``attempts``.
+def segment(profiles: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
+    """Add a ``segment`` from 1 to ``k``; all of them occur if that many profiles differ.
 
     Many users have equal profiles, so the clustering runs on the distinct ones, with weights.
     """
     profiles = materialize(profiles)
     located = profiles.withColumn("point", _standardized(profiles))
     points = materialize(located.groupBy("point").count())
-    centres = _fit_centres(points, k, attempts) if points.count() > k else []
+    centres = _fit_centres(points, k, seed) if points.count() > k else []
     nearest = _nearest(_occupied_centres(points, centres, k))
     return located.withColumn("segment", nearest["centre"] + 1).drop("point")
 
 
-def _fit_centres(points: DataFrame, k: int, attempts: int) -> list[list[float]]:
+def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     weighted = points.withColumn("features", array_to_vector(F.col("point")))
-    clustering = KMeans(k=k, weightCol="count", tol=0.01, maxIter=100)
-    models = (clustering.setSeed(seed).fit(weighted) for seed in range(attempts))
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in tightest.clusterCenters()]
+    model = KMeans(k=k, seed=seed, weightCol="count", tol=0.01, maxIter=100).fit(weighted)
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _standardized(profiles: DataFrame) -> Column:

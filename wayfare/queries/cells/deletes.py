@@ -30,7 +30,11 @@ def _basic_targets(cells: DataFrame, requests: DataFrame, level: Sequence[str])
 
 
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table without the rows that are to be deleted whole."""
+    """The table without the rows that are to be deleted whole.
+
+    All families and versions go. A longer key with the same beginning stays, and an unknown key
+    deletes nothing.
+    """
 
     def remove(cells: DataFrame, requests: DataFrame) -> DataFrame:
         return cell_deletes.delete_rows(cells, requests.where("whole_row"))
@@ -39,40 +43,62 @@ def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table without the families meta and seen of every requested row."""
+    """The table without the families meta and seen of every requested row.
+
+    Only the requests' row keys matter here. The rows' other families stay.
+    """
     remove = partial(cell_deletes.delete_families, families=["meta", "seen"])
     return _remaining(spark, data_dir, remove)
 
 
 def delete_fixed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table without the departure day and the rate of every requested row."""
+    """The table without the departure day and the rate of every requested row.
+
+    All versions of the two columns go, in family basic only.
+    """
     remove = partial(cell_deletes.delete_columns, columns={"basic": ["depdate", "rate"]})
     return _remaining(spark, data_dir, remove)
 
 
 def delete_columns_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table without the same columns, in several families, of every requested row."""
+    """The table without the same columns, in several families, of every requested row.
+
+    A qualifier counts only in the family that it is listed for, and an empty list deletes nothing.
+    """
     columns = {"basic": ["cabin"], "meta": ["device", "note"], "stat": ["score"], "seen": []}
     return _remaining(spark, data_dir, partial(cell_deletes.delete_columns, columns=columns))
 
 
 def delete_row_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table without the columns of family basic that each request names for its row."""
+    """The table without the columns of family basic that each request names for its row.
+
+    All versions of a named column go. A request that names none leaves its row alone.
+    """
     return _remaining(spark, data_dir, partial(_basic_targets, level=COLUMN))
 
 
 def delete_row_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table without the single versions in family basic that the requests name."""
+    """The table without the single versions in family basic that the requests name.
+
+    Every write of exactly that timestamp goes; older and newer versions stay.
+    """
     return _remaining(spark, data_dir, partial(_basic_targets, level=VERSION))
 
 
 def apply_delete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after all pending row, family, column and version deletes."""
+    """The table after all pending row, family, column and version deletes.
+
+    Each request acts on all stored cells, so their order doesn't matter.
+    """
     table = jobs.apply_deletes(Inputs(spark, data_dir), Outputs.scratch(spark))
     return table.writes().select("seq", *CELL)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the pending deletes: the current values they remove, and what they uncover."""
+    """A dry run of the pending deletes: the current values they remove, and what they uncover.
+
+    One row per column whose newest version would go. It is 'removed' if nothing would be left, and
+    'uncovered' if an older version would show.
+    """
     inputs = Inputs(spark, data_dir)
     return cell_deletes.effect_of_deletes(inputs.read("cell_store"), jobs.pending_deletes(inputs))

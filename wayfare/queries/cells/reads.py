@@ -26,17 +26,26 @@ def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest route, rate, language and device, as one nested record per row."""
+    """The newest route, rate, language and device, as one nested record per row.
+
+    A row appears if it has any of these columns. It always has both families' lists, maybe empty.
+    """
     return cell_reads.read_columns(_cells(spark, data_dir), _WANTED_COLUMNS)
 
 
 def read_columns_ts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest route, rate, language and device cells, with their timestamps."""
+    """The newest route, rate, language and device cells, with their timestamps.
+
+    The greatest timestamp wins, so a late write of an old version doesn't show.
+    """
     return newest(cell_reads.select_columns(_cells(spark, data_dir), _WANTED_COLUMNS))
 
 
 def read_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The families meta and seen as nested records, whatever columns they have."""
+    """The families meta and seen as nested records, whatever columns they have.
+
+    One record per row and family that has cells, listing each column's newest value by qualifier.
+    """
     return cell_reads.read_families(_cells(spark, data_dir), ["meta", "seen"])
 
 
@@ -51,13 +60,20 @@ def read_raw_versions(
     start: date = date(2024, 12, 1),
     stop: date = date(2024, 12, 15),
 ) -> DataFrame:
-    """Each column's three newest versions within a span of days, numbered in store order."""
+    """Each column's three newest versions within a span of days, numbered in store order.
+
+    Store order is by family, qualifier and then newest first. Versions outside the span don't use
+    up the three.
+    """
     cells = cell_reads.scan_times(_cells(spark, data_dir), day_millis(start), day_millis(stop))
     return cell_reads.read_raw(cells, max_versions=3)
 
 
 def read_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Family basic of the travellers who now prefer a premium cabin or are marked vip."""
+    """Family basic of the travellers who now prefer a premium cabin or are marked vip.
+
+    The test sees current values only, and may use a column that isn't returned.
+    """
     passing = cell_reads.filter_rows(
         _cells(spark, data_dir),
         {"cabin": Field("basic", "cabin"), "vip": Field("meta", "vip")},
@@ -69,33 +85,52 @@ def read_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_key_range(
     spark: SparkSession, data_dir: str, start: str = "G", stop: str = "g"
 ) -> DataFrame:
-    """The newest cells of the rows from a start key up to a stop key."""
+    """The newest cells of the rows from a start key up to a stop key.
+
+    Keys compare by their bytes. The start is included and the stop is not, so adjoining scans add
+    up.
+    """
     return newest(cell_reads.scan_keys(_cells(spark, data_dir), start, stop))
 
 
 def scan_user_day_ranges(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Today's rows of the online search table for every buyer: one key range each."""
+    """Today's rows of the online search table for every buyer: one key range each.
+
+    The rows come back as stored. All ranges are served by one join, however many buyers there are.
+    """
     live = Inputs(spark, data_dir).read("live_searches").drop("userid")
     return cell_reads.scan_owners(live, _buyers(spark, data_dir), day_marker(day))
 
 
 def get_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored row of every buyer, with a mark on those who have none."""
+    """The stored row of every buyer, with a mark on those who have none.
+
+    ``cols`` lists the newest value of every column, and is empty where nothing was ``found``.
+    """
     return cell_reads.get_rows(_cells(spark, data_dir), _buyers(spark, data_dir).toDF("rowkey"))
 
 
 def typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text and JSON cells as a table with typed columns; an unreadable value is null."""
+    """Text and JSON cells as a table with typed columns; an unreadable value is null.
+
+    Only a column's newest value is decoded; an older, readable one doesn't stand in for it.
+    """
     return cell_reads.read_fields(_cells(spark, data_dir), travellers.PROFILE_FIELDS)
 
 
 def decode_binary_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The binary cells of family stat as typed columns; an unreadable value is null."""
+    """The binary cells of family stat as typed columns; an unreadable value is null.
+
+    The cells hold big-endian bytes as hex digits, and must have exactly their type's length.
+    """
     stats = cell_reads.select_families(_cells(spark, data_dir), ["stat"])
     return cell_reads.read_fields(stats, travellers.STAT_FIELDS, keep_empty_rows=True)
 
 
 def read_cells_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every order, the buyer's stored route as it stood when the order was made."""
+    """For every order, the buyer's stored route as it stood when the order was made.
+
+    Each column is resolved by itself, to its newest version at or before the order's first detail.
+    """
     details = Inputs(spark, data_dir).read("air_order_details")
     return travellers.routes_at_order_time(_cells(spark, data_dir), details)

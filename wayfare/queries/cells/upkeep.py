@@ -15,52 +15,81 @@ from wayfare.sources.outputs import Outputs
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table's numbers of rows, columns, versions, writes and bytes."""
+    """The table's numbers of rows, columns, versions, writes and bytes.
+
+    ``cell_count`` above ``version_count`` is what a compaction would save on rewrites.
+    ``max_row_cells`` is the size of the heaviest row.
+    """
     return cell_stats.table_size(Inputs(spark, data_dir).read("cell_store"))
 
 
 def region_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, share and heaviest row of every region, to find the hot and the empty ones."""
+    """Size, share and heaviest row of every region, to find the hot and the empty ones.
+
+    If one row holds most of a hot region, splitting the region won't help.
+    """
     inputs = Inputs(spark, data_dir)
     return cell_stats.region_load(inputs.read("cell_store"), inputs.read("cell_regions"))
 
 
 def preference_table_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An export of every row's departure, arrival and rate, with the number of rows."""
+    """An export of every row's departure, arrival and rate, with the number of rows.
+
+    Rows that lack these columns are exported with nulls, and a missing table counts as empty.
+    """
     return jobs.export_preferences(Inputs(spark, data_dir), Outputs.scratch(spark))
 
 
 def check_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the table has the families basic, meta and audit, and those of pending puts."""
+    """Whether the table has the families basic, meta and audit, and those of pending puts.
+
+    Run it before a write, to find misspelt families and how many ``requests`` name them.
+    """
     return jobs.check_families(Inputs(spark, data_dir), ["basic", "meta", "audit"])
 
 
 def compute_splits(spark: SparkSession, data_dir: str, regions: int = 16) -> DataFrame:
-    """The start keys that give every region the same number of rows."""
+    """The start keys that give every region the same number of rows.
+
+    A row counts once however many cells it has. The first region needs no key.
+    """
     return split_keys(Inputs(spark, data_dir).read("cell_store"), "rowkey", regions)
 
 
 def presplit_table_load(spark: SparkSession, data_dir: str, regions: int = 8) -> DataFrame:
-    """The regions of a copy of the table whose split keys come from its own row keys."""
+    """The regions of a copy of the table whose split keys come from its own row keys.
+
+    The figures come from the written files. Rewrites are resolved, and no row lies in two regions.
+    """
     table = jobs.load_presplit(Inputs(spark, data_dir), Outputs.scratch(spark), regions)
     manifest = table.manifest(by_family=False)
     return manifest.select("region_no", "min_key", "max_key", "row_keys", "cells")
 
 
 def retain_versions(spark: SparkSession, data_dir: str, limit: int = MAX_VERSIONS) -> DataFrame:
-    """The versions that stay under the limit per column, numbered from the newest."""
+    """The versions that stay under the limit per column, numbered from the newest.
+
+    A version that was written several times counts once, with its last value.
+    """
     return keep_versions(Inputs(spark, data_dir).read("cell_store"), limit)
 
 
 def compact_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after a maintenance run, by region."""
+    """The table after a maintenance run, by region.
+
+    Pending deletes come first, so deleted versions don't use up the limit of 24 per column.
+    """
     return jobs.compact(Inputs(spark, data_dir), Outputs.scratch(spark)).versions_by_region()
 
 
 def snapshot_table(
     spark: SparkSession, data_dir: str, at: datetime = datetime(2024, 12, 20, 6, 30)
 ) -> DataFrame:
-    """A snapshot read back after rows were deleted from the live table, and what is still live."""
+    """A snapshot read back after rows were deleted from the live table, and what is still live.
+
+    The snapshot is named after the table and the time ``at``. It keeps every write, rewrites
+    included, whatever happens to the table later.
+    """
     inputs = Inputs(spark, data_dir)
     inputs.check("cell_deletes")
     table = jobs.live_table(inputs, Outputs.scratch(spark))

@@ -28,25 +28,40 @@ def _route_cells(inputs: Inputs) -> DataFrame:
 
 
 def bulk_load_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty table after a bulk load of free columns into family meta."""
+    """An empty table after a bulk load of free columns into family meta.
+
+    An entry without a timestamp takes its request's. Of several writes of one version the last
+    stays, and ``start_key`` names the cell's region.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs.scratch(spark)
     return jobs.bulk_load(inputs, outputs, _attribute_cells(inputs)).versions_by_region()
 
 
 def bulk_load_fixed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty table after a bulk load of positional values into family basic."""
+    """An empty table after a bulk load of positional values into family basic.
+
+    Values pair with the headers by position, as far as both reach. A null writes no cell and shifts
+    nothing.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs.scratch(spark)
     return jobs.bulk_load(inputs, outputs, _route_cells(inputs)).versions_by_region()
 
 
 def bulk_load_nested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty table after a bulk load of rows with several families."""
+    """An empty table after a bulk load of rows with several families.
+
+    Entries of a family that the table doesn't declare are dropped without an error.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs.scratch(spark)
     return jobs.bulk_load(inputs, outputs, jobs.pending_puts(inputs)).versions_by_region()
 
 
 def bulk_load_multi_file(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
-    """The manifest of the export after a bulk load with several files per region and family."""
+    """The manifest of the export after a bulk load with several files per region and family.
+
+    More files let more tasks share a large region. One row per region and family says what they
+    hold.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs.scratch(spark)
     inputs.check("cell_store")
     cells = inputs.read("cell_store")
@@ -55,7 +70,10 @@ def bulk_load_multi_file(spark: SparkSession, data_dir: str, files: int = 4) ->
 
 
 def put_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Family meta after rows of free columns have been put into it."""
+    """Family meta after rows of free columns have been put into it.
+
+    A put wins over a stored cell with the same timestamp, but not over a newer one.
+    """
     inputs = Inputs(spark, data_dir)
     cells, table = _attribute_cells(inputs), jobs.live_table(inputs, Outputs.scratch(spark))
     table.put(cells)
@@ -63,7 +81,11 @@ def put_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def put_fixed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every traveller's route after rows of positional values have been put over it."""
+    """Every traveller's route after rows of positional values have been put over it.
+
+    Each column keeps its own newest value, so a short row leaves the remaining columns as they
+    were.
+    """
     inputs = Inputs(spark, data_dir)
     cells, table = _route_cells(inputs), jobs.live_table(inputs, Outputs.scratch(spark))
     table.put(cells)
@@ -71,12 +93,19 @@ def put_fixed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def put_nested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fate of every entry of the write requests: written, overwritten or quarantined."""
+    """The fate of every entry of the write requests: written, overwritten or quarantined.
+
+    ``status`` names a bad entry's first fault, in the row key, the family or the entry itself. A
+    sound entry is 'overwritten' if a later one has the same version.
+    """
     return jobs.audited_put(Inputs(spark, data_dir), Outputs.scratch(spark))
 
 
 def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version after the pending puts, and whether it was stored, inserted or replaced."""
+    """Every version after the pending puts, and whether it was stored, inserted or replaced.
+
+    A put replaces only the version with its own timestamp, so no version is lost.
+    """
     inputs = Inputs(spark, data_dir)
     puts, table = jobs.pending_puts(inputs), jobs.live_table(inputs, Outputs.scratch(spark))
     table.put(puts)
@@ -84,7 +113,11 @@ def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_typed_cells(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Each buyer's booking figures, stored as binary cells of family stat."""
+    """Each buyer's booking figures, stored as binary cells of family stat.
+
+    The four cells hold the number of trips, the last order, the share of trips in a premium cabin,
+    and whether there was one.
+    """
     inputs = Inputs(spark, data_dir)
     inputs.check("air_order_details")
     table = Outputs.scratch(spark).cell_table(jobs.TRAVELLERS).create(travellers.FAMILIES)
@@ -93,5 +126,9 @@ def write_typed_cells(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -
 
 
 def mutation_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table rebuilt from its export and the interleaved puts and deletes."""
+    """The table rebuilt from its export and the interleaved puts and deletes.
+
+    A delete removes stored cells and earlier puts. Later puts survive it, whatever their
+    timestamps.
+    """
     return jobs.replay(Inputs(spark, data_dir), Outputs.scratch(spark)).versions()

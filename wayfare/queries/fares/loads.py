@@ -16,7 +16,7 @@ from wayfare.sources.outputs import Outputs
 def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     inputs.check("fare_lines")
-    return inputs.read_for_parsing("fare_lines")
+    return inputs.read("fare_lines")
 
 
 def _tall_and_wide(spark: SparkSession) -> tuple[CellTable, CellTable]:
@@ -30,30 +30,47 @@ def _tall_and_wide(spark: SparkSession) -> tuple[CellTable, CellTable]:
 
 def read_flight_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loadable fare line as a row of route, departure day and itineraries."""
-    return fare_lines.snapshots(Inputs(spark, data_dir).read_for_parsing("fare_lines"))
+    return fare_lines.snapshots(Inputs(spark, data_dir).read("fare_lines"))
 
 
 def fare_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hourly fare file, how many lines are usable and why the others aren't."""
+    """For every hourly fare file, how many lines are usable and why the others aren't.
+
+    One row per crawl hour and verdict, with the first such line to look at. Invalid lines go to the
+    quarantine table with their text.
+    """
     return jobs.validate_lines(Inputs(spark, data_dir), Outputs.scratch(spark))
 
 
 def fare_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly fare tables after all lines have been loaded, with one version per hour."""
+    """The yearly fare tables after all lines have been loaded, with one version per hour.
+
+    A row key is a salt, the route, the departure's month and day, and the days left until then. The
+    kind of fare is the qualifier and the crawl hour the version; of an hour crawled twice, the
+    later line stays. Keys carry no year, so each year has its own table.
+    """
     outputs = Outputs.scratch(spark)
     jobs.load_lines(_checked_lines(spark, data_dir), outputs, label=data_dir)
     return jobs.read_yearly(outputs).drop("family")
 
 
 def fare_layouts_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tall and the wide table after the same direct fares have been bulk-loaded into both."""
+    """The tall and the wide table after the same direct fares have been bulk-loaded into both.
+
+    The tall layout suits looking up one snapshot, and the wide one reading a flight's whole
+    history. Both hold a line's legs as one flight list.
+    """
     tall, wide = jobs.load_layouts(Inputs(spark, data_dir), Outputs.scratch(spark))
     tall_cells = tall.versions().selectExpr("'tall' AS layout", "*")
     return tall_cells.union(wide.versions().selectExpr("'wide'", "*")).drop("family")
 
 
 def tall_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A tall table of direct fares converted to wide rows, with an entry per lead time."""
+    """A tall table of direct fares converted to wide rows, with an entry per lead time.
+
+    The wide table receives every hour. The result shows each lead time's newest hour, and in
+    ``versions`` how many there are.
+    """
     cells = fare_cells.wide_to_tall(fare_cells.wide_cells(_checked_lines(spark, data_dir)))
     tall, wide = _tall_and_wide(spark)
     tall.put(cells)
@@ -61,7 +78,10 @@ def tall_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_to_tall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A wide table of direct fares converted to tall cells."""
+    """A wide table of direct fares converted to tall cells.
+
+    The lead time moves from the qualifier to the end of the row key, and every version stays.
+    """
     cells = fare_cells.wide_cells(_checked_lines(spark, data_dir))
     tall, wide = _tall_and_wide(spark)
     wide.put(cells)
@@ -69,15 +89,22 @@ def wide_to_tall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_salt_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly the key salt spreads the known routes and the crawled lines."""
+    """How evenly the key salt spreads the known routes and the crawled lines.
+
+    One row per salt. Many lines under one salt mean a hot key range, and ``unknown_lines`` shows
+    crawling outside the route list.
+    """
     inputs = Inputs(spark, data_dir)
-    lines = inputs.read_for_parsing("fare_lines")
+    lines = inputs.read("fare_lines")
     return fare_cells.salt_balance(inputs.read("flight_routes"), lines)
 
 
 def fare_crawl_coverage(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """How often and how lately each known route was crawled, for each of the next 30 days."""
+    """How often and how lately each known route was crawled, for each of the next 30 days.
+
+    A flight without ``snapshots`` is a gap in the crawl. ``rowkey`` is its key in the wide table.
+    """
     inputs = Inputs(spark, data_dir)
     departures = days_from(day + timedelta(1), day + timedelta(30))
-    lines = inputs.read_for_parsing("fare_lines")
+    lines = inputs.read("fare_lines")
     return fare_cells.crawl_coverage(inputs.read("flight_routes"), lines, departures)

@@ -12,7 +12,7 @@ from wayfare.sources.inputs import Inputs
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).read_for_parsing("fare_lines")
+    return Inputs(spark, data_dir).read("fare_lines")
 
 
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,37 +28,65 @@ def _current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row for every offer in the nested snapshots."""
+    """One typed row for every offer in the nested snapshots.
+
+    The three numbers give the offer's place in its line. A price, seat count or discount that can't
+    be read is null, and the offer stays.
+    """
     return fare_lines.offers(_lines(spark, data_dir))
 
 
 def fare_calendar(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The low-fare calendar: current and lowest direct price per route and coming day."""
+    """The low-fare calendar: current and lowest direct price per route and coming day.
+
+    ``price`` comes from the latest crawl hour, whatever the order of loading. ``cheapest_day``
+    marks the days on which the route is cheapest now.
+    """
     return fare_prices.calendar(_quotes(spark, data_dir), day)
 
 
 def fare_intraday_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each flight's direct price moved over the hours of a crawl day."""
+    """How each flight's direct price moved over the hours of a crawl day.
+
+    ``rises`` and ``drops`` compare each quote with the one before it on the same day; hours without
+    a quote are skipped.
+    """
     return fare_prices.intraday_changes(_quotes(spark, data_dir))
 
 
 def fare_lead_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each route's direct price depends on the days left until departure."""
+    """How each route's direct price depends on the days left until departure.
+
+    A ``price_index`` above 1 means that booking so many days ahead costs more than the route's
+    mean. Quotes from after the departure don't count.
+    """
     return fare_prices.lead_curve(_quotes(spark, data_dir))
 
 
 def direct_vs_connecting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a connection saves over the cheapest direct flight, per route and departure day."""
+    """What a connection saves over the cheapest direct flight, per route and departure day.
+
+    Only the latest line of each kind counts. An itinerary costs the sum of its legs' lowest offers,
+    and is left out if a leg has none.
+    """
     return fare_prices.direct_vs_connecting(_lines(spark, data_dir))
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of direct offers per route and cabin."""
+    """The estimated spread of direct offers per route and cabin.
+
+    The 10th, 50th and 90th percentile are prices that occur, within a thousandth of their exact
+    rank.
+    """
     return fare_prices.price_quantiles(_lines(spark, data_dir))
 
 
 def preferences_with_fares(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Every stored preference with its current direct fare and the route's cheapest coming day."""
+    """Every stored preference with its current direct fare and the route's cheapest coming day.
+
+    ``price`` is for the day that the user wants. ``best_price`` and ``best_da`` give an alternative
+    to offer. Each is null if nothing was crawled.
+    """
     stored = stored_scores(Inputs(spark, data_dir).read("pref_store"))
     return fare_prices.with_current_fares(stored, _current_prices(spark, data_dir), day)
 
@@ -76,11 +104,19 @@ def unpriced_demand(spark: SparkSession, data_dir: str, day: date = RUN_DAY) ->
 
 
 def ticket_fare_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every booked flight, the direct fare last seen before the order and the lowest after."""
+    """For every booked flight, the direct fare last seen before the order and the lowest after.
+
+    A ``later_low`` below the ``price`` means that waiting would have paid. Orders count whatever
+    their state.
+    """
     details = Inputs(spark, data_dir).read("air_order_details")
     return fare_prices.fares_at_booking(details, _quotes(spark, data_dir))
 
 
 def cheapest_connections(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The lowest total between any two airports when one day's direct flights are chained."""
+    """The lowest total between any two airports when one day's direct flights are chained.
+
+    Current prices count and clock times don't, so this is a lower bound for a trip put together by
+    hand. ``direct_price`` is there to compare.
+    """
     return network.cheapest_connections(_current_prices(spark, data_dir), day)

@@ -13,23 +13,36 @@ from wayfare.sources.inputs import Inputs
 
 
 def route_recommender(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Five new routes for every member, learned without the week that ends on ``day``."""
+    """Five new routes for every member, learned without the week that ends on ``day``.
+
+    The routes are ones that others have searched and this member hasn't, best ``score`` first.
+    """
     return recommend_routes(Inputs(spark, data_dir).read("search_log"), day - timedelta(6))
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The chance that a recently searched route is paid for in the two days that end on ``day``."""
+    """The chance that a recently searched route is paid for in the two days that end on ``day``.
+
+    One row per member and route searched in the week before. Nothing from those two days is used.
+    """
     inputs = Inputs(spark, data_dir)
     log, orders, details = map(inputs.read, ("search_log", "air_orders", "air_order_details"))
     return propensity.purchase_propensity(log, orders, details, day - timedelta(1))
 
 
 def fare_forecast(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Forecast and true price of the direct fares crawled in the two days that end on ``day``."""
-    lines = Inputs(spark, data_dir).read_for_parsing("fare_lines")
+    """Forecast and true price of the direct fares crawled in the two days that end on ``day``.
+
+    The model learns from earlier crawls only, and forecasts the routes that it has seen.
+    """
+    lines = Inputs(spark, data_dir).read("fare_lines")
     return forecast_fares(priced_lines(lines), day - timedelta(1))
 
 
 def traveller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member's search profile and one of five segments."""
+    """Every member's search profile and one of five segments.
+
+    Members are clustered by their numbers of searches, routes and active days and by their share of
+    premium cabins. The segments' numbers have no meaning of their own.
+    """
     return segments.segment(segments.search_profiles(Inputs(spark, data_dir).read("search_log")))

@@ -16,12 +16,21 @@ from wayfare.sources.outputs import Outputs
 
 
 def ticket_evaluation_job(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Per buyer, how many recently paid tickets lie on one of the five predicted routes."""
+    """Per buyer, how many recently paid tickets lie on one of the five predicted routes.
+
+    ``num`` counts the hits among the buyer's ``ticketsize`` tickets. ``tickets`` and ``predicted``
+    list both sides for inspection. The predictions include today's searches, even those made after
+    a purchase; :func:`point_in_time_evaluation` leaves that hindsight out.
+    """
     return jobs.evaluate(Inputs(spark, data_dir), Outputs.scratch(spark), day).drop("predict")
 
 
 def daily_run(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Each buyer's hits after a whole day's run from an empty store."""
+    """Each buyer's hits after a whole day's run from an empty store.
+
+    The lists come from the log and today's searches alone, with rates unrounded between the stages.
+    ``routes`` is the length of the buyer's list, and ``num`` the hits among ``ticketsize`` tickets.
+    """
     run = DailyRun(Inputs(spark, data_dir), Outputs.scratch(spark), day)
     run.run()
     results = run.result("evaluate")
@@ -29,7 +38,10 @@ def daily_run(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFr
 
 
 def hit_rate_by_rank(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The share of paid tickets that the served lists predict within one to five places."""
+    """The share of paid tickets that the served lists predict within one to five places.
+
+    One row per list length ``k``, which shows what each further place on the page gains.
+    """
     inputs = Inputs(spark, data_dir)
     tickets, served = jobs.recent_tickets(inputs, day), jobs.served_routes(inputs, day)
     return evaluation.hit_rate_by_rank(tickets, served, Scoring().served_routes)
@@ -44,7 +56,11 @@ def day_and_cabin_accuracy(spark: SparkSession, data_dir: str, day: date = RUN_D
 
 
 def point_in_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every bought route, judged only by the searches made before its order."""
+    """The place of every bought route, judged only by the searches made before its order.
+
+    One row per paid order, buyer and route. Searches of the order's day and the 15 days before
+    count, with the usual decay. A ``hit`` is a place among the first five.
+    """
     inputs = Inputs(spark, data_dir)
     bought = purchases(inputs.read("air_orders"), inputs.read("air_order_details"))
     places = places_at_order_time(bought, inputs.read("search_log"))
@@ -52,7 +68,11 @@ def point_in_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decay_parameter_sweep(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Ticket hits for five decay factors and three windows, learned before the tickets' days."""
+    """Ticket hits for five decay factors and three windows, learned before the tickets' days.
+
+    One row per setting, with the tickets on a buyer's first route and on the first five, for
+    choosing the parameters of the nightly job.
+    """
     inputs = Inputs(spark, data_dir)
     return evaluation.parameter_sweep(
         inputs.read("search_log"),

@@ -13,32 +13,53 @@ from wayfare.sources.outputs import Outputs
 
 
 def offline_preferences_job(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Each user's six best routes over 15 days with time decay, as published every night."""
+    """Each user's six best routes over 15 days with time decay, as published every night.
+
+    A member's search for a day still to come weighs 0.7 to the power of its age in days; follow-up
+    requests count only if the cache answered them. A route's ``rate`` is the sum of these weights,
+    ``depdate`` the upper median of the wanted days, and ``cabin`` that of its last search.
+    """
     return jobs.nightly(Inputs(spark, data_dir), Outputs.scratch(spark), day)
 
 
 def best_route_table(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The summary table of each user's single best route, rebuilt."""
+    """The summary table of each user's single best route, rebuilt.
+
+    Reports that need just one route per user read this table. It is replaced as a whole, so users
+    who have stopped searching drop out.
+    """
     ranked = jobs.rank_routes(Inputs(spark, data_dir), day, Scoring(stored_routes=1))
     return jobs.publish_best_routes(ranked, Outputs.scratch(spark))
 
 
 def preference_cells_load(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The seven serving cells of every user, after their bulk load."""
+    """The seven serving cells of every user, after their bulk load.
+
+    Five cells hold the best route's fields. The cell ``data`` packs the whole list for later jobs,
+    and ``offline`` holds it in the form that the site shows.
+    """
     ranked = jobs.rank_routes(Inputs(spark, data_dir), day)
     table = jobs.load_serving_cells(ranked, Outputs.scratch(spark), day)
     return table.versions().select("rowkey", "qualifier", "value")
 
 
 def route_puts_load(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """What remains when all top routes are put into their user's row, and after how many writes."""
+    """What remains when all top routes are put into their user's row, and after how many writes.
+
+    The routes are written worst first into the same five cells, so a reader of the row sees the
+    best.
+    """
     ranked = jobs.rank_routes(Inputs(spark, data_dir), day)
     table = jobs.put_routes(ranked, Outputs.scratch(spark), day)
     return write_counts(table.writes()).drop("family")
 
 
 def preference_store_refresh(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The packed serving table after tonight's lists have been merged into it."""
+    """The packed serving table after tonight's lists have been merged into it.
+
+    A user with scored searches gets a new list, dated with the run day. Everyone else keeps the
+    stored row, so there is still something to show after a quiet fortnight.
+    """
     return jobs.refresh_store(Inputs(spark, data_dir), Outputs.scratch(spark), day)
 
 
@@ -49,5 +70,9 @@ def preference_churn(spark: SparkSession, data_dir: str, day: date = RUN_DAY) ->
 
 
 def preferences_backfill(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The nightly top six for each of the seven run days up to ``day``."""
+    """The nightly top six for each of the seven run days up to ``day``.
+
+    For repairing history after an outage or a change of the scoring. Each day sees only the
+    searches and the departure days that its own night would have seen.
+    """
     return jobs.backfill(Inputs(spark, data_dir), Outputs.scratch(spark), day - timedelta(6), day)

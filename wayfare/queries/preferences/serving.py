@@ -14,22 +14,38 @@ from wayfare.sources.outputs import Outputs
 
 
 def stored_preferences_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table's packed text as rows, with unreadable entries flagged."""
+    """The serving table's packed text as rows, with unreadable entries flagged.
+
+    One row per non-empty entry at its position ``pos``. An entry is ``ok`` if it has five fields
+    and ends in a plain number; otherwise its fields are null.
+    """
     entries = preferences.stored_entries(Inputs(spark, data_dir).read("pref_store"))
     return entries.withColumn("rate", F.col("rate").cast("double")).drop("entry")
 
 
 def current_day_top_routes(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The five routes that each user has searched most today."""
+    """The five routes that each user has searched most today.
+
+    The row key decides whose search it is and on which day, and all guests count as one user.
+    ``rate`` is the number of searches.
+    """
     scores = preferences.todays_scores(Inputs(spark, data_dir).read("live_searches"), day)
     return preferences.listing(preferences.top_routes(scores, Scoring().served_routes))
 
 
 def composed_preferences_job(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Each user's five best routes once today's searches are added to the stored ones."""
+    """Each user's five best routes once today's searches are added to the stored ones.
+
+    Each of today's searches adds 1 to its route's stored rate. Where both sides have a route, the
+    later departure day and today's cabin are shown.
+    """
     return jobs.compose(Inputs(spark, data_dir), Outputs.scratch(spark), day)
 
 
 def serving_responses_job(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The precomputed lookup response of every user."""
+    """The precomputed lookup response of every user.
+
+    The text lists today's best routes and the blended ones, each worst first, so that serving is a
+    single lookup by user. A list without routes prints as null.
+    """
     return jobs.respond(Inputs(spark, data_dir), Outputs.scratch(spark), day)

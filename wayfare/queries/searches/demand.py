@@ -18,40 +18,65 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily searches per route, with the day's rank and the change since the day before."""
+    """Daily searches per route, with the day's rank and the change since the day before.
+
+    A search counts once, on the day when it was made rather than logged. ``users`` leaves out
+    guests, and routes with equally many searches share a rank.
+    """
     return demand.daily_demand(_log(spark, data_dir))
 
 
 def search_conversion(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Per route, the share of the last week's searchers who paid for it within three days."""
+    """Per route, the share of the last week's searchers who paid for it within three days.
+
+    Members count once per route, however often they searched or however many tickets they bought.
+    """
     inputs = Inputs(spark, data_dir)
     bought = purchases(inputs.read("air_orders"), inputs.read("air_order_details"))
     return demand.conversion(_log(spark, data_dir), bought, day - timedelta(7), timedelta(hours=72))
 
 
 def related_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every route, the five routes most often searched by the same people."""
+    """For every route, the five routes most often searched by the same people.
+
+    Likeness is the Jaccard index of two routes' members, of whom at least two must be ``shared``.
+    The result is exact, and very active accounts count like all others.
+    """
     return demand.related_routes(_log(spark, data_dir), k=5, min_shared=2)
 
 
 def approx_hot_fare_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes and departure days that draw at least one search in 5000."""
+    """The routes and departure days that draw at least one search in 5000.
+
+    These are the keys to crawl most often, and the ones that will be hot in the fare tables.
+    """
     return demand.hot_fare_keys(_log(spark, data_dir), one_in=5000)
 
 
 def approx_route_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's estimated searchers per day and over all days, from stored daily sketches."""
+    """Each route's estimated searchers per day and over all days, from stored daily sketches.
+
+    ``period`` is a log day or 'all'. ``searches`` is exact, and ``users`` typically within 1%.
+    """
     sketches = sketch_audiences(Inputs(spark, data_dir), Outputs.scratch(spark))
     periods = sketches.withColumn("period", F.explode(F.array("dt", F.lit("all"))))
     return demand.audience(periods, "period")
 
 
 def searched_route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest flights that serve each searched route, to show demand without direct service."""
+    """The fewest flights that serve each searched route, to show demand without direct service.
+
+    ``legs`` is 1 for a direct route, 0 if both ends are the same, and null if no flights lead
+    there.
+    """
     routes = Inputs(spark, data_dir).read("flight_routes")
     return network.legs_of_searched_routes(_log(spark, data_dir), routes)
 
 
 def airport_demand_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airports scored by where search demand flows in the long run."""
+    """Airports scored by where search demand flows in the long run.
+
+    The ``score`` is a PageRank with searches as links, so demand from much-sought airports counts
+    more.
+    """
     return network.airport_ranks(_log(spark, data_dir))

@@ -13,12 +13,19 @@ from wayfare.sources.outputs import Outputs
 
 
 def search_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, how many log rows are unfit for scoring, and why."""
+    """Day by day, how many log rows are unfit for scoring, and why.
+
+    Each row gets the first verdict that applies. Fit rows are published by day and the others
+    quarantined. A ``row_count`` above ``searches`` shows rows that were delivered twice.
+    """
     return validate_log(Inputs(spark, data_dir), Outputs.scratch(spark))
 
 
 def live_log_reconciliation(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The users whose last three days differ between the log and the online table."""
+    """The users whose last three days differ between the log and the online table.
+
+    One row per user and day with unequal counts, which points to lost or repeated writes.
+    """
     inputs = Inputs(spark, data_dir)
     days = days_from(day - timedelta(2), day)
     return disagreements(inputs.read("search_log"), inputs.read("live_searches"), days)

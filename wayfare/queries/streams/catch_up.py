@@ -15,47 +15,80 @@ from wayfare.streaming.tickets import PaidTickets
 
 
 def stream_search_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The online search table, fed from the log with every search exactly once."""
+    """The online search table, fed from the log with every search exactly once.
+
+    A row key is the user, the time of the search and its id. Rows that lack a user or a time are
+    quarantined.
+    """
     return SearchIngest(Inputs(spark, data_dir), Outputs.scratch(spark)).catch_up()
 
 
 def stream_trending_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most searched routes of every sliding hour."""
+    """The ten most searched routes of every sliding hour.
+
+    Windows start on every full and half hour. A late search corrects its windows' lists.
+    """
     return TrendingRoutes(Inputs(spark, data_dir), Outputs.scratch(spark)).catch_up()
 
 
 def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's search sessions."""
+    """Each member's search sessions.
+
+    A pause of more than 30 minutes ends a session, and a late search may join two. The route is
+    that of the session's last search.
+    """
     return SearchSessions(Inputs(spark, data_dir), Outputs.scratch(spark)).catch_up()
 
 
 def stream_route_scores(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """Every user's time-decayed route scores."""
+    """Every user's time-decayed route scores.
+
+    They equal the nightly job's rates, but each batch adds to them instead of reading 15 days
+    again.
+    """
     return RouteScores(Inputs(spark, data_dir), Outputs.scratch(spark), day).catch_up()
 
 
 def stream_composed_preferences(
     spark: SparkSession, data_dir: str, day: date = RUN_DAY
 ) -> DataFrame:
-    """The five served routes of every user who has searched today."""
+    """The five served routes of every user who has searched today.
+
+    ``rate`` is the stored rate plus today's ``searches``. A batch replaces the lists of its own
+    users only.
+    """
     return ComposedPreferences(Inputs(spark, data_dir), Outputs.scratch(spark), day).catch_up()
 
 
 def stream_fare_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest snapshot of every fare key."""
+    """The newest snapshot of every fare key.
+
+    The crawl hour decides what is newest, so a late file never hides a later hour.
+    """
     return FareLoad(Inputs(spark, data_dir), Outputs.scratch(spark)).catch_up()
 
 
 def stream_fare_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The direct fares that fell by a tenth or more."""
+    """The direct fares that fell by a tenth or more.
+
+    Each quote is compared with its flight's previous one, across days. A late line takes its place
+    in that order and may add or withdraw alerts.
+    """
     return FareDropAlerts(Inputs(spark, data_dir), Outputs.scratch(spark)).catch_up()
 
 
 def stream_cell_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current value of every column after puts and deletes on an empty table."""
+    """The current value of every column after puts and deletes on an empty table.
+
+    A delete removes the puts numbered before it, whichever arrives first. Deleting the newest
+    version uncovers the one before.
+    """
     return CellMutations(Inputs(spark, data_dir), Outputs.scratch(spark)).catch_up()
 
 
 def stream_paid_tickets(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The recently paid tickets, matched as order states and details arrive."""
+    """The recently paid tickets, matched as order states and details arrive.
+
+    Every passenger pairs with every paid state of the order, however long either has waited.
+    """
     return PaidTickets(Inputs(spark, data_dir), Outputs.scratch(spark), day).catch_up()

@@ -49,7 +49,7 @@ class Files:
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear complete or not at all. An existing file is never replaced."""
         if self.exists(path):
-            raise FileExistsError(path)
+            raise FileExistsError(f"{path} exists already")
         draft = self._path(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
@@ -58,4 +58,4 @@ class Files:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             self._fs.delete(draft, False)
-            raise FileExistsError(path)
+            raise FileExistsError(f"{path} exists already")

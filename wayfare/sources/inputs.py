@@ -14,7 +14,10 @@ from wayfare.sources.files import Files
 from wayfare.sources.schemas import DAY_FOLDER_COLUMN, SCHEMAS, column_types
 from wayfare.sources.table import Table, empty_frame
 
-# Up to this size per core, a Parquet table may have too few row groups to occupy every core.
+# The rows of these tables cost far more to unpack than to move. A small one has too few row groups
+# to occupy every core, so unless it is trivial it is dealt out first. A large one is read as it is.
+_PACKED_TABLES = ("fare_lines", "pref_store", "cell_puts", "flat_rows")
+_TRIVIAL_BYTES = 512 << 10
 SMALL_BYTES_PER_CORE = 4 << 20
 # monotonically_increasing_id() keeps a row's position within its task in the low 33 bits.
 _POSITION_IN_TASK = (1 << 33) - 1
@@ -49,26 +52,16 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         table = Table(self.spark, self.path(name))
-        if not table.exists():
-            return self.spark.read.schema(SCHEMAS[name]).parquet(table.path)
-        if name == "cell_store":
-            return CellTable(self.spark, table.path).export()
-        return table.read()
+        if table.exists():
+            is_cells = name == "cell_store"
+            return CellTable(self.spark, table.path).export() if is_cells else table.read()
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(table.path)
+        return self._on_all_cores(rows, name) if name in _PACKED_TABLES else rows
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Like :meth:`read`, but a missing table has no rows."""
         return self.read(name) if self.exists(name) else empty_frame(self.spark, SCHEMAS[name])
 
-    def read_for_parsing(self, name: str) -> DataFrame:
-        """Like :meth:`read`, for rows that cost far more to parse than to move.
-
-        A small table is dealt out to all cores first. A large one is read as it lies.
-        """
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        small = self._files(name).size(self.path(name)) < cores * SMALL_BYTES_PER_CORE
-        return rows.repartition(cores, rows.columns[0]) if small else rows
-
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that picks up files as they land, checked if some are there."""
         try:
@@ -90,6 +83,8 @@ class Inputs:
         A declared schema reads a missing column as nulls, so jobs call this before they write.
         """
         for name in names:
+            if not self.exists(name):
+                raise FileNotFoundError(f"no table {name} at {self.path(name)}")
             table = Table(self.spark, self.path(name))
             rows = table.read() if table.exists() else self.spark.read.parquet(table.path)
             stored = dict(rows.dtypes)
@@ -103,6 +98,13 @@ class Inputs:
             if faults:
                 raise SchemaError(f"{name} at {self.path(name)}: {'; '.join(faults)}")
 
+    def _on_all_cores(self, rows: DataFrame, name: str) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        size = self._files(name).size(self.path(name))
+        if _TRIVIAL_BYTES < size < cores * SMALL_BYTES_PER_CORE:
+            return rows.repartition(cores, rows.columns[0])
+        return rows
+
     def _files(self, name: str) -> Files:
         return Files(self.spark, self.path(name))
 
