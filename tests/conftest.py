@@ -6,8 +6,15 @@ from tests.support import sample_data, write_tables
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 
-# The tests run thousands of tiny stages, for which quick compiling beats good code.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+# The tests run thousands of tiny stages. These settings cut what each costs before its first row.
+QUICK_STAGES = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.buffer.pageSize": "2m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+}
 # The event log tells the tests what each task has read. These events would only bloat it.
 UNUSED_EVENTS = (
     "SparkListenerJobStart",
@@ -25,8 +32,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
-        .config("spark.buffer.pageSize", "2m")
+        .config(map=QUICK_STAGES)
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "3")
         # Far from UTC, so that a result that depends on the time zone shows.

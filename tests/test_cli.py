@@ -23,8 +23,10 @@ COMMANDS = {
     "validate-fares": "rejected_fare_lines",
     "load-fare-layouts --regions 2": "fares_tall",
     "put": "put_audit",
-    "bulk-load --files-per-region 2": "cell_store",
-    "presplit --regions 3": "cell_store",
+    "put --shape fixed": "cell_store",
+    "bulk-load --shape map --files-per-region 2": "bulk_loaded",
+    f"booking-stats {DAY}": "booking_stats",
+    "presplit --regions 3": "presplit_3",
     "delete": "cell_store",
     "replay": "cell_store",
     "maintain": "cell_store",

@@ -44,6 +44,7 @@ _OPTIONS = {
     "redo": {"action": "store_true", "help": "also run what is already finished"},
     "table": {"default": cells.TRAVELLERS, "help": "the name of a published cell table"},
     "name": {"help": "by default the table's name and the time"},
+    "shape": {"choices": cells.SHAPES, "default": "nested"},
     "files_per_region": {"type": int, "default": 1},
     "regions": {"type": int, "default": fares.DEFAULT_REGIONS},
     "families": {"nargs": "+", "required": True},
@@ -62,15 +63,20 @@ def _load_fare_file(**settings: Any) -> None:
     print("lines written:", fares.load_file(**settings))
 
 
-def _put(inputs: Inputs, outputs: Outputs) -> None:
-    """Put the pending write requests into the live table, and quarantine their bad entries."""
-    cells.live_table(inputs, outputs)
-    cells.audited_put(inputs, outputs)
+def _put(inputs: Inputs, outputs: Outputs, shape: str) -> None:
+    """Put pending write requests into the live table; nested ones are audited entry by entry."""
+    puts = cells.pending_puts(inputs, shape)
+    table = cells.live_table(inputs, outputs)
+    if shape == "nested":
+        cells.audited_put(inputs, outputs)
+    else:
+        table.put(puts)
 
 
-def _bulk_load(inputs: Inputs, outputs: Outputs, files_per_region: int) -> None:
-    """Load the pending write requests as sorted files by region."""
-    cells.bulk_load(inputs, outputs, cells.pending_puts(inputs), files_per_region=files_per_region)
+def _bulk_load(inputs: Inputs, outputs: Outputs, shape: str, files_per_region: int) -> None:
+    """Load pending write requests as sorted files by region, into a table of their own."""
+    puts = cells.pending_puts(inputs, shape)
+    cells.bulk_load(inputs, outputs, puts, files_per_region=files_per_region)
 
 
 def _compact(outputs: Outputs, table: str) -> None:
@@ -121,8 +127,9 @@ _COMMANDS = {
     "validate-fares": (fares.validate_lines, "inputs outputs"),
     "load-fare-file": (_load_fare_file, "outputs path search_day search_hour kind"),
     "load-fare-layouts": (fares.load_layouts, "inputs outputs regions"),
-    "put": (_put, "inputs outputs"),
-    "bulk-load": (_bulk_load, "inputs outputs files_per_region"),
+    "put": (_put, "inputs outputs shape"),
+    "bulk-load": (_bulk_load, "inputs outputs shape files_per_region"),
+    "booking-stats": (cells.put_booking_stats, "inputs outputs run_day"),
     "presplit": (cells.load_presplit, "inputs outputs regions"),
     "delete": (cells.apply_deletes, "inputs outputs"),
     "replay": (cells.replay, "inputs outputs"),

@@ -1,36 +1,52 @@
 """Jobs that load, change, export and maintain the traveller table."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.functions.route_text import ROUTE_FIELDS
 from wayfare.operators import cell_deletes, cell_reads, cell_stats, cell_writes
 from wayfare.operators.cell_layout import EvenFiles, RegionFiles
 from wayfare.operators.cell_versions import CELL
 from wayfare.operators.key_ranges import collect_keys, split_keys
 from wayfare.plans.serving import SERVING_FAMILY
-from wayfare.plans.travellers import FAMILIES, MAX_VERSIONS
+from wayfare.plans.travellers import FAMILIES, MAX_VERSIONS, booking_stat_cells
 from wayfare.sources.cell_table import CellTable, MissingFamilyError
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 
 TRAVELLERS = "cell_store"
+BULK_LOADED = "bulk_loaded"
+PRESPLIT = "presplit"
+BOOKING_STATS = "booking_stats"
 PUT_AUDIT = "put_audit"
 REJECTED_ENTRIES = "rejected_entries"
 PREFERENCE_EXPORT = "preference_export"
 _FAMILIES_IN_MESSAGE = 100
 
+# A request holds several families, free columns of family meta, or a route's values by position.
+_REQUESTS = {
+    "nested": ("cell_puts", lambda rows: cell_writes.entries_of_families(rows, "families")),
+    "map": ("flat_rows", lambda rows: cell_writes.entries_of_columns(rows, "attrs", "meta")),
+    "fixed": (
+        "flat_rows",
+        lambda rows: cell_writes.entries_of_values(rows, "vals", "basic", ROUTE_FIELDS),
+    ),
+}
+SHAPES = tuple(_REQUESTS)
+
 
 def _region_starts(inputs: Inputs) -> list[str]:
     return collect_keys(inputs.read("cell_regions"), "start_key")
 
 
-def pending_puts(inputs: Inputs) -> DataFrame:
-    """The storable cells of the pending write requests."""
-    inputs.check("cell_puts")
-    entries = cell_writes.entries_of_families(inputs.read("cell_puts"), "families")
-    return cell_writes.writable(entries, FAMILIES)
+def pending_puts(inputs: Inputs, shape: str = "nested") -> DataFrame:
+    """The storable cells of the pending write requests of one of the ``SHAPES``."""
+    table, entries_of = _REQUESTS[shape]
+    inputs.check(table)
+    return cell_writes.writable(entries_of(inputs.read(table)), FAMILIES)
 
 
 def pending_deletes(inputs: Inputs) -> DataFrame:
@@ -59,6 +75,14 @@ def audited_put(inputs: Inputs, outputs: Outputs) -> DataFrame:
     return audit.select("seq", "entry_no", *CELL, "status")
 
 
+def put_booking_stats(inputs: Inputs, outputs: Outputs, run_day: date) -> CellTable:
+    """Put each buyer's booking figures into family stat, as that day's version."""
+    inputs.check("air_order_details")
+    table = outputs.cell_table(BOOKING_STATS).create(["stat"], max_versions=MAX_VERSIONS)
+    table.put(booking_stat_cells(inputs.read("air_order_details"), run_day), label=str(run_day))
+    return table
+
+
 def bulk_load(
     inputs: Inputs,
     outputs: Outputs,
@@ -68,7 +92,7 @@ def bulk_load(
 ) -> CellTable:
     """Load cells as sorted files into a table with the known regions, created if missing."""
     layout = RegionFiles(files_per_region)
-    table = outputs.cell_table(TRAVELLERS).create(families, _region_starts(inputs))
+    table = outputs.cell_table(BULK_LOADED).create(families, _region_starts(inputs))
     table.bulk_load(cells, layout)
     return table
 
@@ -78,8 +102,8 @@ def load_presplit(inputs: Inputs, outputs: Outputs, regions: int) -> CellTable:
     inputs.check("cell_store")
     cells = inputs.read("cell_store")
     splits = collect_keys(split_keys(cells, "rowkey", regions), "split_key")
-    table = outputs.cell_table(TRAVELLERS).create(None, splits)
-    table.bulk_load(cells, EvenFiles())
+    table = outputs.cell_table(f"{PRESPLIT}_{regions}").create(None, splits)
+    table.replace(cells, EvenFiles())
     return table
 
 
@@ -102,10 +126,15 @@ def replay(inputs: Inputs, outputs: Outputs) -> CellTable:
 
 
 def compact(inputs: Inputs, outputs: Outputs) -> CellTable:
-    """Apply the pending deletes, drop rewritten and surplus versions, and rewrite by region."""
+    """Apply the pending deletes, drop rewritten and surplus versions, and rewrite by region.
+
+    If there is no live table yet, it is built from the export in the same pass.
+    """
+    inputs.check("cell_store")
     scopes, regions = pending_deletes(inputs), _region_starts(inputs)
-    table = live_table(inputs, outputs)
-    table.compact(lambda cells: cell_deletes.delete_scopes(cells, scopes), regions, MAX_VERSIONS)
+    table = outputs.cell_table(TRAVELLERS).create()
+    writes = inputs.read("cell_store") if table.is_new() else table.writes()
+    table.compact(cell_deletes.delete_scopes(writes, scopes), regions, MAX_VERSIONS)
     return table
 
 

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.route_text import ROUTE_FIELDS
 from wayfare.jobs import cells as jobs
-from wayfare.operators import cell_reads, cell_writes
+from wayfare.operators import cell_reads
 from wayfare.operators.cell_versions import with_origin
-from wayfare.plans import travellers
 from wayfare.queries import RUN_DAY
+from wayfare.sources.cell_table import CellTable
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 
 
-def _attribute_cells(inputs: Inputs) -> DataFrame:
-    inputs.check("flat_rows")
-    entries = cell_writes.entries_of_columns(inputs.read("flat_rows"), "attrs", "meta")
-    return cell_writes.writable(entries, travellers.FAMILIES)
+def _bulk_loaded(spark: SparkSession, data_dir: str, shape: str) -> DataFrame:
+    inputs, outputs = Inputs(spark, data_dir), Outputs.scratch(spark)
+    return jobs.bulk_load(inputs, outputs, jobs.pending_puts(inputs, shape)).versions_by_region()
 
 
-def _route_cells(inputs: Inputs) -> DataFrame:
-    inputs.check("flat_rows")
-    entries = cell_writes.entries_of_values(inputs.read("flat_rows"), "vals", "basic", ROUTE_FIELDS)
-    return cell_writes.writable(entries, travellers.FAMILIES)
+def _after_puts(spark: SparkSession, data_dir: str, shape: str) -> CellTable:
+    inputs = Inputs(spark, data_dir)
+    puts = jobs.pending_puts(inputs, shape)
+    table = jobs.live_table(inputs, Outputs.scratch(spark))
+    table.put(puts)
+    return table
 
 
 def bulk_load_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +34,7 @@ def bulk_load_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     An entry without a timestamp takes its request's. Of several writes of one version the last
     stays, and ``start_key`` names the cell's region.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs.scratch(spark)
-    return jobs.bulk_load(inputs, outputs, _attribute_cells(inputs)).versions_by_region()
+    return _bulk_loaded(spark, data_dir, "map")
 
 
 def bulk_load_fixed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,7 @@ def bulk_load_fixed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Values pair with the headers by position, as far as both reach. A null writes no cell and shifts
     nothing.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs.scratch(spark)
-    return jobs.bulk_load(inputs, outputs, _route_cells(inputs)).versions_by_region()
+    return _bulk_loaded(spark, data_dir, "fixed")
 
 
 def bulk_load_nested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +51,7 @@ def bulk_load_nested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Entries of a family that the table doesn't declare are dropped without an error.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs.scratch(spark)
-    return jobs.bulk_load(inputs, outputs, jobs.pending_puts(inputs)).versions_by_region()
+    return _bulk_loaded(spark, data_dir, "nested")
 
 
 def bulk_load_multi_file(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
@@ -74,9 +72,7 @@ def put_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A put wins over a stored cell with the same timestamp, but not over a newer one.
     """
-    inputs = Inputs(spark, data_dir)
-    cells, table = _attribute_cells(inputs), jobs.live_table(inputs, Outputs.scratch(spark))
-    table.put(cells)
+    table = _after_puts(spark, data_dir, "map")
     return cell_reads.select_families(table.newest(), ["meta"]).drop("family")
 
 
@@ -86,9 +82,7 @@ def put_fixed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Each column keeps its own newest value, so a short row leaves the remaining columns as they
     were.
     """
-    inputs = Inputs(spark, data_dir)
-    cells, table = _route_cells(inputs), jobs.live_table(inputs, Outputs.scratch(spark))
-    table.put(cells)
+    table = _after_puts(spark, data_dir, "fixed")
     return cell_reads.read_fields(table.writes(), cell_reads.text_fields("basic", ROUTE_FIELDS))
 
 
@@ -106,9 +100,7 @@ def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A put replaces only the version with its own timestamp, so no version is lost.
     """
-    inputs = Inputs(spark, data_dir)
-    puts, table = jobs.pending_puts(inputs), jobs.live_table(inputs, Outputs.scratch(spark))
-    table.put(puts)
+    table = _after_puts(spark, data_dir, "nested")
     return with_origin(table.writes(), is_put=F.col("load_no") == table.last_load)
 
 
@@ -118,11 +110,8 @@ def write_typed_cells(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -
     The four cells hold the number of trips, the last order, the share of trips in a premium cabin,
     and whether there was one.
     """
-    inputs = Inputs(spark, data_dir)
-    inputs.check("air_order_details")
-    table = Outputs.scratch(spark).cell_table(jobs.TRAVELLERS).create(travellers.FAMILIES)
-    table.put(travellers.booking_stat_cells(inputs.read("air_order_details"), day))
-    return table.newest().select("rowkey", "qualifier", "value")
+    table = jobs.put_booking_stats(Inputs(spark, data_dir), Outputs.scratch(spark), day)
+    return table.writes().select("rowkey", "qualifier", "value")
 
 
 def mutation_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:

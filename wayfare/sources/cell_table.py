@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayfare.operators.cell_layout import REGION, EvenFiles, Layout, store_order
+from wayfare.operators.cell_layout import REGION, EvenFiles, Layout
 from wayfare.operators.cell_reads import scan_keys, select_families
 from wayfare.operators.cell_versions import CELL, as_load, newest, visible_writes, with_write_order
 from wayfare.operators.key_ranges import range_number, range_start
@@ -134,7 +134,7 @@ class CellTable:
         )
 
     def put(self, cells: DataFrame, label: str | None = None) -> None:
-        """Write cells as the next load, without a shuffle.
+        """Write cells as the next load, just as they come: without a shuffle or a sort.
 
         A cell of an undeclared family fails the whole put. A put with the ``label`` of an earlier
         one takes its place.
@@ -145,7 +145,7 @@ class CellTable:
             refusal = F.raise_error(F.format_string("undeclared column family %s", "family"))
             family = F.when(F.col("family").isin(declared), F.col("family")).otherwise(refusal)
             cells = cells.withColumn("family", family)
-        cells = as_load(cells, base.properties["last_load"]).sortWithinPartitions(*store_order())
+        cells = as_load(cells, base.properties["last_load"])
         self._publish(base, cells, base.parts, settled=False, label=label)
 
     def adopt(self, label: str, written: str, load_no: int) -> None:
@@ -182,20 +182,21 @@ class CellTable:
 
     def compact(
         self,
-        remove: Callable[[DataFrame], DataFrame] = lambda cells: cells,
+        writes: DataFrame | None = None,
         split_keys: Collection[str] | None = None,
         max_versions: int | None = None,
     ) -> None:
-        """Apply deletes, drop rewritten and surplus versions, and rewrite the table by region.
+        """Drop rewritten and surplus versions, and rewrite the table as sorted files by region.
 
-        ``split_keys`` and ``max_versions``, where given, replace those that the table has.
+        Each argument, where given, replaces what the table has. So passing the ``writes`` that
+        some deletes leave applies those deletes in the same pass.
         """
         base = self._current()
         if split_keys is not None:
             base.properties["split_keys"] = _inner_keys(split_keys)
         if max_versions is not None:
             base.properties["max_versions"] = max_versions
-        remaining = _settle(remove(self.storage.read_version(base)), base)
+        remaining = _settle(self.storage.read_version(base) if writes is None else writes, base)
         self._lay_out(base, with_write_order(remaining), EvenFiles(by_family=True), {})
 
     def truncate(self, keep_regions: bool = True) -> None:
