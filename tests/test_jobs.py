@@ -206,7 +206,7 @@ def test_both_fare_layouts_convert_into_each_other(inputs, outputs):
     tall, wide = fares.load_layouts(inputs, outputs)
     restored = fares.convert_to_wide(tall, fares.fare_table(outputs, "restored"))
     assert tuples(restored.versions()) == tuples(wide.versions())
-    assert {len(key) for key in tall.split_keys} == {3}
+    assert {len(key) for key in tall.describe().split_keys} == {3}
 
 
 def test_an_audited_put_stores_the_written_entries_and_quarantines_the_bad(inputs, outputs):

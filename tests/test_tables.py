@@ -46,7 +46,7 @@ def test_a_failed_write_leaves_the_old_table(spark, outputs):
     assert tuples(table.read()) == [(0,), (1,)]
 
 
-def test_a_reader_keeps_its_version_while_the_table_is_rewritten_from_it(spark, outputs):
+def test_a_reader_keeps_its_revision_while_the_table_is_rewritten_from_it(spark, outputs):
     old = outputs.replace("numbers", spark.range(2))
     new = outputs.replace("numbers", old.selectExpr("id + 5 AS id"))
     assert (tuples(old), tuples(new)) == ([(0,), (1,)], [(5,), (6,)])
@@ -60,7 +60,7 @@ def test_of_two_writers_the_slower_one_fails(spark, outputs):
         table.publish(base)
 
 
-def test_the_latest_version_is_found_among_many(outputs):
+def test_the_latest_revision_is_found_among_many(outputs):
     table = outputs.table("busy")
     for number in range(20):
         assert table.current().number == number
@@ -135,7 +135,8 @@ def test_truncating_empties_the_table(spark, outputs, keep_regions):
     table = outputs.cell_table("cells").create(split_keys=SPLITS)
     table.put(cells_of(spark, (1, "PEK")))
     table.truncate(keep_regions)
-    assert (table.versions().count(), table.split_keys) == (0, SPLITS if keep_regions else [])
+    assert table.versions().isEmpty()
+    assert table.describe().split_keys == (SPLITS if keep_regions else [])
 
 
 @pytest.mark.parametrize("files, most", [(1, 1), (2, 2), (1000, 32)])

@@ -67,7 +67,8 @@ def load_lines(lines: DataFrame, outputs: Outputs, label: str, load_no: int | No
     given the same ``load_no``, the greatest ``line_id`` wins, whichever load came last.
     """
     if load_no is None:
-        load_no = 1 + max((table.last_load for table in yearly_tables(outputs).values()), default=0)
+        earlier = (table.describe().last_load for table in yearly_tables(outputs).values())
+        load_no = max(earlier, default=0) + 1
     routed = _route_lines(lines, load_no)
     written = write_apart(routed, "target", outputs.path(INCOMING))
     reject_schema = routed.select(*_REJECT_COLUMNS).schema
@@ -140,7 +141,7 @@ def load_layouts(
     inputs.check("fare_lines")
     tall, wide = fare_table(outputs, TALL_FARES, regions), fare_table(outputs, WIDE_FARES, regions)
     wide.bulk_load(fare_cells.wide_cells(inputs.read("fare_lines"), as_flight_list=True), _LAYOUT)
-    gained = wide.writes().where(F.col("load_no") == wide.last_load)
+    gained = wide.writes().where(F.col("load_no") == wide.describe().last_load)
     tall.bulk_load(fare_cells.wide_to_tall(gained), _LAYOUT, settled=True)
     return tall, wide
 

@@ -1,13 +1,13 @@
 """Reports on the size and shape of a frame of cells."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.cell_reads import scan_keys
 from wayfare.operators.cell_versions import COLUMN, ROW, VERSION, write_order
-from wayfare.operators.key_ranges import collect_keys, range_start
+from wayfare.operators.key_ranges import collect_keys, range_number, range_start
 
 
 def _sums(*columns: str) -> list[Column]:
@@ -62,6 +62,23 @@ def region_load(cells: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def region_manifest(stored: DataFrame, splits: Sequence[str], by_family: bool) -> DataFrame:
+    """Cells, rows, key span and files of each region, for cells read straight from their files."""
+    families = ["family"] if by_family else []
+    rows = stored.groupBy(*ROW, *families, F.xxhash64(F.input_file_name()).alias("file")).count()
+    return rows.groupBy(
+        (range_number(F.col("rowkey"), splits) + 1).alias("region_no"),
+        range_start(F.col("rowkey"), splits).alias("start_key"),
+        *families,
+    ).agg(
+        F.sum("count").alias("cells"),
+        F.count_distinct("rowkey").alias("row_keys"),
+        F.min("rowkey").alias("min_key"),
+        F.max("rowkey").alias("max_key"),
+        F.size(F.collect_set("file")).alias("files"),
+    )
+
+
 def family_usage(cells: DataFrame, requests: DataFrame, required: Collection[str]) -> DataFrame:
     """For each family that is required or named by a write request: is it ``present`` in cells?"""
     named = requests.select(F.explode(F.array_distinct("families.family")).alias("family"))

@@ -19,6 +19,7 @@ from wayfare.scratch import materialize
 
 LINKS_PER_TASK = 500_000
 _STEPS = 10
+_MAX_EXTRAPOLATIONS = 300
 
 
 def pagerank(
@@ -40,14 +41,15 @@ def pagerank(
     scores = shares.where("is_own").selectExpr("node", "1D AS score_0").coalesce(tasks)
     if tasks == 1:
         shares = F.broadcast(shares)
-    moved = math.inf
-    while moved > tolerance:
+    for _ in range(_MAX_EXTRAPOLATIONS):
         trail = scores
         for step in range(_STEPS):
             trail = _advance(trail, shares, step, damping)
         scores, moved = _extrapolate(materialize(trail).coalesce(tasks))
-    total = scores.agg(F.sum("score_0")).scalar()
-    return scores.select("node", (F.col("score_0") / total).alias("score"))
+        if moved <= tolerance:
+            total = scores.agg(F.sum("score_0")).scalar()
+            return scores.select("node", (F.col("score_0") / total).alias("score"))
+    raise ArithmeticError(f"the scores still move by {moved}, more than the tolerance {tolerance}")
 
 
 def _shares(links: DataFrame, damping: float) -> DataFrame:

@@ -93,9 +93,10 @@ def snapshot_table(
     inputs = Inputs(spark, data_dir)
     inputs.check("cell_deletes")
     table = jobs.live_table(inputs, Outputs.scratch(spark))
-    name = table.snapshot(at=at)
+    name = table.storage.snapshot(at=at)
     doomed = inputs.read("cell_deletes").where("whole_row")
     table.delete(lambda cells: cell_deletes.delete_rows(cells, doomed))
-    kept = table.read_snapshot(name).select("seq", F.lit(name).alias("snapshot_name"), *CELL)
+    snapshot = table.storage.read_snapshot(name)
+    kept = snapshot.select("seq", F.lit(name).alias("snapshot_name"), *CELL)
     live = table.writes().select("seq", F.lit(True).alias("still_live"))
     return kept.join(live, "seq", "left").fillna({"still_live": False})

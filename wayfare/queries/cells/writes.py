@@ -101,7 +101,7 @@ def upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     A put replaces only the version with its own timestamp, so no version is lost.
     """
     table = _after_puts(spark, data_dir, "nested")
-    return with_origin(table.writes(), is_put=F.col("load_no") == table.last_load)
+    return with_origin(table.writes(), is_put=F.col("load_no") == table.describe().last_load)
 
 
 def write_typed_cells(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:

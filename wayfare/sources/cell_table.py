@@ -2,8 +2,8 @@
 
 import uuid
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Collection, Sequence
-from datetime import datetime
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from wayfare.operators.cell_layout import REGION, EvenFiles, Layout
 from wayfare.operators.cell_reads import scan_keys, select_families
+from wayfare.operators.cell_stats import region_manifest
 from wayfare.operators.cell_versions import CELL, as_load, newest, visible_writes, with_write_order
-from wayfare.operators.key_ranges import range_number, range_start
+from wayfare.operators.key_ranges import range_start
 from wayfare.scratch import materialize
-from wayfare.sources.table import Table, Version
+from wayfare.sources.table import Revision, Table
 
 STORED_CELL = """
     rowkey string, family string, qualifier string, ts bigint, value string,
@@ -28,11 +29,30 @@ class MissingFamilyError(ValueError):
         super().__init__(f"{table} lacks the families {sorted(families)}")
 
 
+class Description(NamedTuple):
+    """What a cell table records about itself.
+
+    ``families`` and ``max_versions`` are None where any are allowed. ``split_keys`` start all
+    regions but the first. ``last_load`` is the greatest ``load_no`` so far, and ``settled`` says
+    that the files hold no rewrites and no surplus versions.
+    """
+
+    families: list[str] | None
+    split_keys: list[str]
+    max_versions: int | None
+    last_load: int = 0
+    settled: bool = True
+
+    def after_load(self, settled: bool) -> "Description":
+        return self._replace(last_load=self.last_load + 1, settled=settled)
+
+
 class CellTable:
     """Cells in a :class:`Table`, with declared families, regions and a version limit.
 
     Puts and bulk loads add files and never touch the ones that are there, so they cost what the
     batch costs. Readers get the last write of each version, and :meth:`compact` drops the rest.
+    Snapshots are those of the underlying ``storage``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -40,11 +60,12 @@ class CellTable:
 
     def exists(self, families: Collection[str] = ()) -> bool:
         """Whether the table exists. If it does, it must declare the given families."""
-        version = self.storage.current()
-        declared = version.properties.get("families")
+        if not self.storage.exists():
+            return False
+        declared = self.describe().families
         if declared is not None and (missing := set(families) - set(declared)):
             raise MissingFamilyError(self.storage.path, missing)
-        return version.number > 0
+        return True
 
     def create(
         self,
@@ -52,31 +73,20 @@ class CellTable:
         split_keys: Collection[str] = (),
         max_versions: int | None = None,
     ) -> "CellTable":
-        """Create the table unless it exists. None allows any family, or any number of versions."""
+        """Create the table unless it exists."""
         if not self.exists(families or ()):
-            properties = {
-                "families": None if families is None else sorted(families),
-                "split_keys": _inner_keys(split_keys),
-                "max_versions": max_versions,
-                "last_load": 0,
-                "settled": True,
-            }
-            self.storage.publish(Version(), StructType.fromDDL(STORED_CELL), properties=properties)
+            declared = None if families is None else sorted(families)
+            about = Description(declared, _inner_keys(split_keys), max_versions)
+            schema = StructType.fromDDL(STORED_CELL)
+            self.storage.publish(Revision(), schema, properties=about._asdict())
         return self
 
-    @property
-    def split_keys(self) -> list[str]:
-        """The start keys of all regions but the first."""
-        return self._current().properties["split_keys"]
-
-    @property
-    def last_load(self) -> int:
-        """The greatest ``load_no`` so far."""
-        return self._current().properties["last_load"]
+    def describe(self) -> Description:
+        return self._current()[1]
 
     def is_new(self) -> bool:
         """Whether nothing has been written since the table was created."""
-        return self._current().number == 1
+        return self.storage.current().number == 1
 
     def has_load(self, label: str) -> bool:
         """Whether a put with this label was made since the table was last rewritten."""
@@ -88,17 +98,21 @@ class CellTable:
 
     def scan(self, start: str = "", stop: str = "") -> DataFrame:
         """The :meth:`writes` from key ``start`` up to ``stop``; no other region is opened."""
-        version = self._current()
-        splits = version.properties["split_keys"]
-        last = bisect_left(splits, stop) if stop else len(splits)
-        regions = range(bisect_right(splits, start), last + 1)
-        return scan_keys(self.storage.read_folders(version, REGION, regions), start, stop)
+        revision, about = self._current()
+        last = bisect_left(about.split_keys, stop) if stop else len(about.split_keys)
+        regions = range(bisect_right(about.split_keys, start), last + 1)
+        return scan_keys(self.storage.read_folders(revision, REGION, regions), start, stop)
 
     def versions(self) -> DataFrame:
         """The table's content: one cell per version, within the version limit."""
-        version = self._current()
-        cells = self.storage.read_version(version)
-        return (cells if version.properties["settled"] else _settle(cells, version)).select(*CELL)
+        revision, about = self._current()
+        cells = self.storage.read_revision(revision)
+        return (cells if about.settled else visible_writes(cells, about.max_versions)).select(*CELL)
+
+    def versions_by_region(self) -> DataFrame:
+        """:meth:`versions`, each with the ``start_key`` of its region."""
+        start_key = range_start(F.col("rowkey"), self.describe().split_keys)
+        return self.versions().select(start_key.alias("start_key"), "*")
 
     def newest(self) -> DataFrame:
         """The newest cell of every column."""
@@ -108,30 +122,9 @@ class CellTable:
         """:meth:`versions` in the shape of an export, where ``seq`` is no more than an id."""
         return materialize(self.versions().withColumn("seq", F.monotonically_increasing_id()))
 
-    def versions_by_region(self) -> DataFrame:
-        """:meth:`versions`, each with the ``start_key`` of its region."""
-        start_key = range_start(F.col("rowkey"), self.split_keys)
-        return self.versions().select(start_key.alias("start_key"), "*")
-
     def manifest(self, by_family: bool = True) -> DataFrame:
         """What the files hold per region, and per family unless ``by_family`` is off."""
-        splits, families = self.split_keys, ["family"] if by_family else []
-        rows = (
-            self.writes()
-            .groupBy("rowkey", *families, F.xxhash64(F.input_file_name()).alias("file"))
-            .count()
-        )
-        return rows.groupBy(
-            (range_number(F.col("rowkey"), splits) + 1).alias("region_no"),
-            range_start(F.col("rowkey"), splits).alias("start_key"),
-            *families,
-        ).agg(
-            F.sum("count").alias("cells"),
-            F.count_distinct("rowkey").alias("row_keys"),
-            F.min("rowkey").alias("min_key"),
-            F.max("rowkey").alias("max_key"),
-            F.size(F.collect_set("file")).alias("files"),
-        )
+        return region_manifest(self.writes(), self.describe().split_keys, by_family)
 
     def put(self, cells: DataFrame, label: str | None = None) -> None:
         """Write cells as the next load, just as they come: without a shuffle or a sort.
@@ -139,22 +132,21 @@ class CellTable:
         A cell of an undeclared family fails the whole put. A put with the ``label`` of an earlier
         one takes its place.
         """
-        base = self._begin_load()
-        declared = base.properties["families"]
-        if declared is not None:
-            refusal = F.raise_error(F.format_string("undeclared column family %s", "family"))
-            family = F.when(F.col("family").isin(declared), F.col("family")).otherwise(refusal)
-            cells = cells.withColumn("family", family)
-        cells = as_load(cells, base.properties["last_load"])
-        self._publish(base, cells, base.parts, settled=False, label=label)
+        base, about = self._current()
+        about = about.after_load(settled=False)
+        if about.families is not None:
+            cells = _only_of(cells, about.families)
+        staged = self.storage.stage(as_load(cells, about.last_load))
+        self._publish(base, about, {**base.parts, label or uuid.uuid4().hex: staged})
 
     def adopt(self, label: str, written: str, load_no: int) -> None:
         """Like :meth:`put`, for cells that were written along with those of other tables.
 
         Loads with the same number count as one, in which ``seq`` decides.
         """
-        last_load, schema = max(self.last_load, load_no), StructType.fromDDL(STORED_CELL)
-        self.storage.adopt(label, written, schema, last_load=last_load, settled=False)
+        base, about = self._current()
+        about = about._replace(last_load=max(about.last_load, load_no), settled=False)
+        self._publish(base, about, {**base.parts, label: self.storage.move_in(written)})
 
     def bulk_load(
         self, cells: DataFrame, layout: Layout, settled: bool = False, label: str | None = None
@@ -163,22 +155,22 @@ class CellTable:
 
         ``settled`` promises that the cells hold no rewrites and no surplus versions.
         """
-        base = self._begin_load()
-        if base.properties["families"] is not None:
-            cells = select_families(cells, base.properties["families"])
-        kept = {name: folder for name, folder in base.parts.items() if name != label}
-        self._lay_out(base, _next_load(cells, base, settled), layout, kept, label)
+        base, about = self._current()
+        about = about.after_load(settled=set(base.parts) <= {label})
+        staged = self._stage_load(cells, layout, about, settled)
+        self._publish(base, about, {**base.parts, label or uuid.uuid4().hex: staged})
 
     def replace(self, cells: DataFrame, layout: Layout, settled: bool = False) -> None:
         """Like :meth:`bulk_load`, but the cells take the place of all that the table holds."""
-        base = self._begin_load()
-        self._lay_out(base, _next_load(cells, base, settled), layout, {})
+        base, about = self._current()
+        about = about.after_load(settled=True)
+        self._publish(base, about, {"all": self._stage_load(cells, layout, about, settled)})
 
     def delete(self, remove: Callable[[DataFrame], DataFrame]) -> None:
         """Keep only the writes that ``remove``, one of the delete operators, returns."""
-        base = self._current()
-        remaining = remove(self.storage.read_version(base))
-        self._publish(base, remaining, {}, settled=base.properties["settled"])
+        base, about = self._current()
+        remaining = remove(self.storage.read_revision(base))
+        self._publish(base, about, {"all": self.storage.stage(remaining)})
 
     def compact(
         self,
@@ -191,66 +183,51 @@ class CellTable:
         Each argument, where given, replaces what the table has. So passing the ``writes`` that
         some deletes leave applies those deletes in the same pass.
         """
-        base = self._current()
-        if split_keys is not None:
-            base.properties["split_keys"] = _inner_keys(split_keys)
-        if max_versions is not None:
-            base.properties["max_versions"] = max_versions
-        remaining = _settle(self.storage.read_version(base) if writes is None else writes, base)
-        self._lay_out(base, with_write_order(remaining), EvenFiles(by_family=True), {})
+        base, about = self._current()
+        about = about._replace(
+            split_keys=about.split_keys if split_keys is None else _inner_keys(split_keys),
+            max_versions=about.max_versions if max_versions is None else max_versions,
+            settled=True,
+        )
+        if writes is None:
+            writes = self.storage.read_revision(base)
+        kept = with_write_order(visible_writes(writes, about.max_versions))
+        staged = self._stage_sorted(kept, EvenFiles(by_family=True), about)
+        self._publish(base, about, {"all": staged})
 
     def truncate(self, keep_regions: bool = True) -> None:
         """Empty the table. Its families, version limit and snapshots stay."""
-        base = self._current()
-        changes = {"settled": True} if keep_regions else {"settled": True, "split_keys": []}
-        self.storage.publish(base, parts={}, properties=base.properties | changes)
-
-    def snapshot(self, name: str | None = None, at: datetime | None = None) -> str:
-        """See :meth:`Table.snapshot`."""
-        return self.storage.snapshot(name, at)
+        base, about = self._current()
+        self._publish(base, about if keep_regions else about._replace(split_keys=[]), {})
 
-    def read_snapshot(self, name: str) -> DataFrame:
-        """The writes that the table held when the snapshot was taken."""
-        return self.storage.read_snapshot(name)
-
-    def _current(self) -> Version:
-        version = self.storage.current()
-        if version.number == 0:
+    def _current(self) -> tuple[Revision, Description]:
+        revision = self.storage.current()
+        if revision.number == 0:
             raise FileNotFoundError(f"no cell table at {self.storage.path}")
-        return version
+        return revision, Description(**revision.properties)
 
-    def _begin_load(self) -> Version:
-        base = self._current()
-        base.properties["last_load"] += 1
-        return base
+    def _stage_load(
+        self, cells: DataFrame, layout: Layout, about: Description, settled: bool
+    ) -> str:
+        if about.families is not None:
+            cells = select_families(cells, about.families)
+        if not settled:
+            cells = visible_writes(cells, about.max_versions)
+        return self._stage_sorted(as_load(cells.select(*CELL), about.last_load), layout, about)
 
-    def _lay_out(
-        self, base: Version, cells: DataFrame, layout: Layout, kept: dict, label: str | None = None
-    ) -> None:
-        arranged = layout.arrange(cells, base.properties["split_keys"])
-        self._publish(base, arranged, kept, not kept, label, layout.folders)
+    def _stage_sorted(self, cells: DataFrame, layout: Layout, about: Description) -> str:
+        return self.storage.stage(layout.arrange(cells, about.split_keys), layout.folders)
 
-    def _publish(
-        self,
-        base: Version,
-        cells: DataFrame,
-        kept: dict,
-        settled: bool,
-        label: str | None = None,
-        folders: Sequence[str] = (),
-    ) -> None:
-        parts = {**kept, label or uuid.uuid4().hex: self.storage.stage(cells, folders)}
-        self.storage.publish(base, parts=parts, properties=base.properties | {"settled": settled})
+    def _publish(self, base: Revision, about: Description, parts: dict[str, str | None]) -> None:
+        self.storage.publish(base, parts=parts, properties=about._asdict())
 
 
 def _inner_keys(start_keys: Collection[str]) -> list[str]:
     return sorted(set(start_keys) - {""})
 
 
-def _settle(cells: DataFrame, version: Version) -> DataFrame:
-    return visible_writes(cells, version.properties["max_versions"])
-
-
-def _next_load(cells: DataFrame, base: Version, settled: bool) -> DataFrame:
-    versions = (cells if settled else _settle(cells, base)).select(*CELL)
-    return as_load(versions, base.properties["last_load"])
+def _only_of(cells: DataFrame, families: list[str]) -> DataFrame:
+    """The cells as they are, but failing the job at one of another family."""
+    refusal = F.raise_error(F.format_string("undeclared column family %s", "family"))
+    family = F.col("family")
+    return cells.withColumn("family", F.when(family.isin(families), family).otherwise(refusal))

@@ -3,12 +3,12 @@
 Spark's overwrite mode removes the old files before the new ones exist. A :class:`Table` writes
 each change to a new folder, and then names the folders that make up the table in a small file::
 
-    <table>/data/write=<id>/...       Parquet files, never changed once written
-    <table>/versions/<number>.json    the highest number is what readers see
-    <table>/snapshots/<name>.json     a version kept under a name
+    <table>/data/write=<id>/...        Parquet files, never changed once written
+    <table>/revisions/<number>.json    the highest number is what readers see
+    <table>/snapshots/<name>.json      a revision kept under a name
 
 A job that stops midway has published nothing. A table has one writer at a time, and all of its
-version files must stay.
+revision files must stay.
 """
 
 import json
@@ -45,7 +45,7 @@ def write_apart(rows: DataFrame, column: str, parent: str) -> dict[str, str]:
 
 
 @dataclass(frozen=True)
-class Version:
+class Revision:
     """One published state of a table. Number 0 stands for a table that doesn't exist yet.
 
     ``parts`` maps a label to a folder, relative to the table, or to None if the part has no rows.
@@ -66,56 +66,56 @@ class Table:
         self.path = path.rstrip("/")
         self._files = Files(spark, self.path)
 
-    def current(self) -> Version:
-        """The latest version. Numbers have no gaps, so a few probes find it without a listing."""
+    def current(self) -> Revision:
+        """The latest revision. Numbers have no gaps, so a few probes find it without a listing."""
         latest, stride = 0, 1
         while stride:
-            if self._has_version(latest + stride):
+            if self._has_revision(latest + stride):
                 latest, stride = latest + stride, stride * 2
             else:
                 stride //= 2
-        return self._load(_version_file(latest)) if latest else Version()
+        return self._load(_revision_file(latest)) if latest else Revision()
 
     def exists(self) -> bool:
-        return self._has_version(1)
+        return self._has_revision(1)
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some parts. Later changes don't affect the frame."""
-        return self.read_version(self.current(), labels)
+        return self.read_revision(self.current(), labels)
 
-    def read_version(self, version: Version, labels: Collection[str] | None = None) -> DataFrame:
-        if version.number == 0:
+    def read_revision(self, revision: Revision, labels: Collection[str] | None = None) -> DataFrame:
+        if revision.number == 0:
             raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
+        schema = StructType.fromJson(revision.schema)
         folders = [
             f"{self.path}/{folder}"
-            for label, folder in version.parts.items()
+            for label, folder in revision.parts.items()
             if folder and (labels is None or label in labels)
         ]
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema)
-        if version.partition_column is None:
+        if revision.partition_column is None:
             return reader.parquet(*folders, recursiveFileLookup=True)
         return reader.option("basePath", f"{self.path}/data").parquet(*folders).select(schema.names)
 
-    def read_folders(self, version: Version, column: str, values: Iterable[Any]) -> DataFrame:
-        """Like :meth:`read_version`, but of parts staged by ``column`` only some ``values``."""
+    def read_folders(self, revision: Revision, column: str, values: Iterable[Any]) -> DataFrame:
+        """Like :meth:`read_revision`, but of parts staged by ``column`` only some ``values``."""
         wanted = {f"{column}={value}" for value in values}
         folders = []
-        for part in filter(None, version.parts.values()):
+        for part in filter(None, revision.parts.values()):
             names = self._files.names(f"{self.path}/{part}")
             if any(name.startswith(f"{column}=") for name in names):
                 folders += [f"{part}/{name}" for name in names if name in wanted]
             else:
                 folders.append(part)
-        return self.read_version(replace(version, parts={folder: folder for folder in folders}))
+        return self.read_revision(replace(revision, parts={folder: folder for folder in folders}))
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Make ``rows`` the whole table, whether or not it exists."""
         base = self.current()
         parts = {"all": self.stage(rows)}
-        self.publish(Version(base.number), rows.schema, parts=parts, properties=properties)
+        self.publish(Revision(base.number), rows.schema, parts=parts, properties=properties)
 
     def add(self, label: str, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
         """Publish ``rows`` as a part, in place of those labelled ``label`` or ``instead_of``."""
@@ -123,6 +123,11 @@ class Table:
         kept = {name: folder for name, folder in base.parts.items() if name not in instead_of}
         self.publish(base, rows.schema, parts={**kept, label: self.stage(rows)})
 
+    def adopt(self, label: str, written: str, schema: StructType) -> None:
+        """Like :meth:`add`, for a folder that :func:`write_apart` has just written."""
+        base = self.current()
+        self.publish(base, schema, parts={**base.parts, label: self.move_in(written)})
+
     def replace_partitions(
         self, rows: DataFrame, column: str, values: Iterable[Any] = ()
     ) -> DataFrame:
@@ -145,20 +150,19 @@ class Table:
         rows.write.partitionBy(*folders_by).parquet(f"{self.path}/{folder}")
         return folder
 
-    def adopt(self, label: str, written: str, schema: StructType, **properties: Any) -> None:
-        """Like :meth:`add`, for a folder from :func:`write_apart`, which moves into the table."""
-        base, folder = self.current(), _new_folder()
+    def move_in(self, written: str) -> str:
+        """Like :meth:`stage`, for a folder that :func:`write_apart` has just written."""
+        folder = _new_folder()
         self._files.move(written, f"{self.path}/{folder}")
-        parts = {**base.parts, label: folder}
-        self.publish(base, schema, parts=parts, properties=base.properties | properties)
+        return folder
 
-    def publish(self, base: Version, schema: StructType | None = None, **changes: Any) -> None:
+    def publish(self, base: Revision, schema: StructType | None = None, **changes: Any) -> None:
         """Publish ``base`` with changed fields. Fails if another writer has moved the table on."""
         if schema is not None:
             changes["schema"] = schema.jsonValue()
-        version = replace(base, number=base.number + 1, **changes)
-        self._store(_version_file(version.number), version)
-        _log.info("published version %d of %s", version.number, self.path)
+        revision = replace(base, number=base.number + 1, **changes)
+        self._store(_revision_file(revision.number), revision)
+        _log.info("published revision %d of %s", revision.number, self.path)
 
     def snapshot(self, name: str | None = None, at: datetime | None = None) -> str:
         """Keep the current state under a name, by default ``<table>_<yyyyMMddHHmmss>``.
@@ -169,17 +173,17 @@ class Table:
             name = f"{posixpath.basename(self.path)}_{at or datetime.now():{SNAPSHOT_TIME_FORMAT}}"
         if not re.fullmatch(r"\w[\w.=-]*", name):
             raise ValueError(f"not a snapshot name: {name!r}")
-        version = self.current()
-        if version.number == 0:
+        revision = self.current()
+        if revision.number == 0:
             raise FileNotFoundError(f"no table at {self.path}")
-        self._store(f"snapshots/{name}.json", version)
+        self._store(f"snapshots/{name}.json", revision)
         return name
 
     def read_snapshot(self, name: str) -> DataFrame:
-        return self.read_version(self._load(f"snapshots/{name}.json"))
+        return self.read_revision(self._load(f"snapshots/{name}.json"))
 
     def unused_folders(self) -> list[str]:
-        """Data folders that neither the current version nor a snapshot needs.
+        """Data folders that neither the current revision nor a snapshot needs.
 
         The library leaves them alone. They can be removed while no job uses the table.
         """
@@ -187,26 +191,26 @@ class Table:
         snapshots = [self._load(f"snapshots/{name}") for name in names if name.endswith(".json")]
         needed = {
             folder.split("/")[1]
-            for version in (self.current(), *snapshots)
-            for folder in version.parts.values()
+            for revision in (self.current(), *snapshots)
+            for folder in revision.parts.values()
             if folder
         }
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in self._files.names(data) if name not in needed]
 
-    def _has_version(self, number: int) -> bool:
-        return self._files.exists(f"{self.path}/{_version_file(number)}")
+    def _has_revision(self, number: int) -> bool:
+        return self._files.exists(f"{self.path}/{_revision_file(number)}")
 
-    def _load(self, file: str) -> Version:
-        return Version(**json.loads(self._files.read_text(f"{self.path}/{file}")))
+    def _load(self, file: str) -> Revision:
+        return Revision(**json.loads(self._files.read_text(f"{self.path}/{file}")))
 
-    def _store(self, file: str, version: Version) -> None:
-        self._files.create_text(f"{self.path}/{file}", json.dumps(asdict(version)))
+    def _store(self, file: str, revision: Revision) -> None:
+        self._files.create_text(f"{self.path}/{file}", json.dumps(asdict(revision)))
 
 
 def _new_folder() -> str:
     return f"data/write=w{uuid.uuid4().hex}"
 
 
-def _version_file(number: int) -> str:
-    return f"versions/{number:012d}.json"
+def _revision_file(number: int) -> str:
+    return f"revisions/{number:012d}.json"
