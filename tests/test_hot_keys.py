@@ -8,8 +8,11 @@ import pytest
 
 from tests.odd_tables import TIMESTAMPS, odd_tables
 from tests.support import assert_matches_sql, write_table
+from wayfare.jobs.cells import pending_deletes
+from wayfare.operators.cell_deletes import with_last_delete
 from wayfare.queries import RUN_DAY
 from wayfare.queries.catalog import all_queries
+from wayfare.sources.inputs import Inputs
 
 HOT_ROWS = 24_000
 FILES = 8
@@ -84,6 +87,18 @@ def test_a_hot_group_is_reduced_or_split(large, hot_data, rows_per_task, name):
     assert max(rows_per_task()) < HOT_ROWS / 5
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "5k"])
+def test_a_hot_row_with_many_deletes_is_split(large, hot_data, rows_per_task, broadcast_limit):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    large.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    inputs = Inputs(large, hot_data)
+    marked = with_last_delete(inputs.read("cell_store"), pending_deletes(inputs), few=0)
+    remaining = marked.where("deleted_at IS NULL").drop("deleted_at")
+    assert_matches_sql(remaining, "apply_delete_requests", hot_data)
+    assert max(rows_per_task()) < HOT_ROWS / 5
+
+
 def test_the_measure_notices_a_hot_group_in_one_task(large, hot_data, rows_per_task):
     large.read.parquet(f"{hot_data}/search_log.parquet").repartition("userid").toArrow()
     assert max(rows_per_task()) >= HOT_ROWS

@@ -5,7 +5,7 @@ names a row, a family, a column or one version. Deletes act on the cells at hand
 behind to hide later writes.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -25,6 +25,7 @@ from wayfare.operators.cell_versions import (
 )
 from wayfare.operators.joins import skew_join
 from wayfare.operators.ranking import top_k
+from wayfare.scratch import materialize
 
 LEVELS = (ROW, FAMILY, COLUMN, VERSION)
 
@@ -93,21 +94,19 @@ def with_last_delete(cells: DataFrame, scopes: DataFrame, few: int = FEW_SCOPES)
     times. It is then kept for the rows with many scopes, and all others get theirs in one join.
     """
     if scopes.count() <= few:
-        return _level_by_level(cells, scopes)
+        return _level_by_level(cells, _last_per_level(scopes))
     lists = (
         top_k(scopes, ROW, ["seq"], MAX_SCOPES_PER_CELL + 1)
         .groupBy(*ROW)
         .agg(F.collect_list(F.struct("seq", "family", "qualifier", "ts")).alias("_scopes"))
     )
     is_busy = F.zeroifnull(F.array_size("_scopes")) > MAX_SCOPES_PER_CELL
-    busy_rows = lists.where(is_busy).select(*ROW)
-    busy = (skew_join(rows, busy_rows, ROW, "left_semi") for rows in (cells, scopes))
     return (
         skew_join(cells, lists, ROW, "left")
         .where(~is_busy)
         .withColumn("deleted_at", F.array_max(F.filter("_scopes", _covers_cell)["seq"]))
         .drop("_scopes")
-        .unionByName(_level_by_level(*busy))
+        .unionByName(_of_busy_rows(cells, scopes, lists.where(is_busy).select(*ROW)))
     )
 
 
@@ -115,11 +114,21 @@ def _covers_cell(scope: Column) -> Column:
     return reduce(and_, (scope[key].isNull() | (scope[key] == F.col(key)) for key in VERSION[1:]))
 
 
-def _level_by_level(cells: DataFrame, scopes: DataFrame) -> DataFrame:
+def _of_busy_rows(cells: DataFrame, scopes: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every right side is written first, so that a small one is known before cells are shuffled."""
+    keys = materialize(keys.hint("rebalance"))
+    cells, scopes = (skew_join(rows, keys, ROW, "left_semi") for rows in (cells, scopes))
+    return _level_by_level(cells, map(materialize, _last_per_level(materialize(scopes))))
+
+
+def _last_per_level(scopes: DataFrame) -> list[DataFrame]:
+    return [scopes_at(scopes, level).groupBy(*level).max("seq") for level in LEVELS]
+
+
+def _level_by_level(cells: DataFrame, last_per_level: Iterable[DataFrame]) -> DataFrame:
     marks = [f"_deleted_{level[-1]}" for level in LEVELS]
-    for level, mark in zip(LEVELS, marks):
-        last = scopes_at(scopes, level).groupBy(*level).agg(F.max("seq").alias(mark))
-        cells = skew_join(cells, last, level, "left")
+    for level, last, mark in zip(LEVELS, last_per_level, marks):
+        cells = skew_join(cells, last.toDF(*level, mark), level, "left")
     return cells.withColumn("deleted_at", F.greatest(*marks)).drop(*marks)
 
 
