@@ -150,6 +150,17 @@ def test_every_log_row_ends_up_clean_or_in_quarantine(inputs, outputs):
     assert all("/dt=" in file for file in clean.inputFiles())
 
 
+def test_a_repaired_day_leaves_the_quarantine_and_other_days_stay(spark, outputs, tmp_path):
+    search = {"log_id": 1, "usecache": 1, "pdate": "2025-01-01", "dep": "PEK", "arr": "SHA"}
+    first = [search | {"dt": day} for day in ("", "2024-12-18", "2024-12-19")]
+    repaired = [search | {"dt": "2024-12-19", "userid": "ann"}]
+    for log, verdict in ((first, "no_user"), (repaired, "ok")):
+        folder = write_tables(tmp_path / verdict, {"search_log": log})
+        report = searches.validate_log(Inputs(spark, folder), outputs)
+        assert tuples(report, "dt", "verdict") == [(row["dt"], verdict) for row in log]
+    assert outputs.table(searches.REJECTED_LOG).read().count() == 2
+
+
 def test_a_fare_file_is_loaded_by_year_and_loading_it_again_changes_nothing(outputs, tmp_path):
     first, second = tmp_path / "first.json", tmp_path / "second.json"
     # The cut line is made up for the test.

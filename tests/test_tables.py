@@ -70,7 +70,7 @@ def test_the_latest_revision_is_found_among_many(outputs):
 def test_partitions_are_replaced_one_by_one(spark, outputs):
     table, schema = outputs.table("days"), "dt string, n int"
     table.replace_partitions(frame_of(spark, [("a", 1), ("b/c", 1), ("d", 1)], schema), "dt")
-    table.replace_partitions(frame_of(spark, [("b/c", 2)], schema), "dt", ["d"])
+    table.replace_partitions(frame_of(spark, [("b/c", 2)], schema), "dt", ["dt=d"])
     assert tuples(table.read()) == [("a", 1), ("b/c", 2)]
 
 

@@ -14,13 +14,12 @@ from wayfare.sources.cell_table import CellTable
 from wayfare.sources.files import Files
 from wayfare.sources.inputs import Inputs, read_fare_file
 from wayfare.sources.outputs import Outputs
-from wayfare.sources.table import empty_frame, write_apart
+from wayfare.sources.table import Written, empty_frame
 
 YEARLY_PREFIX = "fares_of_"
 TALL_FARES = "fares_tall"
 WIDE_FARES = "fares_wide"
 REJECTED_LINES = "rejected_fare_lines"
-INCOMING = "incoming"
 
 DEFAULT_REGIONS = 8
 # A fare row holds at most a day of hours per lead time, so it always fits into one file.
@@ -70,9 +69,10 @@ def load_lines(lines: DataFrame, outputs: Outputs, label: str, load_no: int | No
         earlier = (table.describe().last_load for table in yearly_tables(outputs).values())
         load_no = max(earlier, default=0) + 1
     routed = _route_lines(lines, load_no)
-    written = write_apart(routed, "target", outputs.path(INCOMING))
+    written = outputs.write_apart(routed, "target")
     reject_schema = routed.select(*_REJECT_COLUMNS).schema
-    judged = outputs.spark.read.schema(reject_schema).parquet(*written.values())
+    folders = [piece.folder for piece in written.values()]
+    judged = outputs.spark.read.schema(reject_schema).parquet(*folders)
     per_year = judged.groupBy(F.year("search_day")).agg(F.count_if(fare_lines.is_valid()))
     valid_lines = dict(per_year.collect())
 
@@ -80,8 +80,8 @@ def load_lines(lines: DataFrame, outputs: Outputs, label: str, load_no: int | No
         table = fare_table(outputs, f"{YEARLY_PREFIX}{year}")
         if year in written and not table.has_load(label):
             table.adopt(label, written[year], load_no)
-    if folder := written.get(REJECTED_LINES):
-        outputs.table(REJECTED_LINES).adopt(label, folder, reject_schema)
+    if rejects := written.get(REJECTED_LINES):
+        outputs.table(REJECTED_LINES).add(label, Written(rejects.folder, reject_schema))
     return sum(valid_lines.values())
 
 

@@ -138,10 +138,11 @@ def backfill(
     table = outputs.table(TOP_ROUTES_BY_DAY)
     days = {f"run_day={day}": day for day in days_from(first_day, last_day)}
     finished = () if redo else table.current().parts
-    pending = [day for label, day in days.items() if label not in finished]
+    pending = [label for label in days if label not in finished]
     for start in range(0, len(pending), BACKFILL_DAYS_PER_SCAN):
         week = pending[start : start + BACKFILL_DAYS_PER_SCAN]
-        scores = preferences.route_scores_by_day(inputs.read("search_log"), week, scoring)
+        run_days = [days[label] for label in week]
+        scores = preferences.route_scores_by_day(inputs.read("search_log"), run_days, scoring)
         ranked = preferences.top_routes(scores, scoring.stored_routes, per=["run_day"])
         table.replace_partitions(ranked, "run_day", week)
     return preferences.listing(table.read(days), "run_day")

@@ -1,8 +1,10 @@
 """Jobs that clean and summarize the search log, one folder per day."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfare.plans import demand, searches
+from wayfare.sources.files import Files
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 
@@ -12,12 +14,21 @@ AUDIENCE_SKETCHES = "audience_sketches"
 
 
 def validate_log(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """Publish the log's fit rows by day, quarantine the others, and report on both."""
+    """Publish the log's fit rows by day, quarantine the others, and report on both.
+
+    The log is scanned once. Both tables replace the days that it has, and keep all others.
+    """
     inputs.check("search_log")
     judged = searches.with_verdict(inputs.read("search_log"))
-    clean = outputs.table(CLEAN_LOG).replace_partitions(judged.where("verdict = 'ok'"), "dt")
-    rejected = outputs.add(REJECTED_LOG, inputs.path("search_log"), judged.where("verdict != 'ok'"))
-    return searches.verdict_report(_with_blank_days(clean).unionByName(rejected))
+    target = F.when(F.col("verdict") == "ok", CLEAN_LOG).otherwise(REJECTED_LOG)
+    written = outputs.write_apart(judged.withColumn("target", target), "target", ["dt"])
+    files = Files(outputs.spark, outputs.folder)
+    days = {name for piece in written.values() for name in files.names(piece.folder)}
+    clean, rejected = (
+        outputs.table(name).replace_partitions(written.get(name, judged.limit(0)), "dt", days)
+        for name in (CLEAN_LOG, REJECTED_LOG)
+    )
+    return searches.verdict_report(_with_blank_days(clean.unionByName(rejected)))
 
 
 def sketch_audiences(inputs: Inputs, outputs: Outputs) -> DataFrame:

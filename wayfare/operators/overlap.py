@@ -3,7 +3,8 @@
 Counting co-occurrences costs the square of a member's number of items, which a few very active
 members, the *hubs*, would dominate. Their items are therefore never paired. Instead each item
 carries a bit mask of the hubs in its audience, and the overlap of two items is what the ordinary
-members contribute plus the bits that their masks share.
+members contribute plus the bits that their masks share. Items with too small an audience to reach
+the least overlap, such as one member's typos, take part in no pair at all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ def most_similar(
     items = materialize(
         memberships.groupBy("item")
         .agg(F.count("*").alias("size"), F.bit_or(hub_bit).alias("hubs"))
+        .where(F.col("size") >= min_shared)
         .withColumn("id", F.monotonically_increasing_id())
     )
     others = items.toDF("other", "other_size", "other_hubs", "other_id")

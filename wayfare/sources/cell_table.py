@@ -15,7 +15,7 @@ from wayfare.operators.cell_stats import region_manifest
 from wayfare.operators.cell_versions import CELL, as_load, newest, visible_writes, with_write_order
 from wayfare.operators.key_ranges import range_start
 from wayfare.scratch import materialize
-from wayfare.sources.table import Revision, Table
+from wayfare.sources.table import Revision, Table, Written
 
 STORED_CELL = """
     rowkey string, family string, qualifier string, ts bigint, value string,
@@ -139,14 +139,14 @@ class CellTable:
         staged = self.storage.stage(as_load(cells, about.last_load))
         self._publish(base, about, {**base.parts, label or uuid.uuid4().hex: staged})
 
-    def adopt(self, label: str, written: str, load_no: int) -> None:
+    def adopt(self, label: str, cells: Written, load_no: int) -> None:
         """Like :meth:`put`, for cells that were written along with those of other tables.
 
         Loads with the same number count as one, in which ``seq`` decides.
         """
         base, about = self._current()
         about = about._replace(last_load=max(about.last_load, load_no), settled=False)
-        self._publish(base, about, {**base.parts, label: self.storage.move_in(written)})
+        self._publish(base, about, {**base.parts, label: self.storage.stage(cells)})
 
     def bulk_load(
         self, cells: DataFrame, layout: Layout, settled: bool = False, label: str | None = None

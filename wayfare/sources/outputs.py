@@ -1,13 +1,16 @@
 """The output tables of a run."""
 
 import posixpath
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.scratch import scratch_folder
 from wayfare.sources.cell_table import CellTable
-from wayfare.sources.table import Table
+from wayfare.sources.files import Files
+from wayfare.sources.table import Table, Written
 
 
 @dataclass(frozen=True)
@@ -37,8 +40,15 @@ class Outputs:
         table.replace(rows)
         return table.read()
 
-    def add(self, name: str, label: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the part of a table with that label, and continue from that part."""
-        table = self.table(name)
-        table.add(label, rows)
-        return table.read([label])
+    def write_apart(
+        self, rows: DataFrame, column: str, folders_by: Sequence[str] = ()
+    ) -> dict[str, Written]:
+        """Write the rows of several tables in one pass; gives them by their value of ``column``."""
+        folder, prefix = self.path(f"incoming/{uuid.uuid4().hex}"), f"{column}="
+        rows.write.partitionBy(column, *folders_by).parquet(folder)
+        schema = rows.drop(column).schema
+        return {
+            name.removeprefix(prefix): Written(f"{folder}/{name}", schema)
+            for name in Files(self.spark, folder).names(folder)
+            if name.startswith(prefix)
+        }

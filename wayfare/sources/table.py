@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,12 +36,11 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_apart(rows: DataFrame, column: str, parent: str) -> dict[str, str]:
-    """Write rows in one pass for several tables: a new folder for each value of ``column``."""
-    folder, prefix = f"{parent}/{uuid.uuid4().hex}", f"{column}="
-    rows.write.partitionBy(column).parquet(folder)
-    names = Files(rows.sparkSession, folder).names(folder)
-    return {name[len(prefix) :]: f"{folder}/{name}" for name in names if name.startswith(prefix)}
+class Written(NamedTuple):
+    """Rows written in one pass with those of other tables. A table takes over their folder."""
+
+    folder: str
+    schema: StructType
 
 
 @dataclass(frozen=True)
@@ -117,43 +116,34 @@ class Table:
         parts = {"all": self.stage(rows)}
         self.publish(Revision(base.number), rows.schema, parts=parts, properties=properties)
 
-    def add(self, label: str, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
+    def add(self, label: str, rows: DataFrame | Written, instead_of: Collection[str] = ()) -> None:
         """Publish ``rows`` as a part, in place of those labelled ``label`` or ``instead_of``."""
         base = self.current()
         kept = {name: folder for name, folder in base.parts.items() if name not in instead_of}
         self.publish(base, rows.schema, parts={**kept, label: self.stage(rows)})
 
-    def adopt(self, label: str, written: str, schema: StructType) -> None:
-        """Like :meth:`add`, for a folder that :func:`write_apart` has just written."""
-        base = self.current()
-        self.publish(base, schema, parts={**base.parts, label: self.move_in(written)})
-
     def replace_partitions(
-        self, rows: DataFrame, column: str, values: Iterable[Any] = ()
+        self, rows: DataFrame | Written, column: str, labels: Iterable[str] = ()
     ) -> DataFrame:
         """Keep one folder per value of ``column``, replace only those in ``rows``, and read them.
 
-        Further ``values`` are replaced too, by an empty part, if ``rows`` has none of them.
+        Parts are labelled ``column=value``. Those among ``labels`` that ``rows`` lacks are emptied.
         """
         base = self.current()
         staged = self.stage(rows, [column])
-        emptied = {f"{column}={value}": None for value in values}
         names = self._files.names(f"{self.path}/{staged}")
         written = {name: f"{staged}/{name}" for name in names if name.startswith(f"{column}=")}
-        parts = {**base.parts, **emptied, **written}
+        parts = {**base.parts, **dict.fromkeys(labels), **written}
         self.publish(base, rows.schema, parts=parts, partition_column=column)
         return self.read(written)
 
-    def stage(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> str:
-        """Write rows to a new folder that no reader sees yet; returns its relative path."""
-        folder = _new_folder()
-        rows.write.partitionBy(*folders_by).parquet(f"{self.path}/{folder}")
-        return folder
-
-    def move_in(self, written: str) -> str:
-        """Like :meth:`stage`, for a folder that :func:`write_apart` has just written."""
-        folder = _new_folder()
-        self._files.move(written, f"{self.path}/{folder}")
+    def stage(self, rows: DataFrame | Written, folders_by: Sequence[str] = ()) -> str:
+        """Put rows into a new folder that no reader sees yet; returns its relative path."""
+        folder = f"data/write=w{uuid.uuid4().hex}"
+        if isinstance(rows, Written):
+            self._files.move(rows.folder, f"{self.path}/{folder}")
+        else:
+            rows.write.partitionBy(*folders_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def publish(self, base: Revision, schema: StructType | None = None, **changes: Any) -> None:
@@ -208,9 +198,5 @@ class Table:
         self._files.create_text(f"{self.path}/{file}", json.dumps(asdict(revision)))
 
 
-def _new_folder() -> str:
-    return f"data/write=w{uuid.uuid4().hex}"
-
-
 def _revision_file(number: int) -> str:
     return f"revisions/{number:012d}.json"
