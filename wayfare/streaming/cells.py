@@ -17,7 +17,7 @@ class CellMutations(StreamJob):
     """The current value of every column, whatever the order in which requests arrive.
 
     A delete may uncover an old version, and a late put may fall to a delete that came long ago. So
-    all mutations are logged, and each batch settles anew the rows that it touches.
+    all mutations are logged, and each batch settles anew the columns that it touches.
     """
 
     name = "current_cells"
@@ -40,10 +40,16 @@ class CellMutations(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.mutations.append(batch, batch_id)
-        of_rows = touched_by(arrived, ROW)
-        history = self.mutations.read(batch_id, of_rows).unionByName(arrived)
-        alive = surviving(history.where("NOT is_delete"), history.where("is_delete"), F.col("seq"))
-        self.current.exchange(self.current.read(batch_id, of_rows), newest(alive), batch_id)
+        of_columns = touched_by(self._touched_columns(arrived, batch_id), COLUMN)
+        puts = self.mutations.read(batch_id, of_columns).unionByName(arrived)
+        deletes = self.mutations.read(batch_id, touched_by(arrived, ROW)).unionByName(arrived)
+        alive = surviving(puts.where("NOT is_delete"), deletes.where("is_delete"), F.col("seq"))
+        self.current.exchange(self.current.read(batch_id, of_columns), newest(alive), batch_id)
 
     def result(self) -> DataFrame:
         return self.current.read()
+
+    def _touched_columns(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The columns that mutations name, and all of a row that loses a family or everything."""
+        of_rows = touched_by(arrived.where(F.isnull("qualifier")), ROW)
+        return arrived.select(*COLUMN).union(self.current.read(batch_id, of_rows).select(*COLUMN))

@@ -8,7 +8,7 @@ from wayfare.plans.fare_prices import CRAWL_TIME, drops, priced_lines, quotes
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 from wayfare.streaming.job import StreamJob
-from wayfare.streaming.sinks import BatchLog, KeyedTable, touched_by
+from wayfare.streaming.sinks import BatchLog, KeyedTable, listed_in, touched_by
 
 
 def _arriving_lines(inputs: Inputs) -> DataFrame:
@@ -40,6 +40,7 @@ class FareDropAlerts(StreamJob):
     """An alert for every direct fare that falls by ``percent`` or more from one quote to the next.
 
     A late line can add or withdraw alerts, so a batch derives them anew for the flights it quotes.
+    Files that hold only other departure days, such as those of flights long gone, are skipped.
     """
 
     name = "fare_drop_alerts"
@@ -58,7 +59,11 @@ class FareDropAlerts(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.quotes.append(quotes(batch), batch_id)
-        of_flights = touched_by(arrived, FLIGHT)
+        on_their_days = listed_in(arrived, "da")
+
+        def of_flights(rows: DataFrame) -> DataFrame:
+            return rows.where(on_their_days).transform(touched_by(arrived, FLIGHT))
+
         history = quotes(self.quotes.read(batch_id, of_flights).unionByName(arrived))
         raised = self.alerts.read(batch_id, of_flights)
         self.alerts.exchange(raised, drops(history, self.percent), batch_id)

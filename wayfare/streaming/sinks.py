@@ -1,4 +1,4 @@
-"""Tables that grow batch by batch, at a cost that follows the batch rather than the table.
+"""Tables that grow batch by batch: a batch writes its own rows and never the whole table.
 
 Each batch is one labelled part of a published table. A repeated batch sees only the parts before
 its own and then replaces that part, so every input row counts exactly once.
@@ -6,7 +6,7 @@ its own and then replaces that part, so every input row counts exactly once.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import skew_join
@@ -15,12 +15,23 @@ from wayfare.sources.table import Table, empty_frame
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
+_MAX_LISTED_VALUES = 2000
+
 
 def touched_by(batch: DataFrame, keys: Sequence[str]) -> Narrowing:
     """Narrows rows to those whose ``keys`` occur in the batch."""
     return lambda rows: skew_join(rows, batch.select(*keys).distinct(), keys, "left_semi")
 
 
+def listed_in(batch: DataFrame, column: str) -> Column:
+    """A test for the batch's values of a column, which lets the reader skip files without them.
+
+    If there are too many values to list, all rows pass.
+    """
+    values = [value for (value,) in batch.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
+    return F.col(column).isin(values) if len(values) <= _MAX_LISTED_VALUES else F.lit(True)
+
+
 class BatchLog:
     """An append-only table.
 
