@@ -97,15 +97,27 @@ def _entry_fields(with_ts: bool) -> tuple[str, ...]:
     return ("qualifier", "value", "ts") if with_ts else ("qualifier", "value")
 
 
+def _newest_write(cells: DataFrame, field: Field) -> Column:
+    """An aggregate for the ``ts`` and ``value`` of a field's newest cell, or null without one."""
+    return F.max(F.when(field.holds_cell(), F.struct("ts", *write_order(cells), "value")))
+
+
 def read_columns(
     cells: DataFrame, columns: Mapping[str, Collection[str]], with_ts: bool = False
 ) -> DataFrame:
     """A record for each row that has a wanted column: per wanted family, a list, maybe empty."""
-    lists = (
-        _sorted_list(*_entry_fields(with_ts), where=F.col("family") == family).alias(family)
-        for family in columns
-    )
-    return newest(select_columns(cells, columns)).groupBy(*ROW).agg(*lists)
+
+    def entry(field: Field) -> Column:
+        write = _newest_write(cells, field)
+        parts = (write[name].alias(name) for name in _entry_fields(with_ts)[1:])
+        qualifier = F.lit(field.qualifier).alias("qualifier")
+        return F.when(write.isNotNull(), F.struct(qualifier, *parts))
+
+    def listed(family: str) -> Column:
+        entries = (entry(Field(family, qualifier)) for qualifier in sorted(set(columns[family])))
+        return F.array_compact(F.array(*entries)).alias(family)
+
+    return select_columns(cells, columns).groupBy(*ROW).agg(*map(listed, columns))
 
 
 def read_families(cells: DataFrame, families: Collection[str], with_ts: bool = False) -> DataFrame:
@@ -132,11 +144,7 @@ def _select_fields(cells: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
 
 def _pivot(cells: DataFrame, keys: Sequence[str], fields: Mapping[str, Field]) -> DataFrame:
     """The undecoded newest value of every field per ``keys``, in one aggregation."""
-    write = F.struct("ts", *write_order(cells), "value")
-    values = (
-        F.max(F.when(field.holds_cell(), write))["value"].alias(name)
-        for name, field in fields.items()
-    )
+    values = (_newest_write(cells, field)["value"].alias(name) for name, field in fields.items())
     return cells.groupBy(*keys).agg(*values)
 
 

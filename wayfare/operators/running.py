@@ -17,9 +17,9 @@ def running(
 ) -> DataFrame:
     """Replace ``columns`` by their running ``combine`` (sum, min or max) within ``keys``.
 
-    ``block`` cuts a key's rows into stretches and must not fall along ``order``. The blocks are
-    summarized first. Each is then scanned by itself, from one extra row that carries the result of
-    all blocks before it. Only the rows that meet the condition ``wanted`` are returned.
+    ``block`` cuts a key's rows into stretches, and must never decrease along ``order``. The blocks
+    are summarized first. Each is then scanned by itself, from one extra row that carries the result
+    of all blocks before it. Only the rows that meet the condition ``wanted`` are returned.
     """
     rows = rows.withColumn("_block", block)
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,7 +10,8 @@ SELECT rowkey,
         TRY_CAST(cell['rate'] AS DOUBLE), NULL) AS rate,
     if(regexp_full_match(cell['depdate'], '[0-9]{4}-[0-9]{2}-[0-9]{2}'),
         TRY_CAST(cell['depdate'] AS DATE), NULL) AS depdate,
-    if(regexp_full_match(cell['visits'], '-?[0-9]+'), TRY_CAST(cell['visits'] AS INT), NULL) AS visits,
+    if(regexp_full_match(cell['visits'], '-?[0-9]+'), TRY_CAST(cell['visits'] AS INT), NULL)
+        AS visits,
     CASE lower(cell['vip']) WHEN 'true' THEN true WHEN 'false' THEN false END AS vip,
     if(json_type(profile, '$.tier') IN ('BIGINT', 'UBIGINT'),
         TRY_CAST(profile ->> '$.tier' AS INT), NULL) AS tier,

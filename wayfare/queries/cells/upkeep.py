@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wayfare.jobs import cells as jobs
 from wayfare.operators import cell_deletes, cell_stats
-from wayfare.operators.cell_versions import CELL, keep_versions
+from wayfare.operators.cell_versions import CELL, ROW, keep_versions
+from wayfare.operators.joins import skew_join
 from wayfare.operators.key_ranges import split_keys
 from wayfare.plans.travellers import MAX_VERSIONS
 from wayfare.sources.inputs import Inputs
@@ -98,5 +99,5 @@ def snapshot_table(
     table.delete(lambda cells: cell_deletes.delete_rows(cells, doomed))
     snapshot = table.storage.read_snapshot(name)
     kept = snapshot.select("seq", F.lit(name).alias("snapshot_name"), *CELL)
-    live = table.writes().select("seq", F.lit(True).alias("still_live"))
-    return kept.join(live, "seq", "left").fillna({"still_live": False})
+    live = table.writes().select(*ROW).distinct().withColumn("still_live", F.lit(True))
+    return skew_join(kept, live, ROW, "left").fillna({"still_live": False})

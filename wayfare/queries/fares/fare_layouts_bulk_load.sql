@@ -5,6 +5,7 @@ WITH cells AS (
     FROM {{direct_fare_versions}}
     QUALIFY row_number() OVER (PARTITION BY wide_key, lead_label ORDER BY ts DESC) <= 24
 )
-SELECT 'wide' AS layout, wide_key AS rowkey, lead_label AS qualifier, ts, flights AS value FROM cells
+SELECT 'wide' AS layout, wide_key AS rowkey, lead_label AS qualifier, ts, flights AS value
+    FROM cells
 UNION ALL
 SELECT 'tall', wide_key || lead_label, 'linedata', ts, flights FROM cells

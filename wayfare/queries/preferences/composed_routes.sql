@@ -9,5 +9,6 @@ FROM (
         coalesce(t.searches, 0) AS searches,
         coalesce(s.rate, 0) + coalesce(t.searches, 0) AS rate
     FROM {{stored_routes}} AS s FULL JOIN {{todays_routes}} AS t
-        ON s.userid = t.userid AND s.dep IS NOT DISTINCT FROM t.dep AND s.arr IS NOT DISTINCT FROM t.arr
+        ON s.userid = t.userid AND s.dep IS NOT DISTINCT FROM t.dep
+            AND s.arr IS NOT DISTINCT FROM t.arr
 )

@@ -4,7 +4,8 @@ WITH grid AS (
 ), weights AS (
     -- In units of 1e-15, which makes every weight a whole number.
     SELECT *, list_product(
-        list_transform(range(15), lambda day: if(day < age, decay_percent // 10, 10)))::HUGEINT AS weight
+        list_transform(range(15), lambda day: if(day < age, decay_percent // 10, 10)))::HUGEINT
+            AS weight
     FROM (SELECT *, unnest(range(1, window_days + 1)) AS age FROM grid)
 ), ranked AS (
     SELECT decay_percent, window_days, userid, dep, arr,

@@ -1,7 +1,8 @@
 WITH bought AS (
     SELECT order_id, user_id, dep, arr, min(create_time) AS moment
     FROM {{details_with_airports}}
-    WHERE paid AND user_id <> '0' AND dep IS NOT NULL AND arr IS NOT NULL AND create_time IS NOT NULL
+    WHERE paid AND user_id <> '0' AND dep IS NOT NULL AND arr IS NOT NULL
+        AND create_time IS NOT NULL
     GROUP BY ALL
 ), standings AS (
     SELECT b.order_id, b.user_id, b.dep, b.arr, s.dep = b.dep AND s.arr = b.arr AS is_bought,

@@ -8,6 +8,7 @@ SELECT run_day, userid,
     sum(weight)::DOUBLE AS rate
 FROM (SELECT *, DATE '2024-12-14' + unnest(range(7))::INT AS run_day FROM {{log_with_airports}})
 JOIN {{decay_weights}} ON age = run_day - dt::DATE
-WHERE age > 0 AND (searchid = 'NULL' OR usecache = 1) AND userid <> '0' AND pdate >= run_day::VARCHAR
+WHERE age > 0 AND (searchid = 'NULL' OR usecache = 1) AND userid <> '0'
+    AND pdate >= run_day::VARCHAR
 GROUP BY run_day, userid, dep, arr
 QUALIFY rk <= 6

@@ -5,5 +5,6 @@ FROM (
         list({'dep': dep, 'arr': arr} ORDER BY dep NULLS FIRST, arr NULLS FIRST) AS tickets
     FROM {{ticket_routes}} LEFT JOIN served USING (userid, dep, arr) GROUP BY userid
 ) LEFT JOIN (
-    SELECT userid, list({'dep': dep, 'arr': arr} ORDER BY rk) AS predicted FROM served GROUP BY userid
+    SELECT userid, list({'dep': dep, 'arr': arr} ORDER BY rk) AS predicted FROM served
+        GROUP BY userid
 ) USING (userid)
