@@ -38,13 +38,17 @@ def pagerank(
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     shares = materialize(_shares(links, damping))
     tasks = shares.count() // links_per_task + 1
-    scores = shares.where("is_own").selectExpr("node", "1D AS score_0").coalesce(tasks)
-    if tasks == 1:
-        shares = F.broadcast(shares)
+    scores = shares.where("is_own").selectExpr("node", "1D AS score_0")
+
+    def flows(trail: DataFrame) -> DataFrame:
+        if tasks == 1:
+            return trail.join(F.broadcast(shares), "node")
+        return skew_join(shares, trail, ["node"])
+
     for _ in range(_MAX_EXTRAPOLATIONS):
-        trail = scores
+        trail = scores.coalesce(tasks)
         for step in range(_STEPS):
-            trail = _advance(trail, shares, step, damping)
+            trail = _advance(flows(trail), step, damping)
         scores, moved = _extrapolate(materialize(trail).coalesce(tasks))
         if moved <= tolerance:
             total = scores.agg(F.sum("score_0")).scalar()
@@ -66,11 +70,10 @@ def _shares(links: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _advance(trail: DataFrame, shares: DataFrame, step: int, damping: float) -> DataFrame:
-    """Add the next step's scores to the columns ``score_0`` to ``score_<step>``."""
+def _advance(flows: DataFrame, step: int, damping: float) -> DataFrame:
+    """From links with their node's ``score_0`` to ``score_<step>``, the nodes with one more."""
     kept = [f"max(score_{at}) FILTER (WHERE is_own) AS score_{at}" for at in range(step + 1)]
     inflow = f"1 - {damping}D + sum(share * score_{step}) AS score_{step + 1}"
-    flows = skew_join(shares, trail, ["node"])
     return flows.groupBy(F.col("destination").alias("node")).agg(*map(F.expr, [*kept, inflow]))
 
 
