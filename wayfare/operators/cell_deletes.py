@@ -5,7 +5,7 @@ names a row, a family, a column or one version. Deletes act on the cells at hand
 behind to hide later writes.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -115,21 +115,28 @@ def _covers_cell(scope: Column) -> Column:
 
 
 def _of_busy_rows(cells: DataFrame, scopes: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every right side is written first, so that a small one is known before cells are shuffled."""
+    """The cells of the rows in ``keys``, marked level by level.
+
+    If a level turned out small or empty only after a hot row was shuffled to meet it, Spark would
+    no longer split that row. So the levels are written first, which makes their sizes known.
+    """
     keys = materialize(keys.hint("rebalance"))
     cells, scopes = (skew_join(rows, keys, ROW, "left_semi") for rows in (cells, scopes))
-    return _level_by_level(cells, map(materialize, _last_per_level(materialize(scopes))))
+    levels = map(materialize, _last_per_level(materialize(scopes)))
+    return _level_by_level(cells, [last for last in levels if not last.isEmpty()])
 
 
 def _last_per_level(scopes: DataFrame) -> list[DataFrame]:
-    return [scopes_at(scopes, level).groupBy(*level).max("seq") for level in LEVELS]
+    last = F.max("seq").alias("_last")
+    return [scopes_at(scopes, level).groupBy(*level).agg(last) for level in LEVELS]
 
 
-def _level_by_level(cells: DataFrame, last_per_level: Iterable[DataFrame]) -> DataFrame:
-    marks = [f"_deleted_{level[-1]}" for level in LEVELS]
-    for level, last, mark in zip(LEVELS, last_per_level, marks):
-        cells = skew_join(cells, last.toDF(*level, mark), level, "left")
-    return cells.withColumn("deleted_at", F.greatest(*marks)).drop(*marks)
+def _level_by_level(cells: DataFrame, last_per_level: Sequence[DataFrame]) -> DataFrame:
+    cells = cells.withColumn("deleted_at", F.lit(None).cast("long"))
+    for last in last_per_level:
+        joined = skew_join(cells, last, last.columns[:-1], "left")
+        cells = joined.withColumn("deleted_at", F.greatest("deleted_at", "_last")).drop("_last")
+    return cells
 
 
 def surviving(cells: DataFrame, scopes: DataFrame, written_at: Column) -> DataFrame:
