@@ -18,7 +18,8 @@ MAX_RANGES = 100_000
 _POSITION_BITS = 33
 
 
-def _literal_list(values: Sequence, element_type: str) -> Column:
+def literal_list(values: Sequence, element_type: str) -> Column:
+    """An array constant that reaches the JVM in one call, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
@@ -34,7 +35,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataF
     tasks = range(max(sizes, default=0) + 1)
     offsets = list(accumulate((sizes.get(number, 0) for number in tasks), initial=0))
     in_task = F.col("_id") - F.shiftleft(task, _POSITION_BITS)
-    position = _literal_list(offsets, "bigint")[task] + in_task
+    position = literal_list(offsets, "bigint")[task] + in_task
     return numbered.withColumn("position", position).drop("_id"), offsets[-1]
 
 
@@ -64,19 +65,19 @@ def collect_keys(keys: DataFrame, column: str) -> list[str]:
     return sorted({key for (key,) in found})
 
 
-def range_number(key: Column, splits: Sequence[str]) -> Column:
+def range_number(key: Column, splits: Sequence[str] | Sequence[int]) -> Column:
     """The zero-based range of a key: how many of the sorted ``splits`` are not above it."""
     if not splits:
         return F.lit(0)
-    bounds = _literal_list(splits, "string")
+    bounds = literal_list(splits, "string" if isinstance(splits[0], str) else "bigint")
     halving_steps = [1 << power for power in reversed(range(len(splits).bit_length()))]
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
 
-    return F.aggregate(_literal_list(halving_steps, "int"), F.lit(0), advance)
+    return F.aggregate(literal_list(halving_steps, "int"), F.lit(0), advance)
 
 
 def range_start(key: Column, splits: Sequence[str]) -> Column:
     """The greatest of the sorted ``splits`` that is not above the key, or the empty text."""
-    return _literal_list(["", *splits], "string")[range_number(key, splits)]
+    return literal_list(["", *splits], "string")[range_number(key, splits)]

@@ -6,11 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +40,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later steps get column pruning and the true size for join planning.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    return _through_files(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Steps:
+    """Intermediate results in a new scratch folder, which goes when the ``with`` block ends.
+
+    Whatever is to outlive the block has to pass through :func:`materialize` inside it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark, "steps")
+        self._files = Files(spark, self._folder)
+
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.remove(self._folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, until the block ends."""
+        return _through_files(rows, posixpath.join(self._folder, uuid.uuid4().hex))
+
+
+def _through_files(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -39,6 +39,10 @@ class Files:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder that the caller has made."""
+        self._fs.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
