@@ -34,11 +34,11 @@ from wayfare.scratch import Steps
 SAMPLE = SampleBound(documents=1000, text_bytes=2 << 20)
 FEATURE_BITS = 22
 
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_CUE_DOCUMENTS = 2
-_MIN_CUE_SETTINGS = 6
+_MIN_CUE_SETTINGS = 8
 # A cue is so many times as frequent in toxic documents as in clean ones, at least.
-_MIN_CUE_LIFT = 50
+_MIN_CUE_LIFT = 20
 _VERDICT = "score double, spans array<struct<start: int, end: int, probability: double>>"
 
 
@@ -130,7 +130,8 @@ class ToxicityModel:
         """
         verdict = new_name()
         fields = {name: F.col(verdict)[name] for name in ("score", "spans")}
-        return docs.withColumn(verdict, self._verdict(docs.sparkSession)).withColumns(fields).drop(verdict)
+        judged = docs.withColumn(verdict, self._verdict(docs.sparkSession))
+        return judged.withColumns(fields).drop(verdict)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below ``threshold``, unchanged."""
@@ -141,7 +142,7 @@ class ToxicityModel:
         words = Words(texts)
         inside = self.tagger.marginals(words)
         scores = sigmoid(self.calibration[0] + _summaries(words, inside) @ self.calibration[1:])
-        columns = [scores * (words.counts > 0), _spans(texts, words, inside)]
+        columns = [scores * (words.counts > 0), _spans(words, inside)]
         return pa.StructArray.from_arrays(columns, ["score", "spans"])
 
     def _verdict(self, spark: SparkSession) -> Column:
@@ -175,7 +176,8 @@ def fit_toxicity(
     summaries = np.vstack([_summaries(words, tagger.marginals(words)), np.zeros(3)])
     weights = np.append(sample["weight"].to_numpy(), 1)
     weights /= weights.mean()
-    return ToxicityModel(tagger, fit_logistic(summaries, weights * np.append(classes, 0), weights, 0.1))
+    positives = weights * np.append(classes, 0)
+    return ToxicityModel(tagger, fit_logistic(summaries, positives, weights, penalty=0.1))
 
 
 def _cue_forms(words: Words) -> np.ndarray:
@@ -209,7 +211,8 @@ def _cues(labelled: DataFrame, suspects: np.ndarray) -> np.ndarray:
             bits, owners = 1 << (around >> np.uint64(58)).astype(np.int64), words.owners[toxic]
             for forms in _cue_forms(words):
                 found = pc.index_in(forms, wanted).fill_null(len(wanted)).to_numpy()[words.codes]
-                uses += [np.bincount(found[own], minlength=len(settings)) for own in (~toxic, toxic)]
+                uses[0] += np.bincount(found[~toxic], minlength=len(settings))
+                uses[1] += np.bincount(found[toxic], minlength=len(settings))
                 np.bitwise_or.at(settings, found[toxic], bits)
                 pairs = pc.unique(owners * len(settings) + found[toxic]).to_numpy()
                 documents += np.bincount(pairs % len(settings), minlength=len(settings))
@@ -223,8 +226,8 @@ def _cues(labelled: DataFrame, suspects: np.ndarray) -> np.ndarray:
     table = counted.agg(*sums, F.bit_count(F.bit_or("settings"))).toArrow()
     suspect, clean, toxic, documents, settings = (column.to_numpy() for column in table.columns)
     lift = toxic / max(toxic.sum(), 1) * clean.sum() / (clean + 0.5)
-    is_cue = (lift >= _MIN_CUE_LIFT) & (documents >= _MIN_CUE_DOCUMENTS) & (settings >= _MIN_CUE_SETTINGS)
-    return suspects[suspect[is_cue & (suspect < len(suspects))]]
+    widespread = (documents >= _MIN_CUE_DOCUMENTS) & (settings >= _MIN_CUE_SETTINGS)
+    return suspects[suspect[widespread & (lift >= _MIN_CUE_LIFT) & (suspect < len(suspects))]]
 
 
 def _summaries(words: Words, inside: np.ndarray) -> np.ndarray:
@@ -232,10 +235,11 @@ def _summaries(words: Words, inside: np.ndarray) -> np.ndarray:
     peak = np.zeros(len(words.counts))
     peak[words.counts > 0] = np.maximum.reduceat(inside, words.bounds[:-1][words.counts > 0])
     likely = np.bincount(words.owners, inside**2, len(peak))
-    return np.column_stack([np.sqrt(peak), np.log1p(likely), np.log1p(100 * likely / (words.counts + 10))])
+    density = 100 * likely / (words.counts + 10)
+    return np.column_stack([np.sqrt(peak), np.log1p(likely), np.log1p(density)])
 
 
-def _spans(texts: pa.Array, words: Words, inside: np.ndarray) -> pa.Array:
+def _spans(words: Words, inside: np.ndarray) -> pa.Array:
     """The runs of tokens that are more likely toxic than not."""
     begins, ends = words.runs(inside >= 0.5)
     owners = words.owners[begins]
@@ -249,4 +253,5 @@ def _spans(texts: pa.Array, words: Words, inside: np.ndarray) -> pa.Array:
         for offsets in (words.starts[begins], words.ends[ends - 1])
     )
     columns = [start, end, np.maximum.reduceat(inside, begins)]
-    return list_array(pa.StructArray.from_arrays(columns, ["start", "end", "probability"]), owners, len(texts))
+    spans = pa.StructArray.from_arrays(columns, ["start", "end", "probability"])
+    return list_array(spans, owners, len(words.counts))
