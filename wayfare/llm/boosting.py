@@ -37,7 +37,8 @@ class BoostedTrees(NamedTuple):
         def write(node: Split | float) -> str:
             if not isinstance(node, Split):
                 return f"{node!r}D"
-            return f"if({features[node.feature]} <= {node.limit}, {write(node.low)}, {write(node.high)})"
+            test = f"{features[node.feature]} <= {node.limit}"
+            return f"if({test}, {write(node.low)}, {write(node.high)})"
 
         return " + ".join(map(write, self.trees))
 
@@ -66,8 +67,8 @@ def _grow(
     slope, curvature = slopes.sum(), curvatures.sum()
     best, best_worth = None, _worth(slope, curvature) + _MIN_GAIN
     for feature, values in enumerate(patterns.T if depth and len(patterns) else ()):
-        low_slope, low_curvature = (np.bincount(values, part).cumsum() for part in (slopes, curvatures))
-        worths = _worth(low_slope, low_curvature) + _worth(slope - low_slope, curvature - low_curvature)
+        below = [np.bincount(values, part).cumsum() for part in (slopes, curvatures)]
+        worths = _worth(*below) + _worth(slope - below[0], curvature - below[1])
         if worths.max() > best_worth:
             best, best_worth = (feature, int(worths.argmax())), worths.max()
     if best is None:

@@ -24,7 +24,7 @@ def is_similar(overlap, size, other_size, threshold: Fraction):
 
 
 class CountTree:
-    """A packed tree. Per level it keeps each node's upper corner and the size of its smallest set."""
+    """A packed tree. A level holds each node's upper corner and the size of its smallest set."""
 
     def __init__(self, points: np.ndarray):
         self._order = _packing_order(points, np.arange(len(points)))
@@ -49,9 +49,13 @@ class CountTree:
 
 
 def link_sets(
-    sets: Sequence[np.ndarray], labels: np.ndarray, indexed: int, first_probe: int, threshold: Fraction
+    sets: Sequence[np.ndarray],
+    labels: np.ndarray,
+    indexed: int,
+    first_probe: int,
+    threshold: Fraction,
 ) -> np.ndarray:
-    """Index the first sets, probe with those from ``first_probe`` on, and merge similar sets' labels.
+    """Index the first sets, probe with those from ``first_probe`` on, and merge what is similar.
 
     Sets are sorted arrays of tokens. Linked sets end up with the smallest of their labels. A pair
     that has one label already is not verified, since it could connect nothing new.

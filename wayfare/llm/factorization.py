@@ -71,7 +71,8 @@ def fit_machine(
     for _ in range(steps if len(labels) else 0):
         chosen = random.integers(len(labels), size=_BATCH_ROWS)
         batch = rows.take(chosen)
-        errors = sigmoid(FactorizationMachine(bias, theta[0], theta[1:]).margins(batch)) - labels[chosen]
+        machine = FactorizationMachine(bias, theta[0], theta[1:])
+        errors = sigmoid(machine.margins(batch)) - labels[chosen]
         sizes, terms = np.diff(batch.bounds), theta[1:, batch.features] * batch.values
         others = np.repeat(batch.sums(terms), sizes, axis=1) - terms
         slope = np.repeat(errors, sizes) * batch.values

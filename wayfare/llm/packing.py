@@ -99,12 +99,13 @@ def place_pieces(
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` for masking."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -74,11 +74,11 @@ class PiiDetector:
 def fit_detector(
     annotated: DataFrame, precision: float = 0.99, max_patterns: int = MAX_PATTERNS
 ) -> PiiDetector:
-    """Learn from rows of ``text`` and its true ``spans``, each with ``kind``, ``start`` and ``end``.
+    """Learn from rows of ``text`` and its true ``spans``, each a ``kind``, ``start`` and ``end``.
 
-    A third of the texts is held out to calibrate the probabilities. A kind's threshold is the lowest
-    from one half up at which its held-out spans reach ``precision``; failing that, the kind keeps
-    its certain spans only.
+    A third of the texts is held out to calibrate the probabilities. A kind's threshold is the
+    lowest from one half up at which its held-out spans reach ``precision``; failing that, the kind
+    keeps its certain spans only.
     """
     is_true = f"""exists(spans, s ->
         s.kind = {_KIND_NAMES}[c.kind] AND s.start = c.start AND s.`end` = c.`end`)"""
@@ -112,4 +112,5 @@ def fit_detector(
 
 def _with_covered(ends: str, body: str) -> str:
     """``body``, where ``covered[i]`` is how far the spans up to number i reach."""
-    return let_sql("reaches", ends, let_sql("covered", running_sql("reaches", "greatest(x, y)"), body))
+    covered = running_sql("reaches", "greatest(x, y)")
+    return let_sql("reaches", ends, let_sql("covered", covered, body))

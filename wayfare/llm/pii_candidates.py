@@ -53,7 +53,7 @@ GENERATORS = (
     Generator("ip", "(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+"),
     Generator("card", "(?<![0-9])[0-9]{13,19}+(?![0-9])"),
     Generator("card", r"(?<![0-9])[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{5}|[0-9]{4}(?:\1[0-9]{4}){2})"),
-    Generator("phone", r"(?<![0-9])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}+"),
+    Generator("phone", r"(?<!\d)(?:\(\d{2,5}\) ?|\d{2,5}[ .-])\d{3,4}[ .-]?\d{3,4}+"),
     Generator("phone", r"(?<![0-9])0[1-9]([ .])[0-9]{2}(?:\1[0-9]{2}){3}"),
     Generator("phone", "(?<![0-9])[0-9]{9,12}+(?![0-9])"),
 )
@@ -108,7 +108,7 @@ def candidates_sql(text: str) -> str:
         f"if({guards[needs]}, concat({', '.join(arrays)}), array())"
         for needs, arrays in proposals.items()
     )
-    certain = " ".join(f"WHEN {number} THEN {rule.certain}" for number, rule in enumerate(GENERATORS))
+    certain = " ".join(f"WHEN {at} THEN {rule.certain}" for at, rule in enumerate(GENERATORS))
     features = ", ".join(f"int({feature})" for feature in FEATURES.values())
     return f"""transform(concat({found}), c -> named_struct(
         'kind', c.kind, 'start', c.`end` - length(c.value), 'end', c.`end`,

@@ -131,7 +131,8 @@ def _statistics(words: Words) -> np.ndarray:
         firsts = np.flatnonzero(words.remaining >= width)
         hashes = (words.run_hashes(firsts, width) >> np.uint64(24)).astype(np.int64)
         keys = np.sort(words.owners[firsts] << 40 | hashes)
-        return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 40, minlength=texts) / words.counts.clip(1)
+        repeats = keys[1:][keys[1:] == keys[:-1]]
+        return np.bincount(repeats >> 40, minlength=texts) / words.counts.clip(1)
 
     def with_characters(characters: bytes) -> np.ndarray:
         member = np.isin(np.arange(256), list(characters))

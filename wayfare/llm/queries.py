@@ -90,7 +90,8 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 40) -> Da
     text = or_empty("text")
     size = F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES
     docs = read_table(spark, data_dir, "documents")
-    records = materialize(docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32")))
+    checksum = F.crc32(text).alias("text_crc32")
+    records = materialize(docs.select("doc_id", size.alias("size"), checksum))
     slot_map = SlotMapStore(spark, scratch_folder(spark, "slot-map")).rebalance(records, shards)
     return assign_shards(records, slot_map).select(
         *records.columns,
@@ -116,13 +117,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = fit_detector(invented_examples(spark)).detect(read_table(spark, data_dir, "documents"))
 
+    def of_kind(kind: str, condition: str = "s.certain") -> str:
+        return f"filter(spans, s -> s.kind = '{kind}' AND {condition})"
+
     def listed(condition: str) -> str:
-        by_kind = ", ".join(f"filter(spans, s -> s.kind = '{kind}' AND {condition})" for kind in KINDS)
-        return f"array_join(transform(concat({by_kind}), s -> concat_ws(':', s.kind, s.start, s.`end`)), ',')"
+        spans = f"concat({', '.join(of_kind(kind, condition) for kind in KINDS)})"
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.`end`)), ',')"
 
     return found.selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, s -> s.certain AND s.kind = '{kind}'))) n_{kind}" for kind in KINDS),
+        *(f"bigint(size({of_kind(kind)})) AS n_{kind}" for kind in KINDS),
         f"sha2({listed('s.certain')}, 256) AS base_sha256",
         f"{listed('true')} AS spans",
     )

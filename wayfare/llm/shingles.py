@@ -39,7 +39,9 @@ class Similarity:
     def threshold(self) -> Fraction:
         return Fraction(self.percent, 100)
 
-    def shingle_sets(self, texts: pa.Array, commonness: np.ndarray | None = None) -> list[np.ndarray]:
+    def shingle_sets(
+        self, texts: pa.Array, commonness: np.ndarray | None = None
+    ) -> list[np.ndarray]:
         """Each text's distinct shingles, sorted.
 
         Given the ``commonness`` of words, a shingle's top six bits are that of its rarest word, so
@@ -61,12 +63,12 @@ class Similarity:
         return size * (100 - self.percent) // 100 + 1 + size // _SHINGLES_PER_WITNESS
 
     def witnesses(self, size: Column) -> Column:
-        """How many shingles the prefixes of a set and of any similar one have in common at least."""
+        """How many shingles the prefixes of a set and of any similar one share at least."""
         divisor = F.lit(100 * _SHINGLES_PER_WITNESS)
         return F.call_function("div", size * self.percent, divisor) + 1
 
     def profiles(self, texts: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, the ``size`` and a ``digest`` of its set, and the set's ``prefix``."""
+        """Per row: ``doc_id``, the ``size`` and a ``digest`` of its set, and its ``prefix``."""
         commonness = texts.sparkSession.sparkContext.broadcast(_word_commonness(texts))
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,12 +76,13 @@ class Similarity:
                 sets = self.shingle_sets(batch["text"], commonness.value)
                 prefixes = [tokens[: self.prefix_length(len(tokens))] for tokens in sets]
                 bounds = bounds_of([len(prefix) for prefix in prefixes])
+                flat = np.concatenate(prefixes).view(np.int64)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
                         "size": [len(tokens) for tokens in sets],
                         "digest": [xxh3_128_digest(tokens) for tokens in sets],
-                        "prefix": pa.ListArray.from_arrays(bounds, np.concatenate(prefixes).view(np.int64)),
+                        "prefix": pa.ListArray.from_arrays(bounds, flat),
                     }
                 )
 

@@ -186,7 +186,8 @@ def _cut(texts: pa.Array, starts: pa.Array, window: int) -> pa.StructArray:
     owners = words.owners[begins]
 
     next_word = np.append(words.starts, len(words.data))[ends]
-    cuts = np.column_stack([words.starts[begins], np.minimum(next_word, words.byte_bounds[owners + 1])])
+    text_end = words.byte_bounds[owners + 1]
+    cuts = np.column_stack([words.starts[begins], np.minimum(next_word, text_end)])
     stretches = np.diff(cuts.ravel(), prepend=0, append=len(words.data))
     kept = words.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
 
@@ -195,9 +196,10 @@ def _cut(texts: pa.Array, starts: pa.Array, window: int) -> pa.StructArray:
 
     sizes = np.diff(words.byte_bounds) - per_text(cuts[:, 1] - cuts[:, 0])
     remains = binary_array(kept, bounds_of(sizes)).cast(pa.binary()).view(pa.string())
+    remains = pc.if_else(texts.is_valid(), remains, None)
     ranges = [(numbers - words.bounds[owners]).astype(np.int32) for numbers in (begins, ends)]
     removed = list_array(pa.StructArray.from_arrays(ranges, ["start", "end"]), owners, len(texts))
     return pa.StructArray.from_arrays(
-        [pc.if_else(texts.is_valid(), remains, None), words.counts, per_text(ends - begins), removed],
+        [remains, words.counts, per_text(ends - begins), removed],
         ["text", "n_words", "n_removed", "removed"],
     )

@@ -90,7 +90,8 @@ def _byte_level_lengths(definition: dict) -> np.ndarray | None:
         and not splitter["add_prefix_space"]
         and "merges" in model
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(" " in token["content"] for token in added)
     )
     if not plain:
         return None

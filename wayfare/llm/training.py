@@ -61,8 +61,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
         sample = drawn.where(is_chosen).toArrow().sort_by("doc_id")
         totals = dict(labels.groupBy("label").count().collect())
     classes = sample["label"].to_numpy()
-    weights = [totals.get(label, 0) / max(np.count_nonzero(classes == label), 1) for label in (0, 1)]
-    return sample.append_column("weight", pa.array(np.take(weights, classes)))
+    weights = np.array([totals[label] for label in classes]) / np.bincount(classes)[classes]
+    return sample.append_column("weight", pa.array(weights))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

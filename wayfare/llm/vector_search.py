@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -62,10 +62,10 @@ def top_k_search(
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
     while shards > 1:
         parent = F.expr(f"shard div {fan_in}").alias("shard")
-        lists, shards = lists.groupBy("query_id", parent).agg(merged.alias("best")), -(-shards // fan_in)
-    return lists.select("query_id", F.posexplode("best")).select(
-        "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (0 - F.col("col.loss")).alias("score")
-    )
+        lists = lists.groupBy("query_id", parent).agg(merged.alias("best"))
+        shards = -(-shards // fan_in)
+    entries = lists.select("query_id", F.posexplode("best"))
+    return entries.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "0 - col.loss AS score")
 
 
 def _entry(number: str) -> str:
@@ -83,7 +83,7 @@ def _dealt(rows: DataFrame, number: str, size: int, part: str) -> tuple[DataFram
     return vectors.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
 
 
-def _for_each(rows: DataFrame, part: str, parts: int):
+def _for_each(rows: DataFrame, part: str, parts: int) -> GroupedData:
     numbers = F.sequence(F.lit(0).cast("long"), F.lit(parts - 1))
     return rows.withColumn(part, F.explode(numbers)).groupBy("block", "shard")
 
@@ -105,7 +105,8 @@ def _best_of_tiles(
             rows, columns = rows[others], columns[others]
         losses = -scores[rows, columns]
         order = np.lexsort((columns, losses, rows))[positions_in(np.bincount(rows)) < k]
-        entries = pa.StructArray.from_arrays([losses[order], ids[columns[order]]], ["loss", "vec_id"])
+        fields = [losses[order], ids[columns[order]]]
+        entries = pa.StructArray.from_arrays(fields, ["loss", "vec_id"])
         yield pa.record_batch(
             {
                 "query_id": query_ids[tile],
