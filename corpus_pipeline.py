@@ -26,7 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for runs of white space, keep one row: that of the smallest id."""
+    """Of texts that are equal but for runs of white space, keep the row of the smallest id."""
     return drop_copies(docs)
 
 
