@@ -60,7 +60,7 @@ class SlotMap:
         freed = []
         for slot in sorted(range(len(slot_bytes)), key=lambda slot: -slot_bytes[slot]):
             owner, size = self.owners[slot], slot_bytes[slot]
-            if owner >= shards or not size or loads[owner] - size >= mean:
+            if owner >= min(shards, self.shards) or not size or loads[owner] - size >= mean:
                 loads[owner] -= size
                 freed.append(slot)
 
