@@ -57,5 +57,5 @@ def held_out_accuracy(predictions: DataFrame, column: str, size: str) -> float:
     """The mean of both classes' recall on the held-out labelled documents."""
     labels = {row["doc_id"]: row[column] for row in sample_rows("labels", size)}
     rows = [row for row in predictions.collect() if row.held_out and row.doc_id in labels]
-    hits = [[row.predicted == label for row in rows if labels[row.doc_id] == label] for label in (0, 1)]
-    return np.mean([np.mean(of_class) for of_class in hits])
+    truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in rows]).T
+    return np.mean([np.mean(predicted[truth == label] == label) for label in (0, 1)])

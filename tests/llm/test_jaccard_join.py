@@ -69,7 +69,7 @@ def test_borderline_families_on_many_pages_agree_with_brute_force(spark, width,
 
 
 def test_odd_rows_and_the_threshold_itself_have_their_stated_results(spark):
-    at_threshold = [(10 + n, " ".join(string.ascii_lowercase[:size])) for n, size in enumerate((12, 11, 9))]
+    at_threshold = [(n, " ".join("abcdefghijkl"[:size])) for n, size in enumerate((12, 11, 9), 10)]
     found = similar_components(docs_of(spark, ODD_ROWS + at_threshold), Similarity(3, 90))
     assert tuples(found) == [
         *[(None, 1, None), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (5, 1, 4)],

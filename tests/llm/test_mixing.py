@@ -61,7 +61,8 @@ def test_slots_are_full_and_the_same_under_any_partitioning(spark):
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    rows = [(1, "w " * 100_000, "a"), (2, "x y", None), (2, "x y", None), (3, None, "b"), (None, "z", "é")]
+    rows = [(1, "w " * 100_000, "a"), (2, "x y", None), (2, "x y", None)]
+    rows += [(3, None, "b"), (None, "z", "é")]
     docs = frame_of(spark, [(*row, "mine") for row in rows], SCHEMA)
     mix = mix_sources(docs, queries.cycling_weights)
     usage = [(None, 1, 3), (1, 100_000, 99_990), (2, 4, 12), (3, 0, 0)]

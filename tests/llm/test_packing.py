@@ -40,7 +40,8 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
     def agrees(texts):
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         for text, begin, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
-            assert list(ids[begin:end]) == tokenizer.encode(text or "", add_special_tokens=False).ids
+            expected = tokenizer.encode(text or "", add_special_tokens=False)
+            assert list(ids[begin:end]) == expected.ids
 
     agrees()
 

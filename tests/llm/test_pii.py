@@ -56,7 +56,8 @@ def test_the_query_has_the_standard_spans_and_leaves_clean_documents_alone(spark
 
 def test_certain_spans_equal_those_of_the_plain_patterns_on_random_texts(spark, detector):
     draw = random.Random(0)
-    parts = [*"a_@@...--+  (é😀\n", "0", "00", "25", "256", "1.1", "b@c.d", "+4 1234", "4111111111111111"]
+    parts = [*"a_@@...--+  (é😀\n", "0", "00", "25", "256", "1.1"]
+    parts += ["b@c.d", "+4 1234", "4111111111111111"]
     rows = [(n, "".join(draw.choices(parts, k=60))) for n in range(1500)]
     for row in detector.detect(docs_of(spark, rows)).collect():
         certain = [span[:3] for span in row.spans if span.certain]
@@ -83,12 +84,14 @@ def test_redaction_follows_context_and_handles_odd_rows(spark, detector):
         ("from 10.0.0.12 4111111111111111 on", "from <IP> <CARD> on"),
         ("from 10.0.0.12 4111111111111111 on", "from <IP> <CARD> on"),
     ]
-    redacted = detector.redact(docs_of(spark, [(n or None, case[0]) for n, case in enumerate(cases)]))
+    rows = [(n or None, text) for n, (text, _) in enumerate(cases)]
+    redacted = detector.redact(docs_of(spark, rows))
     assert [text for _, text in tuples(redacted, "doc_id", "text")] == [case[1] for case in cases]
     assert detector.redact(docs_of(spark, [])).collect() == []
 
 
 def test_very_long_runs_neither_overflow_nor_take_quadratic_time(spark, detector):
-    texts = ["7" * 300_000, "a" * 300_000 + " @", "x@y" + ".z" * 100_000, "1 " * 100_000, "a@b.c, " * 5000]
+    texts = ["7" * 300_000, "a" * 300_000 + " @", "x@y" + ".z" * 100_000]
+    texts += ["1 " * 100_000, "a@b.c, " * 5000]
     found = detector.redact(docs_of(spark, enumerate(texts)))
     assert [len(spans) for _, spans in tuples(found, "doc_id", "spans")] == [0, 0, 1, 0, 5000]

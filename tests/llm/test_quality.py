@@ -29,7 +29,8 @@ def test_the_query_is_accurate_on_held_out_documents(spark):
 
 def test_an_interaction_of_words_and_metadata_is_learned(spark):
     cases = list(product(("tea", "oil"), ("menu", None))) * 20
-    rows = [(n, text, site, int((text == "tea") == bool(site))) for n, (text, site) in enumerate(cases)]
+    good = {("tea", "menu"), ("oil", None)}
+    rows = [(n, *case, int(case in good)) for n, case in enumerate(cases)]
     docs = frame_of(spark, rows, "doc_id long, text string, site string, quality int")
     scored = fit_quality(docs, docs, metadata=["site"]).score(docs)
     assert all(abs(row.score - row.quality) < 0.2 for row in scored.collect())
@@ -39,7 +40,7 @@ def test_odd_rows_get_scores(spark):
     rows = [(1, None), (2, ""), (3, "spam " * 300_000), (4, "A b."), (4, "A b."), (None, "A b.")]
     docs = docs_of(spark, rows)
     labels = frame_of(spark, [(1, 0), (3, 0), (4, 1), (4, 1), (2, None), (None, 1)], LABELS)
-    scores = [score for _, score in tuples(fit_quality(docs, labels).score(docs), "doc_id", "score")]
+    _, scores = zip(*tuples(fit_quality(docs, labels).score(docs), "doc_id", "score"))
     assert scores[0] == scores[4] == scores[5] > 0.5 > scores[1] == scores[2]
     assert 0 <= scores[3] < 0.5
 

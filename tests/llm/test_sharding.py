@@ -20,7 +20,8 @@ def loads(slot_map, slot_bytes):
 def test_the_query_gives_even_shards_with_gapless_places(spark):
     result = queries.shard_assignment(spark, sample_data("sf0.01"))
     rows, shards = result.collect(), defaultdict(list)
-    expected = {n: (len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in sample_texts()}
+    encoded = {doc_id: text.encode() for doc_id, text in sample_texts()}
+    expected = {doc_id: (len(data) + 16, zlib.crc32(data)) for doc_id, data in encoded.items()}
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == expected
     for row in rows:
         shards[row.shard].append(row)
@@ -55,7 +56,7 @@ def test_versions_are_kept_and_name_the_records_to_move(spark, tmp_path):
     assert tuples(written, "doc_id", "shard") == tuples(expected, "doc_id", "shard")
 
 
-@pytest.mark.parametrize("rows", [[], [(None, 5, "x"), (None, None, "x"), (1, 9, "x"), (1, 9, "x")]])
+@pytest.mark.parametrize("rows", [[], [(None, 5, "x"), (None, None, "x"), *[(1, 9, "x")] * 2]])
 def test_odd_records_all_get_a_place(spark, tmp_path, rows):
     records = frame_of(spark, rows, "doc_id long, size long, count string")
     placed = assign_shards(records, SlotMapStore(spark, str(tmp_path)).rebalance(records, 2))

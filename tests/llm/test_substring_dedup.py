@@ -41,7 +41,8 @@ def test_passages_of_the_least_length_are_found_at_every_alignment(spark, window
     texts += [prose(draw, 60_000, vocabulary=2), ["echo"] * 500]
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
     cleaned = remove_repeats(docs_of(spark, rows), window).collect()
-    assert {row.doc_id: (words_of(row.text), row.n_removed) for row in cleaned} == brute_force(rows, window)
+    found = {row.doc_id: (words_of(row.text), row.n_removed) for row in cleaned}
+    assert found == brute_force(rows, window)
 
 
 def test_odd_rows_have_their_stated_results(spark):

@@ -50,7 +50,8 @@ def test_the_query_is_accurate_on_held_out_documents(spark):
 def test_spans_count_code_points_and_reach_the_end_of_long_texts(spark, model):
     rows = [(1, "é😀 w7  Grumble snork! w9"), (2, "w5 w6 " * 100_000 + INSULT)]
     for row in model.score(docs_of(spark, rows)).collect():
-        assert [row.text[span.start : span.end].lower().rstrip("!") for span in row.spans] == [INSULT]
+        (span,) = row.spans
+        assert row.text[span.start : span.end].lower().rstrip("!") == INSULT
 
 
 def test_odd_and_clean_rows_stay(spark, model):

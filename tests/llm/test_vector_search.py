@@ -38,7 +38,8 @@ def test_many_tiles_and_merge_levels_agree_with_brute_force(spark, scale):
 
 def test_odd_vectors_have_their_stated_results(spark):
     usable = [(1, [1.0, 2.0]), (2, [0.5]), (3, [])]
-    others = [(1, [1.0, 2.0]), (4, None), (5, [None]), (6, [math.nan]), (7, [-math.inf]), (None, [9.0])]
+    others = [(1, [1.0, 2.0]), (4, None), (5, [None])]
+    others += [(6, [math.nan]), (7, [-math.inf]), (None, [9.0])]
     vectors = vectors_of(spark, usable + others, "double")
     assert tuples(top_k_search(vectors, vectors, block_rows=1)) == brute_force(usable, usable, 10)
 

@@ -9,7 +9,8 @@ WITH texts AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), repeats AS (
     SELECT *,
-           run IS NOT NULL AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS again
+           run IS NOT NULL
+               AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS again
     FROM runs
 ), judged AS (
     SELECT doc_id, word, place,
@@ -19,6 +20,7 @@ WITH texts AS (
 SELECT doc_id,
        count(word) AS n_words,
        count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
