@@ -72,8 +72,18 @@ def test_neighbours_are_exact_however_many_members_are_hubs(spark, max_ordinary_
     assert tuples(found) == sorted(neighbours_by_brute_force(memberships, 4, min_shared))
 
 
-@pytest.mark.parametrize("max_links_per_task", [1000, 1])
-def test_cheapest_paths_in_tasks_and_by_joins(spark, max_links_per_task):
+@pytest.mark.parametrize("busy", [30, 200])
+def test_neighbours_are_exact_with_many_busy_accounts(spark, busy):
+    random = Random(busy)
+    sizes = [*random.choices(range(129, 250), k=busy), *random.choices(range(1, 6), k=300)]
+    baskets = [random.sample(range(300), size) for size in sizes]
+    memberships = [(member, item) for member, items in enumerate(baskets) for item in items]
+    found = most_similar(frame_of(spark, memberships, "member int, item int"), 5, 2)
+    assert tuples(found) == sorted(neighbours_by_brute_force(memberships, 5, 2))
+
+
+@pytest.mark.parametrize("only_some", [False, True])
+def test_cheapest_paths_between_all_or_only_some_nodes(spark, only_some):
     random = Random(4)
     links = [
         (graph, f"n{a}", f"n{b}", random.choice([0, 1, 2, 5, 2**31 - 1]))
@@ -82,9 +92,14 @@ def test_cheapest_paths_in_tasks_and_by_joins(spark, max_links_per_task):
     ]
     links += [(3, f"spoke{number}", "hub", number) for number in range(150)] + [(3, "hub", "", 1)]
     rows = frame_of(spark, links, "graph int, origin string, destination string, cost int")
-    found = cheapest_paths(rows, ["graph"], max_links_per_task)
+    expected, wanted = paths_by_brute_force(links), None
+    if only_some:
+        pairs = list(product(range(3), [f"n{a}" for a in range(7)], ["n2", "n8", "unknown"]))
+        wanted = frame_of(spark, pairs, "graph int, origin string, destination string")
+        expected = [path for path in expected if path[:3] in pairs]
+    found = cheapest_paths(rows, ["graph"], wanted)
     columns = ("graph", "origin", "destination", "total", "hops", "cost")
-    assert tuples(found, *columns) == paths_by_brute_force(links)
+    assert tuples(found, *columns) == expected
 
 
 def test_cheapest_connections(spark, data_dir):
@@ -93,12 +108,11 @@ def test_cheapest_connections(spark, data_dir):
     assert tuples(cheapest_connections(spark, data_dir)) == paths_by_brute_force(links)
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 5])
-def test_pagerank_with_a_dead_end_a_loop_and_an_island(spark, links_per_task):
+def test_pagerank_with_a_dead_end_a_loop_and_an_island(spark):
     links = [("a", "b", 3), ("a", "end", 1), ("b", "a", 1), ("b", "b", 2), ("start", "a", 9)]
     links += [("x", "y", 1), ("y", "x", 5), ("y", "z", 1), ("z", "y", 1)]
     rows = frame_of(spark, links, "origin string, destination string, weight int")
-    assert dict(pagerank(rows, links_per_task=links_per_task).collect()) == ranks_by_solving(links)
+    assert dict(pagerank(rows).collect()) == ranks_by_solving(links)
 
 
 def test_pagerank_of_a_graph_that_is_even_from_the_start(spark):

@@ -1,23 +1,28 @@
 """Exact nearest neighbours by the overlap of audiences.
 
-Counting co-occurrences costs the square of a member's number of items, which a few very active
+Counting co-occurrences costs the square of a member's number of items, which the very active
 members, the *hubs*, would dominate. Their items are therefore never paired. Instead each item
 carries a bit mask of the hubs in its audience, and the overlap of two items is what the ordinary
 members contribute plus the bits that their masks share. Items with too small an audience to reach
 the least overlap, such as one member's typos, take part in no pair at all.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import skew_join
+from wayfare.operators.key_ranges import with_position
 from wayfare.operators.ranking import top_k
-from wayfare.operators.tasks import spread
+from wayfare.operators.tasks import spread, task_count
 from wayfare.scratch import materialize
 
 MAX_ORDINARY_ITEMS = 128
-_MASK_BITS = 63
-_LANES = 16
+_ITEM = ("item", "size", "hubs", "mask", "id")
+_OTHER = ("other", "other_size", "other_hubs", "other_mask", "other_id")
+_SHARED_HUBS = """aggregate(
+    zip_with(mask, other_mask, (a, b) -> bit_count(a & b)), 0L, (total, bits) -> total + bits)"""
 
 
 def most_similar(
@@ -29,77 +34,87 @@ def most_similar(
     Ties go to the smaller ``other``. The result doesn't depend on ``max_ordinary_items``.
     """
     memberships = materialize(memberships.select("member", "item").distinct())
-    hub_bit = _hub_bit(memberships, max_ordinary_items)
-    items = materialize(
-        memberships.groupBy("item")
-        .agg(F.count("*").alias("size"), F.bit_or(hub_bit).alias("hubs"))
-        .where(F.col("size") >= min_shared)
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    others = items.toDF("other", "other_size", "other_hubs", "other_id")
-    ordinary = skew_join(memberships.where(hub_bit == 0), items.select("item", "id"), ["item"])
-    candidates = (
-        _count_together(ordinary, max_ordinary_items)
-        .unionByName(_linked_by_hubs(items, k, min_shared))
-        .groupBy("id", "other_id")
-        .agg(F.sum("together").alias("together"))
-    )
-    scored = (
-        skew_join(skew_join(candidates, items, ["id"]), others, ["other_id"])
-        .withColumn("shared", F.expr("together + bit_count(hubs & other_hubs)"))
-        .where(F.col("shared") >= min_shared)
-        .selectExpr("item", "other", "shared", "shared / (size + other_size - shared) AS jaccard")
-    )
-    ranked = top_k(scored, ["item"], [F.desc("jaccard"), "other"], k)
-    return ranked.select("item", "rk", "other", "shared", "jaccard")
+    active = memberships.groupBy("member").count().where(F.col("count") > max_ordinary_items)
+    hubs, hub_count = with_position(active.select("member"), ["member"])
+    numbered = skew_join(memberships, hubs, ["member"], "left")
+    items = materialize(_audiences(numbered, hub_count).where(F.col("size") >= min_shared))
 
+    ordinary = skew_join(numbered.where("position IS NULL"), items.select("item", "id"), ["item"])
+    pairs = skew_join(_count_together(ordinary), items, ["id"])
+    pairs = skew_join(pairs, items.toDF(*_OTHER), ["other_id"])
+    so_far = materialize(_best(_scored(pairs, min_shared), k))
+    by_hubs = _best(_scored(_hub_candidates(items, so_far, k, min_shared), min_shared), k)
+    # A pair found both ways has its whole overlap where the ordinary members were counted.
+    figures = (F.max(name).alias(name) for name in ("shared", "jaccard"))
+    return _best(so_far.union(by_hubs).groupBy("item", "other").agg(*figures), k)
 
-def _hub_bit(memberships: DataFrame, max_ordinary_items: int) -> Column:
-    """A member's bit in the masks, lowest for the most active hub, or 0 if it isn't a hub."""
-    sizes = memberships.groupBy("member").count().where(F.col("count") > max_ordinary_items)
-    hubs = sizes.orderBy(F.desc("count"), "member").take(_MASK_BITS)
-    bits = (F.when(F.col("member") == hub.member, 1 << at) for at, hub in enumerate(hubs))
-    return F.coalesce(*bits, F.lit(0)).cast("long")
 
+def _audiences(numbered: DataFrame, hub_count: int) -> DataFrame:
+    """Per item: the ``size`` of its audience, the ``hubs`` in it, their ``mask`` and an ``id``."""
+    words = numbered.groupBy("item", F.expr("coalesce(position div 64, -1) AS word")).agg(
+        F.count("*").alias("members"), F.expr("bit_or(shiftleft(1L, int(position % 64))) AS bits")
+    )
+    mask = f"transform(sequence(0L, {hub_count // 64}L), word -> coalesce(words[word], 0L))"
+    return (
+        words.groupBy("item")
+        .agg(
+            F.sum("members").alias("size"),
+            F.sum(F.bit_count("bits")).alias("hubs"),
+            F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"),
+        )
+        .withColumns({"mask": F.expr(mask), "id": F.monotonically_increasing_id()})
+        .select(*_ITEM)
+    )
 
-def _count_together(ordinary: DataFrame, stretch: int) -> DataFrame:
-    """How many ordinary members two items share, in both directions.
 
-    If there are more large members than bits in a mask, each of the rest is divided among tasks
-    in stretches of its items.
-    """
+def _count_together(ordinary: DataFrame) -> DataFrame:
+    """How many ordinary members two items share, in both directions."""
     baskets = ordinary.groupBy("member").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     return (
-        baskets.where("size(ids) > 1")
-        .selectExpr("member", "ids", f"explode(sequence(1, size(ids), {stretch})) AS start")
-        .transform(spread, "member", "start")
-        .selectExpr("ids", "start", f"posexplode(slice(ids, start, {stretch})) AS (at, low)")
-        .selectExpr("low", "explode(slice(ids, start + at + 1, size(ids))) AS high")
+        baskets.selectExpr("ids", "posexplode(ids) AS (at, low)")
+        .selectExpr("low", "explode(slice(ids, at + 2, size(ids))) AS high")
         .groupBy("low", "high")
         .count()
         .selectExpr("stack(2, low, high, high, low) AS (id, other_id)", "count AS together")
     )
 
 
-def _linked_by_hubs(items: DataFrame, k: int, min_shared: int) -> DataFrame:
+def _hub_candidates(items: DataFrame, so_far: DataFrame, k: int, min_shared: int) -> DataFrame:
     """The pairs that could be among the best through hubs alone.
 
     Items with equal masks share the same hubs with any other item, so the smaller audience wins
-    among them, and ``k + 1`` stand for them all. Two masks meet on their highest common bit. That
-    is never one of a mask's ``min_shared - 1`` lowest, so the largest hubs stay out of the join.
+    among them, and ``k + 1`` stand for them all. A pair is passed over if even all hubs of one side
+    couldn't beat the item's ``k``-th best so far. The others are scored within their tile of the
+    join, which sends on no more than ``k`` per item.
     """
-    items = items.where(F.bit_count("hubs") >= min_shared)
-    bits = f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(hubs, bit) = 1)"
-    meeting_bit = f"explode(slice({bits}, {min_shared}, {_MASK_BITS})) AS bit"
-    delegates = top_k(items, ["hubs"], ["size", "item"], k + 1)
-    # There are only few bits, so each one's items are dealt out to lanes, with all its delegates.
-    dealt = items.selectExpr("id", "hubs", f"pmod(hash(id), {_LANES}) AS lane", meeting_bit)
-    copied = delegates.selectExpr("id AS other_id", "hubs AS other_hubs", meeting_bit).selectExpr(
-        "*", f"explode(sequence(0, {_LANES - 1})) AS lane"
+    items = items.where(F.col("hubs") >= min_shared)
+    bars = so_far.where(F.col("rk") == k).selectExpr("item", "jaccard AS bar")
+    delegates = top_k(items, ["mask"], ["size", "item"], k + 1).select(*_ITEM).toDF(*_OTHER)
+    lanes = math.isqrt(task_count(items.sparkSession)) + 1
+
+    def tiled(rows: DataFrame, key: str, own: str, every: str) -> DataFrame:
+        dealt = f"pmod(hash({key}), {lanes}) AS {own}"
+        copied = f"explode(sequence(0, {lanes - 1})) AS {every}"
+        return spread(rows.selectExpr("*", dealt, copied), "lane", "other_lane")
+
+    most = F.least("hubs", "other_hubs")
+    return (
+        tiled(items.join(bars, "item", "left"), "id", "lane", "other_lane")
+        .join(tiled(delegates, "other_id", "other_lane", "lane"), ["lane", "other_lane"])
+        .where("id != other_id")
+        .where(most / (F.col("size") + F.col("other_size") - most) >= F.zeroifnull("bar"))
+        .withColumn("together", F.lit(0))
     )
+
+
+def _scored(pairs: DataFrame, min_shared: int) -> DataFrame:
     return (
-        spread(dealt, "bit", "lane")
-        .join(spread(copied, "bit", "lane"), ["bit", "lane"])
-        .where("id != other_id AND shiftright(hubs & other_hubs, bit) = 1")
-        .selectExpr("id", "other_id", "0L AS together")
+        pairs.withColumn("shared", F.col("together") + F.expr(_SHARED_HUBS))
+        .where(F.col("shared") >= min_shared)
+        .selectExpr("item", "other", "shared", "shared / (size + other_size - shared) AS jaccard")
     )
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    ranked = top_k(scored, ["item"], [F.desc("jaccard"), "other"], k)
+    return ranked.select("item", "rk", "other", "shared", "jaccard")

@@ -15,44 +15,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import skew_join
-from wayfare.scratch import materialize
+from wayfare.scratch import Steps, materialize
 
-LINKS_PER_TASK = 500_000
 _STEPS = 10
 _MAX_EXTRAPOLATIONS = 300
 
 
-def pagerank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    links_per_task: int = LINKS_PER_TASK,
-) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Every ``node`` of the links (``origin, destination, weight``) with its ``score``.
 
     The scores add up to 1. The iteration ends when a step moves a typical score by less than the
-    share ``tolerance`` of the mean score. Fewer than ``links_per_task`` links are broadcast, which
-    spares every step its shuffles.
+    share ``tolerance`` of the mean score.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    shares = materialize(_shares(links, damping))
-    tasks = shares.count() // links_per_task + 1
-    scores = shares.where("is_own").selectExpr("node", "1D AS score_0")
-
-    def flows(trail: DataFrame) -> DataFrame:
-        if tasks == 1:
-            return trail.join(F.broadcast(shares), "node")
-        return skew_join(shares, trail, ["node"])
-
-    for _ in range(_MAX_EXTRAPOLATIONS):
-        trail = scores.coalesce(tasks)
-        for step in range(_STEPS):
-            trail = _advance(flows(trail), step, damping)
-        scores, moved = _extrapolate(materialize(trail).coalesce(tasks))
-        if moved <= tolerance:
-            total = scores.agg(F.sum("score_0")).scalar()
-            return scores.select("node", (F.col("score_0") / total).alias("score"))
+    with Steps(links.sparkSession) as steps:
+        shares = steps.keep(_shares(links, damping))
+        scores = shares.where("is_own").selectExpr("node", "1D AS score_0")
+        for _ in range(_MAX_EXTRAPOLATIONS):
+            for step in range(_STEPS):
+                scores = steps.keep(_advance(skew_join(shares, scores, ["node"]), step, damping))
+            scores, moved = _extrapolate(scores)
+            if moved <= tolerance:
+                total = scores.agg(F.sum("score_0")).scalar()
+                return materialize(scores.select("node", (F.col("score_0") / total).alias("score")))
     raise ArithmeticError(f"the scores still move by {moved}, more than the tolerance {tolerance}")
 
 

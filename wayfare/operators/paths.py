@@ -1,22 +1,16 @@
-"""Cheapest paths between all nodes of one or many directed graphs."""
+"""Cheapest paths in one or many directed graphs, by joining a frontier with the links."""
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import skew_join
-from wayfare.scratch import materialize
-
-MAX_LINKS_PER_TASK = 40_000
-_ORIGINS_PER_TASK = 64
+from wayfare.scratch import Steps, materialize
 
 
 def cheapest_paths(
-    links: DataFrame, graph: Sequence[str] = (), max_links_per_task: int = MAX_LINKS_PER_TASK
+    links: DataFrame, graph: Sequence[str] = (), wanted: DataFrame | None = None
 ) -> DataFrame:
     """The cheapest way from each node to every other node that it can reach.
 
@@ -24,86 +18,55 @@ def cheapest_paths(
     ``origin`` and ``destination`` with a non-negative 32-bit ``cost``. The result has the same key,
     the least ``total`` cost, the fewest ``hops`` at that total, and the ``cost`` of a direct link.
 
-    While no graph has more than ``max_links_per_task`` links, each task searches from a share of
-    one graph's origins. Larger graphs are searched by joins, one hop at a time.
+    Each hop extends, and writes, only the paths that the last one improved. If ``wanted`` lists
+    keys, the search starts from their origins alone and leaves each once its answers are final.
     """
-    links = materialize(
-        links.where("origin != destination").select(*graph, "origin", "destination", "cost")
-    )
-    most_links, most_origins = (
-        links.groupBy(*graph)
-        .agg(F.count("*").alias("links"), F.approx_count_distinct("origin").alias("origins"))
-        .agg(F.zeroifnull(F.max("links")), F.zeroifnull(F.max("origins")))
-        .first()
-    )
-    if most_links > max_links_per_task:
-        return _search_by_joins(links, graph)
-    return _search_in_tasks(links, graph, max(1, math.ceil(most_origins / _ORIGINS_PER_TASK)))
+    pair = [*graph, "origin", "destination"]
+    with Steps(links.sparkSession) as steps:
+        links = steps.keep(links.where("origin != destination").select(*pair, "cost"))
+        onward = links.toDF(*graph, "destination", "next", "next_cost")
+        frontier = links.selectExpr(*pair, "CAST(cost AS bigint) AS total", "1 AS hops")
+        if wanted is not None:
+            possible = _among(wanted.where("origin != destination"), links, [*graph, "destination"])
+            wanted = steps.keep(possible.select(*pair))
+            frontier = _among(frontier, wanted, pair[:-1])
 
+        known = frontier
+        while not frontier.isEmpty():
+            if wanted is not None:
+                frontier = _still_searching(frontier, known, wanted)
+            longer = (
+                skew_join(frontier, onward, [*graph, "destination"])
+                .where("origin != next")
+                .groupBy(*graph, "origin", F.col("next").alias("destination"))
+                .agg(F.expr("min(total + next_cost) AS total"), F.expr("min(hops) + 1 AS hops"))
+            )
+            earlier = known.selectExpr(*pair, "total AS earlier_total")
+            no_better = F.col("earlier_total") <= F.col("total")
+            frontier = steps.keep(skew_join(longer, earlier, pair, "left_anti", no_better))
+            known = known.union(frontier)
 
-def _search_in_tasks(links: DataFrame, graph: Sequence[str], shares: int) -> DataFrame:
-    def search(key, rows):
-        """Bellman-Ford from this share's origins at once, one matrix row for each."""
-        rows = rows.sort_values("destination")
-        numbers, nodes = pd.factorize(pd.concat([rows.origin, rows.destination]), sort=True)
-        tails, heads = np.split(numbers, 2)
-        targets, first_link = np.unique(heads, return_index=True)
-        origins = np.unique(tails)[key[-1] :: shares]
-        # Total and hops share one integer, so that a single minimum orders by both.
-        hop_limit, unreached = len(rows) + 1, 1 << 62
-        lengths = rows.cost.to_numpy("int64") * hop_limit + 1
-
-        def extend(known):
-            found = np.minimum.reduceat(known[:, tails] + lengths, first_link, axis=1)
-            extended = known.copy()
-            extended[:, targets] = np.minimum(known[:, targets], found)
-            return extended
+        answers = known if wanted is None else _among(known, wanted, pair)
+        return materialize(
+            answers.groupBy(*pair).agg(
+                F.expr("int(min(total) FILTER (WHERE hops = 1)) AS cost"),
+                F.min("total").alias("total"),
+                F.min_by("hops", "total").alias("hops"),
+            )
+        )
 
-        previous = np.full((len(origins), len(nodes)), unreached)
-        previous[np.arange(len(origins)), origins] = 0
-        best = direct = extend(previous)
-        while not np.array_equal(best, previous):
-            previous, best = best, extend(best)
-        at = np.nonzero((best > 0) & (best < unreached))
-        paths = {
-            "origin": nodes[origins[at[0]]],
-            "destination": nodes[at[1]],
-            "cost": pd.arrays.IntegerArray(direct[at] // hop_limit, direct[at] == unreached),
-            "total": best[at] // hop_limit,
-            "hops": best[at] % hop_limit,
-        }
-        return pd.DataFrame(dict(zip(graph, key)) | paths)
 
-    schema = links.selectExpr("*", "0L AS total", "0 AS hops").schema
-    shared = links.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    return shared.groupBy(*graph, "share").applyInPandas(search, schema)
+def _among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def _search_by_joins(links: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Extend only the paths that the last step improved, until there are none."""
-    onward = links.toDF(*graph, "destination", "next", "next_cost")
-    paths = links.selectExpr("*", "CAST(cost AS bigint) AS total", "1 AS hops", "true AS improved")
-    while not paths.where("improved").isEmpty():
-        longer = (
-            skew_join(paths.where("improved"), onward, [*graph, "destination"])
-            .where("origin != next")
-            .selectExpr(
-                *graph,
-                "origin",
-                "next AS destination",
-                "total + next_cost AS total",
-                "hops + 1 AS hops",
-                "improved",
-            )
-        )
-        paths = materialize(
-            paths.withColumn("improved", F.lit(False))
-            .unionByName(longer, allowMissingColumns=True)
-            .groupBy(*graph, "origin", "destination")
-            .agg(
-                F.min("cost").alias("cost"),
-                F.min(F.struct("total", "hops", "improved")).alias("best"),
-            )
-            .select(*links.columns, "best.*")
-        )
-    return paths.drop("improved")
+def _still_searching(frontier: DataFrame, known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The paths whose origin has a wanted destination that is unreached, or reached more dearly."""
+    pair, origin = wanted.columns, wanted.columns[:-1]
+    best = known.groupBy(*pair).agg(F.min("total").alias("best"))
+    answered = (
+        wanted.join(best, pair, "left")
+        .groupBy(*origin)
+        .agg(F.when(F.count("best") == F.count("*"), F.max("best")).alias("dearest"))
+    )
+    return skew_join(frontier, answered, origin, "left_anti", F.col("total") >= F.col("dearest"))

@@ -2,18 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from wayfare.scratch import on_one_machine
-
 SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def task_count(spark: SparkSession) -> int:
-    """The session's number of shuffle tasks, and at least one for every core.
-
-    Spark's default of 200 counts on a cluster only. On one machine it would be mostly overhead.
-    """
-    default = "1" if on_one_machine(spark) else spark.conf.get(SHUFFLE_TASKS_SETTING)
-    configured = int(spark.conf.get(SHUFFLE_TASKS_SETTING, default))
+    """The number of shuffle tasks that the session was given, and at least one for every core."""
+    configured = int(spark.conf.get(SHUFFLE_TASKS_SETTING, "1"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 

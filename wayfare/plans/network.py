@@ -15,12 +15,11 @@ from wayfare.scratch import materialize
 def legs_of_searched_routes(log: DataFrame, routes: DataFrame) -> DataFrame:
     """Each searched route with the fewest flights that serve it, or null if none lead there."""
     flights = known_routes(routes).toDF("origin", "destination").withColumn("cost", F.lit(1))
-    ways = cheapest_paths(flights).selectExpr("origin AS dep", "destination AS arr", "hops")
-    return (
-        route_searches(log)
-        .join(ways, ["dep", "arr"], "left")
-        .selectExpr("dep", "arr", "searches", "IF(dep = arr, 0, hops) AS legs")
-    )
+    searched = materialize(route_searches(log))
+    wanted = searched.selectExpr("dep AS origin", "arr AS destination")
+    ways = cheapest_paths(flights, wanted=wanted).select("origin", "destination", "hops")
+    answered = searched.join(ways.toDF("dep", "arr", "hops"), ["dep", "arr"], "left")
+    return answered.selectExpr("dep", "arr", "searches", "IF(dep = arr, 0, hops) AS legs")
 
 
 def cheapest_connections(prices: DataFrame, first_departure: date) -> DataFrame:
