@@ -55,6 +55,7 @@ def test_only_a_whole_object_is_well_formed_json(spark):
     sound = ["{}", ' {"a": [1]}\n', '{"a": "text"}', '{"items": 1, "misfit": 2}']
     spoiled = ["", "null", "7", "[{}]", "{} x", "{},{}", "{}]", "{}]}", '{"a": [1', "{'a': [1]}"]
     spoiled += ['{"b": NaN}', '{"b": "\\q"}', '{"a": [1],}', '{}],"b":[1', None]
+    spoiled += ['{},null],"sealed":true} junk', '{},null],"seal":0} junk']
     assert_maps(
         spark,
         lambda text: parsing.json_object(text, "a: array<int>").isNotNull(),

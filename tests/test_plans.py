@@ -78,4 +78,6 @@ def test_range_and_grid_queries_need_neither_cross_joins_nor_broadcasts(large, o
 
 
 def test_a_fare_line_is_parsed_in_one_place(spark, odd_data):
-    assert plan_of(QUERIES["fare_calendar"](spark, odd_data)).count("from_json") == 1
+    plan = plan_of(QUERIES["fare_calendar"](spark, odd_data))
+    assert sum("from_json" in line for line in plan.splitlines()) == 1
+    assert plan.count("StructField(dc,VariantType") == 1

@@ -9,8 +9,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 UNSIGNED_DECIMAL = r"[0-9]+(\.[0-9]+)?"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# Read as text, a string loses its quotes. This first letter tells it from all other JSON values.
+_STRING_MARK = "s"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -66,21 +70,54 @@ def json_object(text: Column, members: str) -> Column:
     """The listed members (``"name: type, ..."``) of a well-formed JSON object, else null.
 
     A member, or an element nested in it, that doesn't fit its type is null by itself and leaves
-    its siblings intact. Only texts with such misfits are parsed in full, which takes twice as long.
+    its siblings intact. Only texts with such misfits are read again, level by level. So whether a
+    text counts as an object doesn't depend on the members asked for.
     """
-    # Both parsers stop after the first value and would overlook trailing junk, so the text is put
-    # into an envelope that must be read to its end.
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',null],"sealed":true}'))
-    schema = f"struct<items: array<struct<{members}>>, sealed: boolean, misfit: string>"
+    wanted = StructType.fromDDL(f"struct<{members}>")
+    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1"')
+    untyped = _whole_object(marked, _as_texts(wanted))
+    return F.coalesce(_whole_object(text, members), _typed_members(untyped, wanted))
+
+
+def _whole_object(text: Column, members: str) -> Column:
+    """The members of an object that fits them and has nothing after it, else null."""
+    # The parser stops after the first value, so the text goes into an envelope that must be read
+    # to its end. The seal there depends on the text, which therefore can't bring its own.
+    seal = F.xxhash64(text)
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',null],"seal":'), seal, F.lit("}"))
+    schema = f"struct<items: array<struct<{members}>>, seal: bigint, misfit: string>"
 
     def content(parsed: Column) -> Column:
-        intact = parsed["sealed"] & parsed["misfit"].isNull() & (F.size(parsed["items"]) == 2)
-        return F.when(intact, parsed["items"][0])
+        intact = (parsed["seal"] == seal) & parsed["misfit"].isNull()
+        return F.when(intact & (F.size(parsed["items"]) == 2), parsed["items"][0])
+
+    return let(F.from_json(envelope, schema, _STRICT_JSON), content)
+
+
+def _as_texts(members: StructType) -> str:
+    return ", ".join(f"{_STRING_MARK}{name}: string" for name in members.names)
+
+
+def _typed_members(untyped: Column, members: StructType) -> Column:
+    def typed(texts: Column) -> Column:
+        values = (_typed(texts[_STRING_MARK + m.name], m.dataType).alias(m.name) for m in members)
+        return F.when(texts.isNotNull(), F.struct(*values))
+
+    return let(untyped, typed)
+
 
-    return F.coalesce(
-        let(F.from_json(envelope, schema, _STRICT_JSON), content),
-        let(F.try_variant_get(F.try_parse_json(envelope), "$", schema), content),
-    )
+def _typed(text: Column, wanted: DataType) -> Column:
+    """A value that was read as text: a marked string, or else JSON whose strings are marked."""
+    if isinstance(wanted, StructType):
+        schema = f"struct<{_as_texts(wanted)}>"
+        return _typed_members(F.from_json(F.when(text.startswith("{"), text), schema), wanted)
+    if isinstance(wanted, ArrayType):
+        elements = F.from_json(F.when(text.startswith("["), text), "array<string>")
+        return F.transform(elements, lambda element: _typed(element, wanted.elementType))
+    string = F.when(text.startswith(_STRING_MARK), F.substr(text, F.lit(2)).try_cast(wanted))
+    if isinstance(wanted, StringType):
+        return string.otherwise(text)
+    return string.otherwise(F.try_parse_json(text).try_cast(wanted))
 
 
 def json_string(member: Column) -> Column:
