@@ -1,3 +1,6 @@
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -53,9 +56,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def large(spark, monkeypatch) -> SparkSession:
+def large(spark) -> SparkSession:
     """A session that treats the tests' few rows as if they were many."""
-    monkeypatch.setattr("wayfare.sources.inputs.SMALL_BYTES_PER_CORE", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.files.minPartitionNum", "16")
@@ -86,3 +88,21 @@ def inputs(spark, odd_data) -> Inputs:
 @pytest.fixture
 def outputs(spark, tmp_path) -> Outputs:
     return Outputs(spark, str(tmp_path / "outputs"))
+
+
+@pytest.fixture
+def rows_per_task(spark):
+    """Gives the number of shuffled rows that each task has read since the test began."""
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
+    listeners.waitUntilEmpty()
+    start = path.stat().st_size
+
+    def read() -> list[int]:
+        listeners.waitUntilEmpty()
+        with path.open("rb") as log:
+            log.seek(start)
+            ends = [json.loads(line) for line in log if b'"Event":"SparkListenerTaskEnd"' in line]
+        return [end["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for end in ends]
+
+    return read

@@ -114,10 +114,9 @@ def test_a_key_may_lie_in_the_ranges_of_several_owners(spark):
     ]
 
 
-def test_a_wide_row_is_numbered_the_same_in_stretches(inputs):
-    cells = inputs.read("cell_store")
-    in_stretches = cell_reads.read_raw(cells, 3, qualifiers_per_task=4)
-    assert tuples(in_stretches) == tuples(cell_reads.read_raw(cells, 3))
+def test_a_wide_row_is_numbered_the_same_in_few_and_in_many_stretches(inputs, large):
+    in_many = cell_reads.read_raw(large.read.parquet(inputs.path("cell_store")), 3)
+    assert tuples(in_many) == tuples(cell_reads.read_raw(inputs.read("cell_store"), 3))
 
 
 @pytest.mark.parametrize(
@@ -137,12 +136,13 @@ def test_a_delete_reaches_as_far_as_its_targets(spark, cells, whole_row, targets
     assert remaining(cell_deletes.delete_scopes(cells, cell_deletes.scopes_of(deletes))) == left
 
 
-def test_many_scopes_mark_the_same_cells_as_few(inputs):
+def test_listed_scopes_mark_the_same_cells_as_a_join_per_level(inputs, monkeypatch):
     cells, scopes = inputs.read("cell_store"), cell_deletes.scopes_of(inputs.read("cell_deletes"))
     per_row = [count for _, count in scopes.groupBy("rowkey").count().collect()]
     assert min(per_row) <= cell_deletes.MAX_SCOPES_PER_CELL < max(per_row)
-    as_many = cell_deletes.with_last_delete(cells, scopes, few=0)
-    assert tuples(as_many) == tuples(cell_deletes.with_last_delete(cells, scopes))
+    listed = tuples(cell_deletes.with_last_delete(cells, scopes))
+    monkeypatch.setattr(cell_deletes, "MAX_SCOPES_PER_CELL", 0)
+    assert listed == tuples(cell_deletes.with_last_delete(cells, scopes))
 
 
 @pytest.mark.parametrize("columns", [{}, {"basic": []}])

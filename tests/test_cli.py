@@ -16,6 +16,7 @@ COMMANDS = {
     f"nightly {DAY}": "serving_cells",
     f"compose {DAY}": "served_routes",
     f"respond {DAY}": "responses",
+    f"load-and-serve {DAY}": "responses",
     f"evaluate {DAY}": "evaluation",
     "backfill --first-day 2024-12-19 --last-day 2024-12-20 --redo": "top_routes_by_day",
     "validate-log": "clean_log",
@@ -70,6 +71,8 @@ def test_a_fare_file_is_loaded_compacted_and_kept(outputs, tmp_path, capsys):
     run(f"load-fare-file --path {file} {crawl}", outputs)
     run("compact --table fares_of_2024", outputs)
     run("snapshot --table fares_of_2024 --name morning", outputs)
+    run("scan --table fares_of_2024 --start 0 --stop g --into found", outputs)
+    assert tuples(outputs.table("found").read(), "ts", "value") == [(9, "[]")]
     assert capsys.readouterr().out == "lines written: 2\nsnapshot: morning\n"
     kept = outputs.table("fares_of_2024").read_snapshot("morning")
     assert tuples(kept, "qualifier", "ts", "value") == [("zhifei", 9, "[]")]

@@ -2,14 +2,16 @@
 
 import json
 from datetime import datetime, timedelta
-from pathlib import Path
+from random import Random
 
 import pytest
 
 from tests.odd_tables import TIMESTAMPS, odd_tables
-from tests.support import assert_matches_sql, write_table
+from tests.support import assert_matches_sql, frame_of, tuples, write_table, write_tables
 from wayfare.jobs.cells import pending_deletes
 from wayfare.operators.cell_deletes import with_last_delete
+from wayfare.operators.cell_reads import read_raw
+from wayfare.operators.overlap import most_similar
 from wayfare.queries import RUN_DAY
 from wayfare.queries.catalog import all_queries
 from wayfare.sources.inputs import Inputs
@@ -17,6 +19,9 @@ from wayfare.sources.inputs import Inputs
 HOT_ROWS = 24_000
 FILES = 8
 FARE = {"dc": "PEK", "ac": "SHA", "da": "2024-12-31", "dl": [[{"cs": [{"fp": "800"}]}]]}
+PAYMENT = {"orderstatue": "5", "dt": str(RUN_DAY)}
+BOOKING = {"user_id": "hot", "dep_code": "PEK", "arr_code": "SHA", "dt": str(RUN_DAY)}
+BOOKING["dep_time"] = datetime(2024, 12, 31)
 
 
 def hot_rows(number: int) -> dict[str, dict]:
@@ -32,6 +37,8 @@ def hot_rows(number: int) -> dict[str, dict]:
         "live_searches": {"rowkey": f"hot_1220120001{number}", **route},
         "cell_store": {"seq": -1 - number, "ts": TIMESTAMPS[1] + 20_000 * step, **column},
         "fare_lines": {"line_id": -1 - number, "line": json.dumps(FARE), **crawl},
+        "air_orders": {"order_id": -1 - number, **PAYMENT},
+        "air_order_details": {"order_id": -1 - step, "create_time": time, **BOOKING},
     }
 
 
@@ -47,32 +54,16 @@ def hot_data(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture
-def rows_per_task(spark):
-    """Gives the number of shuffled rows that each task has read since the test began."""
-    listeners = spark.sparkContext._jsc.sc().listenerBus()
-    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
-    listeners.waitUntilEmpty()
-    start = path.stat().st_size
-
-    def read() -> list[int]:
-        listeners.waitUntilEmpty()
-        with path.open("rb") as log:
-            log.seek(start)
-            ends = [json.loads(line) for line in log if b'"Event":"SparkListenerTaskEnd"' in line]
-        return [end["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for end in ends]
-
-    return read
-
-
 @pytest.mark.parametrize(
     "name",
     [
         "apply_delete_requests",
         "best_route_table",
         "current_day_top_routes",
+        "daily_run",
         "fare_lead_curve",
         "get_rows",
+        "hit_rate_by_rank",
         "point_in_time_evaluation",
         "read_cells_as_of",
         "retain_versions",
@@ -93,12 +84,40 @@ def test_a_hot_row_with_many_deletes_is_split(large, hot_data, rows_per_task, br
     large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     large.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
     inputs = Inputs(large, hot_data)
-    marked = with_last_delete(inputs.read("cell_store"), pending_deletes(inputs), few=0)
+    marked = with_last_delete(inputs.read("cell_store"), pending_deletes(inputs))
     remaining = marked.where("deleted_at IS NULL").drop("deleted_at")
     assert_matches_sql(remaining, "apply_delete_requests", hot_data)
     assert max(rows_per_task()) < HOT_ROWS / 5
 
 
+def test_the_daily_run_never_lists_a_buyers_millions_of_tickets(large, tmp_path, rows_per_task):
+    tables = {
+        "search_log": [],
+        "live_searches": [{"rowkey": "hot_1220", "dep": "PEK", "arr": "SHA"}],
+        "air_orders": [{"order_id": 1, **PAYMENT}] * 7000,
+        "air_order_details": [{"order_id": 1, **BOOKING}] * 7000,
+    }
+    result = all_queries()["daily_run"](large, write_tables(tmp_path, tables))
+    assert tuples(result) == [("hot", 1, 49_000_000, 49_000_000)]
+    assert sum(rows_per_task()) < 20_000
+
+
+def test_a_wide_row_is_numbered_by_many_tasks(large, rows_per_task):
+    columns = ("'hot' AS rowkey", "'seen' AS family", "format_string('q%06d', id) AS qualifier")
+    cells = large.range(0, HOT_ROWS, 1, 8).selectExpr(*columns, "id AS ts", "'' AS value")
+    assert read_raw(cells, 3).where("cell_no = ts + 1").count() == HOT_ROWS
+    assert max(rows_per_task()) < HOT_ROWS / 3
+
+
+def test_twice_the_routes_of_busy_accounts_shuffle_about_twice_the_rows(large, rows_per_task):
+    random, shuffled = Random(5), []
+    for routes in (500, 1000):
+        searched = [(user, n) for user in range(30) for n in range(routes) if random.random() < 0.5]
+        most_similar(frame_of(large, searched, "member int, item int"), 5, 2).toArrow()
+        shuffled.append(sum(rows_per_task()) - sum(shuffled))
+    assert shuffled[1] < 2.3 * shuffled[0]
+
+
 def test_the_measure_notices_a_hot_group_in_one_task(large, hot_data, rows_per_task):
     large.read.parquet(f"{hot_data}/search_log.parquet").repartition("userid").toArrow()
     assert max(rows_per_task()) >= HOT_ROWS

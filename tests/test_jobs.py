@@ -3,15 +3,24 @@
 import json
 from dataclasses import replace
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, frame_of, run_sql, stop_before, tuples, write_tables
-from wayfare.jobs import cells, fares, preferences, searches
+from tests.support import (
+    assert_matches_sql,
+    frame_of,
+    plan_of,
+    run_sql,
+    stop_before,
+    tuples,
+    write_tables,
+)
+from wayfare.jobs import cells, fares, preferences, searches, warehouse
 from wayfare.jobs.daily import STAGES, DailyRun
 from wayfare.operators.cell_versions import CELL
-from wayfare.plans.preferences import Scoring
+from wayfare.plans.preferences import Scoring, churn, stored_scores
 from wayfare.queries import RUN_DAY
 from wayfare.queries.catalog import expected_sql
 from wayfare.queries.cells.writes import bulk_load_multi_file
@@ -111,8 +120,7 @@ def test_the_daily_run_resumes_after_its_finished_stages(inputs, outputs):
         run.run()
     assert run.run() == ["blend", "evaluate"]
     assert run.run() == []
-    columns = ("userid", "size(predicted) AS routes", "ticketsize", "num")
-    assert_matches_sql(run.result("evaluate").selectExpr(*columns), "daily_run", inputs.folder)
+    assert_matches_sql(run.result("evaluate"), "daily_run", inputs.folder)
 
     assert run.run(["blend"], redo=True) == ["blend"]
     assert [stage for stage in STAGES if not run.is_finished(stage)] == ["evaluate"]
@@ -139,6 +147,58 @@ def test_a_backfill_touches_only_the_days_that_are_due(inputs, outputs):
     assert_matches_sql(week, "preferences_backfill", inputs.folder)
 
 
+def test_a_backfill_with_another_scoring_redoes_its_days(inputs, outputs):
+    other = Scoring(decay=Decimal("0.5"))
+    preferences.backfill(inputs, outputs, RUN_DAY, RUN_DAY)
+    again = preferences.backfill(inputs, outputs, RUN_DAY, RUN_DAY, other)
+    fresh = preferences.backfill(inputs, Outputs.scratch(inputs.spark), RUN_DAY, RUN_DAY, other)
+    assert tuples(again) == tuples(fresh)
+
+
+def test_nothing_churns_right_after_a_refresh(spark, data_dir, outputs):
+    inputs = Inputs(spark, data_dir)
+    stored = stored_scores(preferences.refresh_store(inputs, outputs, RUN_DAY))
+    report = churn(stored, preferences.rank_routes(inputs, RUN_DAY))
+    assert set(tuples(report, "entered", "dropped", "new_best")) == {(0, 0, False)}
+
+
+def test_responses_come_from_the_nightly_cells_also_after_a_stop(spark, outputs, tmp_path):
+    search = {"log_id": 1, "userid": "ann", "dep": "A", "arr": "B", "usecache": 1}
+    old = {"ann": "(X,Y,d,F,9)", "bob": "(X,Y,d,F,0.5)#(cut", "cy": None}
+    tables = {
+        "search_log": [search | {"dt": str(YESTERDAY), "pdate": "2025-01-01"}],
+        "pref_store": [{"userid": user, "data": old[user], "written_on": RUN_DAY} for user in old],
+        "live_searches": [{"rowkey": "bob_1220", "dep": "X", "arr": "Y", "depdate": "e"}],
+    }
+    inputs = Inputs(spark, write_tables(tmp_path, tables))
+    ann = "{'dep':'A','arr':'B','date':'2025-01-01','cabin':'null','rate':0.7}"
+    bob = "{'dep':'X','arr':'Y','date':'e','cabin':'null','rate':"
+    expected = [
+        ("ann", "{'curday':null,'compose':[" + ann + "]}"),
+        ("bob", "{'curday':[" + bob + "1.0}],'compose':[" + bob + "1.5}]}"),
+        ("cy", "{'curday':null,'compose':null}"),
+    ]
+    with stop_before(preferences.RESPONSES):
+        preferences.load_and_serve(inputs, outputs, RUN_DAY)
+    preferences.load_and_serve(inputs, outputs, RUN_DAY)
+    assert tuples(outputs.table(preferences.RESPONSES).read()) == expected
+    preferences.serve(replace(inputs, locations={"search_log": "nowhere"}), outputs, RUN_DAY)
+    assert tuples(outputs.table(preferences.RESPONSES).read()) == expected
+    assert tuples(outputs.table(preferences.UNREADABLE_ENTRIES).read()) == [("bob", 2, "(cut")]
+    assert outputs.cell_table(preferences.SERVING_CELLS).writes().count() == 3 + 7
+
+
+def test_catalog_tables_are_read_by_day_and_replaced_whole(spark, inputs):
+    spark.sql("CREATE DATABASE travel")
+    spark.range(3).write.saveAsTable("travel.best")
+    named = warehouse.import_tables(inputs, "travel")
+    assert "PartitionFilters: [dt" in plan_of(preferences.rank_routes(named, RUN_DAY))
+    for day in (YESTERDAY, RUN_DAY):
+        warehouse.train_and_evaluate(named, day, "travel.best", "hits")
+    assert_matches_sql(spark.table("travel.best"), "best_route_table", inputs.folder)
+    assert_matches_sql(spark.table("hits"), "daily_run", inputs.folder)
+
+
 def test_every_log_row_ends_up_clean_or_in_quarantine(inputs, outputs):
     searches.validate_log(inputs, outputs)
     searches.validate_log(inputs, outputs)
@@ -174,8 +234,10 @@ def test_a_fare_file_is_loaded_by_year_and_loading_it_again_changes_nothing(outp
     assert stored_prices(outputs) == [(2024, 7, "1"), (2025, 7, "2")]
 
     fares.load_file(outputs, str(second), RUN_DAY, 7, "zhifei")
-    fares.load_file(outputs, str(first), RUN_DAY, 7, "zhifei")
-    assert stored_prices(outputs) == [(2024, 7, "3"), (2025, 7, "2")]
+    for _ in range(2):
+        fares.load_file(outputs, str(first), RUN_DAY, 7, "zhifei")
+        assert stored_prices(outputs) == [(2024, 7, "3"), (2025, 7, "2")]
+        fares.yearly_tables(outputs)[2024].compact()
     quarantine = outputs.table(fares.REJECTED_LINES).read()
     assert tuples(quarantine, "line", "verdict") == [(lines[2], "bad_json")]
 
@@ -190,6 +252,19 @@ def test_the_last_line_wins_in_a_file_that_many_tasks_read(spark, tmp_path):
     assert outputs.cell_table(f"{fares.YEARLY_PREFIX}2025").exists(["basic"])
 
 
+def test_many_loads_leave_a_bounded_number_of_parts(spark, outputs, monkeypatch):
+    monkeypatch.setattr("wayfare.sources.cell_table.MAX_PARTS", 2)
+    monkeypatch.setattr("wayfare.jobs.fares.MAX_PARTS", 2)
+    for hour in range(7):
+        texts = (fare_line("2024-12-31", str(hour)), "")
+        lines = [(n, RUN_DAY, hour, "zhifei", text) for n, text in enumerate(texts)]
+        fares.load_lines(frame_of(spark, lines, SCHEMAS["fare_lines"]), outputs, str(hour), 0)
+        for name in ("fares_of_2024", fares.REJECTED_LINES):
+            assert len(outputs.table(name).current().parts) <= 3
+    assert stored_prices(outputs) == [(2024, hour, str(hour)) for hour in range(7)]
+    assert outputs.table(fares.REJECTED_LINES).read().count() == 7
+
+
 def test_within_one_load_the_line_id_decides_even_across_a_compaction(spark, outputs):
     for line_id in (5, 7, 6):
         line = (line_id, RUN_DAY, 0, "zhifei", fare_line("2024-12-31", str(line_id)))
@@ -267,7 +342,14 @@ def test_a_strict_family_check_names_what_is_missing(inputs):
         cells.check_families(inputs, ["basic", "extra"], strict=True)
 
 
-def test_a_missing_table_has_no_families_and_no_rows(inputs, outputs, tmp_path):
+def test_a_strict_family_check_says_how_many_more_are_missing(inputs):
+    with pytest.raises(MissingFamilyError, match="and 21 more"):
+        cells.check_families(inputs, [f"extra{number}" for number in range(120)], strict=True)
+
+
+def test_a_missing_table_is_reported_as_missing_and_has_no_rows(inputs, outputs, tmp_path):
     missing = replace(inputs, locations={"cell_store": str(tmp_path / "missing")})
-    assert {row.present for row in cells.check_families(missing, ["basic"]).collect()} == {False}
+    for strict in (False, True):
+        exists, usage = cells.check_families(missing, ["basic"], strict)
+        assert not exists and {row.present for row in usage.collect()} == {False}
     assert cells.export_preferences(missing, outputs).isEmpty()

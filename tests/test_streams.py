@@ -1,5 +1,7 @@
 """Streaming jobs give the batch result whatever the arrival order, and survive a stop."""
 
+import json
+import re
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -21,8 +23,9 @@ from wayfare.queries import RUN_DAY
 from wayfare.queries.catalog import expected_sql
 from wayfare.sources.inputs import Inputs, SchemaError
 from wayfare.sources.outputs import Outputs
+from wayfare.sources.table import Table
 from wayfare.streaming.cells import CellMutations
-from wayfare.streaming.fares import FareDropAlerts, FareLoad
+from wayfare.streaming.fares import FareDropAlerts, FareFiles, FareLoad
 from wayfare.streaming.preferences import ComposedPreferences, RouteScores
 from wayfare.streaming.searches import SearchIngest, SearchSessions, TrendingRoutes
 from wayfare.streaming.sinks import KeyedTable
@@ -129,13 +132,67 @@ def test_the_ingest_reads_day_folders_and_quarantines_rows_without_a_key(inputs,
     assert tuples(job.rejected.read()) == tuples(keyless)
 
 
-def test_the_fare_stream_keeps_every_hour_and_quarantines_invalid_lines(inputs, outputs):
+def test_the_fare_stream_keeps_every_hour_and_quarantines_invalid_lines(
+    inputs, outputs, rows_per_task
+):
     FareLoad(inputs, outputs).catch_up()
+    assert sum(rows_per_task()) < 10
     assert_matches_sql(read_yearly(outputs).drop("family"), "fare_snapshot_load", inputs.folder)
     valid = run_sql(expected_sql("valid_fare_lines"), inputs.folder).num_rows
     assert outputs.table(REJECTED_LINES).read().count() == inputs.read("fare_lines").count() - valid
 
 
+def test_fare_files_are_loaded_once_each_and_a_stray_one_is_refused(inputs, outputs, tmp_path):
+    def land(folder, name, *lines):
+        file = tmp_path / "landing" / f"search_day={RUN_DAY}" / folder / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("".join(f"{line}\n" for line in lines))
+
+    def line(da, dl):
+        return json.dumps({"dc": "A", "ac": "B", "da": da, "dl": dl})
+
+    new_job = partial(FareFiles, inputs, outputs, str(tmp_path / "landing"))
+    lines = [line("2024-12-31", [[]]), "", line("2024-12-31", []), line("2025-01-01", [[], []])]
+    land("search_hour=7/kind=zhifei", "first.json", *lines)
+    land("search_hour=7/kind=by bus", "stray.json", *lines)
+    stop_after_next_update(new_job())
+    land("search_hour=7/kind=zhifei", "correction.json", line("2025-01-01", [1]))
+    assert [row[3:] for row in tuples(new_job().catch_up())] == [
+        ("by bus", False, 4, 0, 0, 0, 0, 0),
+        ("zhifei", True, 1, 1, 0, 0, 1, 3),
+        ("zhifei", True, 4, 3, 1, 1, 1, 9),
+    ]
+    assert tuples(read_yearly(outputs), "table_year", "value") == [(2024, "[]"), (2025, "[1]")]
+    (rejected,) = outputs.table(REJECTED_LINES).read().collect()
+    assert rejected.line == "" and rejected.file.endswith("/first.json")
+
+
+@pytest.mark.parametrize(
+    "name, row",
+    [
+        ("stream_composed_preferences", {"rowkey": "hot_1220late", "dep": "A", "arr": "B"}),
+        ("stream_cell_mutations", {"seq": 10**9, "rowkey": "hot", "whole_row": True}),
+    ],
+)
+def test_a_batch_of_one_row_opens_one_bucket(inputs, outputs, tmp_path, monkeypatch, name, row):
+    job, streamed = STREAMS[name]
+    for table in streamed:
+        write_table(tmp_path / table / "0.parquet", table, odd_tables()[table])
+    job = job(replace(inputs, locations={t: str(tmp_path / t) for t in streamed}), outputs)
+    job.catch_up()
+    opened, read_parts = [], Table.read_parts
+
+    def noting(table, *arguments):
+        rows = read_parts(table, *arguments)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "read_parts", noting)
+    write_table(tmp_path / streamed[-1] / "1.parquet", streamed[-1], [row])
+    job.start().awaitTermination()
+    assert len({re.search(r"/bucket=\d+/", file)[0] for file in opened}) == 1
+
+
 def test_a_keyed_table_merges_its_parts_without_changing_its_rows(spark, outputs):
     schema, storage = "key int, value int", outputs.table("keyed")
     table = KeyedTable(storage, schema, ["key"])

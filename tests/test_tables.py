@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
@@ -12,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame_of, tuples
-from wayfare.operators.cell_layout import EvenFiles, RegionFiles
+from wayfare.operators.cell_deletes import delete_families
+from wayfare.operators.cell_layout import EvenFiles, RegionFiles, SizedFiles
 from wayfare.operators.cell_reads import scan_keys
 from wayfare.operators.cell_versions import resolve_rewrites
 from wayfare.scratch import materialize, shared_folder
@@ -169,6 +172,35 @@ def test_a_scan_opens_only_its_regions(spark, inputs, outputs, start, stop, regi
     assert tuples(scanned) == tuples(scan_keys(table.writes(), start, stop))
 
 
+def test_a_published_input_is_scanned_in_place(inputs, outputs):
+    table = outputs.cell_table("cells").create(split_keys=SPLITS)
+    table.put(inputs.read("cell_store"), layout=SizedFiles())
+    chained = replace(inputs, locations={"cell_store": table.storage.path})
+    scanned = chained.scan_cells("anna", "hot")
+    assert all(re.search("/cells/data/.*/region=1/", file) for file in scanned.inputFiles())
+    assert tuples(scanned.drop("seq")) == tuples(scan_keys(table.versions(), "anna", "hot"))
+
+
+def test_deletes_rewrite_only_their_regions_and_keep_the_layout(spark, inputs, outputs):
+    def keys(*rows):
+        return frame_of(spark, [(row,) for row in rows], "rowkey string")
+
+    table = outputs.cell_table("cells").create(split_keys=SPLITS)
+    table.put(inputs.read("cell_store"), layout=SizedFiles(by_family=True))
+    before = set(table.writes().inputFiles())
+    for family in ("meta", "stat"):
+        table.delete(partial(delete_families, families=[family]), keys("hot", "absent", None))
+
+    changed = before ^ set(table.writes().inputFiles())
+    assert changed and all("/region=2/of_family=" in file for file in changed)
+    assert all(cells == sorted(cells) for cells in files_of(table))
+    left = inputs.read("cell_store").where("rowkey != 'hot' OR family NOT IN ('meta', 'stat')")
+    assert tuples(table.writes(), *left.columns) == tuples(left)
+    got = table.get(keys("hot", "hot"), ["basic"])
+    assert all("/region=2/of_family=basic/" in file for file in got.inputFiles())
+    assert tuples(got, *left.columns) == tuples(left.where("rowkey = 'hot' AND family = 'basic'"))
+
+
 def test_fewer_than_one_file_per_region_is_refused():
     with pytest.raises(ValueError, match="at least 1"):
         RegionFiles(0)

@@ -12,8 +12,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from wayfare.jobs import cells, fares, preferences, searches
+from wayfare.jobs import cells, fares, preferences, searches, warehouse
 from wayfare.jobs.daily import STAGES, DailyRun
+from wayfare.operators.cell_versions import newest
 from wayfare.plans.fare_lines import KINDS
 from wayfare.plans.preferences import Scoring
 from wayfare.queries.catalog import all_queries
@@ -21,7 +22,7 @@ from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 from wayfare.sources.schemas import SCHEMAS
 from wayfare.streaming.cells import CellMutations
-from wayfare.streaming.fares import FareDropAlerts, FareLoad
+from wayfare.streaming.fares import FareDropAlerts, FareFiles, FareLoad
 from wayfare.streaming.job import StreamJob
 from wayfare.streaming.preferences import ComposedPreferences, RouteScores
 from wayfare.streaming.searches import SearchIngest, SearchSessions, TrendingRoutes
@@ -40,6 +41,13 @@ _OPTIONS = {
     "search_hour": {"type": int, "required": True},
     "kind": {"type": str.strip, "choices": KINDS, "required": True},
     "path": {"required": True, "help": "the JSON-lines file"},
+    "landing": {"required": True, "help": "the folder of the hourly JSON-lines files"},
+    "database": {"required": True, "help": "an existing database of the session's catalog"},
+    "best_routes_table": {"required": True, "help": "the catalog table to replace"},
+    "evaluation_table": {"required": True, "help": "the catalog table to replace"},
+    "start": {"default": "", "help": "the first row key"},
+    "stop": {"default": "", "help": "the row key before which to stop"},
+    "into": {"required": True, "help": "the name under which to publish the result"},
     "stages": {"nargs": "+", "choices": STAGES, "default": STAGES},
     "redo": {"action": "store_true", "help": "also run what is already finished"},
     "table": {"default": cells.TRAVELLERS, "help": "the name of a published cell table"},
@@ -91,7 +99,13 @@ def _snapshot(outputs: Outputs, table: str, name: str | None) -> None:
 
 def _check_families(inputs: Inputs, families: Sequence[str]) -> None:
     """Fail unless the table has the given families and those of the pending puts."""
-    cells.check_families(inputs, families, strict=True)
+    exists = cells.check_families(inputs, families, strict=True).table_exists
+    print("the table has all families" if exists else "the table is missing")
+
+
+def _scan(outputs: Outputs, table: str, start: str, stop: str, into: str) -> None:
+    """Publish the newest cells of a key range, opening only the regions that it covers."""
+    outputs.table(into).replace(newest(outputs.cell_table(table).scan(start, stop)))
 
 
 def _query(inputs: Inputs, outputs: Outputs, query: str) -> None:
@@ -120,6 +134,13 @@ _COMMANDS = {
     "refresh-store": (preferences.refresh_store, "inputs outputs run_day scoring"),
     "compose": (preferences.compose, "inputs outputs run_day scoring"),
     "respond": (preferences.respond, "inputs outputs run_day scoring"),
+    "serve": (preferences.serve, "inputs outputs run_day scoring"),
+    "load-and-serve": (preferences.load_and_serve, "inputs outputs run_day scoring"),
+    "import-tables": (warehouse.import_tables, "inputs database"),
+    "warehouse": (
+        warehouse.train_and_evaluate,
+        "inputs run_day scoring best_routes_table evaluation_table",
+    ),
     "evaluate": (preferences.evaluate, "inputs outputs run_day scoring"),
     "backfill": (preferences.backfill, "inputs outputs first_day last_day scoring redo"),
     "validate-log": (searches.validate_log, "inputs outputs"),
@@ -127,6 +148,9 @@ _COMMANDS = {
     "validate-fares": (fares.validate_lines, "inputs outputs"),
     "load-fare-file": (_load_fare_file, "outputs path search_day search_hour kind"),
     "load-fare-layouts": (fares.load_layouts, "inputs outputs regions"),
+    "export-fare-files": (fares.export_files, "inputs landing"),
+    "fare-history": (fares.searched_price_history, "inputs outputs"),
+    "scan": (_scan, "outputs table start stop into"),
     "put": (_put, "inputs outputs shape"),
     "bulk-load": (_bulk_load, "inputs outputs shape files_per_region"),
     "booking-stats": (cells.put_booking_stats, "inputs outputs run_day"),
@@ -145,6 +169,7 @@ _COMMANDS = {
     "stream-served": (_stream(ComposedPreferences), "inputs outputs run_day scoring interval"),
     "stream-tickets": (_stream(PaidTickets), "inputs outputs run_day interval"),
     "stream-fares": (_stream(FareLoad), "inputs outputs interval"),
+    "stream-fare-files": (_stream(FareFiles), "inputs outputs landing interval"),
     "stream-fare-drops": (_stream(FareDropAlerts), "inputs outputs interval"),
     "stream-cells": (_stream(CellMutations), "inputs outputs interval"),
     "query": (_query, "inputs outputs query"),
@@ -180,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
                     type=_location,
                     action="append",
                     metavar="TABLE=PATH",
-                    help="an input table that lies outside the folder of inputs",
+                    help="an input outside the folder of inputs; table:NAME is a catalog table",
                 )
     return parser
 

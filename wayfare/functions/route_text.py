@@ -14,6 +14,9 @@ ENTRY_SEPARATOR = "#"
 PACKED_ENTRY = "(%s,%s,%s,%s,%s)"
 QUOTED_ENTRY = "{'dep':'%s','arr':'%s','date':'%s','cabin':'%s','rate':%s}"
 RESPONSE = "{'curday':%s,'compose':%s}"
+RATE_DECIMALS = 6
+
+_ROUNDED = f"decimal(38,{RATE_DECIMALS})"
 
 
 def field_text(value: Column) -> Column:
@@ -23,7 +26,13 @@ def field_text(value: Column) -> Column:
 
 def rate_text(rate: Column) -> Column:
     """A rate rounded half up to six decimals and without needless zeros: 0.343, 2.0."""
-    return F.regexp_replace(rate.cast("decimal(38,6)").cast("string"), "0{1,5}$", "")
+    huge = F.format_string("%.6f", rate.cast("double"))
+    return F.regexp_replace(F.coalesce(rate.try_cast(_ROUNDED).cast("string"), huge), "0{1,5}$", "")
+
+
+def rate_value(text: Column) -> Column:
+    """A plain decimal of any length as a double, rounded half up to six decimals."""
+    return F.coalesce(text.try_cast(_ROUNDED).cast("double"), text.try_cast("double"))
 
 
 def field_texts(route: Column) -> list[Column]:

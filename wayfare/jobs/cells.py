@@ -1,14 +1,16 @@
 """Jobs that load, change, export and maintain the traveller table."""
 
+import logging
 from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.route_text import ROUTE_FIELDS
 from wayfare.operators import cell_deletes, cell_reads, cell_stats, cell_writes
-from wayfare.operators.cell_layout import EvenFiles, RegionFiles
+from wayfare.operators.cell_layout import EvenFiles, RegionFiles, SizedFiles
 from wayfare.operators.cell_versions import CELL
 from wayfare.operators.key_ranges import collect_keys, split_keys
 from wayfare.plans.serving import SERVING_FAMILY
@@ -24,7 +26,7 @@ BOOKING_STATS = "booking_stats"
 PUT_AUDIT = "put_audit"
 REJECTED_ENTRIES = "rejected_entries"
 PREFERENCE_EXPORT = "preference_export"
-_FAMILIES_IN_MESSAGE = 100
+_NAMED_FAMILIES = 100
 
 # A request holds several families, free columns of family meta, or a route's values by position.
 _REQUESTS = {
@@ -37,6 +39,8 @@ _REQUESTS = {
 }
 SHAPES = tuple(_REQUESTS)
 
+_log = logging.getLogger(__name__)
+
 
 def _region_starts(inputs: Inputs) -> list[str]:
     return collect_keys(inputs.read("cell_regions"), "start_key")
@@ -55,12 +59,16 @@ def pending_deletes(inputs: Inputs) -> DataFrame:
     return cell_deletes.scopes_of(inputs.read("cell_deletes"))
 
 
-def live_table(inputs: Inputs, outputs: Outputs) -> CellTable:
-    """The table that puts and deletes change. The first call copies the export into it."""
+def live_table(inputs: Inputs, outputs: Outputs, by_family: bool = False) -> CellTable:
+    """The table that puts and deletes change. The first call copies the export into it.
+
+    The copy lies in sorted files by the known regions, if any, and also ``by_family`` if asked.
+    """
     inputs.check("cell_store")
-    table = outputs.cell_table(TRAVELLERS).create()
+    regions = _region_starts(inputs) if inputs.exists("cell_regions") else ()
+    table = outputs.cell_table(TRAVELLERS).create(split_keys=regions)
     if table.is_new():
-        table.put(inputs.read("cell_store"))
+        table.put(inputs.read("cell_store"), layout=SizedFiles(by_family))
     return table
 
 
@@ -111,7 +119,7 @@ def apply_deletes(inputs: Inputs, outputs: Outputs) -> CellTable:
     """Apply all pending delete requests to the live table."""
     scopes = pending_deletes(inputs)
     table = live_table(inputs, outputs)
-    table.delete(lambda cells: cell_deletes.delete_scopes(cells, scopes))
+    table.delete(cell_deletes.delete_scopes, scopes)
     return table
 
 
@@ -146,13 +154,24 @@ def export_preferences(inputs: Inputs, outputs: Outputs) -> DataFrame:
     return export.withColumn("total_rows", F.lit(export.count()).cast("long"))
 
 
-def check_families(inputs: Inputs, required: Collection[str], strict: bool = False) -> DataFrame:
+class FamilyCheck(NamedTuple):
+    """Whether a table exists, and the ``usage`` of each family that is wanted of it."""
+
+    table_exists: bool
+    usage: DataFrame
+
+
+def check_families(inputs: Inputs, required: Collection[str], strict: bool = False) -> FamilyCheck:
     """Report which required or requested families the export has; ``strict`` insists on all.
 
-    A missing table is no error in itself: it has none of the families.
+    A missing table is reported as such, and is no error in either mode.
     """
     cells = inputs.read_or_empty("cell_store")
     usage = cell_stats.family_usage(cells, inputs.read("cell_puts"), required)
-    if strict and (missing := usage.where("NOT present").sort("family").take(_FAMILIES_IN_MESSAGE)):
-        raise MissingFamilyError(inputs.path("cell_store"), [row.family for row in missing])
-    return usage
+    if not inputs.exists("cell_store"):
+        _log.warning("the table %s is missing", inputs.path("cell_store"))
+        return FamilyCheck(False, usage)
+    missing = usage.where("NOT present")
+    if strict and (named := [row.family for row in missing.sort("family").take(_NAMED_FAMILIES)]):
+        raise MissingFamilyError(inputs.path("cell_store"), named, missing.count() - len(named))
+    return FamilyCheck(True, usage)

@@ -18,6 +18,9 @@ from wayfare.plans.preferences import Scoring
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 
+# Beside the evaluation's counts: the tickets themselves, counted per user and route.
+BOUGHT_ROUTES = "bought_routes"
+
 
 class _Stage(NamedTuple):
     follows: str | None
@@ -87,4 +90,5 @@ class DailyRun:
         if name == "blend":
             live = self.inputs.read("live_searches")
             return preferences.served_routes(ranked, live, day, scoring)
-        return evaluation.buyer_results(jobs.recent_tickets(self.inputs, day), ranked)
+        tickets = self.outputs.replace(BOUGHT_ROUTES, jobs.recent_tickets(self.inputs, day))
+        return evaluation.buyer_counts(tickets, ranked)

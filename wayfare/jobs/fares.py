@@ -1,18 +1,23 @@
 """Jobs that load fare lines into cell tables."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.fare_keys import SALT_LENGTH, table_year
+from wayfare.functions.parsing import real_date
 from wayfare.operators.cell_layout import EvenFiles, store_order
+from wayfare.operators.cell_versions import CELL
+from wayfare.operators.tasks import spread
 from wayfare.plans import fare_cells, fare_lines
 from wayfare.plans.fare_cells import FARE_FAMILY, HOURLY_VERSIONS
+from wayfare.plans.searches import routed
 from wayfare.scratch import materialize
-from wayfare.sources.cell_table import CellTable
+from wayfare.sources.cell_table import MAX_PARTS, STORED_CELL, CellTable
 from wayfare.sources.files import Files
-from wayfare.sources.inputs import Inputs, read_fare_file
+from wayfare.sources.inputs import FARE_FILE_FOLDERS, Inputs, read_fare_file
 from wayfare.sources.outputs import Outputs
 from wayfare.sources.table import Written, empty_frame
 
@@ -20,13 +25,12 @@ YEARLY_PREFIX = "fares_of_"
 TALL_FARES = "fares_tall"
 WIDE_FARES = "fares_wide"
 REJECTED_LINES = "rejected_fare_lines"
+PRICE_HISTORY = "price_history"
 
 DEFAULT_REGIONS = 8
 # A fare row holds at most a day of hours per lead time, so it always fits into one file.
 _LAYOUT = EvenFiles(whole_rows=True)
-_REJECT_COLUMNS = ("line_id", "search_day", "search_hour", "kind", "line", "verdict")
-_YEARLY_CELL = """
-    table_year int, rowkey string, family string, qualifier string, ts bigint, value string"""
+_REJECT_COLUMNS = ("line_id", "search_day", "search_hour", "kind", "line", "verdict", "file")
 
 
 def fare_table(
@@ -61,47 +65,100 @@ def load_file(outputs: Outputs, path: str, search_day: date, search_hour: int, k
 def load_lines(lines: DataFrame, outputs: Outputs, label: str, load_no: int | None = None) -> int:
     """Put valid lines into their years' tables and quarantine the rest; returns the lines written.
 
-    Every line is parsed and written once, and none is shuffled. A table that already has the load
-    ``label`` is left as it is, so repeating a load never hides a newer one. Among loads that are
-    given the same ``load_no``, the greatest ``line_id`` wins, whichever load came last.
+    A table that already has the load ``label`` is left as it is, so repeating a load never hides a
+    newer one. Among loads that are given the same ``load_no``, the greatest ``line_id`` wins,
+    whichever load came last.
     """
-    if load_no is None:
-        earlier = (table.describe().last_load for table in yearly_tables(outputs).values())
-        load_no = max(earlier, default=0) + 1
-    routed = _route_lines(lines, load_no)
-    written = outputs.write_apart(routed, "target")
-    reject_schema = routed.select(*_REJECT_COLUMNS).schema
-    folders = [piece.folder for piece in written.values()]
-    judged = outputs.spark.read.schema(reject_schema).parquet(*folders)
-    per_year = judged.groupBy(F.year("search_day")).agg(F.count_if(fare_lines.is_valid()))
-    valid_lines = dict(per_year.collect())
-
-    for year in sorted({str(year + ahead) for year in valid_lines for ahead in (0, 1)}):
-        table = fare_table(outputs, f"{YEARLY_PREFIX}{year}")
-        if year in written and not table.has_load(label):
-            table.adopt(label, written[year], load_no)
-    if rejects := written.get(REJECTED_LINES):
-        outputs.table(REJECTED_LINES).add(label, Written(rejects.folder, reject_schema))
-    return sum(valid_lines.values())
+    return StagedLoad(lines, outputs, load_no).publish(label)
+
+
+class StagedLoad:
+    """Lines that have been parsed and written, once and without a shuffle, but not yet published.
+
+    Until then, ``judged`` reads them with their verdicts and cells.
+    """
+
+    def __init__(self, lines: DataFrame, outputs: Outputs, load_no: int | None = None):
+        if load_no is None:
+            earlier = (table.describe().last_load for table in yearly_tables(outputs).values())
+            load_no = max(earlier, default=0) + 1
+        routed = _route_lines(lines, load_no)
+        self._outputs, self._load_no = outputs, load_no
+        self._written = outputs.write_apart(routed, "target")
+        folders = [piece.folder for piece in self._written.values()]
+        self.judged = outputs.spark.read.schema(routed.drop("target").schema).parquet(*folders)
+
+    def publish(self, label: str) -> int:
+        """Hand the files over to their tables; returns the number of valid lines."""
+        valid = F.count_if(fare_lines.is_valid())
+        valid_lines = dict(self.judged.groupBy(F.year("search_day")).agg(valid).collect())
+        for year in sorted({str(year + ahead) for year in valid_lines for ahead in (0, 1)}):
+            table = fare_table(self._outputs, f"{YEARLY_PREFIX}{year}")
+            if year in self._written and not table.has_load(label):
+                table.adopt(label, self._written[year], self._load_no)
+                table.tidy()
+        if rejects := self._written.get(REJECTED_LINES):
+            schema = self.judged.select(*_REJECT_COLUMNS).schema
+            _quarantine(Written(rejects.folder, schema), self._outputs, label)
+        return sum(valid_lines.values())
+
+
+def _quarantine(lines: DataFrame | Written, outputs: Outputs, label: str) -> None:
+    """Add a load's invalid lines. Merging the parts also drops those of a repeated load."""
+    table = outputs.table(REJECTED_LINES)
+    earlier = [name for name in table.current().parts if name != label]
+    if len(earlier) >= MAX_PARTS:
+        table.add("merged", table.read(earlier).distinct(), instead_of=earlier)
+    table.add(label, lines)
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    """The parsed lines, with a null ``file`` if they come from a table."""
+    file = F.col("file") if "file" in lines.columns else F.lit(None).cast("string")
+    return fare_lines.parse(lines.withColumn("file", file))
 
 
 def _route_lines(lines: DataFrame, load_no: int) -> DataFrame:
     """Each line as a cell or as a reject, with the year or the quarantine as its ``target``."""
     valid = fare_lines.is_valid()
-    year = table_year(F.col("da"), F.col("search_day")).cast("string")
+    year = table_year(F.col("da"), F.col("search_day"))
     return (
-        fare_lines.parse(lines)
+        _judged(lines)
         .select(
             *_REJECT_COLUMNS,
             *fare_cells.snapshot_cell(),
+            year.alias("table_year"),
             F.lit(load_no).cast("long").alias("load_no"),
-            F.when(valid, year).otherwise(REJECTED_LINES).alias("target"),
+            F.when(valid, year.cast("string")).otherwise(REJECTED_LINES).alias("target"),
         )
         .withColumn("line", F.when(~valid, F.col("line")))
         .sortWithinPartitions("target", *store_order())
     )
 
 
+def export_files(inputs: Inputs, landing: str) -> None:
+    """Write stored fare lines to a new folder as the hourly files they came in, for a replay."""
+    inputs.check("fare_lines")
+    line = F.regexp_replace(F.coalesce("line", F.lit("")), r"[\r\n]", " ")
+    lines = inputs.read("fare_lines").withColumns({"kind": F.trim("kind"), "line": line})
+    in_order = spread(lines, *FARE_FILE_FOLDERS).sortWithinPartitions(*FARE_FILE_FOLDERS, "line_id")
+    in_order.select(*FARE_FILE_FOLDERS, "line").write.partitionBy(*FARE_FILE_FOLDERS).text(landing)
+
+
+def price_history(outputs: Outputs, requests: DataFrame) -> DataFrame:
+    """Look flights (``dep, arr, da``) up by key: their last price of each kind and search day."""
+    keyed = materialize(fare_cells.with_wide_key(requests))
+    cells = _of_all_years(outputs, lambda table: table.around(keyed))
+    return fare_cells.price_history(cells, keyed)
+
+
+def searched_price_history(inputs: Inputs, outputs: Outputs) -> DataFrame:
+    """Publish the price history of every flight in the search log, from the yearly tables."""
+    inputs.check("search_log")
+    searched = routed(inputs.read("search_log")).withColumn("da", real_date(F.col("pdate")))
+    return outputs.replace(PRICE_HISTORY, price_history(outputs, searched))
+
+
 def yearly_tables(outputs: Outputs) -> dict[int, CellTable]:
     """The yearly fare tables that exist, by year."""
     tables = {
@@ -114,10 +171,15 @@ def yearly_tables(outputs: Outputs) -> dict[int, CellTable]:
 
 def read_yearly(outputs: Outputs, newest_only: bool = False) -> DataFrame:
     """The cells of all yearly tables with their ``table_year``: every hour, or only the newest."""
-    cells = empty_frame(outputs.spark, _YEARLY_CELL)
+    content = CellTable.newest if newest_only else CellTable.versions
+    return _of_all_years(outputs, content).select("table_year", *CELL)
+
+
+def _of_all_years(outputs: Outputs, read: Callable[[CellTable], DataFrame]) -> DataFrame:
+    cells = empty_frame(outputs.spark, f"{STORED_CELL}, table_year int")
     for year, table in yearly_tables(outputs).items():
-        content = table.newest() if newest_only else table.versions()
-        cells = cells.unionByName(content.withColumn("table_year", F.lit(year)))
+        of_year = read(table).withColumn("table_year", F.lit(year))
+        cells = cells.unionByName(of_year, allowMissingColumns=True)
     return cells
 
 
@@ -125,9 +187,9 @@ def validate_lines(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """Quarantine the invalid fare lines, and report on every hourly file."""
     inputs.check("fare_lines")
     valid = fare_lines.is_valid()
-    parsed = fare_lines.parse(inputs.read("fare_lines")).select(*_REJECT_COLUMNS)
+    parsed = _judged(inputs.read("fare_lines")).select(*_REJECT_COLUMNS)
     judged = materialize(parsed.withColumn("line", F.when(~valid, F.col("line"))))
-    outputs.table(REJECTED_LINES).add(inputs.path("fare_lines"), judged.where(~valid))
+    _quarantine(judged.where(~valid), outputs, inputs.path("fare_lines"))
     return fare_lines.file_report(judged)
 
 

@@ -8,6 +8,7 @@ from wayfare.functions.clock import days_from
 from wayfare.operators.cell_layout import EvenFiles
 from wayfare.plans import evaluation, preferences, serving, tickets
 from wayfare.plans.preferences import Scoring
+from wayfare.scratch import Steps
 from wayfare.sources.cell_table import CellTable
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
@@ -48,9 +49,14 @@ def publish_best_routes(ranked: DataFrame, outputs: Outputs) -> DataFrame:
     return outputs.replace(BEST_ROUTES, preferences.best_routes(ranked))
 
 
+def _serving_table(outputs: Outputs) -> CellTable:
+    return outputs.cell_table(SERVING_CELLS).create([serving.SERVING_FAMILY], max_versions=1)
+
+
 def load_serving_cells(ranked: DataFrame, outputs: Outputs, run_day: date) -> CellTable:
     """Bulk-load the ranked users' rows of the serving table. Other users keep theirs."""
-    table = outputs.cell_table(SERVING_CELLS).create([serving.SERVING_FAMILY], max_versions=1)
+    table = _serving_table(outputs)
+    table.tidy()
     cells = serving.serving_cells(ranked, run_day)
     table.bulk_load(cells, EvenFiles(whole_rows=True), settled=True, label=str(run_day))
     return table
@@ -92,9 +98,10 @@ def compose(
 ) -> DataFrame:
     """Publish every user's served routes, and the stored entries that couldn't be read."""
     inputs.check("pref_store", "live_searches")
-    outputs.replace(UNREADABLE_ENTRIES, preferences.unreadable_entries(inputs.read("pref_store")))
-    served = outputs.replace(SERVED_ROUTES, served_routes(inputs, run_day, scoring))
-    return preferences.listing(served)
+    with Steps(inputs.spark) as steps:
+        stored = _readable_scores(inputs.read("pref_store"), outputs, steps)
+        served = preferences.served_routes(stored, inputs.read("live_searches"), run_day, scoring)
+        return preferences.listing(outputs.replace(SERVED_ROUTES, served))
 
 
 def respond(
@@ -105,6 +112,49 @@ def respond(
     store = inputs.read("pref_store")
     today = preferences.todays_scores(inputs.read("live_searches"), run_day)
     composed = preferences.compose(preferences.stored_scores(store), today)
+    return _publish_responses(composed, store, outputs, scoring)
+
+
+def serve(
+    inputs: Inputs, outputs: Outputs, run_day: date, scoring: Scoring = Scoring()
+) -> DataFrame:
+    """Publish served routes and responses from the nightly serving cells and today's searches."""
+    inputs.check("live_searches")
+    with Steps(inputs.spark) as steps:
+        store = steps.keep(serving.store_of(outputs.cell_table(SERVING_CELLS).writes()))
+        today = preferences.todays_scores(inputs.read("live_searches"), run_day)
+        composed = steps.keep(preferences.compose(_readable_scores(store, outputs, steps), today))
+        _publish_responses(composed, store, outputs, scoring)
+        blended = composed.drop("today_rate", "today_depdate")
+        served = preferences.top_routes(blended, scoring.served_routes)
+        return preferences.listing(outputs.replace(SERVED_ROUTES, served))
+
+
+def load_and_serve(
+    inputs: Inputs, outputs: Outputs, run_day: date, scoring: Scoring = Scoring()
+) -> DataFrame:
+    """Load tonight's cells over the serving table, which starts as the packed one, and serve."""
+    ranked = rank_routes(inputs, run_day, scoring)
+    inputs.check("live_searches")
+    table = _serving_table(outputs)
+    if table.is_new():
+        inputs.check("pref_store")
+        cells = serving.store_cells(inputs.read("pref_store"), run_day)
+        table.bulk_load(cells, EvenFiles(whole_rows=True), settled=True)
+    load_serving_cells(ranked, outputs, run_day)
+    return serve(inputs, outputs, run_day, scoring)
+
+
+def _readable_scores(store: DataFrame, outputs: Outputs, steps: Steps) -> DataFrame:
+    """Parse the packed text once, publish what can't be read, and give the scores of the rest."""
+    entries = steps.keep(preferences.stored_entries(store))
+    outputs.table(UNREADABLE_ENTRIES).replace(preferences.unreadable_entries(entries))
+    return preferences.entry_scores(entries)
+
+
+def _publish_responses(
+    composed: DataFrame, store: DataFrame, outputs: Outputs, scoring: Scoring
+) -> DataFrame:
     responses = serving.responses(composed, store, scoring.served_routes)
     return outputs.replace(RESPONSES, responses.sortWithinPartitions("userid"))
 
@@ -114,9 +164,12 @@ def evaluate(
 ) -> DataFrame:
     """Publish how many of each buyer's recent tickets lie on a served route."""
     inputs.check("air_orders", "air_order_details", "pref_store", "live_searches")
-    served = served_routes(inputs, run_day, scoring)
-    results = evaluation.buyer_results(recent_tickets(inputs, run_day), served)
-    return outputs.replace(EVALUATION, results)
+    with Steps(inputs.spark) as steps:
+        bought = steps.keep(recent_tickets(inputs, run_day))
+        stored = preferences.stored_scores(preferences.of_users(inputs.read("pref_store"), bought))
+        live = inputs.read("live_searches")
+        served = preferences.served_routes(stored, live, run_day, scoring, users=bought)
+        return outputs.replace(EVALUATION, evaluation.buyer_results(bought, served))
 
 
 def backfill(
@@ -130,19 +183,20 @@ def backfill(
     """Publish the top routes of a span of run days, one folder each.
 
     Each week of days shares a scan of the log and is published before the next begins. Days that
-    the table already has are skipped unless ``redo`` is set. Other days stay as they are.
+    the table already has under the same scoring are skipped unless ``redo`` is set. Days outside
+    the span stay as they are.
     """
     if last_day < first_day:
         raise ValueError(f"the last day {last_day} is before the first day {first_day}")
     inputs.check("search_log")
     table = outputs.table(TOP_ROUTES_BY_DAY)
     days = {f"run_day={day}": day for day in days_from(first_day, last_day)}
-    finished = () if redo else table.current().parts
-    pending = [label for label in days if label not in finished]
+    scored_by = {} if redo else table.current().properties
+    pending = [label for label in days if scored_by.get(label) != str(scoring)]
     for start in range(0, len(pending), BACKFILL_DAYS_PER_SCAN):
         week = pending[start : start + BACKFILL_DAYS_PER_SCAN]
         run_days = [days[label] for label in week]
         scores = preferences.route_scores_by_day(inputs.read("search_log"), run_days, scoring)
         ranked = preferences.top_routes(scores, scoring.stored_routes, per=["run_day"])
-        table.replace_partitions(ranked, "run_day", week)
+        table.replace_partitions(ranked, "run_day", week, **dict.fromkeys(week, str(scoring)))
     return preferences.listing(table.read(days), "run_day")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wayfare.operators.cell_reads import in_columns
 from wayfare.operators.cell_versions import (
     COLUMN,
-    FAMILY,
     PENDING_LOAD,
     ROW,
     VERSION,
@@ -27,10 +26,7 @@ from wayfare.operators.joins import skew_join
 from wayfare.operators.ranking import top_k
 from wayfare.scratch import materialize
 
-LEVELS = (ROW, FAMILY, COLUMN, VERSION)
-
-# About as many scopes as Spark broadcasts by default, and the most that travel with one cell.
-FEW_SCOPES = 200_000
+# The most scopes that travel with one cell.
 MAX_SCOPES_PER_CELL = 16
 
 
@@ -50,7 +46,7 @@ def scopes_of(requests: DataFrame) -> DataFrame:
 
 
 def scopes_at(scopes: DataFrame, level: Sequence[str]) -> DataFrame:
-    """The scopes that name exactly the key columns of one of the ``LEVELS``."""
+    """The scopes that name exactly the key columns of a row, family, column or version."""
     tests = (f"{key} IS {'NOT NULL' if key in level else 'NULL'}" for key in VERSION)
     return scopes.where(" AND ".join(tests))
 
@@ -86,15 +82,13 @@ def delete_scopes(cells: DataFrame, scopes: DataFrame) -> DataFrame:
     return with_last_delete(cells, scopes).where(F.isnull("deleted_at")).drop("deleted_at")
 
 
-def with_last_delete(cells: DataFrame, scopes: DataFrame, few: int = FEW_SCOPES) -> DataFrame:
+def with_last_delete(cells: DataFrame, scopes: DataFrame) -> DataFrame:
     """Add ``deleted_at``: the greatest ``seq`` of the scopes that cover a cell, or null.
 
-    A join per level never pairs the many cells of a hot row with its many scopes, and it is free
-    while the scopes are ``few`` enough to broadcast. Beyond that it would shuffle the table four
-    times. It is then kept for the rows with many scopes, and all others get theirs in one join.
+    A row's cells get its scopes as a short list, in one join. That would pair the many cells of a
+    hot row with its many scopes, so such rows are joined once per level instead.
     """
-    if scopes.count() <= few:
-        return _level_by_level(cells, _last_per_level(scopes))
+    scopes = materialize(scopes.select("seq", *VERSION))
     lists = (
         top_k(scopes, ROW, ["seq"], MAX_SCOPES_PER_CELL + 1)
         .groupBy(*ROW)
@@ -106,7 +100,7 @@ def with_last_delete(cells: DataFrame, scopes: DataFrame, few: int = FEW_SCOPES)
         .where(~is_busy)
         .withColumn("deleted_at", F.array_max(F.filter("_scopes", _covers_cell)["seq"]))
         .drop("_scopes")
-        .unionByName(_of_busy_rows(cells, scopes, lists.where(is_busy).select(*ROW)))
+        .unionByName(_of_busy_rows(cells, scopes))
     )
 
 
@@ -114,27 +108,20 @@ def _covers_cell(scope: Column) -> Column:
     return reduce(and_, (scope[key].isNull() | (scope[key] == F.col(key)) for key in VERSION[1:]))
 
 
-def _of_busy_rows(cells: DataFrame, scopes: DataFrame, keys: DataFrame) -> DataFrame:
-    """The cells of the rows in ``keys``, marked level by level.
+def _of_busy_rows(cells: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The cells of the rows with many scopes, marked level by level.
 
-    If a level turned out small or empty only after a hot row was shuffled to meet it, Spark would
-    no longer split that row. So the levels are written first, which makes their sizes known.
+    If a level turned out empty only after a hot row was shuffled to meet it, Spark would no longer
+    split that row. So the levels that occur are looked up first.
     """
-    keys = materialize(keys.hint("rebalance"))
-    cells, scopes = (skew_join(rows, keys, ROW, "left_semi") for rows in (cells, scopes))
-    levels = map(materialize, _last_per_level(materialize(scopes)))
-    return _level_by_level(cells, [last for last in levels if not last.isEmpty()])
-
-
-def _last_per_level(scopes: DataFrame) -> list[DataFrame]:
-    last = F.max("seq").alias("_last")
-    return [scopes_at(scopes, level).groupBy(*level).agg(last) for level in LEVELS]
-
-
-def _level_by_level(cells: DataFrame, last_per_level: Sequence[DataFrame]) -> DataFrame:
+    keys = scopes.groupBy(*ROW).count().where(F.col("count") > MAX_SCOPES_PER_CELL).select(*ROW)
+    scopes = materialize(skew_join(scopes, keys, ROW, "left_semi").hint("rebalance"))
+    depths = scopes.select(sum(F.isnotnull(key).cast("int") for key in VERSION)).distinct()
+    cells = skew_join(cells, scopes.select(*ROW).distinct(), ROW, "left_semi")
     cells = cells.withColumn("deleted_at", F.lit(None).cast("long"))
-    for last in last_per_level:
-        joined = skew_join(cells, last, last.columns[:-1], "left")
+    for level in sorted(VERSION[:depth] for (depth,) in depths.collect()):
+        last = scopes_at(scopes, level).groupBy(*level).agg(F.max("seq").alias("_last"))
+        joined = skew_join(cells, last, level, "left")
         cells = joined.withColumn("deleted_at", F.greatest("deleted_at", "_last")).drop("_last")
     return cells
 

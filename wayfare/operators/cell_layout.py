@@ -14,8 +14,9 @@ MAX_FILES_PER_REGION = 32
 
 # Files lie in folders named after the region's zero-based number and, optionally, the family.
 REGION = "region"
+OF_FAMILY = "of_family"
 _BY_REGION = (REGION,)
-_BY_REGION_AND_FAMILY = (REGION, "of_family")
+_BY_REGION_AND_FAMILY = (REGION, OF_FAMILY)
 
 
 def store_order() -> list[Column | str]:
@@ -24,7 +25,7 @@ def store_order() -> list[Column | str]:
 
 
 def _with_folders(cells: DataFrame, splits: Sequence[str], folders: Sequence[str]) -> DataFrame:
-    columns = {REGION: range_number(F.col("rowkey"), splits), "of_family": F.col("family")}
+    columns = {REGION: range_number(F.col("rowkey"), splits), OF_FAMILY: F.col("family")}
     return cells.withColumns({name: columns[name] for name in folders})
 
 
@@ -74,4 +75,22 @@ class EvenFiles:
         return arranged.sortWithinPartitions(*self.folders, *store_order())
 
 
-Layout = RegionFiles | EvenFiles
+@dataclass(frozen=True)
+class SizedFiles:
+    """One sorted file per region, or several where Spark finds it large; the cells are read once.
+
+    ``by_family`` gives each family its own files.
+    """
+
+    by_family: bool = False
+
+    @property
+    def folders(self) -> tuple[str, ...]:
+        return _BY_REGION_AND_FAMILY if self.by_family else _BY_REGION
+
+    def arrange(self, cells: DataFrame, splits: Sequence[str]) -> DataFrame:
+        arranged = _with_folders(cells, splits, self.folders).hint("rebalance", *self.folders)
+        return arranged.sortWithinPartitions(*self.folders, *store_order())
+
+
+Layout = RegionFiles | EvenFiles | SizedFiles

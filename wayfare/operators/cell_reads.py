@@ -4,21 +4,20 @@ Scans are plain filters, which Spark pushes into the Parquet reader. Views reduc
 its newest cell before they gather anything by row.
 """
 
-import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.cell_versions import FAMILY, ROW, keep_versions, newest, write_order
 from wayfare.operators.joins import skew_join
 from wayfare.operators.key_ranges import MAX_RANGES, collect_keys, range_number, split_keys
 from wayfare.operators.running import as_of, running
+from wayfare.operators.tasks import task_count
 
-QUALIFIERS_PER_TASK = 200_000
 _HOUR_MILLIS = 3_600_000
 
 
@@ -176,21 +175,14 @@ def read_as_of(cells: DataFrame, moments: DataFrame, fields: Mapping[str, Field]
     return _decode(as_of(moments, history, ROW, "ts", F.expr(f"ts div {_HOUR_MILLIS}")), fields)
 
 
-def read_raw(
-    cells: DataFrame, max_versions: int, qualifiers_per_task: int = QUALIFIERS_PER_TASK
-) -> DataFrame:
+def read_raw(cells: DataFrame, max_versions: int) -> DataFrame:
     """Each column's newest versions, with ``cell_no`` counting a row's cells in store order.
 
-    No row is wider than the number of distinct qualifiers. If that exceeds
-    ``qualifiers_per_task``, rows are numbered in stretches of qualifiers instead of in one piece.
+    Rows are numbered in stretches of qualifiers, so that a wide row is divided among all tasks.
     """
     kept = keep_versions(cells, max_versions).drop("version_no")
     order = ["family", "qualifier", F.desc("ts")]
-    (qualifiers,) = cells.agg(F.approx_count_distinct("qualifier")).first()
-    if qualifiers <= qualifiers_per_task:
-        place = F.row_number().over(Window.partitionBy(*ROW).orderBy(*order))
-        return kept.withColumn("cell_no", place.cast("long"))
-    stretches = min(math.ceil(qualifiers / qualifiers_per_task), MAX_RANGES)
+    stretches = min(task_count(cells.sparkSession), MAX_RANGES)
     splits = collect_keys(split_keys(cells, "qualifier", stretches), "split_key")
     stretch = F.struct("family", range_number(F.col("qualifier"), splits).alias("stretch"))
     ones = kept.withColumn("cell_no", F.lit(1).cast("long"))

@@ -35,6 +35,21 @@ def with_place(tickets: DataFrame, ranked: DataFrame) -> DataFrame:
     return tickets.join(ranked.select(*USER_ROUTE, "rk"), list(USER_ROUTE), "left")
 
 
+def buyer_counts(tickets: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Per buyer: the number of predicted ``routes``, and the hits ``num`` out of ``ticketsize``."""
+    routes = ranked.groupBy("userid").agg(F.count("*").cast("int").alias("routes"))
+    counts = (
+        with_place(tickets, ranked)
+        .groupBy("userid")
+        .agg(
+            _tickets().cast("int").alias("ticketsize"),
+            _tickets(F.isnotnull("rk")).cast("int").alias("num"),
+        )
+    )
+    results = counts.join(routes, "userid", "left").fillna({"routes": 0})
+    return results.select("userid", "routes", "ticketsize", "num")
+
+
 def buyer_results(tickets: DataFrame, ranked: DataFrame) -> DataFrame:
     """Per buyer: the hits ``num`` out of ``ticketsize``, the ``tickets`` and the predictions.
 

@@ -10,9 +10,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.fare_json import flight_list_json, itineraries_json
-from wayfare.functions.fare_keys import lead_label, route_salt, tall_key, wide_key, wide_key_length
-from wayfare.plans.fare_lines import direct_lines, valid_lines
+from wayfare.functions.fare_json import cheapest_itinerary, flight_list_json, itineraries_json
+from wayfare.functions.fare_keys import (
+    lead_label,
+    route_salt,
+    table_year,
+    tall_key,
+    wide_key,
+    wide_key_length,
+)
+from wayfare.functions.parsing import json_object, unsigned_int
+from wayfare.operators.cell_versions import WRITE_ORDER
+from wayfare.operators.joins import skew_join
+from wayfare.operators.ranking import latest
+from wayfare.plans.fare_lines import LEG_PRICES, direct_lines, is_valid, valid_lines
 
 # The family of every fare table, and the tall layout's column for direct fares.
 FARE_FAMILY = "basic"
@@ -77,6 +88,53 @@ def wide_rows(versions: DataFrame) -> DataFrame:
     return columns.groupBy("rowkey").agg(F.sort_array(F.collect_list(entry)).alias("cols"))
 
 
+def with_wide_key(requests: DataFrame) -> DataFrame:
+    """Each complete flight (``dep, arr, da``) once, with the ``rowkey`` its rows begin with."""
+    flights = requests.select("dep", "arr", "da").dropna().distinct()
+    return flights.withColumn("rowkey", wide_key(*map(F.col, flights.columns)))
+
+
+def price_history(writes: DataFrame, flights: DataFrame) -> DataFrame:
+    """The cheapest itinerary in the last snapshot of each flight, kind and search day until then.
+
+    ``writes`` are those of the yearly tables, and ``flights`` come from :func:`with_wide_key`. A
+    key has no year, so a cell answers a flight only if it lies in the table where that flight's
+    snapshot of the same lead time belongs.
+    """
+    cut = F.col("cut")
+    lead = unsigned_int(F.substr("rowkey", cut + 1))
+    by_flight = writes.withColumn("cut", wide_key_length(F.col("rowkey"))).withColumns(
+        {"rowkey": F.left("rowkey", cut), "lead_days": lead, "kind": F.col("qualifier")}
+    )
+    answers = (
+        skew_join(by_flight, flights, ["rowkey"])
+        .withColumn("search_day", F.date_sub("da", "lead_days"))
+        .where(table_year(F.col("da"), F.col("search_day")) == F.col("table_year"))
+    )
+    keys, order = ["dep", "arr", "da", "kind", "search_day", "lead_days"], ["ts", *WRITE_ORDER]
+    line = F.concat(F.lit('{"dl":'), "value", F.lit("}"))
+    price = cheapest_itinerary(json_object(line, f"dl: array<array<struct<{LEG_PRICES}>>>")["dl"])
+    last = latest(answers.select(*keys, *order, "value"), keys, order)
+    return last.select(*keys, F.col("ts").cast("int").alias("search_hour"), price.alias("price"))
+
+
+def file_figures(judged: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Per ``file`` of judged lines with their cells: what was written, and what was set aside."""
+    cell = F.when(is_valid(), F.struct("table_year", "rowkey")).alias("cell")
+    cells = judged.groupBy(*file, cell).agg(
+        F.count("*").alias("lines"), F.max_by(F.octet_length("value"), "line_id").alias("bytes")
+    )
+    figures = (
+        "sum(lines) AS line_count",
+        "sum(if(cell IS NULL, 0, lines)) AS written",
+        "sum(if(cell IS NULL, lines, 0)) AS quarantined",
+        "count_if(cell.table_year = year(search_day)) AS cells_this_year",
+        "count_if(cell.table_year > year(search_day)) AS cells_next_year",
+        "sum(if(cell IS NULL, 0, bytes)) AS value_bytes",
+    )
+    return cells.groupBy(*file).agg(*map(F.expr, figures))
+
+
 def known_routes(routes: DataFrame) -> DataFrame:
     """The distinct, complete pairs ``scode, ecode`` of the route list."""
     return routes.select("scode", "ecode").dropna().distinct()

@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.decay import EXACT_RATE, decay_weight
 from wayfare.functions.parsing import UNSIGNED_DECIMAL, matches
-from wayfare.functions.route_text import ROUTE_FIELDS, entry_fields, packed_entries
+from wayfare.functions.route_text import (
+    RATE_DECIMALS,
+    ROUTE_FIELDS,
+    entry_fields,
+    packed_entries,
+    packed_routes,
+    rate_value,
+)
+from wayfare.operators.joins import skew_join
 from wayfare.operators.ranking import latest, summarize_with_median, top_k
 from wayfare.plans.searches import scorable, searches_on
 
 USER_ROUTE = ("userid", "dep", "arr")
-STORED_RATE = "decimal(37,6)"
 
 
 @dataclass(frozen=True)
@@ -91,9 +98,9 @@ def route_scores_by_day(
     return _summarize(counted, "run_day")
 
 
-def todays_scores(live: DataFrame, run_day: date) -> DataFrame:
-    """Scores from the run day's own searches, which weigh 1 each."""
-    return _summarize(_count(searches_on(live, run_day), "rowkey", F.lit(1)))
+def todays_scores(live: DataFrame, run_day: date, users: DataFrame | None = None) -> DataFrame:
+    """Scores from the run day's own searches, which weigh 1 each; of all or only some ``users``."""
+    return _summarize(_count(of_users(searches_on(live, run_day), users), "rowkey", F.lit(1)))
 
 
 def top_routes(scores: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:
@@ -125,22 +132,29 @@ def stored_entries(store: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_entries(store: DataFrame) -> DataFrame:
-    """The entries that :func:`stored_scores` sets aside."""
-    unreadable = F.col("rate").try_cast(STORED_RATE).isNull()
-    return stored_entries(store).where(unreadable).select("userid", "pos", "entry")
+def unreadable_entries(entries: DataFrame) -> DataFrame:
+    """The :func:`stored_entries` that :func:`entry_scores` sets aside."""
+    return entries.where("NOT ok").select("userid", "pos", "entry")
 
 
-def stored_scores(store: DataFrame) -> DataFrame:
-    """Scores from the packed text, to six decimals. A route's last readable entry counts."""
-    readable = (
-        stored_entries(store)
-        .withColumn("rate", F.col("rate").try_cast(STORED_RATE))
-        .where(F.isnotnull("rate"))
-    )
+def entry_scores(entries: DataFrame) -> DataFrame:
+    """Scores from :func:`stored_entries`, to six decimals. A route's last readable entry counts."""
+    readable = entries.where("ok").withColumn("rate", rate_value(F.col("rate")))
     return latest(readable.select("userid", *ROUTE_FIELDS, "pos"), USER_ROUTE, ["pos"]).drop("pos")
 
 
+def stored_scores(store: DataFrame) -> DataFrame:
+    """The scores in the serving table's packed text."""
+    return entry_scores(stored_entries(store))
+
+
+def of_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
+    """The rows whose ``userid`` occurs in ``users``; all rows if that is None."""
+    if users is None:
+        return rows
+    return skew_join(rows, users.select("userid").distinct(), ["userid"], "left_semi")
+
+
 def compose(stored: DataFrame, today: DataFrame) -> DataFrame:
     """Blend stored scores with today's: rates add up, the later day and today's cabin win.
 
@@ -151,21 +165,27 @@ def compose(stored: DataFrame, today: DataFrame) -> DataFrame:
         today.selectExpr("*", "rate AS today_rate", "depdate AS today_depdate"),
         allowMissingColumns=True,
     )
+    # Rates that were read from text have six decimals, and their sums must tie as decimals do.
+    total, is_rounded = F.sum("rate"), dict(stored.dtypes)["rate"] == "double"
     return sides.groupBy(*USER_ROUTE).agg(
         F.max("depdate").alias("depdate"),
         F.max_by("cabin", F.isnotnull("today_rate")).alias("cabin"),
-        F.sum("rate").alias("rate"),
+        (F.round(total, RATE_DECIMALS) if is_rounded else total).alias("rate"),
         F.sum("today_rate").alias("today_rate"),
         F.max("today_depdate").alias("today_depdate"),
     )
 
 
 def served_routes(
-    stored: DataFrame, live: DataFrame, run_day: date, scoring: Scoring = Scoring()
+    stored: DataFrame,
+    live: DataFrame,
+    run_day: date,
+    scoring: Scoring = Scoring(),
+    users: DataFrame | None = None,
 ) -> DataFrame:
-    """The ranked routes that users are shown: stored scores blended with all of today's."""
-    composed = compose(stored, todays_scores(live, run_day)).select("userid", *ROUTE_FIELDS)
-    return top_routes(composed, scoring.served_routes)
+    """The ranked routes that all or some ``users`` are shown: stored scores and all of today's."""
+    composed = compose(of_users(stored, users), todays_scores(live, run_day, users))
+    return top_routes(composed.select("userid", *ROUTE_FIELDS), scoring.served_routes)
 
 
 def listing(ranked: DataFrame, *leading: str) -> DataFrame:
@@ -182,22 +202,30 @@ def best_routes(ranked: DataFrame) -> DataFrame:
 def churn(stored: DataFrame, ranked: DataFrame) -> DataFrame:
     """Per ranked user, how many routes the new list has ``kept``, ``entered`` and ``dropped``.
 
-    ``new_best`` says whether its first route is one that the stored scores don't have at all.
+    Routes are compared as the store would give them back, where a null code is the text null.
+    Those that it couldn't, such as one with a comma in a code, count as ``unstorable``.
+    ``new_best`` says whether the best of the others is one that the stored scores don't have.
     """
+    packed = packed_routes(F.array(F.struct(*ROUTE_FIELDS)))
+    singly = ranked.select(F.struct("userid", "rk").alias("userid"), packed.alias("data"))
+    storable = stored_entries(singly).where("ok").select("userid.*", "dep", "arr")
     routes = (
         stored.select(*USER_ROUTE, F.lit(True).alias("stored"))
-        .unionByName(ranked.select(*USER_ROUTE, "rk"), allowMissingColumns=True)
+        .unionByName(storable, allowMissingColumns=True)
         .groupBy(*USER_ROUTE)
-        .agg((F.count("stored") > 0).alias("stored"), F.min("rk").alias("rk"))
+        .agg(*map(F.expr, ("count(stored) > 0 AS stored", "min(rk) AS rk", "count(rk) AS n")))
     )
     was_stored, is_ranked = F.col("stored"), F.isnotnull("rk")
+    listed = ranked.select("userid", F.lit(True).alias("listed"))
     return (
-        routes.groupBy("userid")
+        routes.unionByName(listed, allowMissingColumns=True)
+        .groupBy("userid")
         .agg(
             F.count_if(is_ranked & was_stored).alias("kept"),
             F.count_if(is_ranked & ~was_stored).alias("entered"),
-            F.count_if(~is_ranked).alias("dropped"),
-            F.min_by(~was_stored, "rk").alias("new_best"),
+            F.count_if(~is_ranked & was_stored).alias("dropped"),
+            F.min_by(~was_stored, "rk").eqNullSafe(True).alias("new_best"),
+            (F.count("listed") - F.zeroifnull(F.sum("n"))).alias("unstorable"),
         )
-        .where("kept + entered > 0")
+        .where("kept + entered + unstorable > 0")
     )

@@ -13,6 +13,7 @@ from wayfare.functions.route_text import (
     quoted_routes,
     response_text,
 )
+from wayfare.operators.cell_reads import read_fields, text_fields
 from wayfare.operators.cell_writes import entries_of_values
 from wayfare.plans.preferences import USER_ROUTE, top_routes
 
@@ -20,6 +21,8 @@ from wayfare.plans.preferences import USER_ROUTE, top_routes
 SERVING_FAMILY = "basic"
 SERVING_COLUMNS = (*ROUTE_FIELDS, "data", "offline")
 
+_DAY_MILLIS = 86_400_000
+
 
 def _route_list(where: Column | None = None) -> Column:
     entry = F.struct("rk", *ROUTE_FIELDS)
@@ -50,6 +53,23 @@ def serving_cells(ranked: DataFrame, run_day: date) -> DataFrame:
     )
 
 
+def store_cells(store: DataFrame, run_day: date) -> DataFrame:
+    """The packed serving table as ``data`` cells, none of them newer than the run day's."""
+    days_old = F.greatest(F.datediff(F.lit(run_day), "written_on"), F.lit(0)).cast("long")
+    return store.select(
+        F.col("userid").alias("rowkey"),
+        F.lit(SERVING_FAMILY).alias("family"),
+        F.lit("data").alias("qualifier"),
+        (day_millis(run_day) - days_old * _DAY_MILLIS).alias("ts"),
+        F.coalesce("data", F.lit("")).alias("value"),
+    )
+
+
+def store_of(cells: DataFrame) -> DataFrame:
+    """Each ``userid`` with the packed ``data`` of that user's newest serving cell."""
+    return read_fields(cells, text_fields(SERVING_FAMILY, ["data"])).toDF("userid", "data")
+
+
 def route_puts(ranked: DataFrame, run_day: date) -> DataFrame:
     """Five cells per ranked route, all in the user's row and ordered so that the best is last."""
     request = _request(run_day, *field_texts(F.struct(*ROUTE_FIELDS)))

@@ -14,13 +14,16 @@ from wayfare.sources.outputs import Outputs
 
 
 def _remaining(
-    spark: SparkSession, data_dir: str, remove: Callable[[DataFrame, DataFrame], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    remove: Callable[[DataFrame, DataFrame], DataFrame],
+    among: str = "true",
 ) -> DataFrame:
     """The writes that a copy of the table holds after ``remove(cells, delete requests)``."""
     inputs = Inputs(spark, data_dir)
     inputs.check("cell_deletes")
     table = jobs.live_table(inputs, Outputs.scratch(spark))
-    table.delete(lambda cells: remove(cells, inputs.read("cell_deletes")))
+    table.delete(remove, inputs.read("cell_deletes").where(among))
     return table.writes().select("seq", *CELL)
 
 
@@ -35,11 +38,7 @@ def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     All families and versions go. A longer key with the same beginning stays, and an unknown key
     deletes nothing.
     """
-
-    def remove(cells: DataFrame, requests: DataFrame) -> DataFrame:
-        return cell_deletes.delete_rows(cells, requests.where("whole_row"))
-
-    return _remaining(spark, data_dir, remove)
+    return _remaining(spark, data_dir, cell_deletes.delete_rows, among="whole_row")
 
 
 def delete_families(spark: SparkSession, data_dir: str) -> DataFrame:

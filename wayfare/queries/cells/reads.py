@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.functions.clock import day_millis
+from wayfare.jobs import cells as jobs
 from wayfare.operators import cell_reads
 from wayfare.operators.cell_reads import Field
 from wayfare.operators.cell_versions import newest
+from wayfare.operators.key_ranges import range_start
 from wayfare.plans import travellers
 from wayfare.plans.searches import day_marker
 from wayfare.queries import RUN_DAY
 from wayfare.sources.inputs import Inputs
+from wayfare.sources.outputs import Outputs
 
 _WANTED_COLUMNS = {"basic": ("dep", "arr", "rate"), "meta": ("lang", "device")}
 
@@ -90,7 +93,28 @@ def scan_key_range(
     Keys compare by their bytes. The start is included and the stop is not, so adjoining scans add
     up.
     """
-    return newest(cell_reads.scan_keys(_cells(spark, data_dir), start, stop))
+    return newest(Inputs(spark, data_dir).scan_cells(start, stop))
+
+
+def published_table_reads(
+    spark: SparkSession, data_dir: str, start: str = "J", stop: str = "e"
+) -> DataFrame:
+    """A range scan and a batch of gets on the published table, after the pending deletes.
+
+    ``access`` is 'scan' for the newest cells from ``start`` up to ``stop``, and 'get' for those of
+    every buyer's family basic. Each read opens only the files of its own regions and families.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs.scratch(spark)
+    jobs.live_table(inputs, outputs, by_family=True)
+    table = jobs.apply_deletes(inputs, outputs)
+    buyers = inputs.read("air_order_details").select(F.col("user_id").alias("rowkey"))
+    start_key = range_start(F.col("rowkey"), table.describe().split_keys).alias("start_key")
+
+    def answer(access: str, writes: DataFrame) -> DataFrame:
+        return newest(writes).select(F.lit(access).alias("access"), start_key, "*")
+
+    scanned = answer("scan", table.scan(start, stop))
+    return scanned.union(answer("get", table.get(buyers, ["basic"])))
 
 
 def scan_user_day_ranges(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:

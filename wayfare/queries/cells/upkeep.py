@@ -46,7 +46,7 @@ def check_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Run it before a write, to find misspelt families and how many ``requests`` name them.
     """
-    return jobs.check_families(Inputs(spark, data_dir), ["basic", "meta", "audit"])
+    return jobs.check_families(Inputs(spark, data_dir), ["basic", "meta", "audit"]).usage
 
 
 def compute_splits(spark: SparkSession, data_dir: str, regions: int = 16) -> DataFrame:
@@ -96,7 +96,7 @@ def snapshot_table(
     table = jobs.live_table(inputs, Outputs.scratch(spark))
     name = table.storage.snapshot(at=at)
     doomed = inputs.read("cell_deletes").where("whole_row")
-    table.delete(lambda cells: cell_deletes.delete_rows(cells, doomed))
+    table.delete(cell_deletes.delete_rows, doomed)
     snapshot = table.storage.read_snapshot(name)
     kept = snapshot.select("seq", F.lit(name).alias("snapshot_name"), *CELL)
     live = table.writes().select(*ROW).distinct().withColumn("still_live", F.lit(True))

@@ -1,15 +1,8 @@
 WITH latest AS (
     SELECT dc, ac, da, kind, arg_max(line_id, (search_day, search_hour, line_id)) AS line_id
     FROM {{valid_fare_lines}} GROUP BY ALL
-), legs AS (
-    SELECT line_id, itinerary_no, list_min(list_transform(json_extract_string(leg, '$.cs[*].fp'),
-        lambda fp: TRY_CAST(regexp_extract(fp, '^[0-9]{1,9}$') AS INT))) AS price
-    FROM {{fare_legs}}
-), itineraries AS (
-    SELECT line_id, sum(price)::BIGINT AS total FROM legs
-    GROUP BY line_id, itinerary_no HAVING count(price) = count(*)
 )
 SELECT dc, ac, da, min(total) FILTER (kind = 'zhifei') AS direct_price,
     min(total) FILTER (kind = 'zhongzhuan') AS connecting_price,
     direct_price - connecting_price AS saving
-FROM latest LEFT JOIN itineraries USING (line_id) GROUP BY dc, ac, da
+FROM latest LEFT JOIN {{itinerary_totals}} USING (line_id) GROUP BY dc, ac, da

@@ -54,6 +54,17 @@ def fare_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_yearly(outputs).drop("family")
 
 
+def fare_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every searched flight's direct and connecting price, day by day, from the yearly tables.
+
+    Each search day up to the departure shows its last crawl. ``price`` is the cheapest itinerary
+    whose legs all have a price, or null if that crawl found none.
+    """
+    outputs = Outputs.scratch(spark)
+    jobs.load_lines(_checked_lines(spark, data_dir), outputs, label=data_dir)
+    return jobs.searched_price_history(Inputs(spark, data_dir), outputs)
+
+
 def fare_layouts_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tall and the wide table after the same direct fares have been bulk-loaded into both.
 

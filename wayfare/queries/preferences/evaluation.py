@@ -1,16 +1,19 @@
 """Predicted routes held against the tickets that were paid for."""
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.jobs import preferences as jobs
 from wayfare.jobs.daily import DailyRun
+from wayfare.jobs.warehouse import import_tables, train_and_evaluate
 from wayfare.plans import evaluation
 from wayfare.plans.order_time import places_at_order_time
 from wayfare.plans.preferences import Scoring
 from wayfare.plans.tickets import purchases
 from wayfare.queries import RUN_DAY
+from wayfare.scratch import scratch_folder
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 
@@ -33,8 +36,22 @@ def daily_run(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFr
     """
     run = DailyRun(Inputs(spark, data_dir), Outputs.scratch(spark), day)
     run.run()
-    results = run.result("evaluate")
-    return results.selectExpr("userid", "size(predicted) AS routes", "ticketsize", "num")
+    return run.result("evaluate")
+
+
+def catalog_tables_job(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
+    """Each user's best route beside that user's ticket hits, from a run between catalog tables.
+
+    The inputs are imported into a new database, and both results are read back from it by name.
+    A buyer without searches has no route, and a searcher without tickets has counts of 0.
+    """
+    database = f"wayfare_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{at}}", at=scratch_folder(spark, "database"))
+    best, hits = f"{database}.{jobs.BEST_ROUTES}", f"{database}.{jobs.EVALUATION}"
+    train_and_evaluate(import_tables(Inputs(spark, data_dir), database), day, best, hits)
+    both = spark.table(best).join(spark.table(hits), "userid", "full")
+    counts = ["ticketsize", "num"]
+    return both.select("userid", "dep", "arr", "rate", *counts).fillna(0, counts)
 
 
 def hit_rate_by_rank(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:

@@ -49,3 +49,12 @@ def serving_responses_job(spark: SparkSession, data_dir: str, day: date = RUN_DA
     single lookup by user. A list without routes prints as null.
     """
     return jobs.respond(Inputs(spark, data_dir), Outputs.scratch(spark), day)
+
+
+def nightly_table_serving(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
+    """Each user's five served routes, from the cell table that tonight's lists were loaded into.
+
+    The table starts with the stored lists, so a user without recent searches keeps the old one.
+    Serving reads the newest ``data`` cells and today's searches, and never the log.
+    """
+    return jobs.load_and_serve(Inputs(spark, data_dir), Outputs.scratch(spark), day)

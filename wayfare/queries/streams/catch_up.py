@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfare.jobs.fares import export_files
 from wayfare.queries import RUN_DAY
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 from wayfare.streaming.cells import CellMutations
-from wayfare.streaming.fares import FareDropAlerts, FareLoad
+from wayfare.streaming.fares import FareDropAlerts, FareFiles, FareLoad
 from wayfare.streaming.preferences import ComposedPreferences, RouteScores
 from wayfare.streaming.searches import SearchIngest, SearchSessions, TrendingRoutes
 from wayfare.streaming.tickets import PaidTickets
@@ -68,6 +69,17 @@ def stream_fare_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return FareLoad(Inputs(spark, data_dir), Outputs.scratch(spark)).catch_up()
 
 
+def stream_fare_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of hourly fare files, after all stored lines have been replayed as such files.
+
+    Per file: whether its kind was ``accepted``, its lines, how many were written or quarantined,
+    the cells that it left in this and in next year's table, and the bytes of their values.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs.scratch(spark)
+    export_files(inputs, outputs.path("landing"))
+    return FareFiles(inputs, outputs, outputs.path("landing")).catch_up().drop("file")
+
+
 def stream_fare_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direct fares that fell by a tenth or more.
 

@@ -1,21 +1,24 @@
 """A published table of versioned cells."""
 
+import hashlib
 import uuid
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayfare.operators.cell_layout import REGION, EvenFiles, Layout
+from wayfare.operators.cell_layout import OF_FAMILY, REGION, EvenFiles, Layout, SizedFiles
 from wayfare.operators.cell_reads import scan_keys, select_families
 from wayfare.operators.cell_stats import region_manifest
 from wayfare.operators.cell_versions import CELL, as_load, newest, visible_writes, with_write_order
-from wayfare.operators.key_ranges import range_start
-from wayfare.scratch import materialize
-from wayfare.sources.table import Revision, Table, Written
+from wayfare.operators.joins import skew_join
+from wayfare.operators.key_ranges import range_number, range_start
+from wayfare.sources.table import Parts, Revision, Table, Written, folder_value
+
+MAX_PARTS = 16
 
 STORED_CELL = """
     rowkey string, family string, qualifier string, ts bigint, value string,
@@ -25,8 +28,9 @@ STORED_CELL = """
 class MissingFamilyError(ValueError):
     """A table lacks column families that a job needs."""
 
-    def __init__(self, table: str, families: Collection[str]):
-        super().__init__(f"{table} lacks the families {sorted(families)}")
+    def __init__(self, table: str, families: Collection[str], unnamed: int = 0):
+        more = f" and {unnamed} more" if unnamed else ""
+        super().__init__(f"{table} lacks the families {sorted(families)}{more}")
 
 
 class Description(NamedTuple):
@@ -34,7 +38,8 @@ class Description(NamedTuple):
 
     ``families`` and ``max_versions`` are None where any are allowed. ``split_keys`` start all
     regions but the first. ``last_load`` is the greatest ``load_no`` so far, and ``settled`` says
-    that the files hold no rewrites and no surplus versions.
+    that the files hold no rewrites and no surplus versions. ``adopted`` has a digest of the label
+    of every load that must not be made twice.
     """
 
     families: list[str] | None
@@ -42,6 +47,7 @@ class Description(NamedTuple):
     max_versions: int | None
     last_load: int = 0
     settled: bool = True
+    adopted: Sequence[str] = ()
 
     def after_load(self, settled: bool) -> "Description":
         return self._replace(last_load=self.last_load + 1, settled=settled)
@@ -89,8 +95,8 @@ class CellTable:
         return self.storage.current().number == 1
 
     def has_load(self, label: str) -> bool:
-        """Whether a put with this label was made since the table was last rewritten."""
-        return label in self.storage.current().parts
+        """Whether the table has adopted a numbered load with this label, however long ago."""
+        return _digest(label) in self.describe().adopted
 
     def writes(self) -> DataFrame:
         """Every stored write with its write order; any cell operator takes this frame."""
@@ -101,7 +107,17 @@ class CellTable:
         revision, about = self._current()
         last = bisect_left(about.split_keys, stop) if stop else len(about.split_keys)
         regions = range(bisect_right(about.split_keys, start), last + 1)
-        return scan_keys(self.storage.read_folders(revision, REGION, regions), start, stop)
+        return scan_keys(self._read_regions(revision, regions), start, stop)
+
+    def around(self, keys: DataFrame, families: Collection[str] | None = None) -> DataFrame:
+        """The :meth:`writes` in the regions of some row ``keys``, of all or some ``families``."""
+        revision, about = self._current()
+        return self._read_regions(revision, _regions(keys.dropna(subset="rowkey"), about), families)
+
+    def get(self, keys: DataFrame, families: Collection[str] | None = None) -> DataFrame:
+        """The :meth:`writes` of the rows in ``keys``; no other region or family is opened."""
+        keys = keys.select("rowkey")
+        return skew_join(self.around(keys, families), keys.distinct(), ["rowkey"], "left_semi")
 
     def versions(self) -> DataFrame:
         """The table's content: one cell per version, within the version limit."""
@@ -118,16 +134,18 @@ class CellTable:
         """The newest cell of every column."""
         return newest(self.writes())
 
-    def export(self) -> DataFrame:
-        """:meth:`versions` in the shape of an export, where ``seq`` is no more than an id."""
-        return materialize(self.versions().withColumn("seq", F.monotonically_increasing_id()))
+    def export(self, start: str = "", stop: str = "") -> DataFrame:
+        """The versions of a :meth:`scan` in the shape of an export; ``seq`` is merely an id."""
+        about, cells = self.describe(), self.scan(start, stop)
+        cells = cells if about.settled else visible_writes(cells, about.max_versions)
+        return cells.select(F.xxhash64(*CELL[:-1]).alias("seq"), *CELL)
 
     def manifest(self, by_family: bool = True) -> DataFrame:
         """What the files hold per region, and per family unless ``by_family`` is off."""
         return region_manifest(self.writes(), self.describe().split_keys, by_family)
 
-    def put(self, cells: DataFrame, label: str | None = None) -> None:
-        """Write cells as the next load, just as they come: without a shuffle or a sort.
+    def put(self, cells: DataFrame, label: str | None = None, layout: Layout | None = None) -> None:
+        """Write all cells as the next load: just as they come, unless a ``layout`` is given.
 
         A cell of an undeclared family fails the whole put. A put with the ``label`` of an earlier
         one takes its place.
@@ -136,15 +154,19 @@ class CellTable:
         about = about.after_load(settled=False)
         if about.families is not None:
             cells = _only_of(cells, about.families)
-        staged = self.storage.stage(as_load(cells, about.last_load))
+        cells = as_load(cells, about.last_load)
+        staged = self._stage_sorted(cells, layout, about) if layout else self.storage.stage(cells)
         self._publish(base, about, {**base.parts, label or uuid.uuid4().hex: staged})
 
     def adopt(self, label: str, cells: Written, load_no: int) -> None:
         """Like :meth:`put`, for cells that were written along with those of other tables.
 
-        Loads with the same number count as one, in which ``seq`` decides.
+        Loads with the same number count as one, in which ``seq`` decides. Load 0 precedes all
+        others, so repeating a part of it hides nothing, and its labels aren't recorded.
         """
         base, about = self._current()
+        if load_no:
+            about = about._replace(adopted=[*about.adopted, _digest(label)])
         about = about._replace(last_load=max(about.last_load, load_no), settled=False)
         self._publish(base, about, {**base.parts, label: self.storage.stage(cells)})
 
@@ -166,11 +188,32 @@ class CellTable:
         about = about.after_load(settled=True)
         self._publish(base, about, {"all": self._stage_load(cells, layout, about, settled)})
 
-    def delete(self, remove: Callable[[DataFrame], DataFrame]) -> None:
-        """Keep only the writes that ``remove``, one of the delete operators, returns."""
+    def delete(self, remove: Callable[[DataFrame, DataFrame], DataFrame], keys: DataFrame) -> None:
+        """Keep only the writes that ``remove(writes, keys)``, a delete operator, returns.
+
+        Only the regions that hold a ``rowkey`` of ``keys`` are rewritten, as sorted files. Puts
+        that aren't yet arranged by region are rewritten along with them.
+        """
         base, about = self._current()
-        remaining = remove(self.storage.read_revision(base))
-        self._publish(base, about, {"all": self.storage.stage(remaining)})
+        if regions := _regions(self.get(keys), about):
+            touched = self.storage.narrow(base.parts, REGION, regions)
+            remaining = remove(self.storage.read_parts(base, touched), keys)
+            self._exchange(base, self.storage.split(base.parts, REGION), touched, remaining)
+
+    def tidy(self) -> None:
+        """Bound the number of parts of a table that is written to again and again.
+
+        ``MAX_PARTS`` loose puts become one part by region, and as many of those are compacted.
+        """
+        base, _ = self._current()
+        if len(base.parts) < MAX_PARTS:
+            return
+        pieces = self.storage.split(base.parts, REGION).items()
+        loose = {label: folder for label, folder in pieces if folder_value(folder, REGION) is None}
+        if len(base.parts) - len(loose) >= MAX_PARTS:
+            self.compact()
+        elif len(loose) >= MAX_PARTS:
+            self._exchange(base, base.parts, loose, self.storage.read_parts(base, loose))
 
     def compact(
         self,
@@ -206,6 +249,23 @@ class CellTable:
             raise FileNotFoundError(f"no cell table at {self.storage.path}")
         return revision, Description(**revision.properties)
 
+    def _read_regions(
+        self, revision: Revision, regions: Iterable[int], families: Collection[str] | None = None
+    ) -> DataFrame:
+        parts = self.storage.narrow(revision.parts, REGION, regions)
+        if families is None:
+            return self.storage.read_parts(revision, parts)
+        parts = self.storage.narrow(parts, OF_FAMILY, families)
+        return select_families(self.storage.read_parts(revision, parts), families)
+
+    def _exchange(self, base: Revision, parts: Parts, old: Parts, cells: DataFrame) -> None:
+        """Publish ``parts`` with ``cells`` in place of the ``old`` ones, in folders like theirs."""
+        about = Description(**base.properties)
+        layout = SizedFiles(by_family=self.storage.split(old, OF_FAMILY) != old)
+        kept = {label: folder for label, folder in parts.items() if label not in old}
+        staged = self._stage_sorted(cells, layout, about)
+        self._publish(base, about, {**kept, uuid.uuid4().hex: staged})
+
     def _stage_load(
         self, cells: DataFrame, layout: Layout, about: Description, settled: bool
     ) -> str:
@@ -218,10 +278,20 @@ class CellTable:
     def _stage_sorted(self, cells: DataFrame, layout: Layout, about: Description) -> str:
         return self.storage.stage(layout.arrange(cells, about.split_keys), layout.folders)
 
-    def _publish(self, base: Revision, about: Description, parts: dict[str, str | None]) -> None:
+    def _publish(self, base: Revision, about: Description, parts: Parts) -> None:
         self.storage.publish(base, parts=parts, properties=about._asdict())
 
 
+def _digest(label: str) -> str:
+    return hashlib.blake2b(label.encode(), digest_size=8).hexdigest()
+
+
+def _regions(rows: DataFrame, about: Description) -> list[int]:
+    """The regions that the row keys fall into; there are no more than the table has."""
+    numbers = rows.select(range_number(F.col("rowkey"), about.split_keys)).distinct()
+    return [number for (number,) in numbers.collect()]
+
+
 def _inner_keys(start_keys: Collection[str]) -> list[str]:
     return sorted(set(start_keys) - {""})
 

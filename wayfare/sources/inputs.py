@@ -6,19 +6,20 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wayfare.operators.cell_reads import scan_keys
 from wayfare.sources.cell_table import CellTable
 from wayfare.sources.files import Files
 from wayfare.sources.schemas import DAY_FOLDER_COLUMN, SCHEMAS, column_types
 from wayfare.sources.table import Table, empty_frame
 
-# The rows of these tables cost far more to unpack than to move. A small one has too few row groups
-# to occupy every core, so unless it is trivial it is dealt out first. A large one is read as it is.
-_PACKED_TABLES = ("fare_lines", "pref_store", "cell_puts", "flat_rows")
-_TRIVIAL_BYTES = 512 << 10
-SMALL_BYTES_PER_CORE = 4 << 20
+# A location that starts like this names a table of the session's catalog.
+CATALOG_PREFIX = "table:"
+# The folders in which an hourly fare file lands, as in search_day=2024-12-20.
+FARE_FILE_FOLDERS = ("search_day", "search_hour", "kind")
 # monotonically_increasing_id() keeps a row's position within its task in the low 33 bits.
 _POSITION_IN_TASK = (1 << 33) - 1
 # Stored types that Spark reads as a declared type without loss.
@@ -35,8 +36,8 @@ class Inputs:
 
     A table lies at ``<folder>/<name>.parquet`` unless ``locations`` names another place. It may be
     a Parquet file, a folder of such files, a folder of ``dt=...`` folders or, in batch, a table
-    that another job has published. A stream takes about ``batch_bytes`` of files at a time, and
-    always at least one file.
+    that another job has published or a catalog table, given as ``table:<name>``. A stream takes
+    about ``batch_bytes`` of files at a time, and always at least one file.
     """
 
     spark: SparkSession
@@ -48,15 +49,22 @@ class Inputs:
         return self.locations.get(name) or posixpath.join(self.folder, f"{name}.parquet")
 
     def exists(self, name: str) -> bool:
+        if table := self._catalog_name(name):
+            return self.spark.catalog.tableExists(table)
         return self._files(name).exists(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        table = Table(self.spark, self.path(name))
-        if table.exists():
-            is_cells = name == "cell_store"
-            return CellTable(self.spark, table.path).export() if is_cells else table.read()
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(table.path)
-        return self._on_all_cores(rows, name) if name in _PACKED_TABLES else rows
+        if self._is_plain(name):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if self._catalog_name(name):
+            return self._as_stored(name).to(StructType.fromDDL(SCHEMAS[name]))
+        return self.scan_cells() if name == "cell_store" else self._as_stored(name)
+
+    def scan_cells(self, start: str = "", stop: str = "") -> DataFrame:
+        """A key range of ``cell_store``. Of a published table, only its regions are opened."""
+        if self._is_plain("cell_store") or self._catalog_name("cell_store"):
+            return scan_keys(self.read("cell_store"), start, stop)
+        return CellTable(self.spark, self.path("cell_store")).export(start, stop)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Like :meth:`read`, but a missing table has no rows."""
@@ -77,6 +85,22 @@ class Inputs:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(path)
 
+    def stream_fare_files(self, folder: str) -> DataFrame:
+        """The text lines that land below ``FARE_FILE_FOLDERS``, with ``file`` and ``block_start``.
+
+        A day or hour that the location doesn't state is null, and such a kind is empty.
+        """
+        reader = self.spark.readStream.schema("line string")
+        reader = reader.options(maxBytesPerTrigger=self.batch_bytes, recursiveFileLookup=True)
+        return reader.text(folder).select(
+            _stated_in_path("search_day").try_cast("date").alias("search_day"),
+            _stated_in_path("search_hour").try_cast("int").alias("search_hour"),
+            _stated_in_path("kind").alias("kind"),
+            "line",
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+        )
+
     def check(self, *names: str) -> None:
         """Raise :class:`SchemaError` unless the tables have their declared columns.
 
@@ -85,9 +109,7 @@ class Inputs:
         for name in names:
             if not self.exists(name):
                 raise FileNotFoundError(f"no table {name} at {self.path(name)}")
-            table = Table(self.spark, self.path(name))
-            rows = table.read() if table.exists() else self.spark.read.parquet(table.path)
-            stored = dict(rows.dtypes)
+            stored = dict(self._as_stored(name).dtypes)
             if stored.get(DAY_FOLDER_COLUMN) == "date":
                 stored[DAY_FOLDER_COLUMN] = "string"
             faults = [
@@ -98,12 +120,18 @@ class Inputs:
             if faults:
                 raise SchemaError(f"{name} at {self.path(name)}: {'; '.join(faults)}")
 
-    def _on_all_cores(self, rows: DataFrame, name: str) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        size = self._files(name).size(self.path(name))
-        if _TRIVIAL_BYTES < size < cores * SMALL_BYTES_PER_CORE:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+    def _catalog_name(self, name: str) -> str | None:
+        location = self.path(name)
+        return location[len(CATALOG_PREFIX) :] if location.startswith(CATALOG_PREFIX) else None
+
+    def _is_plain(self, name: str) -> bool:
+        return not (self._catalog_name(name) or Table(self.spark, self.path(name)).exists())
+
+    def _as_stored(self, name: str) -> DataFrame:
+        if catalog_name := self._catalog_name(name):
+            return self.spark.table(catalog_name)
+        table = Table(self.spark, self.path(name))
+        return table.read() if table.exists() else self.spark.read.parquet(table.path)
 
     def _files(self, name: str) -> Files:
         return Files(self.spark, self.path(name))
@@ -113,12 +141,26 @@ def read_fare_file(
     spark: SparkSession, path: str, search_day: date, search_hour: int, kind: str
 ) -> DataFrame:
     """An hourly JSON-lines file in the shape of ``fare_lines``; ``line_id`` rises in file order."""
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_IN_TASK)
     lines = spark.read.schema("line string").text(path)
     return lines.select(
-        (F.col("_metadata.file_block_start") + position).alias("line_id"),
         F.lit(search_day).alias("search_day"),
         F.lit(search_hour).alias("search_hour"),
         F.lit(kind).alias("kind"),
         "line",
-    )
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    ).transform(with_line_id)
+
+
+def with_line_id(lines: DataFrame) -> DataFrame:
+    """Turn the ``block_start`` of lines just read into a ``line_id`` that rises within a file."""
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_IN_TASK)
+    return lines.withColumn("line_id", F.col("block_start") + position).drop("block_start")
+
+
+def _stated_in_path(name: str) -> Column:
+    """The value in a file's folder ``name=value``, which is escaped as a folder and as a URI."""
+    value = F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1)
+    for _ in range(2):
+        value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
+    return F.replace(value, F.lit("__HIVE_DEFAULT_PARTITION__"))

@@ -20,6 +20,7 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +29,9 @@ from wayfare.sources.files import Files
 
 SNAPSHOT_TIME_FORMAT = "%Y%m%d%H%M%S"
 
+# Labels, and the folders that hold their rows.
+Parts = dict[str, str | None]
+
 _log = logging.getLogger(__name__)
 
 
@@ -36,6 +40,12 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def folder_value(folder: str, column: str) -> str | None:
+    """The value of a column that a folder's path states, if it does."""
+    found = re.search(f"/{column}=([^/]*)", folder)
+    return found and unquote(found[1]).replace("__HIVE_DEFAULT_PARTITION__", "")
+
+
 class Written(NamedTuple):
     """Rows written in one pass with those of other tables. A table takes over their folder."""
 
@@ -52,7 +62,7 @@ class Revision:
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    parts: dict[str, str | None] = field(default_factory=dict)
+    parts: Parts = field(default_factory=dict)
     partition_column: str | None = None
     properties: dict[str, Any] = field(default_factory=dict)
 
@@ -98,17 +108,26 @@ class Table:
             return reader.parquet(*folders, recursiveFileLookup=True)
         return reader.option("basePath", f"{self.path}/data").parquet(*folders).select(schema.names)
 
-    def read_folders(self, revision: Revision, column: str, values: Iterable[Any]) -> DataFrame:
-        """Like :meth:`read_revision`, but of parts staged by ``column`` only some ``values``."""
-        wanted = {f"{column}={value}" for value in values}
-        folders = []
-        for part in filter(None, revision.parts.values()):
-            names = self._files.names(f"{self.path}/{part}")
-            if any(name.startswith(f"{column}=") for name in names):
-                folders += [f"{part}/{name}" for name in names if name in wanted]
-            else:
-                folders.append(part)
-        return self.read_revision(replace(revision, parts={folder: folder for folder in folders}))
+    def read_parts(self, revision: Revision, parts: Parts) -> DataFrame:
+        """Like :meth:`read_revision`, for parts that :meth:`split` or :meth:`narrow` has made."""
+        return self.read_revision(replace(revision, parts=parts))
+
+    def split(self, parts: Parts, column: str) -> Parts:
+        """The same rows, with a part of its own for each folder of a part staged by ``column``."""
+        pieces = {}
+        for label, folder in parts.items():
+            names = self._files.names(f"{self.path}/{folder}") if folder else []
+            if inner := [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]:
+                pieces.update(zip(inner, inner))
+            elif any(not name.startswith("_") for name in names):
+                pieces[label] = folder
+        return pieces
+
+    def narrow(self, parts: Parts, column: str, values: Iterable[Any]) -> Parts:
+        """:meth:`split`, without the folders that hold other ``values`` of the column."""
+        wanted = {None, *map(str, values)}
+        pieces = self.split(parts, column).items()
+        return {label: folder for label, folder in pieces if folder_value(folder, column) in wanted}
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Make ``rows`` the whole table, whether or not it exists."""
@@ -116,14 +135,20 @@ class Table:
         parts = {"all": self.stage(rows)}
         self.publish(Revision(base.number), rows.schema, parts=parts, properties=properties)
 
-    def add(self, label: str, rows: DataFrame | Written, instead_of: Collection[str] = ()) -> None:
+    def add(
+        self,
+        label: str,
+        rows: DataFrame | Written,
+        instead_of: Collection[str] = (),
+        folders_by: Sequence[str] = (),
+    ) -> None:
         """Publish ``rows`` as a part, in place of those labelled ``label`` or ``instead_of``."""
         base = self.current()
         kept = {name: folder for name, folder in base.parts.items() if name not in instead_of}
-        self.publish(base, rows.schema, parts={**kept, label: self.stage(rows)})
+        self.publish(base, rows.schema, parts={**kept, label: self.stage(rows, folders_by)})
 
     def replace_partitions(
-        self, rows: DataFrame | Written, column: str, labels: Iterable[str] = ()
+        self, rows: DataFrame | Written, column: str, labels: Iterable[str] = (), **properties: Any
     ) -> DataFrame:
         """Keep one folder per value of ``column``, replace only those in ``rows``, and read them.
 
@@ -134,7 +159,8 @@ class Table:
         names = self._files.names(f"{self.path}/{staged}")
         written = {name: f"{staged}/{name}" for name in names if name.startswith(f"{column}=")}
         parts = {**base.parts, **dict.fromkeys(labels), **written}
-        self.publish(base, rows.schema, parts=parts, partition_column=column)
+        properties = base.properties | properties
+        self.publish(base, rows.schema, parts=parts, partition_column=column, properties=properties)
         return self.read(written)
 
     def stage(self, rows: DataFrame | Written, folders_by: Sequence[str] = ()) -> str:

@@ -1,5 +1,7 @@
 """A cell table that follows streams of puts and deletes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +12,19 @@ from wayfare.plans.travellers import FAMILIES
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 from wayfare.streaming.job import StreamJob
-from wayfare.streaming.sinks import BatchLog, KeyedTable, touched_by
+from wayfare.streaming.sinks import BatchLog, Buckets, KeyedTable, touched_by
 
 
 class CellMutations(StreamJob):
     """The current value of every column, whatever the order in which requests arrive.
 
     A delete may uncover an old version, and a late put may fall to a delete that came long ago. So
-    all mutations are logged, and each batch settles anew the columns that it touches.
+    all mutations are logged, and each batch settles anew the columns that it touches. The log and
+    the values lie in folders by row, and a batch opens only the folders of its rows.
     """
 
     name = "current_cells"
+    buckets = Buckets("rowkey")
 
     def __init__(self, inputs: Inputs, outputs: Outputs):
         super().__init__(inputs, outputs)
@@ -28,8 +32,9 @@ class CellMutations(StreamJob):
         self.mutations = BatchLog(
             outputs.table(f"{self.name}_mutations"),
             f"{cell}, seq bigint, entry_no int, is_delete boolean",
+            self.buckets,
         )
-        self.current = KeyedTable(outputs.table(self.name), cell, COLUMN)
+        self.current = KeyedTable(outputs.table(self.name), cell, COLUMN, self.buckets)
 
     def source(self) -> DataFrame:
         puts = writable(entries_of_families(self.inputs.stream("cell_puts"), "families"), FAMILIES)
@@ -40,16 +45,18 @@ class CellMutations(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.mutations.append(batch, batch_id)
-        of_columns = touched_by(self._touched_columns(arrived, batch_id), COLUMN)
-        puts = self.mutations.read(batch_id, of_columns).unionByName(arrived)
-        deletes = self.mutations.read(batch_id, touched_by(arrived, ROW)).unionByName(arrived)
+        buckets = self.buckets.of(arrived)
+
+        def earlier(table: BatchLog, named: DataFrame, keys: Sequence[str]) -> DataFrame:
+            return table.read(batch_id, touched_by(named, keys), buckets)
+
+        # A row that loses a family or everything has all its columns touched.
+        swept = earlier(self.current, arrived.where(F.isnull("qualifier")), ROW)
+        columns = arrived.select(*COLUMN).union(swept.select(*COLUMN))
+        puts = earlier(self.mutations, columns, COLUMN).unionByName(arrived)
+        deletes = earlier(self.mutations, arrived, ROW).unionByName(arrived)
         alive = surviving(puts.where("NOT is_delete"), deletes.where("is_delete"), F.col("seq"))
-        self.current.exchange(self.current.read(batch_id, of_columns), newest(alive), batch_id)
+        self.current.exchange(earlier(self.current, columns, COLUMN), newest(alive), batch_id)
 
     def result(self) -> DataFrame:
         return self.current.read()
-
-    def _touched_columns(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The columns that mutations name, and all of a row that loses a family or everything."""
-        of_rows = touched_by(arrived.where(F.isnull("qualifier")), ROW)
-        return arrived.select(*COLUMN).union(self.current.read(batch_id, of_rows).select(*COLUMN))

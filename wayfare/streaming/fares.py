@@ -1,20 +1,17 @@
 """Streams over the hourly fare files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfare.jobs import fares
-from wayfare.plans.fare_cells import FLIGHT
+from wayfare.plans.fare_cells import FLIGHT, HOURLY_VERSIONS, file_figures
+from wayfare.plans.fare_lines import KINDS
 from wayfare.plans.fare_prices import CRAWL_TIME, drops, priced_lines, quotes
-from wayfare.sources.inputs import Inputs
+from wayfare.scratch import Steps
+from wayfare.sources.inputs import FARE_FILE_FOLDERS, Inputs, with_line_id
 from wayfare.sources.outputs import Outputs
 from wayfare.streaming.job import StreamJob
-from wayfare.streaming.sinks import BatchLog, KeyedTable, listed_in, touched_by
-
-
-def _arriving_lines(inputs: Inputs) -> DataFrame:
-    """A batch is often a single file, so its lines are dealt out to all cores for parsing."""
-    cores = inputs.spark.sparkContext.defaultParallelism
-    return inputs.stream("fare_lines").repartition(cores, "line_id")
+from wayfare.streaming.sinks import BatchLog, KeyedTable, touched_by, within_range_of
 
 
 class FareLoad(StreamJob):
@@ -27,7 +24,7 @@ class FareLoad(StreamJob):
     name = "fare_load"
 
     def source(self) -> DataFrame:
-        return _arriving_lines(self.inputs)
+        return self.inputs.stream("fare_lines")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         fares.load_lines(batch, self.outputs, f"{self.name} {batch_id}", load_no=0)
@@ -36,11 +33,52 @@ class FareLoad(StreamJob):
         return fares.read_yearly(self.outputs, newest_only=True).drop("family")
 
 
+class FareFiles(StreamJob):
+    """Load hourly JSON-lines files as they land, and keep a ledger of what each one wrote.
+
+    A file lies in ``search_day=<day>/search_hour=<hour>/kind=<kind>`` below the landing folder, and
+    is refused unless these are a day, an hour and a known kind. A later batch overrides an earlier
+    one, so a second file for an hour corrects it.
+    """
+
+    name = "fare_files"
+
+    def __init__(self, inputs: Inputs, outputs: Outputs, landing: str):
+        super().__init__(inputs, outputs)
+        self.landing = landing
+        self.ledger = BatchLog(
+            outputs.table(self.name),
+            """file string, search_day date, search_hour int, kind string, accepted boolean,
+               line_count bigint, written bigint, quarantined bigint, cells_this_year bigint,
+               cells_next_year bigint, value_bytes bigint""",
+        )
+
+    def source(self) -> DataFrame:
+        return self.inputs.stream_fare_files(self.landing).withColumn("kind", F.trim("kind"))
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        file = ["file", *FARE_FILE_FOLDERS]
+        is_hour = F.col("search_hour").between(0, HOURLY_VERSIONS - 1).eqNullSafe(True)
+        accepted = F.isnotnull("search_day") & is_hour & F.col("kind").isin(*KINDS)
+        refused = batch.where(~accepted).groupBy(*file).agg(F.count("*").alias("line_count"))
+        with Steps(batch.sparkSession) as steps:
+            lines = with_line_id(batch).where(accepted)
+            load = fares.StagedLoad(lines, self.outputs)
+            loaded = steps.keep(file_figures(load.judged, file))
+            load.publish(f"{self.name} {batch_id}")
+            entries = loaded.unionByName(refused, allowMissingColumns=True)
+            entries = entries.fillna(0, loaded.drop(*file).columns).withColumn("accepted", accepted)
+            self.ledger.append(entries, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.ledger.read()
+
+
 class FareDropAlerts(StreamJob):
     """An alert for every direct fare that falls by ``percent`` or more from one quote to the next.
 
     A late line can add or withdraw alerts, so a batch derives them anew for the flights it quotes.
-    Files that hold only other departure days, such as those of flights long gone, are skipped.
+    Files that hold only earlier departure days, such as those of flights long gone, are skipped.
     """
 
     name = "fare_drop_alerts"
@@ -55,11 +93,11 @@ class FareDropAlerts(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        return priced_lines(_arriving_lines(self.inputs))
+        return priced_lines(self.inputs.stream("fare_lines"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.quotes.append(quotes(batch), batch_id)
-        on_their_days = listed_in(arrived, "da")
+        on_their_days = within_range_of(arrived, "da")
 
         def of_flights(rows: DataFrame) -> DataFrame:
             return rows.where(on_their_days).transform(touched_by(arrived, FLIGHT))

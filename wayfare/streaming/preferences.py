@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.functions.route_text import RATE_DECIMALS
 from wayfare.plans.preferences import USER_ROUTE, Scoring, age_on, stored_scores, top_routes
 from wayfare.plans.searches import scorable, searches_on
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 from wayfare.streaming.job import StreamJob
-from wayfare.streaming.sinks import BatchLog, KeyedTable, touched_by
+from wayfare.streaming.sinks import BatchLog, Buckets, KeyedTable, touched_by
 
 
 class RouteScores(StreamJob):
@@ -62,9 +63,11 @@ class ComposedPreferences(StreamJob):
 
     Rates only rise during the day. A user's new list is therefore drawn from the old list, the
     routes in the batch and the stored routes, and the user's other searches aren't read again.
+    The store is parsed once, into folders by user, and a batch opens only those of its users.
     """
 
     output_mode = "update"
+    buckets = Buckets("userid")
 
     def __init__(
         self, inputs: Inputs, outputs: Outputs, run_day: date, scoring: Scoring = Scoring()
@@ -77,10 +80,16 @@ class ComposedPreferences(StreamJob):
             outputs.table(f"{self.name}_totals"),
             "userid string, dep string, arr string, searches bigint",
         )
+        self.stored = BatchLog(
+            outputs.table(f"{self.name}_stored"),
+            "userid string, dep string, arr string, rate double",
+            self.buckets,
+        )
         self.lists = KeyedTable(
             outputs.table(self.name),
             "userid string, rk int, dep string, arr string, searches bigint, rate double",
             ["userid", "rk"],
+            self.buckets,
         )
 
     def source(self) -> DataFrame:
@@ -88,16 +97,19 @@ class ComposedPreferences(StreamJob):
         return searches.groupBy(*USER_ROUTE).agg(F.count("*").alias("searches"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.stored.exists():
+            self.stored.append(stored_scores(self.inputs.read("pref_store")), 0)
         risen = self.totals.append(batch, batch_id)
-        of_users = touched_by(risen, ["userid"])
-        listed = self.lists.read(batch_id, of_users).select(risen.columns)
-        stored = stored_scores(of_users(self.inputs.read("pref_store")))
+        of_users, buckets = touched_by(risen, ["userid"]), self.buckets.of(risen)
+        listed = self.lists.read(batch_id, of_users, buckets).select(risen.columns)
+        stored = self.stored.read(None, of_users, buckets)
         searches = F.zeroifnull(F.max("searches"))
+        rate = F.round(F.zeroifnull(F.max("rate")) + searches, RATE_DECIMALS)
         scores = (
             risen.unionByName(listed)
             .unionByName(stored, allowMissingColumns=True)
             .groupBy(*USER_ROUTE)
-            .agg(searches.alias("searches"), (F.zeroifnull(F.max("rate")) + searches).alias("rate"))
+            .agg(searches.alias("searches"), rate.alias("rate"))
         )
         self.lists.upsert(top_routes(scores, self.scoring.served_routes), batch_id)
 

@@ -5,6 +5,7 @@ its own and then replaces that part, so every input row counts exactly once.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from wayfare.sources.table import Table, empty_frame
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
-_MAX_LISTED_VALUES = 2000
+_BUCKET = "bucket"
 
 
 def touched_by(batch: DataFrame, keys: Sequence[str]) -> Narrowing:
@@ -23,17 +24,30 @@ def touched_by(batch: DataFrame, keys: Sequence[str]) -> Narrowing:
     return lambda rows: skew_join(rows, batch.select(*keys).distinct(), keys, "left_semi")
 
 
-def listed_in(batch: DataFrame, column: str) -> Column:
-    """A test for the batch's values of a column, which lets the reader skip files without them.
+def within_range_of(batch: DataFrame, column: str) -> Column:
+    """A test for the batch's range of a column, which lets the reader skip files outside it."""
+    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
 
-    If there are too many values to list, all rows pass.
+
+@dataclass(frozen=True)
+class Buckets:
+    """Folders by a hash of ``key``, so that a batch opens only those of its own keys.
+
+    ``count`` must stay the same for as long as a table lives.
     """
-    values = [value for (value,) in batch.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
-    return F.col(column).isin(values) if len(values) <= _MAX_LISTED_VALUES else F.lit(True)
+
+    key: str
+    count: int = 64
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.count))
+
+    def of(self, batch: DataFrame) -> list[int]:
+        return [number for (number,) in batch.select(self.number()).distinct().collect()]
 
 
 class BatchLog:
-    """An append-only table.
+    """An append-only table, optionally in ``buckets``.
 
     Every ``merge_every`` parts are merged into one, and likewise the merged parts, so both their
     number and the times that a row is rewritten grow with the logarithm of the batches.
@@ -41,26 +55,58 @@ class BatchLog:
 
     merge_every = 16
 
-    def __init__(self, table: Table, schema: str):
+    def __init__(self, table: Table, schema: str, buckets: Buckets | None = None):
         self._table = table
         self._empty = empty_frame(table.spark, schema)
+        self._buckets = buckets
 
-    def read(self, before: int | None = None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
-        """The rows of all batches, or of those ``before`` one, that pass ``narrow``."""
-        return self._rows(self._labels(0, before), narrow)
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def read(
+        self,
+        before: int | None = None,
+        narrow: Narrowing = lambda rows: rows,
+        buckets: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """The rows of all batches, or of those ``before`` one, that pass ``narrow``.
+
+        If ``buckets`` are given, no others are opened.
+        """
+        return self._shown(self._rows(self._labels(0, before), narrow, buckets))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Publish a batch's rows, and continue from the written files."""
         self._merge_parts(batch_id)
-        self._table.add(str(batch_id), rows.to(self._empty.schema))
-        return self._table.read([str(batch_id)])
+        self._publish(str(batch_id), rows.to(self._empty.schema))
+        return self._table.read([str(batch_id)]).drop(_BUCKET)
 
     def _labels(self, first: int, stop: int | None) -> list[str]:
         labels = (label for label in self._table.current().parts if int(label) >= first)
         return [label for label in labels if stop is None or int(label) < stop]
 
-    def _rows(self, labels: Sequence[str], narrow: Narrowing) -> DataFrame:
-        return narrow(self._table.read(labels)) if labels else self._empty
+    def _rows(
+        self, labels: Sequence[str], narrow: Narrowing, buckets: Sequence[int] | None
+    ) -> DataFrame:
+        if not labels:
+            return self._empty
+        revision = self._table.current()
+        parts = {label: revision.parts[label] for label in labels}
+        if buckets is not None:
+            parts = self._table.narrow(parts, _BUCKET, buckets)
+        rows = narrow(self._table.read_parts(revision, parts).drop(_BUCKET))
+        return self._merged(rows) if len(labels) > 1 else rows
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _publish(self, label: str, rows: DataFrame, instead_of: Sequence[str] = ()) -> None:
+        if self._buckets:
+            rows = rows.withColumn(_BUCKET, self._buckets.number()).hint("rebalance", _BUCKET)
+        self._table.add(label, rows, instead_of, [_BUCKET] if self._buckets else [])
 
     def _merge_parts(self, batch_id: int) -> None:
         span = 1
@@ -68,7 +114,7 @@ class BatchLog:
             span *= self.merge_every
         labels = self._labels(batch_id - span, batch_id)
         if len(labels) > 1:
-            self._table.add(labels[0], self._rows(labels, lambda rows: rows), instead_of=labels)
+            self._publish(labels[0], self._rows(labels, lambda rows: rows, None), labels)
 
 
 class SearchLedger(BatchLog):
@@ -93,13 +139,12 @@ class KeyedTable(BatchLog):
     must let the later ones pass too, as any test on the keys does.
     """
 
-    def __init__(self, table: Table, schema: str, keys: Sequence[str]):
-        super().__init__(table, f"{schema}, batch_id bigint, present boolean")
+    def __init__(
+        self, table: Table, schema: str, keys: Sequence[str], buckets: Buckets | None = None
+    ):
+        super().__init__(table, f"{schema}, batch_id bigint, present boolean", buckets)
         self._keys = list(keys)
 
-    def read(self, before: int | None = None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
-        return super().read(before, narrow).where("present").drop("batch_id", "present")
-
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Set the rows of some keys."""
         changes = rows.withColumns({"batch_id": F.lit(batch_id), "present": F.lit(True)})
@@ -116,6 +161,8 @@ class KeyedTable(BatchLog):
         )
         self.append(changes.select("*", "row.*", F.lit(batch_id).alias("batch_id")), batch_id)
 
-    def _rows(self, labels: Sequence[str], narrow: Narrowing) -> DataFrame:
-        changes = super()._rows(labels, narrow)
-        return latest(changes, self._keys, ["batch_id"]) if len(labels) > 1 else changes
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self._keys, ["batch_id"])
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.where("present").drop("batch_id", "present")
