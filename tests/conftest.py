@@ -61,6 +61,7 @@ def large(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.files.minPartitionNum", "16")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

@@ -55,14 +55,19 @@ def tickets_per_route(
 ) -> DataFrame:
     """How many :func:`paid_tickets` each user has per route, and ``per`` further details.
 
-    They are counted without forming the pairs.
+    Both sides are counted first, so the pairs are never formed.
     """
     payments = recent_payments(orders, run_day).groupBy("order_id").count()
-    bookings = recent_bookings(details, run_day).where(F.isnotnull("user_id"))
+    bookings = (
+        recent_bookings(details, run_day)
+        .where(F.isnotnull("user_id"))
+        .groupBy("order_id", F.col("user_id").alias("userid"), *route("dep_code", "arr_code"), *per)
+        .agg(F.count("*").alias("passengers"))
+    )
     return (
         skew_join(bookings, payments, ["order_id"])
-        .groupBy(F.col("user_id").alias("userid"), *route("dep_code", "arr_code"), *per)
-        .agg(F.sum("count").alias("tickets"))
+        .groupBy(*bookings.columns[1:-1])
+        .agg(F.sum(F.col("passengers") * F.col("count")).alias("tickets"))
     )
 
 
