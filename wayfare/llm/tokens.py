@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from wayfare.llm.words import binary_array, bounds_of, utf8
 
-_MEMORY_BYTES = 24 << 20
+_MEMORY_BYTES = 12 << 20
 _CHUNKS_PER_CALL = 64
 _ID_BYTES = 4
 
