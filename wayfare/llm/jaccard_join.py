@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from wayfare.llm.components import connected_components
 from wayfare.llm.count_tree import link_sets
-from wayfare.llm.screening import first_of_each, id_and_text, join_listed, new_name, screen
+from wayfare.llm.screening import first_of_each, id_and_text, new_name, screen
 from wayfare.llm.shingles import Similarity
 from wayfare.llm.words import run_starts, small_batches
 from wayfare.operators.joins import skew_join
+from wayfare.operators.ranking import top_k
 from wayfare.scratch import Steps, materialize
 
 PAGE_DOCUMENTS = 256
@@ -50,10 +51,10 @@ def similar_components(
         profiles = steps.keep(similarity.profiles(texts))
         linkable = F.expr("size > 0 AND doc_id IS NOT NULL")
         sets = profiles.where(linkable)
-        originals = steps.keep(sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        distinct = skew_join(sets, originals.select("doc_id"), ["doc_id"], "left_semi")
+        distinct = top_k(sets, ["digest"], ["doc_id"], 1)
         links = _PagedJoin(steps, similarity, page_documents).links(texts, distinct)
-        copies = skew_join(sets, originals.toDF("digest", "node"), ["digest"])
+        originals = sets.groupBy("digest").agg(F.min("doc_id").alias("node"))
+        copies = skew_join(sets, originals, ["digest"])
         rooted = skew_join(copies, connected_components(links, steps), ["node"], "left")
         rows = rooted.unionByName(profiles.where(~linkable), allowMissingColumns=True)
         return materialize(
@@ -88,7 +89,6 @@ class _PagedJoin:
         """Pairs of ids that span the components of the profiled documents."""
         postings = self._shared_postings(profiles)
         homes = self._homes(postings)
-        texts = self._steps.keep(join_listed(texts, homes.select("doc_id")).distinct())
         early = connected_components(self._join(self._crowded_pages(homes), texts), self._steps)
         residents = self._residents(homes, early)
         seats = self._seats(residents, self._visits(residents, postings))
@@ -206,7 +206,9 @@ class _PagedJoin:
                     )
                 yield pa.record_batch({"node": labels, "root": merged}).filter(labels != merged)
 
-        seated = skew_join(seats, texts, ["doc_id"]).repartition(*_UNIT)
+        seats = self._steps.keep(seats)
+        needed = top_k(screen(texts, seats, "seated").where("seated"), ["doc_id"], ["text"], 1)
+        seated = seats.join(needed.select("doc_id", "text"), "doc_id").repartition(*_UNIT)
         in_order = seated.sortWithinPartitions(*_UNIT, "visits", "doc_id")
         return in_order.mapInArrow(join_units, "node long, root long")
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # A task works on about this much text at a time, which bounds its memory.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 # The two odd multipliers of the SplitMix64 finalizer.
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
