@@ -11,7 +11,7 @@ from tests.support import frame_of, sample_data, tuples
 from wayfare.llm import queries
 from wayfare.llm.components import connected_components
 from wayfare.llm.count_tree import CountTree, count_vector, is_similar
-from wayfare.llm.jaccard_join import drop_near_copies, similar_components
+from wayfare.llm.jaccard_join import drop_near_copies, similar_components, similar_pairs
 from wayfare.llm.shingles import Similarity
 from wayfare.scratch import Steps
 
@@ -77,6 +77,20 @@ def test_odd_rows_and_the_threshold_itself_have_their_stated_results(spark):
     ]
 
 
+def test_all_pairs_between_different_sets_are_listed_once(spark):
+    draw = random.Random(0)
+    bases = [prose(draw, 30) for _ in range(3)]
+    sets = [frozenset(edited(draw, draw.choice(bases), draw.randrange(6))) for _ in range(120)]
+    firsts = [sets.index(own) for own in sets]
+    indexes = {
+        (a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(firsts)), 2)
+    }
+    pairs, members = similar_pairs(docs_of(spark, enumerate(map(" ".join, sets))), Similarity(1), 8)
+    assert tuples(members) == list(enumerate(firsts))
+    assert tuples(pairs) == [(*ids, float(j)) for ids, j in indexes.items() if j >= Fraction(4, 5)]
+
+
 def test_one_row_of_each_component_stays(spark):
     kept = drop_near_copies(docs_of(spark, ODD_ROWS))
     assert tuples(kept, "doc_id", "size") == [(n, "mine") for n in (None, 1, 2, 3, 4, 6, 7)]

@@ -5,8 +5,9 @@ share more tokens than the sum of their coordinates' minima. The upper corner of
 that bound for all sets below it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 
@@ -48,34 +49,49 @@ class CountTree:
         return self._order[nodes[np.argsort(sizes[nodes] - 2 * overlaps)]]
 
 
-def link_sets(
-    sets: Sequence[np.ndarray],
-    labels: np.ndarray,
-    indexed: int,
-    first_probe: int,
-    threshold: Fraction,
-) -> np.ndarray:
-    """Index the first sets, probe with those from ``first_probe`` on, and merge what is similar.
-
-    Sets are sorted arrays of tokens. Linked sets end up with the smallest of their labels. A pair
-    that has one label already is not verified, since it could connect nothing new.
-    """
-    points = np.array([count_vector(tokens) for tokens in sets], np.int32)
-    tree, labels = CountTree(points[:indexed]), labels.copy()
-    for probe in range(max(first_probe, 1), len(sets)):
-        found = tree.search(points[probe], threshold)
-        found = found[found < probe]
-        while len(found := found[labels[found] != labels[probe]]):
-            other, found = found[0], found[1:]
-            if _verify(sets[probe], sets[other], threshold):
-                smaller, larger = sorted((labels[probe], labels[other]))
-                labels[labels == larger] = smaller
-    return labels
-
-
-def _verify(tokens: np.ndarray, others: np.ndarray, threshold: Fraction) -> bool:
-    overlap = np.count_nonzero(others.take(others.searchsorted(tokens), mode="clip") == tokens)
-    return is_similar(overlap, len(tokens), len(others), threshold)
+class Page(NamedTuple):
+    """Sorted token ``sets``. The first ``indexed`` ones go into a tree, and each set from
+    ``first_probe`` on is joined with those of them that come before it."""
+
+    sets: Sequence[np.ndarray]
+    indexed: int
+    first_probe: int
+    threshold: Fraction
+
+    def pairs(self) -> Iterator[tuple[int, int, float]]:
+        """The numbers of every two similar sets, and their Jaccard index."""
+        for probe, found in self._candidates():
+            for other in found:
+                if jaccard := self._verify(probe, other):
+                    yield probe, other, jaccard
+
+    def merge(self, labels: np.ndarray) -> np.ndarray:
+        """For each set, the smallest of the ``labels`` of all sets that it is linked with.
+
+        A pair that has one label already is not verified, since it could connect nothing new.
+        """
+        labels = labels.copy()
+        for probe, found in self._candidates():
+            while len(found := found[labels[found] != labels[probe]]):
+                other, found = found[0], found[1:]
+                if self._verify(probe, other):
+                    smaller, larger = sorted((labels[probe], labels[other]))
+                    labels[labels == larger] = smaller
+        return labels
+
+    def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        points = np.array([count_vector(tokens) for tokens in self.sets], np.int32)
+        tree = CountTree(points[: self.indexed])
+        for probe in range(max(self.first_probe, 1), len(points)):
+            found = tree.search(points[probe], self.threshold)
+            yield probe, found[found < probe]
+
+    def _verify(self, probe: int, other: int) -> float | None:
+        tokens, others = self.sets[probe], self.sets[other]
+        overlap = np.count_nonzero(others.take(others.searchsorted(tokens), mode="clip") == tokens)
+        if not is_similar(overlap, len(tokens), len(others), self.threshold):
+            return None
+        return overlap / (len(tokens) + len(others) - overlap)
 
 
 def _packing_order(points: np.ndarray, numbers: np.ndarray) -> np.ndarray:

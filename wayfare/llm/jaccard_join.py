@@ -15,7 +15,8 @@ size, each with a tree of its own. A document probes only the pages that can hol
 No step drops a pair that could connect two components, so the components are exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +24,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm.components import connected_components
-from wayfare.llm.count_tree import link_sets
+from wayfare.llm.count_tree import Page
 from wayfare.llm.screening import first_of_each, id_and_text, new_name, screen
 from wayfare.llm.shingles import Similarity
 from wayfare.llm.words import run_starts, small_batches
 from wayfare.operators.joins import skew_join
 from wayfare.operators.ranking import top_k
 from wayfare.scratch import Steps, materialize
+from wayfare.sources.table import empty_frame
 
 PAGE_DOCUMENTS = 256
 # A document takes up one more place on its page for so many shingles.
 _SHINGLES_PER_PLACE = 2048
 # What one task joins at a time: a page, and one of the lanes among which its visitors are divided.
 _UNIT = ("area", "page", "lane")
+_LINKABLE = "size > 0 AND doc_id IS NOT NULL"
+_LINK = "node long, root long"
+_PAIR = "doc_id long, other_id long, jaccard double"
+
+
+class SimilarPairs(NamedTuple):
+    """``pairs`` has ``doc_id``, the larger ``other_id`` and ``jaccard``, between representatives.
+
+    ``members`` gives each ``doc_id`` its ``representative``: the smallest id with the same set.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), page_documents: int = PAGE_DOCUMENTS
+) -> SimilarPairs:
+    """Every link between two different sets. Rows without words or ``doc_id`` take no part.
+
+    A family of near copies has quadratically many links; :func:`similar_components` avoids them.
+    """
+    texts = id_and_text(docs)
+    with Steps(docs.sparkSession) as steps:
+        sets = steps.keep(similarity.profiles(texts)).where(_LINKABLE)
+        pairs = _PagedJoin(steps, texts, similarity, page_documents).pairs(sets)
+        members = _represented(sets).selectExpr("doc_id", "node AS representative")
+        return SimilarPairs(materialize(pairs), materialize(members))
 
 
 def similar_components(
@@ -49,14 +79,10 @@ def similar_components(
     texts = id_and_text(docs)
     with Steps(docs.sparkSession) as steps:
         profiles = steps.keep(similarity.profiles(texts))
-        linkable = F.expr("size > 0 AND doc_id IS NOT NULL")
-        sets = profiles.where(linkable)
-        distinct = top_k(sets, ["digest"], ["doc_id"], 1)
-        links = _PagedJoin(steps, similarity, page_documents).links(texts, distinct)
-        originals = sets.groupBy("digest").agg(F.min("doc_id").alias("node"))
-        copies = skew_join(sets, originals, ["digest"])
-        rooted = skew_join(copies, connected_components(links, steps), ["node"], "left")
-        rows = rooted.unionByName(profiles.where(~linkable), allowMissingColumns=True)
+        sets = profiles.where(_LINKABLE)
+        links = _PagedJoin(steps, texts, similarity, page_documents).links(sets)
+        rooted = skew_join(_represented(sets), connected_components(links, steps), ["node"], "left")
+        rows = rooted.unionByName(profiles.where(f"NOT ({_LINKABLE})"), allowMissingColumns=True)
         return materialize(
             rows.select(
                 "doc_id",
@@ -79,24 +105,37 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return alone.union(first_of_each(joined.where(F.isnotnull(group)), group)).drop(listed)
 
 
+def _represented(sets: DataFrame) -> DataFrame:
+    """Add ``node``: the smallest id that has the same set."""
+    return skew_join(sets, sets.groupBy("digest").agg(F.min("doc_id").alias("node")), ["digest"])
+
+
 class _PagedJoin:
-    def __init__(self, steps: Steps, similarity: Similarity, page_documents: int):
+    def __init__(self, steps: Steps, texts: DataFrame, similarity: Similarity, page_documents: int):
         if page_documents < 1:
             raise ValueError(f"page_documents must be at least 1, got {page_documents}")
-        self._steps, self._similarity, self._page_documents = steps, similarity, page_documents
+        self._steps, self._texts = steps, texts
+        self._similarity, self._page_documents = similarity, page_documents
 
-    def links(self, texts: DataFrame, profiles: DataFrame) -> DataFrame:
-        """Pairs of ids that span the components of the profiled documents."""
-        postings = self._shared_postings(profiles)
+    def links(self, sets: DataFrame) -> DataFrame:
+        """Pairs of ids that span the components of the profiled sets."""
+        postings = self._shared_postings(sets)
         homes = self._homes(postings)
-        early = connected_components(self._join(self._crowded_pages(homes), texts), self._steps)
-        residents = self._residents(homes, early)
-        seats = self._seats(residents, self._visits(residents, postings))
-        return self._join(seats, texts).union(early)
+        early = self._join(self._crowded_pages(homes), _changed_labels, _LINK)
+        early = connected_components(early, self._steps)
+        seats = self._seats(self._residents(homes, early), postings)
+        return self._join(seats, _changed_labels, _LINK).union(early)
+
+    def pairs(self, sets: DataFrame) -> DataFrame:
+        """All similar pairs of the profiled sets."""
+        postings = self._shared_postings(sets)
+        residents = self._residents(self._homes(postings), empty_frame(sets.sparkSession, _LINK))
+        return self._join(self._seats(residents, postings), _verified_pairs, _PAIR)
 
-    def _shared_postings(self, profiles: DataFrame) -> DataFrame:
+    def _shared_postings(self, sets: DataFrame) -> DataFrame:
         """``doc_id``, ``size``, ``token`` and ``holders``, for tokens in more than one prefix."""
-        postings = profiles.select("doc_id", "size", F.explode("prefix").alias("token"))
+        distinct = top_k(sets, ["digest"], ["doc_id"], 1)
+        postings = distinct.select("doc_id", "size", F.explode("prefix").alias("token"))
         holders = postings.groupBy("token").agg(F.count("*").alias("holders"))
         return self._steps.keep(skew_join(postings, holders.where("holders > 1"), ["token"]))
 
@@ -173,9 +212,9 @@ class _PagedJoin:
             )
         )
 
-    def _seats(self, residents: DataFrame, visits: DataFrame) -> DataFrame:
+    def _seats(self, residents: DataFrame, postings: DataFrame) -> DataFrame:
         """Visitors divided among lanes of bounded size, and a page's residents in all its lanes."""
-        page = ["area", "page"]
+        page, visits = ["area", "page"], self._visits(residents, postings)
         lanes = self._parts(visits, page, "lanes")
         every_lane = F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))")
         hosts = skew_join(residents, lanes, page, "left").where("lanes > 0 OR core IS NULL")
@@ -189,28 +228,41 @@ class _PagedJoin:
         parts = F.least(F.ceil(F.sum("places") / self._page_documents), F.count("*"))
         return rows.groupBy(*keys).agg(parts.alias(name))
 
-    def _join(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
-        """Join every unit on its tree, and link each label that changes to its new one."""
+    def _join(
+        self, seats: DataFrame, findings: Callable[[Page, np.ndarray], dict], schema: str
+    ) -> DataFrame:
+        """Bring the seated texts to their units, and gather the ``findings`` of each."""
         similarity = self._similarity
 
         def join_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, firsts in _whole_units(batches):
-                sets = similarity.shingle_sets(batch["text"])
+                sets, found = similarity.shingle_sets(batch["text"]), []
                 labels, lanes = batch["label"].to_numpy(), batch["lane"].to_numpy()
-                visits, merged = batch["visits"].to_numpy(zero_copy_only=False), labels.copy()
+                visits = batch["visits"].to_numpy(zero_copy_only=False)
                 for unit in map(slice, firsts, [*firsts[1:], len(batch)]):
                     hosts = np.count_nonzero(~visits[unit])
+                    # A page's residents meet each other in its first lane only.
                     first_probe = hosts if lanes[unit.start] else 0
-                    merged[unit] = link_sets(
-                        sets[unit], labels[unit], hosts, first_probe, similarity.threshold
-                    )
-                yield pa.record_batch({"node": labels, "root": merged}).filter(labels != merged)
+                    page = Page(sets[unit], hosts, first_probe, similarity.threshold)
+                    found.append(pa.record_batch(findings(page, labels[unit])))
+                yield pa.concat_batches(found)
 
         seats = self._steps.keep(seats)
-        needed = top_k(screen(texts, seats, "seated").where("seated"), ["doc_id"], ["text"], 1)
+        needed = top_k(screen(self._texts, seats, "seat").where("seat"), ["doc_id"], ["text"], 1)
         seated = seats.join(needed.select("doc_id", "text"), "doc_id").repartition(*_UNIT)
         in_order = seated.sortWithinPartitions(*_UNIT, "visits", "doc_id")
-        return in_order.mapInArrow(join_units, "node long, root long")
+        return in_order.mapInArrow(join_units, schema)
+
+
+def _changed_labels(page: Page, labels: np.ndarray) -> dict[str, np.ndarray]:
+    merged = page.merge(labels)
+    return {"node": labels[labels != merged], "root": merged[labels != merged]}
+
+
+def _verified_pairs(page: Page, ids: np.ndarray) -> dict[str, np.ndarray]:
+    found = np.fromiter(page.pairs(), [("probe", int), ("other", int), ("jaccard", float)])
+    ends = ids[found["probe"]], ids[found["other"]]
+    return {"doc_id": np.minimum(*ends), "other_id": np.maximum(*ends), "jaccard": found["jaccard"]}
 
 
 def _dealt(parts: str, *salt: Column) -> Column:
