@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to their places in packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
 the last return rows of ``docs`` with all their columns. A null text counts as empty everywhere, an
