@@ -252,19 +252,6 @@ def test_the_last_line_wins_in_a_file_that_many_tasks_read(spark, tmp_path):
     assert outputs.cell_table(f"{fares.YEARLY_PREFIX}2025").exists(["basic"])
 
 
-def test_many_loads_leave_a_bounded_number_of_parts(spark, outputs, monkeypatch):
-    monkeypatch.setattr("wayfare.sources.cell_table.MAX_PARTS", 2)
-    monkeypatch.setattr("wayfare.jobs.fares.MAX_PARTS", 2)
-    for hour in range(7):
-        texts = (fare_line("2024-12-31", str(hour)), "")
-        lines = [(n, RUN_DAY, hour, "zhifei", text) for n, text in enumerate(texts)]
-        fares.load_lines(frame_of(spark, lines, SCHEMAS["fare_lines"]), outputs, str(hour), 0)
-        for name in ("fares_of_2024", fares.REJECTED_LINES):
-            assert len(outputs.table(name).current().parts) <= 3
-    assert stored_prices(outputs) == [(2024, hour, str(hour)) for hour in range(7)]
-    assert outputs.table(fares.REJECTED_LINES).read().count() == 7
-
-
 def test_within_one_load_the_line_id_decides_even_across_a_compaction(spark, outputs):
     for line_id in (5, 7, 6):
         line = (line_id, RUN_DAY, 0, "zhifei", fare_line("2024-12-31", str(line_id)))

@@ -142,6 +142,19 @@ def test_the_fare_stream_keeps_every_hour_and_quarantines_invalid_lines(
     assert outputs.table(REJECTED_LINES).read().count() == inputs.read("fare_lines").count() - valid
 
 
+def test_the_fare_stream_keeps_its_number_of_parts_bounded(spark, outputs, tmp_path, monkeypatch):
+    monkeypatch.setattr("wayfare.sources.cell_table.MAX_PARTS", 2)
+    monkeypatch.setattr("wayfare.streaming.sinks.BatchLog.merge_every", 2)
+    texts = (json.dumps({"dc": "A", "ac": "B", "da": "2024-12-31", "dl": []}), "")
+    for hour in range(7):
+        crawl = {"search_day": RUN_DAY, "search_hour": hour, "kind": "zhifei"}
+        lines = [{"line_id": 2 * hour + n, "line": text, **crawl} for n, text in enumerate(texts)]
+        write_table(tmp_path / f"fare_lines.parquet/{hour}.parquet", "fare_lines", lines)
+    FareLoad(Inputs(spark, str(tmp_path), batch_bytes=1), outputs).catch_up()
+    for table in map(outputs.table, ("fares_of_2024", REJECTED_LINES)):
+        assert len(table.current().parts) <= 3 and table.read().count() == 7
+
+
 def test_fare_files_are_loaded_once_each_and_a_stray_one_is_refused(inputs, outputs, tmp_path):
     def land(folder, name, *lines):
         file = tmp_path / "landing" / f"search_day={RUN_DAY}" / folder / name

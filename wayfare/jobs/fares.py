@@ -15,7 +15,7 @@ from wayfare.plans import fare_cells, fare_lines
 from wayfare.plans.fare_cells import FARE_FAMILY, HOURLY_VERSIONS
 from wayfare.plans.searches import routed
 from wayfare.scratch import materialize
-from wayfare.sources.cell_table import MAX_PARTS, STORED_CELL, CellTable
+from wayfare.sources.cell_table import STORED_CELL, CellTable
 from wayfare.sources.files import Files
 from wayfare.sources.inputs import FARE_FILE_FOLDERS, Inputs, read_fare_file
 from wayfare.sources.outputs import Outputs
@@ -99,19 +99,10 @@ class StagedLoad:
                 table.tidy()
         if rejects := self._written.get(REJECTED_LINES):
             schema = self.judged.select(*_REJECT_COLUMNS).schema
-            _quarantine(Written(rejects.folder, schema), self._outputs, label)
+            self._outputs.table(REJECTED_LINES).add(label, Written(rejects.folder, schema))
         return sum(valid_lines.values())
 
 
-def _quarantine(lines: DataFrame | Written, outputs: Outputs, label: str) -> None:
-    """Add a load's invalid lines. Merging the parts also drops those of a repeated load."""
-    table = outputs.table(REJECTED_LINES)
-    earlier = [name for name in table.current().parts if name != label]
-    if len(earlier) >= MAX_PARTS:
-        table.add("merged", table.read(earlier).distinct(), instead_of=earlier)
-    table.add(label, lines)
-
-
 def _judged(lines: DataFrame) -> DataFrame:
     """The parsed lines, with a null ``file`` if they come from a table."""
     file = F.col("file") if "file" in lines.columns else F.lit(None).cast("string")
@@ -189,7 +180,7 @@ def validate_lines(inputs: Inputs, outputs: Outputs) -> DataFrame:
     valid = fare_lines.is_valid()
     parsed = _judged(inputs.read("fare_lines")).select(*_REJECT_COLUMNS)
     judged = materialize(parsed.withColumn("line", F.when(~valid, F.col("line"))))
-    _quarantine(judged.where(~valid), outputs, inputs.path("fare_lines"))
+    outputs.table(REJECTED_LINES).add(inputs.path("fare_lines"), judged.where(~valid))
     return fare_lines.file_report(judged)
 
 

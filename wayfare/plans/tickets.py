@@ -72,7 +72,7 @@ def tickets_per_route(
 
 
 def purchases(orders: DataFrame, details: DataFrame) -> DataFrame:
-    """The complete details (``order_id, userid, dep, arr, moment``) of orders ever paid."""
+    """Each complete detail (``order_id, userid, dep, arr, moment``) of a paid order, once."""
     complete = details.select(
         "order_id",
         F.col("user_id").alias("userid"),
@@ -80,4 +80,4 @@ def purchases(orders: DataFrame, details: DataFrame) -> DataFrame:
         F.col("create_time").alias("moment"),
     ).dropna()
     paid = _paid(orders).select("order_id").distinct()
-    return skew_join(complete, paid, ["order_id"], "left_semi")
+    return skew_join(complete.distinct(), paid, ["order_id"], "left_semi")

@@ -195,7 +195,8 @@ class CellTable:
         that aren't yet arranged by region are rewritten along with them.
         """
         base, about = self._current()
-        if regions := _regions(self.get(keys), about):
+        held = self.around(keys).select("rowkey").distinct()
+        if regions := _regions(held.join(keys.select("rowkey").distinct(), "rowkey"), about):
             touched = self.storage.narrow(base.parts, REGION, regions)
             remaining = remove(self.storage.read_parts(base, touched), keys)
             self._exchange(base, self.storage.split(base.parts, REGION), touched, remaining)

@@ -11,7 +11,24 @@ from wayfare.scratch import Steps
 from wayfare.sources.inputs import FARE_FILE_FOLDERS, Inputs, with_line_id
 from wayfare.sources.outputs import Outputs
 from wayfare.streaming.job import StreamJob
-from wayfare.streaming.sinks import BatchLog, KeyedTable, touched_by, within_range_of
+from wayfare.streaming.sinks import (
+    BatchLog,
+    KeyedTable,
+    batches_to_merge,
+    touched_by,
+    within_range_of,
+)
+
+
+def _publish(load: fares.StagedLoad, job: StreamJob, batch_id: int) -> None:
+    """Publish a batch's load, after merging the quarantine parts of earlier ones where due."""
+    quarantine = job.outputs.table(fares.REJECTED_LINES)
+    due = batches_to_merge(batch_id, BatchLog.merge_every)
+    own = (label.rpartition(" ") for label in quarantine.current().parts)
+    labels = [f"{name} {at}" for name, _, at in own if name == job.name and int(at) in due]
+    if len(labels) > 1:
+        quarantine.add(labels[0], quarantine.read(labels), instead_of=labels)
+    load.publish(f"{job.name} {batch_id}")
 
 
 class FareLoad(StreamJob):
@@ -27,7 +44,7 @@ class FareLoad(StreamJob):
         return self.inputs.stream("fare_lines")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        fares.load_lines(batch, self.outputs, f"{self.name} {batch_id}", load_no=0)
+        _publish(fares.StagedLoad(batch, self.outputs, load_no=0), self, batch_id)
 
     def result(self) -> DataFrame:
         return fares.read_yearly(self.outputs, newest_only=True).drop("family")
@@ -65,7 +82,7 @@ class FareFiles(StreamJob):
             lines = with_line_id(batch).where(accepted)
             load = fares.StagedLoad(lines, self.outputs)
             loaded = steps.keep(file_figures(load.judged, file))
-            load.publish(f"{self.name} {batch_id}")
+            _publish(load, self, batch_id)
             entries = loaded.unionByName(refused, allowMissingColumns=True)
             entries = entries.fillna(0, loaded.drop(*file).columns).withColumn("accepted", accepted)
             self.ledger.append(entries, batch_id)

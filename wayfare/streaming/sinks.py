@@ -29,6 +29,14 @@ def within_range_of(batch: DataFrame, column: str) -> Column:
     return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
 
 
+def batches_to_merge(batch_id: int, every: int) -> range:
+    """The batches before this one, as many as the highest power of ``every`` that divides it."""
+    span = 1
+    while batch_id and batch_id % (span * every) == 0:
+        span *= every
+    return range(batch_id - span, batch_id)
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Folders by a hash of ``key``, so that a batch opens only those of its own keys.
@@ -109,10 +117,7 @@ class BatchLog:
         self._table.add(label, rows, instead_of, [_BUCKET] if self._buckets else [])
 
     def _merge_parts(self, batch_id: int) -> None:
-        span = 1
-        while batch_id and batch_id % (span * self.merge_every) == 0:
-            span *= self.merge_every
-        labels = self._labels(batch_id - span, batch_id)
+        labels = self._labels(batches_to_merge(batch_id, self.merge_every).start, batch_id)
         if len(labels) > 1:
             self._publish(labels[0], self._rows(labels, lambda rows: rows, None), labels)
 
