@@ -10,13 +10,16 @@ def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ())
     """Make ``rows`` the whole of a catalog table, which need not exist, and read it back by name.
 
     The rows go to a new folder of the table's database, and only then is the name pointed there.
-    So a job that stops midway leaves the old table, and the files written here are never removed.
+    So a job that stops midway leaves the old table, and the old files stay in any case.
     """
     spark = rows.sparkSession
     database = name.rpartition(".")[0] or spark.catalog.currentDatabase()
     folder = f"{spark.catalog.getDatabase(database).locationUri}/write-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(folder)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    if spark.catalog.tableExists(name):
+        # Dropping a managed table would take its files along, so it lets go of them first.
+        spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {at}", name=name, at=f"{folder}-0")
+        spark.sql("DROP TABLE IDENTIFIER({name})", name=name)
     spark.catalog.createTable(name, folder, "parquet", rows.schema)
     if any(column.isPartition for column in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
