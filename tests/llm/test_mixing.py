@@ -2,8 +2,6 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
-import pytest
-
 from tests.llm.corpus import runs_python, sample_rows, words_of
 from tests.support import frame_of, sample_data, tuples
 from wayfare.llm import queries
