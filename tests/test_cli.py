@@ -57,9 +57,12 @@ def test_a_command_publishes_its_table(outputs_of, command):
     assert not outputs_of(command=command).table(COMMANDS[command]).read().isEmpty()
 
 
-def test_one_jobs_table_feeds_the_next_with_other_scoring(outputs, odd_data):
-    run(f"refresh-store {DAY} --decay 0.5 --window-days 1", outputs, odd_data)
-    run(f"compose {DAY} --location pref_store={outputs.path('pref_store')}", outputs, odd_data)
+@pytest.mark.parametrize(
+    "job, table", [("refresh-store", "pref_store"), ("nightly", "serving_cells")]
+)
+def test_one_jobs_table_feeds_the_next_with_other_scoring(outputs, odd_data, job, table):
+    run(f"{job} {DAY} --decay 0.5 --window-days 1", outputs, odd_data)
+    run(f"compose {DAY} --location pref_store={outputs.path(table)}", outputs, odd_data)
     served = outputs.table("served_routes").read().where("userid = 'hot'")
     assert {row.rate % 1 for row in served.collect()} == {0, 0.5}
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.route_text import ROUTE_FIELDS
 from wayfare.operators import cell_deletes, cell_reads, cell_stats, cell_writes
-from wayfare.operators.cell_layout import EvenFiles, RegionFiles, SizedFiles
+from wayfare.operators.cell_layout import EvenFiles, Layout, RegionFiles, SizedFiles
 from wayfare.operators.cell_versions import CELL
 from wayfare.operators.key_ranges import collect_keys, split_keys
 from wayfare.plans.serving import SERVING_FAMILY
@@ -59,16 +59,17 @@ def pending_deletes(inputs: Inputs) -> DataFrame:
     return cell_deletes.scopes_of(inputs.read("cell_deletes"))
 
 
-def live_table(inputs: Inputs, outputs: Outputs, by_family: bool = False) -> CellTable:
+def live_table(inputs: Inputs, outputs: Outputs, layout: Layout | None = SizedFiles()) -> CellTable:
     """The table that puts and deletes change. The first call copies the export into it.
 
-    The copy lies in sorted files by the known regions, if any, and also ``by_family`` if asked.
+    The copy is arranged by the known regions, if any. Without a ``layout`` it is spared that
+    shuffle, which suits a table that is only added to and read whole.
     """
     inputs.check("cell_store")
     regions = _region_starts(inputs) if inputs.exists("cell_regions") else ()
     table = outputs.cell_table(TRAVELLERS).create(split_keys=regions)
     if table.is_new():
-        table.put(inputs.read("cell_store"), layout=SizedFiles(by_family))
+        table.put(inputs.read("cell_store"), layout=layout)
     return table
 
 

@@ -81,6 +81,14 @@ def refresh_store(
     return outputs.replace(PACKED_STORE, serving.refreshed_store(store.read(), ranked, run_day))
 
 
+def stored_lists(inputs: Inputs) -> DataFrame:
+    """The checked input ``pref_store``, whose location may also be that of the serving cells."""
+    if "rowkey" in inputs.read_or_empty("pref_store").columns:
+        return serving.store_of(inputs.read("pref_store"))
+    inputs.check("pref_store")
+    return inputs.read("pref_store")
+
+
 def served_routes(inputs: Inputs, run_day: date, scoring: Scoring = Scoring()) -> DataFrame:
     """The routes that users are shown, from the packed serving table and today's searches."""
     stored = preferences.stored_scores(inputs.read("pref_store"))
@@ -97,9 +105,9 @@ def compose(
     inputs: Inputs, outputs: Outputs, run_day: date, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Publish every user's served routes, and the stored entries that couldn't be read."""
-    inputs.check("pref_store", "live_searches")
+    inputs.check("live_searches")
     with Steps(inputs.spark) as steps:
-        stored = _readable_scores(inputs.read("pref_store"), outputs, steps)
+        stored = _readable_scores(stored_lists(inputs), outputs, steps)
         served = preferences.served_routes(stored, inputs.read("live_searches"), run_day, scoring)
         return preferences.listing(outputs.replace(SERVED_ROUTES, served))
 
@@ -108,8 +116,8 @@ def respond(
     inputs: Inputs, outputs: Outputs, run_day: date, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Publish every user's lookup response, in files sorted by user."""
-    inputs.check("pref_store", "live_searches")
-    store = inputs.read("pref_store")
+    inputs.check("live_searches")
+    store = stored_lists(inputs)
     today = preferences.todays_scores(inputs.read("live_searches"), run_day)
     composed = preferences.compose(preferences.stored_scores(store), today)
     return _publish_responses(composed, store, outputs, scoring)
@@ -163,10 +171,11 @@ def evaluate(
     inputs: Inputs, outputs: Outputs, run_day: date, scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Publish how many of each buyer's recent tickets lie on a served route."""
-    inputs.check("air_orders", "air_order_details", "pref_store", "live_searches")
+    inputs.check("air_orders", "air_order_details", "live_searches")
+    store = stored_lists(inputs)
     with Steps(inputs.spark) as steps:
         bought = steps.keep(recent_tickets(inputs, run_day))
-        stored = preferences.stored_scores(preferences.of_users(inputs.read("pref_store"), bought))
+        stored = preferences.stored_scores(preferences.of_users(store, bought))
         live = inputs.read("live_searches")
         served = preferences.served_routes(stored, live, run_day, scoring, users=bought)
         return outputs.replace(EVALUATION, evaluation.buyer_results(bought, served))

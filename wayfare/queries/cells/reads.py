@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayfare.functions.clock import day_millis
 from wayfare.jobs import cells as jobs
 from wayfare.operators import cell_reads
+from wayfare.operators.cell_layout import SizedFiles
 from wayfare.operators.cell_reads import Field
 from wayfare.operators.cell_versions import newest
 from wayfare.operators.key_ranges import range_start
@@ -105,7 +106,7 @@ def published_table_reads(
     every buyer's family basic. Each read opens only the files of its own regions and families.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs.scratch(spark)
-    jobs.live_table(inputs, outputs, by_family=True)
+    jobs.live_table(inputs, outputs, SizedFiles(by_family=True))
     table = jobs.apply_deletes(inputs, outputs)
     buyers = inputs.read("air_order_details").select(F.col("user_id").alias("rowkey"))
     start_key = range_start(F.col("rowkey"), table.describe().split_keys).alias("start_key")

@@ -23,7 +23,7 @@ def _bulk_loaded(spark: SparkSession, data_dir: str, shape: str) -> DataFrame:
 def _after_puts(spark: SparkSession, data_dir: str, shape: str) -> CellTable:
     inputs = Inputs(spark, data_dir)
     puts = jobs.pending_puts(inputs, shape)
-    table = jobs.live_table(inputs, Outputs.scratch(spark))
+    table = jobs.live_table(inputs, Outputs.scratch(spark), layout=None)
     table.put(puts)
     return table
 
