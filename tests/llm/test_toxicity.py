@@ -69,6 +69,6 @@ def test_without_examples_nothing_is_toxic(spark):
 def test_the_sample_keeps_its_bounds_and_weighs_for_the_rest(spark):
     docs = docs_of(spark, [(n, "x" * 10) for n in range(100)]).select("doc_id", "text")
     labels = frame_of(spark, [(n, int(n < 4)) for n in range(200)], LABELS)
-    sample = labelled_sample(docs, binary_labels(labels, "toxic"), SampleBound(20, 85))
+    sample = labelled_sample(docs, binary_labels(docs, labels, "toxic"), SampleBound(20, 85))
     rows = sorted(zip(sample["label"].to_pylist(), sample["weight"].to_pylist()))
     assert rows == [(0, 12.0)] * 8 + [(1, 1.0)] * 4

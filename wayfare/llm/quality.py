@@ -18,6 +18,7 @@ from pyspark.sql.types import NumericType
 from wayfare.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from wayfare.llm.training import SampleBound, binary_labels, labelled_sample, sigmoid
 from wayfare.llm.words import Words, bounds_of, hash_strings, run_starts, slices, utf8
+from wayfare.scratch import Steps
 
 SAMPLE = SampleBound(documents=2000, text_bytes=6 << 20)
 FEATURE_BITS = 18
@@ -73,7 +74,8 @@ def fit_quality(
     Without any examples, the model scores everything one half.
     """
     inputs = docs.select(F.col("doc_id").cast("long"), *_inputs(docs, metadata))
-    sample = labelled_sample(inputs, binary_labels(labels, column), bound)
+    with Steps(docs.sparkSession) as steps:
+        sample = labelled_sample(inputs, steps.keep(binary_labels(docs, labels, column)), bound)
     rows = _features(sample["text"].combine_chunks(), sample["metadata"].combine_chunks())
     classes, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
     machine = fit_machine(rows, classes, 1 << FEATURE_BITS, rank)

@@ -3,7 +3,8 @@
 The field learns from labelled tokens. Where only whole documents are labelled, token labels are
 derived first: a *cue* is a word or word beginning that occurs in many settings in toxic documents
 and hardly ever in clean ones, and a toxic document's tokens that hold a cue are its toxic tokens.
-Cues are counted over all labelled documents; the field is fitted on a bounded sample of them.
+Cues are counted where the texts lie, in up to half a million labelled documents. The field is then
+fitted on a smaller sample.
 
 Scoring needs no shuffle. Forward-backward gives every token's probability of lying in a toxic
 span. Runs of likely tokens are the offending spans, and a calibrated summary is the score.
@@ -19,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm.crf import SCORE_LIMIT, forward_backward
-from wayfare.llm.screening import id_and_text, join_listed, new_name
+from wayfare.llm.screening import id_and_text, new_name
 from wayfare.llm.training import (
     SampleBound,
     binary_labels,
+    drawn_labels,
     fit_logistic,
     labelled_sample,
     minimize,
@@ -32,6 +34,7 @@ from wayfare.llm.words import Words, hash_strings, list_array, slices, small_bat
 from wayfare.scratch import Steps
 
 SAMPLE = SampleBound(documents=1000, text_bytes=2 << 20)
+CUE_DOCUMENTS = 500_000
 FEATURE_BITS = 22
 
 _STEM_LENGTHS = (4, 5, 6, 7)
@@ -157,19 +160,25 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, column: str = "toxic", bound: SampleBound = SAMPLE
+    docs: DataFrame,
+    labels: DataFrame,
+    column: str = "toxic",
+    bound: SampleBound = SAMPLE,
+    cue_documents: int = CUE_DOCUMENTS,
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has ``doc_id`` and a 0 or 1 in ``column``.
 
-    Without toxic examples the model finds nothing toxic.
+    At most ``cue_documents`` labels are broadcast to find the cues, and ``bound`` limits the sample
+    that the field is fitted on. Without toxic examples the model finds nothing toxic.
     """
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     with Steps(docs.sparkSession) as steps:
-        labels = steps.keep(binary_labels(labels, column))
+        labels = steps.keep(binary_labels(docs, labels, column))
         sample = labelled_sample(texts, labels, bound)
         words, classes = Words(sample["text"].combine_chunks()), sample["label"].to_numpy()
         forms, in_toxic = _cue_forms(words), classes[words.owners] == 1
-        cues = _cues(join_listed(texts, labels), _suspects(forms, words.codes, in_toxic))
+        counted = F.broadcast(drawn_labels(labels, cue_documents))
+        cues = _cues(texts.join(counted, "doc_id"), _suspects(forms, words.codes, in_toxic))
     tagger = SpanTagger.fit(words, np.isin(forms, cues).any(axis=0)[words.codes] & in_toxic)
 
     # One imagined clean document keeps the score of a text without evidence below one half.

@@ -22,11 +22,20 @@ def is_held_out(doc_id: Column | str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string")) % folds == 0
 
 
-def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """``doc_id`` and ``label``, 0 or 1. Nulls are no labels; of differing ones, 1 wins."""
-    given = labels.where(F.isnotnull("doc_id") & F.isnotnull(column))
+def binary_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """``doc_id`` and ``label``, 0 or 1, of the labelled ``docs``. Of differing labels, 1 wins."""
     label = F.max((F.col(column).cast("int") > 0).cast("int"))
-    return given.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(label.alias("label"))
+    return (
+        labels.where(F.isnotnull(column))
+        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        .agg(label.alias("label"))
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    )
+
+
+def drawn_labels(labels: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` of the labels, by a hash of the id and so the same on every run."""
+    return labels.orderBy(F.xxhash64("doc_id")).limit(count)
 
 
 @dataclass(frozen=True)
@@ -44,10 +53,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
     """
     draw = F.xxhash64("doc_id")
     with Steps(docs.sparkSession) as steps:
-        labels = steps.keep(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
         negative, positive = (
-            labels.where(F.col("label") == label).orderBy(draw).limit(bound.documents)
-            for label in (0, 1)
+            drawn_labels(labels.where(F.col("label") == label), bound.documents) for label in (0, 1)
         )
         drawn = docs.join(F.broadcast(negative.union(positive)), "doc_id")
         drawn = steps.keep(top_k(drawn, ["doc_id"], ["text"], 1).drop("rk"))
