@@ -4,11 +4,11 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tests.llm.corpus import docs_of, held_out_accuracy, prose
+from tests.llm.corpus import docs_of, held_out_accuracy, prose, sample_rows
 from tests.support import frame_of, sample_data, tuples
 from wayfare.llm import queries
 from wayfare.llm.crf import forward_backward
-from wayfare.llm.toxicity import fit_toxicity
+from wayfare.llm.toxicity import fit_toxicity, fit_toxicity_to_spans
 from wayfare.llm.training import SampleBound, binary_labels, labelled_sample
 
 LABELS = "doc_id long, toxic int"
@@ -44,7 +44,10 @@ def test_forward_backward_agrees_with_all_taggings_enumerated(coupling):
 
 def test_the_query_is_accurate_on_held_out_documents(spark):
     scores = queries.toxicity_scores(spark, sample_data("sf0.1"))
-    assert held_out_accuracy(scores, "toxic", "sf0.1") > 0.97
+    assert held_out_accuracy(scores, "toxic", "sf0.1") > 0.96
+    # Some junk documents have lost their toxic words but kept the label, which no model can see.
+    sound = [row["doc_id"] for row in sample_rows("labels", "sf0.1") if row["quality"]]
+    assert held_out_accuracy(scores.where(f"doc_id IN {tuple(sound)}"), "toxic", "sf0.1") > 0.99
 
 
 def test_spans_count_code_points_and_reach_the_end_of_long_texts(spark, model):
@@ -54,6 +57,18 @@ def test_spans_count_code_points_and_reach_the_end_of_long_texts(spark, model):
         assert row.text[span.start : span.end].lower().rstrip("!") == INSULT
 
 
+def test_marked_spans_teach_that_a_word_offends_only_in_company(spark):
+    draw, rows = random.Random(0), []
+    for doc_id, middle in enumerate([INSULT, "grumble", "snork"] * 40):
+        before, after = (" ".join(prose(draw, 9, vocabulary=30)) for _ in range(2))
+        spans = [(len(before) + 3, len(before) + 3 + len(INSULT))] if middle == INSULT else []
+        rows.append((doc_id, f"{before} é {middle} {after}", spans))
+    schema = "doc_id long, text string, spans array<struct<start: int, end: int>>"
+    model = fit_toxicity_to_spans(frame_of(spark, rows, schema))
+    (row,) = model.score(docs_of(spark, [(1, f"w1 snork w2 {INSULT} w3 grumble w4")])).collect()
+    assert [span[:2] for span in row.spans] == [(12, 25)] and row.score > 0.5
+
+
 def test_odd_and_clean_rows_stay(spark, model):
     rows = [(1, None), (2, ""), (3, "w8 harmless w9"), (None, "w1"), (4, INSULT), (4, INSULT)]
     kept = model.drop_toxic(docs_of(spark, rows))

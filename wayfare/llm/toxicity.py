@@ -179,13 +179,34 @@ def fit_toxicity(
         forms, in_toxic = _cue_forms(words), classes[words.owners] == 1
         counted = F.broadcast(drawn_labels(labels, cue_documents))
         cues = _cues(texts.join(counted, "doc_id"), _suspects(forms, words.codes, in_toxic))
-    tagger = SpanTagger.fit(words, np.isin(forms, cues).any(axis=0)[words.codes] & in_toxic)
+    return _fit_sample(sample, words, np.isin(forms, cues).any(axis=0)[words.codes] & in_toxic)
 
+
+def fit_toxicity_to_spans(annotated: DataFrame, bound: SampleBound = SAMPLE) -> ToxicityModel:
+    """Learn from documents whose toxic ``spans`` are marked, as :meth:`ToxicityModel.score` would.
+
+    A token is toxic if it overlaps a span. A document whose ``spans`` are null is unlabelled.
+    """
+    marked = annotated.select("doc_id", (F.array_size("spans") > 0).alias("toxic"))
+    texts = annotated.select("doc_id", F.make_valid_utf8("text").alias("text"), "spans")
+    with Steps(annotated.sparkSession) as steps:
+        sample = labelled_sample(texts, steps.keep(binary_labels(marked, marked, "toxic")), bound)
+    words = Words(sample["text"].combine_chunks())
+    starts, ends = words.character_ranges(np.arange(len(words)))
+    tags = np.zeros(len(words), bool)
+    for own, spans in zip(map(slice, words.bounds, words.bounds[1:]), sample["spans"].to_pylist()):
+        for span in spans:
+            tags[own] |= (starts[own] < span["end"]) & (ends[own] > span["start"])
+    return _fit_sample(sample, words, tags)
+
+
+def _fit_sample(sample: pa.Table, words: Words, tags: np.ndarray) -> ToxicityModel:
+    tagger = SpanTagger.fit(words, tags)
     # One imagined clean document keeps the score of a text without evidence below one half.
     summaries = np.vstack([_summaries(words, tagger.marginals(words)), np.zeros(3)])
     weights = np.append(sample["weight"].to_numpy(), 1)
     weights /= weights.mean()
-    positives = weights * np.append(classes, 0)
+    positives = weights * np.append(sample["label"].to_numpy(), 0)
     return ToxicityModel(tagger, fit_logistic(summaries, positives, weights, penalty=0.1))
 
 
@@ -251,16 +272,7 @@ def _summaries(words: Words, inside: np.ndarray) -> np.ndarray:
 def _spans(words: Words, inside: np.ndarray) -> pa.Array:
     """The runs of tokens that are more likely toxic than not."""
     begins, ends = words.runs(inside >= 0.5)
-    owners = words.owners[begins]
-    continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
-
-    def code_points(offsets: np.ndarray) -> np.ndarray:
-        return offsets - continuations.searchsorted(offsets)
-
-    start, end = (
-        (code_points(offsets) - code_points(words.byte_bounds[owners])).astype(np.int32)
-        for offsets in (words.starts[begins], words.ends[ends - 1])
-    )
-    columns = [start, end, np.maximum.reduceat(inside, begins)]
+    (start, _), (_, end) = map(words.character_ranges, (begins, ends - 1))
+    columns = [start.astype(np.int32), end.astype(np.int32), np.maximum.reduceat(inside, begins)]
     spans = pa.StructArray.from_arrays(columns, ["start", "end", "probability"])
-    return list_array(spans, owners, len(words.counts))
+    return list_array(spans, words.owners[begins], len(words.counts))

@@ -146,6 +146,13 @@ class Words:
         """A 64-bit hash of each word."""
         return hash_strings(self.vocabulary)[self.codes]
 
+    def character_ranges(self, numbers: np.ndarray) -> np.ndarray:
+        """The starts and the ends of some words, in code points from the start of their texts."""
+        text_starts = self.byte_bounds[self.owners[numbers]]
+        offsets = np.array([text_starts, self.starts[numbers], self.ends[numbers]])
+        offsets -= np.flatnonzero(self.data & 0xC0 == 0x80).searchsorted(offsets)
+        return offsets[1:] - offsets[0]
+
     def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The half-open ranges of consecutive marked words; none reaches into another text."""
         begins = marked & (~np.roll(marked, 1) | (self.positions == 0))
