@@ -8,8 +8,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from wayfare.llm.words import run_starts
+
 # Scores beyond this mean certainty, and are cut off so that no product overflows.
 SCORE_LIMIT = 40
+# Whole chains are taken in groups of about this size, which keeps the temporary arrays small.
+_TOKENS_AT_ONCE = 1 << 15
 
 
 class Marginals(NamedTuple):
@@ -23,6 +27,14 @@ class Marginals(NamedTuple):
 
 def forward_backward(scores: np.ndarray, is_first: np.ndarray, coupling: float) -> Marginals:
     """The marginals of many chains laid end to end; ``is_first`` marks where each begins."""
+    firsts = np.flatnonzero(is_first)
+    cuts = firsts[run_starts(firsts // _TOKENS_AT_ONCE)[1:]]
+    groups = zip(np.split(scores, cuts), np.split(is_first, cuts))
+    inside, adjacent, log_partition = zip(*(_of_chains(*group, coupling) for group in groups))
+    return Marginals(np.concatenate(inside), sum(adjacent), sum(log_partition))
+
+
+def _of_chains(scores: np.ndarray, is_first: np.ndarray, coupling: float) -> Marginals:
     odds = np.exp(scores.clip(-SCORE_LIMIT, SCORE_LIMIT))
     bond = np.exp(np.clip(coupling, -SCORE_LIMIT, SCORE_LIMIT))
     follows = (~is_first).astype(float)

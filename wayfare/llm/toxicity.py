@@ -30,7 +30,7 @@ from wayfare.llm.training import (
     minimize,
     sigmoid,
 )
-from wayfare.llm.words import Words, hash_strings, list_array, slices, small_batches
+from wayfare.llm.words import Words, hash_strings, list_array, scramble, slices, small_batches
 from wayfare.scratch import Steps
 
 SAMPLE = SampleBound(documents=1000, text_bytes=2 << 20)
@@ -38,6 +38,7 @@ CUE_DOCUMENTS = 500_000
 FEATURE_BITS = 22
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+_MIN_USES = 3
 _MIN_CUE_DOCUMENTS = 2
 _MIN_CUE_SETTINGS = 8
 # A cue is so many times as frequent in toxic documents as in clean ones, at least.
@@ -49,10 +50,10 @@ class _TokenFeatures:
     """Hashed features of every token: its word, stems and ending, and the words on both sides."""
 
     def __init__(self, words: Words):
-        plain = words.plain_vocabulary
-        own = [*_cue_forms(words), hash_strings(pc.utf8_slice_codeunits(plain, -3), seed=1)]
-        around = [hash_strings(plain, seed) for seed in (2, 3)]
-        self.ids = (np.array([*own, *around]) >> np.uint64(64 - FEATURE_BITS)).astype(np.intp)
+        forms = _cue_forms(words)
+        endings = hash_strings(pc.utf8_slice_codeunits(words.plain_vocabulary, -3), seed=1)
+        hashes = [*forms, endings, *(scramble(forms[0] + side) for side in (2, 3))]
+        self.ids = np.array([(row >> 64 - FEATURE_BITS).astype(np.int32) for row in hashes])
         self.is_first, self._is_last = words.positions == 0, words.remaining == 1
         self._codes = words.codes
 
@@ -86,11 +87,13 @@ class SpanTagger:
     ) -> "SpanTagger":
         """Maximize the penalized likelihood of ``tags``, which say for each word if it is toxic."""
         features = _TokenFeatures(words)
-        seen, places = np.unique(features.ids, return_inverse=True)
+        # Most features occur once or twice, in clean text. They get no weight.
+        seen = np.unique(features.ids[features.totals(1 + _MIN_USES * tags) >= _MIN_USES])
+        places = pc.index_in(features.ids.ravel(), pa.array(seen)).fill_null(len(seen)).to_numpy()
         adjacent = np.count_nonzero(tags & np.roll(tags, 1) & ~features.is_first)
 
         def by_parameter(amounts: np.ndarray, of_pairs: float) -> np.ndarray:
-            by_feature = np.bincount(places.ravel(), features.totals(amounts).ravel())
+            by_feature = np.bincount(places, features.totals(amounts).ravel())[: len(seen)]
             return np.concatenate([[amounts.sum(), of_pairs], by_feature])
 
         # Frequent features get smaller steps, which saves most of the iterations.
@@ -99,7 +102,8 @@ class SpanTagger:
 
         def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
             theta = scaled * scale
-            scores = (theta[0] + features.scores(theta[2:][places])).clip(max=SCORE_LIMIT)
+            weights = np.append(theta[2:], 0)[places].reshape(features.ids.shape)
+            scores = (theta[0] + features.scores(weights)).clip(max=SCORE_LIMIT)
             marginals = forward_backward(scores, features.is_first, theta[1])
             loss = marginals.log_partition - scores[tags].sum() - theta[1] * adjacent
             gradient = by_parameter(marginals.inside - tags, marginals.adjacent - adjacent)
