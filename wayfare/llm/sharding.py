@@ -2,7 +2,7 @@
 
 A record's key is hashed to one of some thousands of slots, and that never changes. A small,
 versioned map gives each slot its shard. Rebalancing edits the map, so only the records of the
-reassigned slots move. All that reaches the coordinator is one byte count per slot.
+reassigned slots move. Nothing is collected but one total per slot.
 
 Records with equal keys share a slot, and so do those with a null key. A null size counts as 0.
 """
@@ -16,7 +16,6 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfare.llm.screening import new_name
 from wayfare.operators.key_ranges import literal_list
 from wayfare.sources.files import Files
 
@@ -109,14 +108,16 @@ def assign_shards(records: DataFrame, slot_map: SlotMap, key: str = "doc_id") ->
     Each slot numbers its own records and is shifted by the counts of the slots before it, so no
     task sees a whole shard.
     """
-    slot, before = new_name(), new_name()
-    slotted = records.withColumn(slot, slot_map.slot_of(key))
-    shard = slot_map.shard_of(F.col(slot))
-    so_far = F.sum("count").over(Window.partitionBy(shard).orderBy(slot))
-    offsets = slotted.groupBy(slot).count().select(slot, (so_far - F.col("count")).alias(before))
+    slot = slot_map.slot_of(key)
+    counts, filled, offsets = dict(records.groupBy(slot).count().collect()), Counter(), []
+    for number, owner in enumerate(slot_map.owners):
+        offsets.append(filled[owner])
+        filled[owner] += counts.get(number, 0)
     in_slot = F.row_number().over(Window.partitionBy(slot).orderBy(key)) - 1
-    added = {"virtual_slot": F.col(slot), "shard": shard, "position": F.col(before) + in_slot}
-    return slotted.join(F.broadcast(offsets), slot).withColumns(added).drop(slot, before)
+    position = literal_list(offsets, "bigint")[slot] + in_slot
+    return records.withColumns(
+        {"virtual_slot": slot, "shard": slot_map.shard_of(slot), "position": position}
+    )
 
 
 def moved_records(records: DataFrame, old: SlotMap, new: SlotMap, key: str = "doc_id") -> DataFrame:
