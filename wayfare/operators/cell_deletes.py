@@ -117,7 +117,8 @@ def _of_busy_rows(cells: DataFrame, scopes: DataFrame) -> DataFrame:
     keys = scopes.groupBy(*ROW).count().where(F.col("count") > MAX_SCOPES_PER_CELL).select(*ROW)
     scopes = materialize(skew_join(scopes, keys, ROW, "left_semi").hint("rebalance"))
     depths = scopes.select(sum(F.isnotnull(key).cast("int") for key in VERSION)).distinct()
-    cells = skew_join(cells, scopes.select(*ROW).distinct(), ROW, "left_semi")
+    # A semi join would share the partitioning of a caller's own, and then neither could be split.
+    cells = skew_join(cells, scopes.select(*ROW).distinct(), ROW)
     cells = cells.withColumn("deleted_at", F.lit(None).cast("long"))
     for level in sorted(VERSION[:depth] for (depth,) in depths.collect()):
         last = scopes_at(scopes, level).groupBy(*level).agg(F.max("seq").alias("_last"))
