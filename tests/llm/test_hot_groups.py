@@ -20,8 +20,13 @@ THIRD = 3000
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     draw = random.Random(0)
-    copy, base = (" ".join(prose(draw, 25)) for _ in range(2))
-    texts = [(copy, f"{base} v{n}", f"own {n}")[n % 3] for n in range(3 * THIRD)]
+    copy, base = prose(draw, 25), prose(draw, 120)
+
+    def near_copy(number):
+        edits = draw.sample(range(len(base)), 2 if number > 1 else 0)
+        return [f"v{number}" if at in edits else word for at, word in enumerate(base)]
+
+    texts = [" ".join((copy, near_copy(n), [f"own{n}"])[n % 3]) for n in range(3 * THIRD)]
     rows = [(n, text, f"s{n % 30 if n % 3 else 0}") for n, text in enumerate(texts)]
     folder = str(tmp_path_factory.mktemp("hot") / "documents")
     docs = frame_of(spark, rows, "doc_id long, text string, source string")
@@ -43,7 +48,8 @@ def test_a_group_of_copies_is_reduced_or_split(docs, rows_per_task):
 
 
 def test_a_passage_that_is_everywhere_is_settled_where_it_lies(docs, rows_per_task):
-    assert remove_repeats(docs).where("n_removed = 25").count() == 2 * THIRD - 2
+    cleaned = remove_repeats(docs.where("doc_id % 3 != 1"))
+    assert cleaned.where("n_removed = 25").count() == THIRD - 1
     assert max(rows_per_task()) < THIRD / 2
 
 
@@ -52,7 +58,7 @@ def test_a_hot_source_is_mixed_in_stretches(docs, rows_per_task):
     assert max(rows_per_task()) < THIRD / 2
 
 
-def test_a_family_of_near_copies_is_never_paired(docs, rows_per_task):
-    found = similar_components(docs, Similarity(3, 90), page_documents=32)
+def test_a_family_of_near_copies_is_never_paired(large, folder, rows_per_task):
+    found = similar_components(large.read.parquet(folder), Similarity(3, 90), page_documents=32)
     assert found.where("component_id = 1").count() == THIRD
     assert sum(rows_per_task()) < math.comb(THIRD, 2) / 10

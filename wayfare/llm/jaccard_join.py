@@ -6,13 +6,14 @@ size, each with a tree of its own. A document probes only the pages that can hol
 1. Documents with equal sets are represented by one of them.
 2. Similar sets share several of their rarest shingles. A document's *home* is the one among those
    that most others have too, so a family of near copies lives together.
-3. A home that fills several pages is first joined page by page, in two overlapping arrangements.
-   Large components that emerge get *areas* of their own, inside which nothing is left to find.
-   This keeps a huge family from being compared pair by pair.
+3. The documents of a crowded home are first joined on one of its pages, and on one page of another
+   of their shingles. These pages overlap at random, which connects a huge family without comparing
+   it pair by pair. Large components get *areas* of their own, inside which nothing is left to find.
 4. Every document probes the pages of its own area, and of each area with which it shares enough
    rare shingles. Pairs that survive the tree's bound are verified on their whole sets.
 
-No step drops a pair that could connect two components, so the components are exact.
+No step drops a pair that could connect two components, so the components are exact. Members
+of one family that stay unlinked are held against all its pages, in tasks of bounded size.
 """
 
 from collections.abc import Callable, Iterator
@@ -119,56 +120,61 @@ class _PagedJoin:
 
     def links(self, sets: DataFrame) -> DataFrame:
         """Pairs of ids that span the components of the profiled sets."""
-        postings = self._shared_postings(sets)
-        homes = self._homes(postings)
+        homes = self._homes(sets)
         early = self._join(self._crowded_pages(homes), _changed_labels, _LINK)
         early = connected_components(early, self._steps)
-        seats = self._seats(self._residents(homes, early), postings)
+        seats = self._seats(self._residents(homes, early), homes)
         return self._join(seats, _changed_labels, _LINK).union(early)
 
     def pairs(self, sets: DataFrame) -> DataFrame:
         """All similar pairs of the profiled sets."""
-        postings = self._shared_postings(sets)
-        residents = self._residents(self._homes(postings), empty_frame(sets.sparkSession, _LINK))
-        return self._join(self._seats(residents, postings), _verified_pairs, _PAIR)
+        homes = self._homes(sets)
+        residents = self._residents(homes, empty_frame(sets.sparkSession, _LINK))
+        return self._join(self._seats(residents, homes), _verified_pairs, _PAIR)
 
-    def _shared_postings(self, sets: DataFrame) -> DataFrame:
-        """``doc_id``, ``size``, ``token`` and ``holders``, for tokens in more than one prefix."""
+    def _homes(self, sets: DataFrame) -> DataFrame:
+        """The documents that share enough rare ``tokens`` to have a partner.
+
+        ``home`` is the token with the most holders, and ``crowd`` their number. ``resort`` is drawn
+        from the tokens at random, the more likely the more holders one has.
+        """
+        draw = F.pmod(F.xxhash64("doc_id", "token"), F.lit(1 << 40)) / F.col("holders")
         distinct = top_k(sets, ["digest"], ["doc_id"], 1)
         postings = distinct.select("doc_id", "size", F.explode("prefix").alias("token"))
         holders = postings.groupBy("token").agg(F.count("*").alias("holders"))
-        return self._steps.keep(skew_join(postings, holders.where("holders > 1"), ["token"]))
-
-    def _homes(self, postings: DataFrame) -> DataFrame:
-        """The documents that share enough rare shingles to have a partner, with their ``home``."""
         return self._steps.keep(
-            postings.groupBy("doc_id")
+            skew_join(postings, holders.where("holders > 1"), ["token"])
+            .groupBy("doc_id")
             .agg(
                 F.min("size").alias("size"),
-                F.count("*").alias("shared"),
+                F.collect_list("token").alias("tokens"),
                 F.max(F.struct("holders", "token"))["token"].alias("home"),
+                F.max("holders").alias("crowd"),
+                F.min_by("token", draw).alias("resort"),
             )
-            .where(F.col("shared") >= self._similarity.witnesses(F.col("size")))
-            .select("doc_id", "home", F.expr(f"1 + size div {_SHINGLES_PER_PLACE}").alias("places"))
+            .where(F.size("tokens") >= self._similarity.witnesses(F.col("size")))
+            .withColumn("places", F.expr(f"1 + size div {_SHINGLES_PER_PLACE}"))
         )
 
     def _crowded_pages(self, homes: DataFrame) -> DataFrame:
-        """Seats on two pages for each document whose home fills more than one."""
-        crowded = self._parts(homes, ["home"], "pages").where("pages > 1")
-        first, second = (_dealt("pages", F.lit(turn)) for turn in (1, 2))
-        return skew_join(homes, crowded, ["home"]).select(
-            "doc_id",
-            F.col("doc_id").alias("label"),
-            F.col("home").alias("area"),
-            F.explode(F.array(first, F.col("pages") + second)).alias("page"),
-            F.lit(0).alias("lane"),
-            F.lit(False).alias("visits"),
-        )
+        """Two seats for each document whose crowd would fill more than a page.
+
+        Copies may resemble their original but not each other. So an area's smallest id, the
+        likeliest original, sits on all of its pages.
+        """
+        crowded = homes.where(F.col("crowd") * F.col("places") > self._page_documents)
+        twice = crowded.selectExpr("*", "posexplode(array(home, resort)) AS (turn, area)")
+        areas = self._parts(twice, ["area"], "pages", F.min("doc_id").alias("original"))
+        dealt = skew_join(twice, areas, ["area"]).withColumn("page", _dealt("pages", F.col("turn")))
+        originals = areas.selectExpr("original", "area", "explode(sequence(0, pages - 1))")
+        seats = dealt.select("doc_id", "area", "page").union(originals)
+        return seats.selectExpr("*", "doc_id AS label", "0 AS lane", "false AS visits")
 
     def _residents(self, homes: DataFrame, early: DataFrame) -> DataFrame:
         """Each document's ``area`` and ``page``; ``core`` is the label that a whole area has."""
         labelled = homes.join(early.toDF("doc_id", "root"), "doc_id", "left")
-        labelled = self._steps.keep(labelled.withColumn("label", F.coalesce("root", "doc_id")))
+        label = F.coalesce("root", "doc_id").alias("label")
+        labelled = self._steps.keep(labelled.select("doc_id", "home", "places", label))
         cores = (
             labelled.groupBy("home", "label")
             .agg(F.sum("places").alias("filled"), F.count("*").alias("members"))
@@ -178,15 +184,17 @@ class _PagedJoin:
         placed = skew_join(labelled, cores, ["home", "label"], "left")
         placed = self._steps.keep(placed.withColumn("area", F.xxhash64("home", "core")))
         paged = skew_join(placed, self._parts(placed, ["area"], "pages"), ["area"])
-        return self._steps.keep(paged.withColumn("page", _dealt("pages")).drop("home", "root"))
+        return self._steps.keep(paged.withColumn("page", _dealt("pages")).drop("home"))
 
-    def _visits(self, residents: DataFrame, postings: DataFrame) -> DataFrame:
+    def _visits(self, residents: DataFrame, homes: DataFrame) -> DataFrame:
         """The pages, other than its own, that each document has to probe.
 
         Of two documents in different areas the one from the smaller area travels, and within an
         area the one from the earlier page.
         """
-        held = skew_join(postings, residents, ["doc_id"])
+        # The residents of a page hold mostly the same tokens, which then merge before the shuffle.
+        holders = residents.join(homes.select("doc_id", "size", "tokens"), "doc_id")
+        held = holders.repartition("area", "page").withColumn("token", F.explode("tokens"))
         hosts = held.groupBy(
             "token", *(F.col(name).alias(f"host_{name}") for name in ("area", "pages", "core"))
         ).agg(F.min("size").alias("shortest"), F.max("size").alias("longest"))
@@ -212,9 +220,9 @@ class _PagedJoin:
             )
         )
 
-    def _seats(self, residents: DataFrame, postings: DataFrame) -> DataFrame:
+    def _seats(self, residents: DataFrame, homes: DataFrame) -> DataFrame:
         """Visitors divided among lanes of bounded size, and a page's residents in all its lanes."""
-        page, visits = ["area", "page"], self._visits(residents, postings)
+        page, visits = ["area", "page"], self._visits(residents, homes)
         lanes = self._parts(visits, page, "lanes")
         every_lane = F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))")
         hosts = skew_join(residents, lanes, page, "left").where("lanes > 0 OR core IS NULL")
@@ -223,10 +231,10 @@ class _PagedJoin:
         columns = ["doc_id", "label", *_UNIT, "visits"]
         return hosts.select(columns).union(guests.withColumn("visits", F.lit(True)).select(columns))
 
-    def _parts(self, rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    def _parts(self, rows: DataFrame, keys: list[str], name: str, *more: Column) -> DataFrame:
         """Into how many pages' worth of documents each group has to be divided."""
         parts = F.least(F.ceil(F.sum("places") / self._page_documents), F.count("*"))
-        return rows.groupBy(*keys).agg(parts.alias(name))
+        return rows.groupBy(*keys).agg(parts.alias(name), *more)
 
     def _join(
         self, seats: DataFrame, findings: Callable[[Page, np.ndarray], dict], schema: str
