@@ -7,7 +7,14 @@ import pytest
 from tests.llm.corpus import runs_python, sample_texts
 from tests.support import frame_of, sample_data, tuples
 from wayfare.llm import queries
-from wayfare.llm.sharding import SlotMap, SlotMapStore, assign_shards, moved_records, write_shards
+from wayfare.llm.sharding import (
+    SlotMap,
+    SlotMapStore,
+    assign_shards,
+    moved_records,
+    salt_hot_keys,
+    write_shards,
+)
 
 
 def loads(slot_map, slot_bytes):
@@ -62,3 +69,23 @@ def test_odd_records_all_get_a_place(spark, tmp_path, rows):
     placed = assign_shards(records, SlotMapStore(spark, str(tmp_path)).rebalance(records, 2))
     expected = [(0, 0, "x"), (0, 1, "x"), (1, 0, "x"), (1, 1, "x")]
     assert tuples(placed, "shard", "position", "count") == expected[: len(rows)]
+
+
+def test_hot_ids_fill_neither_one_shard_nor_one_task(large, tmp_path, rows_per_task):
+    doc_id = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 1 END AS doc_id"
+    docs = large.range(0, 9000, 1, 8).selectExpr(doc_id, "'same text' AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    places = defaultdict(list)
+    for row in queries.shard_assignment(large, str(tmp_path)).collect():
+        places[row.shard].append(row.slot)
+    assert [sorted(own) for own in places.values()] == [list(range(225))] * 40
+    assert max(rows_per_task()) < 1500
+
+
+@pytest.mark.parametrize("ids", [[], [*range(50), 3, None, *[7] * 30]])
+def test_salting_leaves_all_but_hot_keys_in_their_slots(spark, ids):
+    records = frame_of(spark, [(n, "x") for n in ids], "doc_id long, count string")
+    salted, slot_of = salt_hot_keys(records), SlotMap.blank().slot_of
+    assert tuples(salted.drop("slot_key")) == tuples(records)
+    moved = salted.where(slot_of("slot_key") != slot_of("doc_id"))
+    assert {row.doc_id for row in moved.collect()} == {7} & set(ids)

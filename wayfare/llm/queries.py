@@ -20,7 +20,7 @@ from wayfare.llm.pii_candidates import KINDS
 from wayfare.llm.pii_examples import invented_examples
 from wayfare.llm.quality import fit_quality
 from wayfare.llm.screening import id_and_text
-from wayfare.llm.sharding import SlotMapStore, assign_shards
+from wayfare.llm.sharding import SlotMapStore, assign_shards, salt_hot_keys
 from wayfare.llm.shingles import Similarity
 from wayfare.llm.substring_dedup import remove_repeats
 from wayfare.llm.text import or_empty, single_spaced
@@ -92,8 +92,8 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 40) -> Da
     docs = read_table(spark, data_dir, "documents")
     checksum = F.crc32(text).alias("text_crc32")
     records = materialize(docs.select("doc_id", size.alias("size"), checksum))
-    slot_map = SlotMapStore(spark, scratch_folder(spark, "slot-map")).rebalance(records, shards)
-    return assign_shards(records, slot_map).select(
+    salted, store = salt_hot_keys(records), SlotMapStore(spark, scratch_folder(spark, "slot-map"))
+    return assign_shards(salted, store.rebalance(salted, shards, "slot_key"), "slot_key").select(
         *records.columns,
         F.lit("bytes").alias("law"),
         "shard",

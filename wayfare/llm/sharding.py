@@ -4,7 +4,8 @@ A record's key is hashed to one of some thousands of slots, and that never chang
 versioned map gives each slot its shard. Rebalancing edits the map, so only the records of the
 reassigned slots move. Nothing is collected but one total per slot.
 
-Records with equal keys share a slot, and so do those with a null key. A null size counts as 0.
+Records with equal keys share a slot, and so do those with a null key; :func:`salt_hot_keys` spreads
+a key that has too many for that. A null size counts as 0, and an empty table gives empty shards.
 """
 
 import heapq
@@ -16,11 +17,15 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayfare.llm.screening import new_name
+from wayfare.operators.joins import skew_join
 from wayfare.operators.key_ranges import literal_list
+from wayfare.scratch import Steps, materialize
 from wayfare.sources.files import Files
 
 DEFAULT_SLOTS = 16_384
 MAX_SLOTS = 1 << 20
+RECORDS_PER_KEY = 8
 
 
 @dataclass(frozen=True)
@@ -102,6 +107,25 @@ class SlotMapStore:
         return f"{self._folder}/{version:08d}.json"
 
 
+def salt_hot_keys(
+    records: DataFrame, key: str = "doc_id", limit: int = RECORDS_PER_KEY
+) -> DataFrame:
+    """Add or replace ``slot_key``, a key to shard by under which no slot is hot.
+
+    The records of a key that has more than ``limit``, null included, are salted by their place in
+    the input. All others keep the slot of their plain key. The result is written to files, so that
+    a repeated task can't change a salt; store the column with the records to rebalance them later.
+    """
+    digest, place, is_hot = new_name(), new_name(), new_name()
+    counts = records.groupBy(F.xxhash64(key).alias(digest)).count()
+    hot = counts.where(F.col("count") > limit).select(digest, F.lit(True).alias(is_hot))
+    placed = records.withColumns({digest: F.xxhash64(key), place: F.monotonically_increasing_id()})
+    salted = F.struct(F.col(key).alias("key"), F.when(F.col(is_hot), F.col(place)).alias("salt"))
+    with Steps(records.sparkSession) as steps:
+        marked = skew_join(placed, steps.keep(hot), [digest], "left")
+        return materialize(marked.withColumn("slot_key", salted).drop(digest, place, is_hot))
+
+
 def assign_shards(records: DataFrame, slot_map: SlotMap, key: str = "doc_id") -> DataFrame:
     """Add or replace ``virtual_slot``, ``shard`` and ``position``, which is gapless per shard.
 
