@@ -91,6 +91,12 @@ def test_all_pairs_between_different_sets_are_listed_once(spark):
     assert tuples(pairs) == [(*ids, float(j)) for ids, j in indexes.items() if j >= Fraction(4, 5)]
 
 
+def test_link_counts_include_copies_and_the_copies_of_partners(spark):
+    texts = [*["a b c d e"] * 3, *["a b c d e f"] * 2, "a b c d e f g", "x y", "x y", "z", ""]
+    found = similar_pairs(docs_of(spark, enumerate(texts)), Similarity(1)).link_counts()
+    assert tuples(found, "doc_id", "n_links") == list(enumerate([4, 4, 4, 5, 5, 2, 1, 1, 0]))
+
+
 def test_one_row_of_each_component_stays(spark):
     kept = drop_near_copies(docs_of(spark, ODD_ROWS))
     assert tuples(kept, "doc_id", "size") == [(n, "mine") for n in (None, 1, 2, 3, 4, 6, 7)]

@@ -53,6 +53,19 @@ class SimilarPairs(NamedTuple):
     pairs: DataFrame
     members: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``: how many other rows are similar to each, copies included.
+
+        A group of copies enters by its size, so it is never expanded into pairs.
+        """
+        key = ["representative"]
+        sizes = self.members.groupBy(*key).count()
+        both_ways = "stack(2, doc_id, other_id, other_id, doc_id) AS (partner, representative)"
+        linked = skew_join(self.pairs.selectExpr(both_ways), sizes, key).select("partner", "count")
+        copies = sizes.withColumn("count", F.col("count") - 1)
+        totals = copies.union(linked).groupBy(*key).agg(F.sum("count").alias("n_links"))
+        return skew_join(self.members, totals, key)
+
 
 def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity(), page_documents: int = PAGE_DOCUMENTS
