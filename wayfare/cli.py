@@ -1,6 +1,6 @@
 """The command line: one subcommand per job.
 
-The cluster, its shared folder and all other Spark settings come from ``spark-submit``.
+The cluster, its shared folder and its tuning come from ``spark-submit``.
 """
 
 import argparse
@@ -10,14 +10,13 @@ from datetime import date
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import SparkSession
-
 from wayfare.jobs import cells, fares, preferences, searches, warehouse
 from wayfare.jobs.daily import STAGES, DailyRun
 from wayfare.operators.cell_versions import newest
 from wayfare.plans.fare_lines import KINDS
 from wayfare.plans.preferences import Scoring
 from wayfare.queries.catalog import all_queries
+from wayfare.session import session_builder
 from wayfare.sources.inputs import Inputs
 from wayfare.sources.outputs import Outputs
 from wayfare.sources.schemas import SCHEMAS
@@ -212,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(given: dict[str, Any]) -> None:
     job, parameters = _COMMANDS[given["command"]]
-    spark = SparkSession.builder.getOrCreate() if parameters else None
+    spark = session_builder().getOrCreate() if parameters else None
     if "inputs" in given:
         given["inputs"] = Inputs(spark, given["inputs"], dict(given.get("location") or ()))
     if "outputs" in given:
