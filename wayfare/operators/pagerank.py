@@ -33,9 +33,10 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         shares = steps.keep(_shares(links, damping))
         scores = shares.where("is_own").selectExpr("node", "1D AS score_0")
         for _ in range(_MAX_EXTRAPOLATIONS):
+            # These steps form one plan, in which all joins reuse one exchange of the links.
             for step in range(_STEPS):
-                scores = steps.keep(_advance(skew_join(shares, scores, ["node"]), step, damping))
-            scores, moved = _extrapolate(scores)
+                scores = _advance(skew_join(shares, scores, ["node"]), step, damping)
+            scores, moved = _extrapolate(steps.keep(scores))
             if moved <= tolerance:
                 total = scores.agg(F.sum("score_0")).scalar()
                 return materialize(scores.select("node", (F.col("score_0") / total).alias("score")))
