@@ -3,17 +3,27 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
 the last return rows of ``docs`` with all their columns. A null text counts as empty everywhere, an
 empty table stays empty, and other columns pass through whatever their names.
+
+To publish every stage's table and the sequences themselves, resuming where a run has stopped::
+
+    spark-submit corpus_pipeline.py --inputs /data/in --outputs /data/corpus
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.llm import queries
 from wayfare.llm.exact_dedup import drop_copies
 from wayfare.llm.jaccard_join import drop_near_copies
 from wayfare.llm.mixing import mix_sources
+from wayfare.llm.packing import assemble_sequences, place_pieces
 from wayfare.llm.shingles import Similarity
 from wayfare.llm.toxicity import fit_toxicity
 from wayfare.scratch import Steps, materialize
+from wayfare.session import session_builder
+from wayfare.sources.outputs import Outputs
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +78,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = steps.keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def build_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The sequences that :func:`pack` plans, one row each, with their token ids."""
+    return assemble_sequences(place_pieces(queries.token_pieces(docs)))
+
+
+def publish(sf_dir: str, outputs: Outputs, redo: bool = False) -> list[str]:
+    """Publish what each stage keeps, and last the table ``sequences``; returns which stages ran.
+
+    A table is left as it is if it was made from the same folder and from the current revision of
+    the table before it. Pass ``redo`` once the files in that folder have changed.
+    """
+    spark, ran = outputs.spark, []
+    docs, stamp = queries.read_table(spark, sf_dir, "documents"), {"inputs": sf_dir}
+    for name, stage in [*STAGES[:-1], ("sequences", build_sequences)]:
+        table = outputs.table(name)
+        if redo or table.current().properties != stamp:
+            table.replace(stage(spark, docs, sf_dir), **stamp)
+            ran.append(name)
+        docs, stamp = table.read(), {"inputs": sf_dir, "follows": table.current().number}
+    return ran
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--inputs", required=True, help="the folder of documents and labels")
+    parser.add_argument("--outputs", required=True, help="the folder of the published tables")
+    parser.add_argument("--redo", action="store_true", help="run finished stages again")
+    given = parser.parse_args(arguments)
+    publish(given.inputs, Outputs(session_builder().getOrCreate(), given.outputs), given.redo)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,4 +1,6 @@
+import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,3 +44,19 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, rows, packed):
     results = stage_results(spark, docs)
     assert results["mixing"].columns == docs.columns
     assert tuples(results["packing"], "doc_id") == packed
+
+
+def test_a_stopped_run_resumes_and_publishes_the_planned_sequences(spark, outputs, monkeypatch):
+    data_dir = sample_data("sf0.001")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "mix_sources", Mock(side_effect=InterruptedError))
+        corpus_pipeline.main(["--inputs", data_dir, "--outputs", outputs.folder])
+    assert corpus_pipeline.publish(data_dir, outputs) == ["mixing", "sequences"]
+    assert corpus_pipeline.publish(data_dir, outputs) == []
+
+    sequences = dict(outputs.table("sequences").read().select("sequence_id", "ids").collect())
+    plan = corpus_pipeline.pack(spark, outputs.table("mixing").read(), data_dir).collect()
+    assert 0 < sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in plan)
+    for piece in plan:
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32

@@ -48,10 +48,15 @@ def cycling_weights(sources: list[Source]) -> dict[Source, int]:
     return {source: 1 + number % 3 for number, source in enumerate(sources)}
 
 
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most 1024 ids of the standard tokenizer."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.cut_documents(docs, tokenizer, END_ID)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_documents(docs, tokenizer, END_ID)
+    pieces = token_pieces(docs, tokenizer_dir)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
