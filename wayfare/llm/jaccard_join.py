@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.llm.batches import small_batches
 from wayfare.llm.components import connected_components
 from wayfare.llm.count_tree import Page
 from wayfare.llm.screening import first_of_each, id_and_text, new_name, screen
 from wayfare.llm.shingles import Similarity
-from wayfare.llm.words import run_starts, small_batches
+from wayfare.llm.words import run_starts
 from wayfare.operators.joins import skew_join
 from wayfare.operators.ranking import top_k
 from wayfare.scratch import Steps, materialize

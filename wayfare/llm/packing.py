@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.llm.batches import limit_transfers, small_batches
 from wayfare.llm.screening import id_and_text, new_name, screen
 from wayfare.llm.tokens import Encoder
-from wayfare.llm.words import binary_array, bounds_of, owners_of, positions_in, small_batches
+from wayfare.llm.words import binary_array, bounds_of, owners_of, positions_in
 from wayfare.scratch import materialize
 
 SEQUENCE_LENGTH = 1024
@@ -41,6 +42,7 @@ def cut_documents(
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, got {capacity}")
+    limit_transfers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

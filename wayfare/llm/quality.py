@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from wayfare.llm.batches import limit_transfers, slices
 from wayfare.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from wayfare.llm.training import SampleBound, binary_labels, labelled_sample, sigmoid
-from wayfare.llm.words import Words, bounds_of, hash_strings, run_starts, slices, utf8
+from wayfare.llm.words import Words, bounds_of, hash_strings, run_starts, utf8
 from wayfare.scratch import Steps
 
 SAMPLE = SampleBound(documents=2000, text_bytes=6 << 20)
@@ -49,6 +50,7 @@ class QualityModel:
         A null text scores as an empty one, and null metadata is a value of its own. A score
         depends on its row alone, so repeated rows score alike.
         """
+        limit_transfers(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(self.machine))
 
         @F.arrow_udf("double")

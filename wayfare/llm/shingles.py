@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wayfare.llm.words import Words, bounds_of, small_batches
+from wayfare.llm.batches import limit_transfers, small_batches
+from wayfare.llm.words import Words, bounds_of
 
 # Words are counted in this many hashed counters, which bounds what is collected and broadcast.
 WORD_COUNTERS = 1 << 18
@@ -69,6 +70,7 @@ class Similarity:
 
     def profiles(self, texts: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the ``size`` and a ``digest`` of its set, and its ``prefix``."""
+        limit_transfers(texts.sparkSession)
         commonness = texts.sparkSession.sparkContext.broadcast(_word_commonness(texts))
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

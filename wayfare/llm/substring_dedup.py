@@ -21,17 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfare.llm.batches import TRANSFER_BYTES, limit_transfers, slices, small_batches
 from wayfare.llm.screening import id_and_text, join_listed, new_name
-from wayfare.llm.words import (
-    Words,
-    binary_array,
-    bounds_of,
-    list_array,
-    run_starts,
-    scramble,
-    slices,
-    small_batches,
-)
+from wayfare.llm.words import Words, binary_array, bounds_of, list_array, run_starts, scramble
 from wayfare.operators.joins import skew_join
 from wayfare.scratch import Steps, materialize
 
@@ -66,7 +58,7 @@ class _Anchors:
 
     def hash_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         on_cover = np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period])
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, TRANSFER_BYTES):
             words = Words(batch["text"])
             firsts = np.flatnonzero(
                 on_cover[words.positions % self.period] & (words.remaining >= self.length)
@@ -77,7 +69,7 @@ class _Anchors:
             yield from _occurrences(batch, words, firsts, keys, leaders, repeated)
 
     def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, TRANSFER_BYTES):
             batch = batch.sort_by("doc_id")
             words = Words(batch["text"])
             anchors = _word_numbers(words, batch["starts"])
@@ -107,6 +99,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     def clean(texts: pa.Array, starts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[part], starts[part], window) for part in slices(texts)])
 
+    limit_transfers(docs.sparkSession)
     starts, cleaned = new_name(), new_name()
     repeats = _repeated_windows(docs, _Anchors(window)).toDF("doc_id", starts)
     rows = skew_join(docs, repeats, ["doc_id"], "left").withColumn(cleaned, clean("text", starts))

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.llm.batches import limit_transfers, slices, small_batches
 from wayfare.llm.crf import SCORE_LIMIT, forward_backward
 from wayfare.llm.screening import id_and_text, new_name
 from wayfare.llm.training import (
@@ -30,7 +31,7 @@ from wayfare.llm.training import (
     minimize,
     sigmoid,
 )
-from wayfare.llm.words import Words, hash_strings, list_array, scramble, slices, small_batches
+from wayfare.llm.words import Words, hash_strings, list_array, scramble
 from wayfare.scratch import Steps
 
 SAMPLE = SampleBound(documents=1000, text_bytes=2 << 20)
@@ -153,6 +154,7 @@ class ToxicityModel:
         return pa.StructArray.from_arrays(columns, ["score", "spans"])
 
     def _verdict(self, spark: SparkSession) -> Column:
+        limit_transfers(spark)
         shared = spark.sparkContext.broadcast((astuple(self.tagger), self.calibration))
 
         @F.arrow_udf(_VERDICT)
@@ -232,6 +234,7 @@ def _cues(labelled: DataFrame, suspects: np.ndarray) -> np.ndarray:
     A setting is a pair of neighbouring words, hashed to one of 64 bits. Counting settings keeps
     the many copies of one toxic document from turning all of its rare words into cues.
     """
+    limit_transfers(labelled.sparkSession)
     shared = labelled.sparkSession.sparkContext.broadcast(suspects)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,6 @@
 """Splitting and hashing the words of a batch of texts inside a task, without a loop over words."""
 
 import string
-from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -9,25 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-# A task works on about this much text at a time, which bounds its memory.
-BATCH_BYTES = 2 << 20
 # The two odd multipliers of the SplitMix64 finalizer.
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive stretches of about ``BATCH_BYTES``. No text is cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    firsts = run_starts(bounds_of(sizes)[:-1] // BATCH_BYTES).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
-
-
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose column ``text`` holds about ``BATCH_BYTES``."""
-    return (batch[part] for batch in batches for part in slices(batch["text"]))
-
-
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the bounds of each. Null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
