@@ -33,7 +33,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         shares = steps.keep(_shares(links, damping))
         scores = shares.where("is_own").selectExpr("node", "1D AS score_0")
         for _ in range(_MAX_EXTRAPOLATIONS):
-            # These steps form one plan, in which all joins reuse one exchange of the links.
+            # These steps form one plan, in which later joins reuse the shuffled links.
             for step in range(_STEPS):
                 scores = _advance(skew_join(shares, scores, ["node"]), step, damping)
             scores, moved = _extrapolate(steps.keep(scores))
