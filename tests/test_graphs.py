@@ -102,6 +102,21 @@ def test_cheapest_paths_between_all_or_only_some_nodes(spark, only_some):
     assert tuples(found, *columns) == expected
 
 
+@pytest.mark.parametrize("only_some", [False, True])
+def test_the_path_search_broadcasts_nothing_however_small_its_files(spark, only_some):
+    session = spark.newSession()
+    # Spark still plans a broadcast for whatever looks small, but fails on carrying it out.
+    session.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    links = [(0, "a", "b", 1), (0, "b", "c", 1), (0, "c", "a", 1), (0, "a", "c", 5)]
+    rows = frame_of(session, links, "graph int, origin string, destination string, cost int")
+    expected, wanted = paths_by_brute_force(links), None
+    if only_some:
+        wanted = frame_of(session, [(0, "a", "c")], "graph int, origin string, destination string")
+        expected = [(0, "a", "c", 2, 2, 5)]
+    found = cheapest_paths(rows, ["graph"], wanted)
+    assert tuples(found, "graph", "origin", "destination", "total", "hops", "cost") == expected
+
+
 def test_cheapest_connections(spark, data_dir):
     fares = run_sql(expected_sql("current_fares"), data_dir).to_pylist()
     links = [(f["da"], f["dc"], f["ac"], f["price"]) for f in fares if f["da"] >= RUN_DAY]

@@ -1,4 +1,8 @@
-"""Cheapest paths in one or many directed graphs, by joining a frontier with the links."""
+"""Cheapest paths in one or many directed graphs, by joining a frontier with the links.
+
+Every join here asks for a merge of shuffled rows. Spark judges a step by the size of its files, in
+which millions of paths take a few megabytes, and would collect and broadcast them on every hop.
+"""
 
 from collections.abc import Sequence
 
@@ -24,12 +28,12 @@ def cheapest_paths(
     pair = [*graph, "origin", "destination"]
     with Steps(links.sparkSession) as steps:
         links = steps.keep(links.where("origin != destination").select(*pair, "cost"))
-        onward = links.toDF(*graph, "destination", "next", "next_cost")
+        onward = links.toDF(*graph, "destination", "next", "next_cost").hint("merge")
         frontier = links.selectExpr(*pair, "CAST(cost AS bigint) AS total", "1 AS hops")
         if wanted is not None:
             possible = _among(wanted.where("origin != destination"), links, [*graph, "destination"])
             wanted = steps.keep(possible.select(*pair))
-            frontier = _among(frontier, wanted, pair[:-1])
+            frontier = steps.keep(_among(frontier, wanted, pair[:-1]))
 
         known = frontier
         while not frontier.isEmpty():
@@ -38,12 +42,10 @@ def cheapest_paths(
             longer = (
                 skew_join(frontier, onward, [*graph, "destination"])
                 .where("origin != next")
-                .groupBy(*graph, "origin", F.col("next").alias("destination"))
-                .agg(F.expr("min(total + next_cost) AS total"), F.expr("min(hops) + 1 AS hops"))
+                .selectExpr(*graph, "origin", "next", "total + next_cost", "hops + 1")
+                .toDF(*pair, "total", "hops")
             )
-            earlier = known.selectExpr(*pair, "total AS earlier_total")
-            no_better = F.col("earlier_total") <= F.col("total")
-            frontier = steps.keep(skew_join(longer, earlier, pair, "left_anti", no_better))
+            frontier = steps.keep(_improvements(longer, known, pair))
             known = known.union(frontier)
 
         answers = known if wanted is None else _among(known, wanted, pair)
@@ -56,8 +58,20 @@ def cheapest_paths(
         )
 
 
+def _improvements(longer: DataFrame, known: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """Each pair's cheapest path among the ``longer`` ones, unless a known one costs no more."""
+    earlier = known.selectExpr(*pair, "total AS earlier_total")
+    return (
+        longer.unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*pair)
+        .agg(*(F.min(name).alias(name) for name in ("total", "hops", "earlier_total")))
+        .where("hops IS NOT NULL AND (earlier_total <= total) IS NOT TRUE")
+        .drop("earlier_total")
+    )
+
+
 def _among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+    return skew_join(rows, others.select(*keys).distinct().hint("merge"), keys, "left_semi")
 
 
 def _still_searching(frontier: DataFrame, known: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -65,8 +79,9 @@ def _still_searching(frontier: DataFrame, known: DataFrame, wanted: DataFrame) -
     pair, origin = wanted.columns, wanted.columns[:-1]
     best = known.groupBy(*pair).agg(F.min("total").alias("best"))
     answered = (
-        wanted.join(best, pair, "left")
+        wanted.join(best.hint("merge"), pair, "left")
         .groupBy(*origin)
         .agg(F.when(F.count("best") == F.count("*"), F.max("best")).alias("dearest"))
+        .hint("merge")
     )
     return skew_join(frontier, answered, origin, "left_anti", F.col("total") >= F.col("dearest"))
