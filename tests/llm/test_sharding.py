@@ -89,3 +89,10 @@ def test_salting_leaves_all_but_hot_keys_in_their_slots(spark, ids):
     assert tuples(salted.drop("slot_key")) == tuples(records)
     moved = salted.where(slot_of("slot_key") != slot_of("doc_id"))
     assert {row.doc_id for row in moved.collect()} == {7} & set(ids)
+
+
+def test_every_one_of_thousands_of_hot_keys_is_salted(large):
+    records = large.range(0, 28_000, 1, 4).selectExpr("IF(id < 27000, id % 3000, id) AS doc_id")
+    salts = salt_hot_keys(records).selectExpr("doc_id < 3000 AS hot", "slot_key.salt").distinct()
+    assert tuples(salts.where("salt IS NULL"), "hot") == [(False,)]
+    assert tuples(salts.where("salt IS NOT NULL").groupBy("hot").count()) == [(True, 27_000)]

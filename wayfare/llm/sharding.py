@@ -26,6 +26,8 @@ from wayfare.sources.files import Files
 DEFAULT_SLOTS = 16_384
 MAX_SLOTS = 1 << 20
 RECORDS_PER_KEY = 8
+# At most this many keys are broadcast, which leaves no other with a thousandth of the records.
+_HOTTEST_KEYS = 1024
 
 
 @dataclass(frozen=True)
@@ -116,14 +118,23 @@ def salt_hot_keys(
     the input. All others keep the slot of their plain key. The result is written to files, so that
     a repeated task can't change a salt; store the column with the records to rebalance them later.
     """
-    digest, place, is_hot = new_name(), new_name(), new_name()
+    helpers = digest, place, is_hot, is_hottest = [new_name() for _ in range(4)]
     counts = records.groupBy(F.xxhash64(key).alias(digest)).count()
-    hot = counts.where(F.col("count") > limit).select(digest, F.lit(True).alias(is_hot))
     placed = records.withColumns({digest: F.xxhash64(key), place: F.monotonically_increasing_id()})
-    salted = F.struct(F.col(key).alias("key"), F.when(F.col(is_hot), F.col(place)).alias("salt"))
+    salt = F.when(F.col(is_hottest) | F.col(is_hot), F.col(place))
+    salted = F.struct(F.col(key).alias("key"), salt.alias("salt"))
     with Steps(records.sparkSession) as steps:
-        marked = skew_join(placed, steps.keep(hot), [digest], "left")
-        return materialize(marked.withColumn("slot_key", salted).drop(digest, place, is_hot))
+        hot = steps.keep(counts.where(F.col("count") > limit))
+        hottest = hot.orderBy(F.desc("count"), digest).limit(_HOTTEST_KEYS)
+        hottest = F.broadcast(hottest.select(digest, F.lit(True).alias(is_hottest)))
+        # Spark splits a join's partition by its bytes, and equal keys compress too well for that.
+        # The records of the hottest keys need no second lookup, so they pass it scattered.
+        scattered = placed.join(hottest, digest, "left").withColumn(
+            digest, F.when(F.col(is_hottest), F.col(place)).otherwise(F.col(digest))
+        )
+        others = hot.select(digest, F.lit(True).alias(is_hot))
+        marked = skew_join(scattered, others, [digest], "left")
+        return materialize(marked.withColumn("slot_key", salted).drop(*helpers))
 
 
 def assign_shards(records: DataFrame, slot_map: SlotMap, key: str = "doc_id") -> DataFrame:
