@@ -1,4 +1,8 @@
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -20,6 +24,29 @@ def brute_force(rows, window):
     return kept
 
 
+def file_sizes(folders):
+    sizes = {}
+    for parent, _, names in (entry for folder in folders for entry in os.walk(folder)):
+        for path in (os.path.join(parent, name) for name in names):
+            with suppress(FileNotFoundError):
+                sizes[path] = os.path.getsize(path)
+    return sizes
+
+
+def with_peak_disk(spark, work):
+    """The result of ``work``, and the most bytes of new shuffle and scratch files meanwhile."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [*blocks.localDirsString(), spark.conf.get("spark.checkpoint.dir")]
+    earlier, peak = file_sizes(folders), 0
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(work)
+        while not running.done():
+            sizes = file_sizes(folders)
+            peak = max(peak, sum(sizes[path] for path in sizes.keys() - earlier.keys()))
+            time.sleep(0.02)
+    return running.result(), peak
+
+
 @pytest.mark.parametrize("period", DIFFERENCE_COVERS)
 def test_a_cover_holds_every_difference(period):
     cover = DIFFERENCE_COVERS[period]
@@ -45,6 +72,17 @@ def test_passages_of_the_least_length_are_found_at_every_alignment(spark, window
     assert found == brute_force(rows, window)
 
 
+def test_disk_use_stays_near_the_size_of_the_text_though_every_passage_repeats(spark):
+    draw = random.Random(0)
+    texts = [" ".join(prose(draw, 500)) for _ in range(600)] * 2
+    rows = list(enumerate(texts))
+    docs = docs_of(spark, rows)
+    cleaned, peak = with_peak_disk(spark, lambda: remove_repeats(docs).collect())
+    found = {row.doc_id: (words_of(row.text), row.n_removed) for row in cleaned}
+    assert found == brute_force(rows, 20)
+    assert 0 < peak / sum(map(len, texts)) < 3
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, "é b c"), (1, "é b c"), (2, " x\né b\tc  y "), (3, None), (4, ""), (None, "é b c")]
     cleaned = remove_repeats(docs_of(spark, rows), window=3)

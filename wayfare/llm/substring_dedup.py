@@ -10,10 +10,15 @@ equal windows therefore hold an equal anchor at the same place, whatever their a
 
 Occurrences are never paired. A task settles the repeats within each batch by itself and sends one
 of them on, so a passage that is everywhere costs one row per batch.
+
+A shuffled window is several times as large as the word that it starts at. Windows are therefore
+stored as the passages that they fill, and divided by their hash among passes. Each pass shuffles at
+most about as many bytes as the corpus has, and only one is on disk at a time.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +30,7 @@ from wayfare.llm.batches import TRANSFER_BYTES, limit_transfers, slices, small_b
 from wayfare.llm.screening import id_and_text, join_listed, new_name
 from wayfare.llm.words import Words, binary_array, bounds_of, list_array, run_starts, scramble
 from wayfare.operators.joins import skew_join
-from wayfare.scratch import Steps, materialize
+from wayfare.scratch import Steps, materialize, short_lived_shuffles
 
 # Perfect difference sets by their period: each non-zero residue is the difference of one pair.
 DIFFERENCE_COVERS = {
@@ -38,7 +43,11 @@ DIFFERENCE_COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
 }
 
+# What a window takes in compressed shuffle files, going to its equals and back to its document.
+_WINDOW_BYTES = 40
+
 _OCCURRENCE = "doc_id long, start int, settled array<int>"
+_PASSAGE = "doc_id long, start long, n_windows long, text binary"
 _CLEANED = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
 
@@ -66,21 +75,40 @@ class _Anchors:
             keys = [words.run_hashes(firsts, self.length)]
             leaders = _first_equal(keys)
             repeated = np.bincount(leaders, minlength=len(leaders))[leaders] > 1
-            yield from _occurrences(batch, words, firsts, keys, leaders, repeated)
+            owners, starts = words.owners[firsts], words.positions[firsts]
+            yield from _occurrences(batch, owners, starts, keys, leaders, repeated)
 
     def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The windows around the anchors, as one passage for each run of consecutive ones."""
         for batch in small_batches(batches, TRANSFER_BYTES):
-            batch = batch.sort_by("doc_id")
             words = Words(batch["text"])
             anchors = _word_numbers(words, batch["starts"])
             earliest = anchors - np.minimum(words.positions[anchors], self.period - 1)
             around = _covered(earliest, anchors + 1, len(words))
-            firsts = np.flatnonzero(around & (words.remaining >= self.window))
-            keys = [words.run_hashes(firsts, self.window, lane) for lane in (0, 1)]
-            leaders = _first_equal(keys)
-            ids, starts = batch["doc_id"].to_numpy()[words.owners[firsts]], words.positions[firsts]
+            begins, ends = words.runs(around & (words.remaining >= self.window))
+            spans = map(slice, words.starts[begins], words.ends[ends + self.window - 2])
+            texts = pa.array([words.data[span].tobytes() for span in spans], pa.binary())
+            ids, starts = batch["doc_id"].take(words.owners[begins]), words.positions[begins]
+            names = ["doc_id", "start", "n_windows", "text"]
+            yield pa.record_batch([ids, starts, ends - begins, texts], names)
+
+    def hash_windows(
+        self, part: int, parts: int, passages: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """The windows whose hash falls to ``part``. Equal windows fall to the same one."""
+        for batch in small_batches(passages, TRANSFER_BYTES):
+            batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+            words = Words(batch["text"])
+            firsts = np.flatnonzero(words.remaining >= self.window)
+            hashes = words.run_hashes(firsts, self.window)
+            in_part = hashes % np.uint64(parts) == part
+            firsts = firsts[in_part]
+            keys = [hashes[in_part], words.run_hashes(firsts, self.window, lane=1)]
+            leaders, owners = _first_equal(keys), words.owners[firsts]
+            ids = batch["doc_id"].to_numpy()[owners]
+            starts = batch["start"].to_numpy()[owners] + words.positions[firsts]
             later = (ids != ids[leaders]) | (starts != starts[leaders])
-            yield from _occurrences(batch, words, firsts, keys, leaders, later)
+            yield from _occurrences(batch, owners, starts, keys, leaders, later)
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -110,14 +138,27 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 def _repeated_windows(docs: DataFrame, anchors: _Anchors) -> DataFrame:
     """Per ``doc_id``, the ``starts`` of the windows that aren't the first of their kind."""
     texts = id_and_text(docs).dropna()
-    with Steps(docs.sparkSession) as steps:
+    with short_lived_shuffles(docs.sparkSession), Steps(docs.sparkSession) as steps:
         found = texts.mapInArrow(anchors.hash_anchors, f"key0 long, {_OCCURRENCE}")
         shared = steps.keep(_starts_where(found, F.count("*").over(Window.partitionBy("key0")) > 1))
-        extended = join_listed(texts, shared).mapInArrow(
-            anchors.extend, f"key0 long, key1 long, {_OCCURRENCE}"
-        )
+        passages = steps.keep(join_listed(texts, shared).mapInArrow(anchors.extend, _PASSAGE))
         place = F.rank().over(Window.partitionBy("key0", "key1").orderBy("doc_id", "start"))
-        return materialize(_starts_where(extended, place > 1))
+        passes, repeats = _pass_count(texts, passages), []
+        for part in range(passes):
+            windows = passages.mapInArrow(
+                partial(anchors.hash_windows, part, passes), f"key0 long, key1 long, {_OCCURRENCE}"
+            )
+            repeats.append(steps.keep(_starts_where(windows, place > 1)))
+        by_document = reduce(DataFrame.union, repeats).repartition("doc_id").groupBy("doc_id")
+        return materialize(by_document.agg(F.flatten(F.collect_list("starts")).alias("starts")))
+
+
+def _pass_count(texts: DataFrame, passages: DataFrame) -> int:
+    """Enough passes that the windows of one take no more room than the texts."""
+    windows = passages.agg(F.sum("n_windows")).first()[0]
+    if not windows:
+        return 1
+    return windows * _WINDOW_BYTES // texts.agg(F.sum(F.octet_length("text"))).first()[0] + 1
 
 
 def _starts_where(occurrences: DataFrame, condition: Column) -> DataFrame:
@@ -139,15 +180,14 @@ def _first_equal(keys: Sequence[np.ndarray]) -> np.ndarray:
 
 def _occurrences(
     batch: pa.RecordBatch,
-    words: Words,
-    firsts: np.ndarray,
+    owners: np.ndarray,
+    starts: np.ndarray,
     keys: Sequence[np.ndarray],
     leaders: np.ndarray,
     settled: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """A row for the first occurrence of each key, and one per document for its settled starts."""
-    ids, owners = batch["doc_id"].to_numpy(), words.owners[firsts]
-    starts = words.positions[firsts].astype(np.int32)
+    """A row for the first occurrence of each key, and one per text for its settled starts."""
+    ids, starts = batch["doc_id"].to_numpy(), starts.astype(np.int32)
     names = [*(f"key{lane}" for lane in range(len(keys))), "doc_id", "start", "settled"]
     sent = np.flatnonzero(leaders == np.arange(len(leaders)))
     lists = list_array(starts[settled], owners[settled], len(ids))

@@ -3,12 +3,15 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -43,6 +46,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _through_files(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files as soon as the action ends.
+
+    Otherwise they stay until a garbage collection finds them, and those of several steps add up.
+    """
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 class Steps:
     """Intermediate results in a new scratch folder, which goes when the ``with`` block ends.
 
